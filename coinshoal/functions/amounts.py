@@ -14,17 +14,6 @@ def wide(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).cast("decimal(19,0)")
 
 
-def whole_coins(sat: Column) -> Column:
-    """An amount cut toward zero to whole coins."""
-    return F.call_function("div", sat, F.lit(SAT_PER_COIN))
-
-
-def whole_coins_of_sum(coins: Column, sat: Column) -> Column:
-    """``whole_coins`` of so many coins plus so many sat, even if that sum in sat exceeds 64 bits."""
-    carried, rest = coins + whole_coins(sat), sat % SAT_PER_COIN
-    return carried + F.when((carried > 0) & (rest < 0), -1).when((carried < 0) & (rest > 0), 1).otherwise(0)
-
-
 def sum_where(condition: Column, amount: Column | str) -> Column:
     """The sum of an amount over the rows that meet a condition, 0 if none does."""
     return F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount).otherwise(0))

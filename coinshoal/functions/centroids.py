@@ -1,23 +1,20 @@
-"""Spending classes as column expressions."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Spending classes as SQL expressions."""
 
 # The spending classes by rising centroid: individuals, businesses, industry, investors, institutions.
 CLASS_NAMES = ("Minnow", "Salmon", "Tuna", "Shark", "Big Fish")
 BIG_FISH = CLASS_NAMES[-1]
 
 
-def class_name(cluster_id: Column) -> Column:
+def class_name(cluster_id: str) -> str:
     """The name of a class; null for a position beyond the named ones."""
-    return F.get(F.lit(list(CLASS_NAMES)), cluster_id)
+    return f"get(array({', '.join(map(repr, CLASS_NAMES))}), {cluster_id})"
 
 
-def nearest_centroid(value: str, centroids: str, width: int) -> Column:
+def nearest_centroid(value: str, centroids: str, width: int) -> str:
     """The position, from 0, of the entry of an array column that is nearest to a value.
 
     The earlier entry wins a tie. ``width`` is the length of the longest array; spelling its entries
     out keeps the expression in generated code, which a lambda over the array would not.
     """
-    distances = ", ".join(f"abs(`{value}` - get(`{centroids}`, {position}))" for position in range(width))
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+    distances = ", ".join(f"abs({value} - get({centroids}, {position}))" for position in range(width))
+    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"

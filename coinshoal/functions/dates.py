@@ -3,27 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coinshoal.functions.sql_text import named
+
 SECONDS_PER_DAY = 86_400
 DATE_PARTS = ("year", "month", "day")
 
 
 def utc_time(epoch_seconds: str) -> Column:
     """Seconds since 1970 as a UTC wall-clock time without a zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * F.col(epoch_seconds)
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 SECOND * `{epoch_seconds}`")
 
 
 def calendar_date(epoch_seconds: str, zone: str = "UTC") -> Column:
     """The day on which a moment falls in ``zone``."""
     if zone == "UTC":
-        return F.date_from_unix_date(F.floor(F.col(epoch_seconds) / SECONDS_PER_DAY).cast("int"))
+        return F.expr(f"date_from_unix_date(int(floor(`{epoch_seconds}` / {SECONDS_PER_DAY})))")
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(epoch_seconds)).cast("date")
 
 
-def date_parts(date: Column | str) -> list[Column]:
-    """The ``year``, ``month`` and ``day`` columns of a date."""
-    return [F.year(date).alias("year"), F.month(date).alias("month"), F.dayofmonth(date).alias("day")]
+def date_parts(date: str) -> list[Column]:
+    """The ``year``, ``month`` and ``day`` columns of a date column."""
+    return named(**{part: f"{part}(`{date}`)" for part in DATE_PARTS})
 
 
 def date_of_parts() -> Column:
     """The date of a row that has ``year``, ``month`` and ``day`` columns."""
-    return F.make_date(*DATE_PARTS)
+    return F.expr("make_date(year, month, day)")

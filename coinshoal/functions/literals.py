@@ -1,22 +1,22 @@
-"""Small Python values, such as model parameters, as columns and DataFrames."""
+"""Small Python values, such as model parameters, as SQL constants and DataFrames."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def nested_literal(value: object, data_type: str) -> Column:
-    """Nested lists and dicts as one constant.
+def lookup_constant(by_key: Mapping[int, object], value_type: str, key: str) -> str:
+    """SQL for the entry of a small mapping of numbers under an integer key; null if there is none.
 
     Spark hands such a constant to generated code as an object, so a loop that only changes the
-    value compiles its plan once.
+    numbers compiles its plan once.
     """
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    entries = f"from_json('{json.dumps(dict(by_key))}', 'map<string,{value_type}>')"
+    return f"try_element_at(cast({entries} AS map<int,{value_type}>), {key})"
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

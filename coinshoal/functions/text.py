@@ -15,9 +15,9 @@ def split_fields(line: str, separator: str) -> Column:
     return F.explode(F.array(F.split(bare, separator)))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches. Unlike ``$``, the anchor accepts no trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def matches(text: str, pattern: str) -> str:
+    """SQL for whether a whole text matches. Unlike ``$``, the anchor accepts no trailing line break."""
+    return rf"rlike({text}, r'\A(?:{pattern})\z')"
 
 
 def clean_label(label: Column) -> Column:

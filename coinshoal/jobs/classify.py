@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinshoal.operators.kmeans import ClassModel, fit_classes, model_table, trace_table, value_counts
+from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, model_table, trace_table, value_counts
 from coinshoal.session import concurrently
 from coinshoal.sources.store import Store, Years
 
@@ -38,9 +38,9 @@ def classify_years(spark: SparkSession, source: str, target: str, years: Years =
     return classified.read(years)
 
 
-def fit_models(values: DataFrame, target: str, starts: Starts = None) -> DataFrame:
+def fit_models(values: ValueCounts, target: str, starts: Starts = None) -> DataFrame:
     """Fit ``value_counts`` and store only the models. Refuses years that the target holds."""
-    spark = values.sparkSession
+    spark = values.frame.sparkSession
     store = Store(spark, f"{target}/models")
     store.add(model_table(spark, fit_classes(values, starts)))
     return store.read()

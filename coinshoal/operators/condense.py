@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.functions.amounts import SAT_PER_COIN, whole_coins, whole_coins_of_sum
+from coinshoal.functions.amounts import SAT_PER_COIN
 from coinshoal.functions.dates import DATE_PARTS
 from coinshoal.operators.dating import block_calendar, date_transactions
-from coinshoal.operators.legs import both_sides, distinct_legs, summarise_legs
+from coinshoal.operators.legs import both_sides, summarise_legs
 from coinshoal.operators.pricing import daily_prices
 from coinshoal.sources.tables import Ledger
 
@@ -25,10 +25,13 @@ class Valuation:
     whole_coins: bool
 
     def coins(self) -> Column:
-        if self.netting == "exact":
-            return whole_coins(F.col("net_sat")).cast("double") if self.whole_coins else F.col("net_sat") / SAT_PER_COIN
-        coins, sat = F.col("pairwise_coins"), F.col("pairwise_sat")
-        return whole_coins_of_sum(coins, sat).cast("double") if self.whole_coins else coins + sat / SAT_PER_COIN
+        """The net value in coins; ``whole_coins`` cuts it toward zero."""
+        coins, sat = ("pairwise_coins", "pairwise_sat") if self.netting == "pairwise" else ("0", "net_sat")
+        if not self.whole_coins:
+            return F.expr(f"{coins} + {sat} / {SAT_PER_COIN}")
+        rest = f"pmod({sat}, {SAT_PER_COIN})"
+        floor = f"{coins} + ({sat} - {rest}) div {SAT_PER_COIN}"
+        return F.expr(f"double({floor} + if({floor} < 0 AND {rest} > 0, 1, 0))")
 
     def price(self) -> Column:
         return F.col(f"{self.pricing}_price")
@@ -62,7 +65,7 @@ def condense_dated(
 
 def condense_legs(dated_legs: DataFrame, prices: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
     """``condense`` for distinct legs that carry the ``HEADER`` columns, given their ``daily_prices``."""
-    return _valued(_with_prices(summarise_legs(dated_legs, HEADER), prices), valuation)
+    return _valued(_with_prices(summarise_legs(dated_legs, HEADER, has_repeats=False), prices), valuation)
 
 
 def reprice(transactions: DataFrame, prices: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
@@ -89,7 +92,7 @@ def valuation_gap(ledger: Ledger, price_book: DataFrame) -> DataFrame:
 
 def _priced_summaries(ledger: Ledger, price_book: DataFrame) -> DataFrame:
     # Dating comes after the reduction, where tx_id is unique and the rows are partitioned by it.
-    summaries = summarise_legs(distinct_legs(ledger.tx_inputs, ledger.tx_outputs))
+    summaries = summarise_legs(both_sides(ledger.tx_inputs, ledger.tx_outputs))
     dated = summaries.join(date_transactions(ledger.tx_overview, ledger.blocks).select(*HEADER), "tx_id")
     return _with_prices(dated, daily_prices(block_calendar(ledger.blocks), price_book))
 

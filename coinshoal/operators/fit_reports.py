@@ -9,6 +9,7 @@ from coinshoal.functions.amounts import sum_where
 from coinshoal.operators.kmeans import (
     ClassModel,
     Fit,
+    ValueCounts,
     model_table,
     quantile_starts,
     random_starts,
@@ -37,7 +38,7 @@ def move_milestones(moves: DataFrame, every: int = 5) -> DataFrame:
     )
 
 
-def compare_restarts(values: DataFrame, n_runs: int, seed: int) -> DataFrame:
+def compare_restarts(values: ValueCounts, n_runs: int, seed: int) -> DataFrame:
     """Fit each year from several random starts and mark the run with the least squared error."""
     scored = score_fits(values, run_fits(values, random_starts(values, n_runs, seed)))
     runs = scored.withColumnRenamed("variant", "run_no").withColumn(
@@ -48,7 +49,7 @@ def compare_restarts(values: DataFrame, n_runs: int, seed: int) -> DataFrame:
     return runs.select(*columns, (F.col("run_no") == best).alias("is_best"))
 
 
-def sweep_class_counts(values: DataFrame, class_counts: Sequence[int]) -> DataFrame:
+def sweep_class_counts(values: ValueCounts, class_counts: Sequence[int]) -> DataFrame:
     """For each year and number of classes k, the share of the spread that the fit leaves unexplained."""
     # A single class ends at the year's mean, so its error is the whole spread.
     fits = run_fits(values, quantile_starts(values, sorted({1, *class_counts})))
@@ -59,20 +60,20 @@ def sweep_class_counts(values: DataFrame, class_counts: Sequence[int]) -> DataFr
     )
     spread = F.max(F.when(F.col("k") == 1, F.col("error"))).over(Window.partitionBy("year"))
     unexplained = F.when(F.col("varies"), F.round(F.try_divide("error", spread), 8))
-    years = values.groupBy("year").agg((F.count("*") > 1).alias("varies"))
+    years = values.frame.groupBy("year").agg((F.count("*") > 1).alias("varies"))
     swept = errors.join(years, "year").select("year", "k", "n_centroids", "n_updates", unexplained.alias("unexplained"))
     return swept.where(F.col("k").isin(list(class_counts)))
 
 
-def early_stop_effect(values: DataFrame, fits: Sequence[Fit], max_updates: int) -> DataFrame:
+def early_stop_effect(values: ValueCounts, fits: Sequence[Fit], max_updates: int) -> DataFrame:
     """Per year, the updates that a lower limit saves and how much it changes the classes."""
     early = [fit.limited_to(max_updates) for fit in fits]
-    both = ClassModel.of(early).assign(ClassModel.of(fits).assign(values), prefix="early_")
+    both = ClassModel.of(early).assign(ClassModel.of(fits).assign(values.frame), prefix="early_")
     members = both.groupBy("year").agg(
         F.sum("n_tx").alias("n_tx"),
         sum_where(F.col("cluster_id") != F.col("early_cluster_id"), "n_tx").alias("n_reclassified"),
     )
-    spark = values.sparkSession
+    spark = values.frame.sparkSession
     models = model_table(spark, fits).alias("full").join(model_table(spark, early).alias("early"), ["year", "cluster_id"])
     gaps = models.groupBy("year").agg(
         F.max(F.col("full.n_updates") - F.col("early.n_updates")).alias("updates_saved"),

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.operators.skew import task_count
+from coinshoal.operators.skew import hot_keys, task_count
 from coinshoal.sources.scratch import snapshot
 
-# Up to this many sources are hubs, and each hub is spread over up to this many partitions.
-MAX_HUBS = 1_000
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed, in one pass."""
@@ -30,8 +27,9 @@ class Adjacency:
         self._table = snapshot(edges)
         self.n_edges = self._table.n_rows
         n_partitions = n_partitions or task_count(edges.sparkSession, self.n_edges)
-        self._n_salts = min(n_partitions, MAX_HUBS)
-        self.hubs = self._find_hubs(self.n_edges / n_partitions / 2) if n_partitions > 1 else []
+        # Several salts per partition, since salts too are placed by hash.
+        self._n_salts = 4 * n_partitions
+        self.hubs = hot_keys(self._table.frame, "src", n_partitions) if n_partitions > 1 else []
 
         laid_out, self._key = self._table.frame, [*scope, "src"]
         if self.hubs:
@@ -53,7 +51,3 @@ class Adjacency:
             last_salt = F.when(F.col("src").isin(self.hubs), self._n_salts - 1).otherwise(0)
             senders = senders.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return self.edges.join(senders, self._key).drop("src", "salt").withColumnRenamed("dst", "id")
-
-    def _find_hubs(self, min_edges: float) -> list[int]:
-        degrees = self._table.frame.groupBy("src").count().where(F.col("count") > min_edges)
-        return [row.src for row in degrees.orderBy(F.desc("count"), "src").limit(MAX_HUBS).collect()]

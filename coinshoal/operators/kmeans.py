@@ -10,14 +10,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinshoal.functions.centroids import CLASS_NAMES, class_name, nearest_centroid
-from coinshoal.functions.literals import nested_literal, small_frame
+from coinshoal.functions.literals import lookup_constant, small_frame
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.skew import task_count, top_per_group, values_at_ranks
-from coinshoal.sources.scratch import materialize
-from coinshoal.sources.store import years_in
+from coinshoal.sources.scratch import snapshot
+from coinshoal.sources.store import in_years
 
 N_CLASSES = len(CLASS_NAMES)
 # A fit ends once no centroid's squared move exceeds this many square dollars, or after so many updates.
@@ -80,34 +81,44 @@ class ClassModel:
 
         The model of the row's year, or of so many ``years_back``, applies. Without one all three are null.
         """
-        by_year = nested_literal(dict(self.centroids), "map<string,array<double>>").cast("map<int,array<double>>")
+        of_year = lookup_constant(self.centroids, "array<double>", f"year - {years_back}")
         width = max(map(len, self.centroids.values()), default=1)
-        cluster_id = F.col(f"{prefix}cluster_id")
+        cluster_id = f"{prefix}cluster_id"
         return (
-            rows.withColumn("_centroids", F.try_element_at(by_year, F.col("year") - years_back))
-            .withColumn(f"{prefix}cluster_id", nearest_centroid("usd", "_centroids", width))
-            .withColumn(f"{prefix}centroid", F.get("_centroids", cluster_id))
-            .withColumn(f"{prefix}class_name", class_name(cluster_id))
-            .drop("_centroids")
+            rows.selectExpr("*", f"{of_year} AS _centroids")
+            .selectExpr("*", f"{nearest_centroid('usd', '_centroids', width)} AS {cluster_id}")
+            .selectExpr(
+                "* EXCEPT (_centroids)",
+                f"get(_centroids, {cluster_id}) AS {prefix}centroid",
+                f"{class_name(cluster_id)} AS {prefix}class_name",
+            )
         )
 
 
-def value_counts(transactions: DataFrame) -> DataFrame:
-    """Each year's distinct dollar values with their number of transactions, ``n_tx``, materialized."""
-    return materialize(transactions.groupBy("year", "usd").agg(F.count("*").alias("n_tx")))
+@dataclass(frozen=True)
+class ValueCounts:
+    """Each year's distinct dollar values with their number of transactions: ``year``, ``usd``, ``n_tx``."""
+
+    frame: DataFrame
+    years: Sequence[int]
+    max_rows: int
+
+    def only(self, years: Sequence[int]) -> "ValueCounts":
+        return ValueCounts(in_years(self.frame, years), years, self.max_rows)
 
 
-def spent_usd() -> Column:
-    """The dollars that a group of ``value_counts`` rows stands for."""
-    return F.sum(F.col("usd") * F.col("n_tx"))
+def value_counts(transactions: DataFrame) -> ValueCounts:
+    """Reduce transactions to what a fit needs, and materialize it."""
+    counts = snapshot(transactions.groupBy("year", "usd").agg(*named(n_tx="count(*)")), years=F.collect_set("year"))
+    return ValueCounts(counts.frame, sorted(counts.measures["years"]), counts.n_rows)
 
 
-def seed_candidates(values: DataFrame) -> DataFrame:
+def seed_candidates(rows: DataFrame) -> DataFrame:
     """The values that a centroid may start from. Zeros take part in a fit but never start one."""
-    return values.where(F.col("usd") != 0).select("year", "usd")
+    return rows.where("usd != 0").select("year", "usd")
 
 
-def quantile_starts(values: DataFrame, class_counts: Sequence[int] = (N_CLASSES,)) -> list[Fit]:
+def quantile_starts(values: ValueCounts, class_counts: Sequence[int] = (N_CLASSES,)) -> list[Fit]:
     """For each year and each k, a start from the middles of k equal parts of the sorted candidates.
 
     The variant of each fit is its k.
@@ -119,9 +130,9 @@ def quantile_starts(values: DataFrame, class_counts: Sequence[int] = (N_CLASSES,
     def ranks_for(n: int) -> list[int]:
         return [n, *(rank for k in class_counts for rank in middles(n, k))]
 
-    found = values_at_ranks(seed_candidates(values), ["year"], "usd", ranks_for)
+    found = values_at_ranks(seed_candidates(values.frame), ["year"], "usd", ranks_for)
     starts = []
-    for year in years_in(values):
+    for year in values.years:
         at_rank = found.get((year,), {})
         for k in class_counts:
             ranks = middles(max(at_rank, default=0), k)
@@ -129,41 +140,41 @@ def quantile_starts(values: DataFrame, class_counts: Sequence[int] = (N_CLASSES,
     return starts
 
 
-def sample_seeds(values: DataFrame, seed: int, k: int = N_CLASSES) -> DataFrame:
+def sample_seeds(values: ValueCounts, seed: int, k: int = N_CLASSES) -> DataFrame:
     """Draw ``k`` candidates per year without replacement, all equally likely.
 
     The draw is the lowest hashes of seed and value, so it does not depend on the order of rows.
     """
-    candidates = seed_candidates(values)
+    candidates = seed_candidates(values.frame)
     drawn = top_per_group(candidates, ["year"], [F.xxhash64(F.lit(seed), "year", "usd"), "usd"], k, "position")
     totals = candidates.groupBy("year").agg(F.count("*").alias("n_candidates"))
     return drawn.join(totals, "year").select("year", (F.col("position") - 1).alias("seed_no"), "usd", "n_candidates")
 
 
-def random_starts(values: DataFrame, n_runs: int, seed: int) -> list[Fit]:
+def random_starts(values: ValueCounts, n_runs: int, seed: int) -> list[Fit]:
     """Several starts from ``sample_seeds`` for each year with candidates. The variant is the run."""
     draws = (sample_seeds(values, seed + run).withColumn("run", F.lit(run)) for run in range(n_runs))
     starts = reduce(DataFrame.union, draws).groupBy("year", "run").agg(F.collect_list("usd"))
     return [Fit.starting_at(year, seeds, variant=run) for year, run, seeds in sorted(starts.collect())]
 
 
-def fit_classes(values: DataFrame, starts: Mapping[int, Sequence[float]] | None = None) -> list[Fit]:
+def fit_classes(values: ValueCounts, starts: Mapping[int, Sequence[float]] | None = None) -> list[Fit]:
     """Fit every year of ``value_counts``, from the given centroids or else from ``quantile_starts``."""
     given = starts or {}
-    chosen = [Fit.starting_at(year, given[year]) for year in (years_in(values) if given else []) if year in given]
-    return run_fits(values, chosen + quantile_starts(values.where(~F.col("year").isin(list(given)))))
+    chosen = [Fit.starting_at(year, given[year]) for year in values.years if year in given]
+    return run_fits(values, chosen + quantile_starts(values.only([year for year in values.years if year not in given])))
 
 
-def run_fits(values: DataFrame, starts: Sequence[Fit], max_updates: int = MAX_UPDATES) -> list[Fit]:
+def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_UPDATES) -> list[Fit]:
     """Update all fits together until each has converged or reached the limit.
 
     A centroid without members stays where it is.
     """
     fits = list(starts)
-    cached = values.repartition(task_count(values.sparkSession, values.count())).persist()
+    cached = values.frame.repartition(task_count(values.frame.sparkSession, values.max_rows)).persist()
     try:
         while running := {no: fit for no, fit in enumerate(fits) if not fit.converged and fit.n_updates < max_updates}:
-            stats = _cluster_stats(cached, running).select("fit_no", "cluster_id", "n_tx", "total_usd")
+            stats = _per_cluster(cached, running, n_tx="sum(n_tx)", total_usd="sum(usd * n_tx)")
             members = {(no, cluster): (n_tx, total / n_tx) for no, cluster, n_tx, total in stats.collect()}
             for no, fit in running.items():
                 sizes, means = zip(*(members.get((no, at), (0, old)) for at, old in enumerate(fit.centroids)))
@@ -173,23 +184,18 @@ def run_fits(values: DataFrame, starts: Sequence[Fit], max_updates: int = MAX_UP
     return fits
 
 
-def _cluster_stats(values: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
-    """Count, sum and squared error of the values nearest to each current centroid of numbered fits."""
+def _per_cluster(values: DataFrame, fits: Mapping[int, Fit], **aggregates: str) -> DataFrame:
+    """Aggregates over the values nearest to each current centroid of numbered fits."""
     by_year = defaultdict(list)
     for fit_no, fit in fits.items():
         by_year[fit.year].append({"fit_no": fit_no, "centroids": fit.centroids})
-    entries = "array<struct<fit_no:int,centroids:array<double>>>"
-    fits_of_year = nested_literal(by_year, f"map<string,{entries}>").cast(f"map<int,{entries}>")
+    fits_of_year = lookup_constant(by_year, "array<struct<fit_no:int,centroids:array<double>>>", "year")
     width = max((len(fit.centroids) for fit in fits.values()), default=1)
     return (
-        values.select("usd", "n_tx", F.inline(F.try_element_at(fits_of_year, "year")))
-        .withColumn("cluster_id", nearest_centroid("usd", "centroids", width))
+        values.selectExpr("usd", "n_tx", f"inline({fits_of_year})")
+        .selectExpr("*", f"{nearest_centroid('usd', 'centroids', width)} AS cluster_id")
         .groupBy("fit_no", "cluster_id")
-        .agg(
-            F.expr("sum(n_tx) AS n_tx"),
-            F.expr("sum(usd * n_tx) AS total_usd"),
-            F.expr("sum(n_tx * pow(usd - centroids[cluster_id], 2)) AS squared_error"),
-        )
+        .agg(*named(**aggregates))
     )
 
 
@@ -199,10 +205,16 @@ def model_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
     return _centroid_rows(spark, fits).select(columns)
 
 
-def score_fits(values: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+def score_fits(values: ValueCounts, fits: Sequence[Fit]) -> DataFrame:
     """``model_table`` by ``variant``, with each final class's ``n_tx``, ``total_usd`` and ``squared_error``."""
-    stats = _cluster_stats(values, dict(enumerate(fits)))
-    scored = _centroid_rows(values.sparkSession, fits).join(stats, ["fit_no", "cluster_id"], "left")
+    stats = _per_cluster(
+        values.frame,
+        dict(enumerate(fits)),
+        n_tx="sum(n_tx)",
+        total_usd="sum(usd * n_tx)",
+        squared_error="sum(n_tx * pow(usd - get(centroids, cluster_id), 2))",
+    )
+    scored = _centroid_rows(values.frame.sparkSession, fits).join(stats, ["fit_no", "cluster_id"], "left")
     return scored.drop("fit_no").fillna(0, ["n_tx", "total_usd", "squared_error"])
 
 
@@ -216,7 +228,7 @@ def _centroid_rows(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
         "fit_no int, year int, variant int, cluster_id int, "
         "start_value double, centroid double, n_updates int, converged boolean"
     )
-    return small_frame(spark, rows, schema).withColumn("class_name", class_name(F.col("cluster_id")))
+    return small_frame(spark, rows, schema).selectExpr("*", f"{class_name('cluster_id')} AS class_name")
 
 
 def trace_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:

@@ -4,38 +4,40 @@ Change is an output to an address that is also an input of the same transaction.
 stands for any address that could not be decoded, so it never matches another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.functions.amounts import SAT_PER_COIN, sum_where, whole_coins
-from coinshoal.operators.skew import lookup, values_at_ranks
+from coinshoal.functions.amounts import SAT_PER_COIN
+from coinshoal.functions.sql_text import named
+from coinshoal.operators.skew import lookup, reduce_by_key, values_at_ranks
 
-INPUT, OUTPUT = "in", "out"
 MAX_PREFIX = 100_000_000
 
 _LEGS_PER_TILE = 256
 
 
 def is_input() -> Column:
-    return F.col("side") == INPUT
+    return F.col("is_input")
 
 
 def both_sides(inputs: DataFrame, outputs: DataFrame, header: Sequence[str] = ("tx_id",)) -> DataFrame:
-    """Inputs and outputs in one table, told apart by ``side``."""
-
-    def tagged(legs: DataFrame, side: str) -> DataFrame:
-        return legs.select(*header, F.lit(side).alias("side"), "seq", "addr_id", "value_sat")
-
-    return tagged(inputs, INPUT).union(tagged(outputs, OUTPUT))
+    """Inputs and outputs in one table, told apart by ``is_input``."""
+    leg = ("seq", "addr_id", "value_sat")
+    return inputs.selectExpr(*header, "true AS is_input", *leg).union(outputs.selectExpr(*header, "false", *leg))
 
 
 def distinct_legs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """``both_sides`` without repeated rows; the form in which the other operators take legs."""
+    """``both_sides`` without repeated rows."""
     return both_sides(inputs, outputs).distinct()
 
 
+def with_side_names(legs: DataFrame) -> DataFrame:
+    """Legs with a ``side`` of ``in`` or ``out`` in place of ``is_input``."""
+    return legs.withColumn("is_input", F.when(is_input(), "in").otherwise("out")).withColumnRenamed("is_input", "side")
+
+
 def nest_legs(legs: DataFrame) -> DataFrame:
     """One row per transaction with its ``inputs`` and ``outputs`` as lists by rising ``seq``."""
     entry = F.struct("seq", "addr_id", "value_sat")
@@ -45,8 +47,8 @@ def nest_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def summarise_legs(legs: DataFrame, header: Sequence[str] = ("tx_id",)) -> DataFrame:
-    """One row per transaction that has both inputs and outputs.
+def summarise_legs(legs: DataFrame, header: Sequence[str] = ("tx_id",), has_repeats: bool = True) -> DataFrame:
+    """One row per transaction of ``both_sides`` that has inputs as well as outputs.
 
     * ``in_addr``: the address of the largest single input; the lowest ``seq`` wins a tie.
     * ``out_addrs``: the known addresses of outputs other than change, by ``seq``, comma-joined.
@@ -56,46 +58,50 @@ def summarise_legs(legs: DataFrame, header: Sequence[str] = ("tx_id",)) -> DataF
       of its address. An address with m inputs totalling I and n > 0 outputs totalling O adds
       n*I - m*O. That can exceed 64 bits in sat, so coins and sat are summed apart.
 
-    Legs are reduced per address first, so no pairs are formed and every step combines rows before
-    its shuffle. Only ``out_addrs`` gathers a list, and Spark skips that when the column is not read.
+    Legs are reduced per address first, so no pairs are formed. Only ``out_addrs`` gathers a list, and
+    Spark skips that when the column is not read.
     """
-    spent = is_input()
+    return reduce_by_key(legs, "tx_id", lambda part: _summarise(part.distinct() if has_repeats else part, header))
+
+
+def _summarise(legs: DataFrame, header: Sequence[str]) -> DataFrame:
     per_address = legs.groupBy(*header, "addr_id").agg(
-        F.count_if(spent).alias("n_in"),
-        F.count_if(~spent).alias("n_out"),
-        sum_where(spent, "value_sat").alias("in_sat"),
-        sum_where(~spent, "value_sat").alias("out_sat"),
-        F.max(F.when(spent, F.struct("value_sat", -F.col("seq").cast("bigint")))).alias("largest_input"),
-        F.collect_list(F.when(~spent & F.col("addr_id").isNotNull(), F.struct("seq", "addr_id"))).alias("receipts"),
+        *named(
+            n_in="count_if(is_input)",
+            n_out="count_if(NOT is_input)",
+            in_sat="sum(if(is_input, value_sat, 0))",
+            out_sat="sum(if(is_input, 0, value_sat))",
+            is_change="addr_id IS NOT NULL AND count_if(is_input) > 0 AND count_if(NOT is_input) > 0",
+            largest_input="max(struct(value_sat, -bigint(seq))) FILTER (WHERE is_input)",
+            receipts="collect_list(struct(seq, addr_id)) FILTER (WHERE NOT is_input AND addr_id IS NOT NULL)",
+        )
     )
-    n_in, n_out = F.col("n_in"), F.col("n_out")
-    is_change = F.col("addr_id").isNotNull() & (n_in > 0) & (n_out > 0)
 
-    def pairwise(part: Callable[[Column], Column]) -> Column:
-        spent_part, returned_part = part(F.col("in_sat")), part(F.col("out_sat"))
-        return F.sum(F.when(is_change, n_out * spent_part - n_in * returned_part).otherwise(spent_part))
+    def pairwise(part: str) -> str:
+        return f"sum(if(is_change, n_out * (in_sat {part}) - n_in * (out_sat {part}), in_sat {part}))"
 
-    recipients = F.sort_array(F.flatten(F.collect_list(F.when(n_in == 0, F.col("receipts")))))["addr_id"]
+    recipients = "sort_array(flatten(collect_list(receipts) FILTER (WHERE n_in = 0))).addr_id"
     per_transaction = per_address.groupBy(*header).agg(
-        ((F.max("n_in") > 0) & (F.max("n_out") > 0)).alias("two_sided"),
-        F.max_by("addr_id", "largest_input").alias("in_addr"),
-        F.array_join(recipients.cast("array<string>"), ",").alias("out_addrs"),
-        F.sum("in_sat").alias("input_sat"),
-        sum_where(is_change, "out_sat").alias("change_sat"),
-        sum_where(~is_change, "out_sat").alias("paid_sat"),
-        pairwise(whole_coins).alias("pairwise_coins"),
-        pairwise(lambda sat: sat % SAT_PER_COIN).alias("pairwise_sat"),
+        *named(
+            two_sided="max(n_in) > 0 AND max(n_out) > 0",
+            in_addr="max_by(addr_id, largest_input)",
+            out_addrs=f"array_join(cast({recipients} AS array<string>), ',')",
+            input_sat="sum(in_sat)",
+            change_sat="sum(if(is_change, out_sat, 0))",
+            paid_sat="sum(if(is_change, 0, out_sat))",
+            fee_sat="sum(in_sat - out_sat)",
+            net_sat="sum(in_sat - if(is_change, out_sat, 0))",
+            pairwise_coins=pairwise(f"div {SAT_PER_COIN}"),
+            pairwise_sat=pairwise(f"% {SAT_PER_COIN}"),
+        )
     )
-    net = F.col("input_sat") - F.col("change_sat")
-    two_sided = per_transaction.where("two_sided").drop("two_sided")
-    return two_sided.withColumns({"net_sat": net, "fee_sat": net - F.col("paid_sat")})
+    return per_transaction.where("two_sided").drop("two_sided")
 
 
 def non_change_legs(legs: DataFrame) -> DataFrame:
     """The legs whose address does not stand on the other side of their transaction."""
-    other_side = F.when(is_input(), OUTPUT).otherwise(INPUT)
-    mirrored = legs.select("tx_id", "addr_id", other_side.alias("side")).distinct()
-    return lookup(legs, mirrored, ["tx_id", "addr_id", "side"], "left_anti")
+    mirrored = legs.selectExpr("tx_id", "addr_id", "NOT is_input AS is_input").distinct()
+    return lookup(legs, mirrored, ["tx_id", "addr_id", "is_input"], "left_anti")
 
 
 def match_change(inputs: DataFrame, outputs: DataFrame) -> DataFrame:

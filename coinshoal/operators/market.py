@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinshoal.functions.amounts import USD_DECIMALS, percent, sum_where
 from coinshoal.functions.centroids import BIG_FISH, class_name
 from coinshoal.functions.dates import date_of_parts
-from coinshoal.operators.kmeans import ClassModel, spent_usd
+from coinshoal.operators.kmeans import ClassModel, ValueCounts
 from coinshoal.operators.skew import with_rank, with_running_total
 from coinshoal.sources.scratch import materialize
 
@@ -84,12 +84,12 @@ def compare_totals(transactions: DataFrame, year_a: int, year_b: int) -> DataFra
     return compared.withColumn("ratio_pct", percent(F.col("value_b"), F.col("value_a")))
 
 
-def class_drift(values: DataFrame, model: ClassModel) -> DataFrame:
+def class_drift(values: ValueCounts, model: ClassModel) -> DataFrame:
     """Transactions by their class under the previous year's model and under their own year's."""
-    both = model.assign(model.assign(values), years_back=1, prefix="prior_").dropna(subset=["prior_class_name"])
+    both = model.assign(model.assign(values.frame), years_back=1, prefix="prior_").dropna(subset=["prior_class_name"])
     classes = [F.col("prior_class_name").alias("prior_class"), F.col("class_name").alias("own_class")]
     return both.groupBy("year", *classes).agg(
-        F.sum("n_tx").alias("n_tx"), F.round(spent_usd(), USD_DECIMALS).alias("total_usd")
+        F.sum("n_tx").alias("n_tx"), F.round(F.sum(F.col("usd") * F.col("n_tx")), USD_DECIMALS).alias("total_usd")
     )
 
 
@@ -123,7 +123,7 @@ def user_classes(classified: DataFrame, users: DataFrame) -> DataFrame:
     senders = classified.groupBy(F.col("in_addr").alias("addr_id"), "year").agg(F.max("cluster_id").alias("cluster_id"))
     owned = senders.join(users.select("addr_id", "user_id"), "addr_id")
     highest = owned.groupBy("user_id", "year").agg(F.max("cluster_id").alias("cluster_id"))
-    return highest.withColumn("class_name", class_name(F.col("cluster_id")))
+    return highest.withColumn("class_name", F.expr(class_name("cluster_id")))
 
 
 def class_transitions(user_classes: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -1,9 +1,9 @@
 """The dollar price of a coin on each day of the ledger."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from coinshoal.functions.dates import DATE_PARTS, date_of_parts, date_parts
+from coinshoal.functions.dates import DATE_PARTS, date_parts
+from coinshoal.functions.sql_text import named
 
 # The gated rule opens the price book only from August to December of 2010 and later years. All other
 # days get the earliest known market price, in dollars per coin.
@@ -27,40 +27,33 @@ def daily_prices(dated_rows: DataFrame, price_book: DataFrame) -> DataFrame:
 
     The result has one row per calendar day however large the ledger is, so it is safe to broadcast.
     """
-    quotes = price_book.where(F.col("adj_close").isNotNull()).select(*date_parts("price_date"), "adj_close")
-    year_ends = quotes.groupBy("year").agg(F.max_by("adj_close", date_of_parts()).alias("adj_close"))
-    closings = year_ends.agg(F.sort_array(F.collect_list(F.struct("year", "adj_close")), asc=False)).scalar()
-
-    days = (
-        dated_rows.select(*DATE_PARTS, F.lit(True).alias("wanted"))
-        .unionByName(quotes, allowMissingColumns=True)
-        .groupBy(*DATE_PARTS)
-        .agg(F.max("wanted").alias("wanted"), F.max("adj_close").alias("quote"))
-    )
-    year_so_far = Window.partitionBy("year").orderBy("month", "day")
-    whole_year = year_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = days.withColumns(
-        {
-            "year_first": F.first("quote", ignorenulls=True).over(whole_year),
-            "year_latest": F.last("quote", ignorenulls=True).over(year_so_far),
-        }
+    quotes = price_book.where("adj_close IS NOT NULL").select(*date_parts("price_date"), "adj_close")
+    year_ends = quotes.groupBy("year").agg(*named(price="max_by(adj_close, month * 100 + day)"))
+    closings = year_ends.selectExpr("sort_array(collect_list(struct(year, price)), false)").scalar()
+
+    days = dated_rows.selectExpr(*DATE_PARTS, "true AS wanted").unionByName(quotes, allowMissingColumns=True)
+    days = days.groupBy(*DATE_PARTS).agg(*named(wanted="max(wanted)", quote="max(adj_close)"))
+    of_year = "PARTITION BY year ORDER BY month, day ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    days = days.selectExpr(
+        "*",
+        f"year >= {FIRST_QUOTED_YEAR} AND month >= {FIRST_QUOTED_MONTH} AS in_gate",
+        f"first(quote) IGNORE NULLS OVER ({of_year} UNBOUNDED FOLLOWING) AS year_first",
+        f"last(quote) IGNORE NULLS OVER ({of_year} CURRENT ROW) AS year_latest",
     )
-
-    in_gate = (F.col("year") >= FIRST_QUOTED_YEAR) & (F.col("month") >= FIRST_QUOTED_MONTH)
-    rules = {
-        "day": F.when(in_gate, F.col("quote")),
-        "year_first": F.when(in_gate, F.col("year_first")),
-        "book_last": F.when(in_gate, F.get("closings", 0)["adj_close"]),
-        "constant": F.lit(EARLIEST_PRICE),
-    }
-    carried_over = F.get(F.filter("closings", lambda closing: closing["year"] < F.col("year")), 0)["adj_close"]
+    book_last = "get(closings, 0).price"
+    carried_over = "get(filter(closings, closing -> closing.year < year), 0).price"
     return (
         days.where("wanted")
         .withColumn("closings", closings)
-        .select(
+        .selectExpr(
             *DATE_PARTS,
-            F.coalesce(*rules.values()).alias("gated_price"),
-            F.coalesce(*(F.when(price.isNotNull(), rule) for rule, price in rules.items())).alias("price_rule"),
-            F.coalesce("year_latest", carried_over, F.lit(EARLIEST_PRICE)).alias("asof_price"),
+            f"coalesce(if(in_gate, coalesce(quote, year_first, {book_last}), NULL), {EARLIEST_PRICE}D) AS gated_price",
+            f"""CASE
+                WHEN NOT in_gate OR {book_last} IS NULL THEN 'constant'
+                WHEN quote IS NOT NULL THEN 'day'
+                WHEN year_first IS NOT NULL THEN 'year_first'
+                ELSE 'book_last'
+            END AS price_rule""",
+            f"coalesce(year_latest, {carried_over}, {EARLIEST_PRICE}D) AS asof_price",
         )
     )

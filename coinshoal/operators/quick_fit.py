@@ -3,19 +3,17 @@
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinshoal.operators.kernels import best_split
-from coinshoal.operators.kmeans import N_CLASSES, Fit, fit_classes
-from coinshoal.sources.store import in_years
+from coinshoal.operators.kmeans import N_CLASSES, Fit, ValueCounts, fit_classes
 
 # Bins widen with the value, by about 1.6% each, so a year of any size has a few thousand.
 BINS_PER_LOG_UNIT = 64
 MAX_ERROR_RATIO = 1.1
 
 
-def quick_fit(values: DataFrame) -> list[Fit]:
+def quick_fit(values: ValueCounts) -> list[Fit]:
     """Centroids whose squared error is within ``MAX_ERROR_RATIO`` of that of the full fit.
 
     Each year's ``value_counts`` are reduced to a histogram, which is split optimally. If the split
@@ -25,7 +23,7 @@ def quick_fit(values: DataFrame) -> list[Fit]:
     """
     usd, n_tx = F.col("usd"), F.col("n_tx")
     bin_no = F.signum(usd) * F.ceil(F.log1p(F.abs(usd)) * BINS_PER_LOG_UNIT)
-    histogram = values.groupBy("year", bin_no.alias("bin_no")).agg(
+    histogram = values.frame.groupBy("year", bin_no.alias("bin_no")).agg(
         F.sum(n_tx).alias("n_tx"),
         (F.sum(usd * n_tx) / F.sum(n_tx)).alias("mean"),
         F.min(usd).alias("low"),
@@ -46,5 +44,5 @@ def quick_fit(values: DataFrame) -> list[Fit]:
     schema = "year int, centroids array<double>, proven boolean"
     years = histogram.groupBy("year").applyInPandas(split_year, schema).collect()
     unproven = [row.year for row in years if not row.proven]
-    full_fits = fit_classes(in_years(values, unproven)) if unproven else []
+    full_fits = fit_classes(values.only(unproven)) if unproven else []
     return [Fit.starting_at(row.year, row.centroids) for row in years if row.proven] + full_fits

@@ -6,7 +6,11 @@ single task, so the operators use the helpers here instead.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import accumulate, groupby
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +20,9 @@ from coinshoal.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_MAX_HOT_KEYS = 1_000
+_HOT_KEY_SAMPLE = 0.01
+_MIN_HOT_KEY_ROWS = 5_000
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
@@ -26,6 +33,30 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
 
 
+def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
+    """The keys, up to a fixed number, that alone would fill half of one of ``n_partitions``.
+
+    They are estimated from a sample of the key column, so they may steer work but never results.
+    """
+    sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    threshold = max(counts.pop(None, 0) / n_partitions / 2, _MIN_HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
+    return sorted(value for value, count in counts.items() if count > threshold)
+
+
+def reduce_by_key(rows: DataFrame, key: str, reduction: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregates that all group by a non-null ``key``, among other columns.
+
+    Partitioning by the key first lets the whole chain share one shuffle. That would put a hot key into
+    one task, so such keys go through the chain's own shuffles, which combine and spread their rows.
+    """
+    hot = hot_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not hot:
+        return reduction(rows.repartition(key))
+    is_hot = F.col(key).isin(hot)
+    return reduction(rows.where(~is_hot).repartition(key)).union(reduction(rows.where(is_hot)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key. Null keys match nothing.
 
@@ -93,14 +124,30 @@ def values_at_ranks(
 ) -> dict[tuple, dict[int, object]]:
     """Exact order statistics of a few groups, such as years: group key -> rank from 1 -> value.
 
-    ``ranks_for`` maps a group's size to the few ranks that are wanted from it.
+    ``ranks_for`` maps a group's size to the few ranks that are wanted from it. One pass counts the
+    rows in ranges of similar size, and a second sorts only the ranges that hold a wanted rank.
     """
     values = rows.select(*group, column)
-    sizes = {tuple(row)[:-1]: row["count"] for row in values.groupBy(*group).count().collect()}
-    wanted = {key: set(ranks_for(size)) for key, size in sizes.items() if size}
-    ranked = with_rank(values, group, [column], "_rank")
-    found = {key: {} for key in wanted}
-    for *key, value, rank in ranked.where(F.col("_rank").isin(list(set().union(*wanted.values())))).collect():
-        if rank in wanted[tuple(key)]:
-            found[tuple(key)][rank] = value
-    return found
+    ranges = values.repartitionByRange(*group, column).groupBy(*group, F.spark_partition_id().alias(_SLICE))
+    ranges = ranges.agg(F.count("*"), F.min(column), F.max(column)).collect()
+
+    selectors, rank_at = [], {}
+    for key, of_group in groupby(sorted(ranges), key=lambda row: row[: len(group)]):
+        sizes, lows, highs = zip(*(row[-3:] for row in of_group))
+        wanted = set(ranks_for(sum(sizes)))
+        for size, end, low, high in zip(sizes, accumulate(sizes), lows, highs):
+            if inside := [rank for rank in wanted if end - size < rank <= end]:
+                rank_at.update({(len(selectors), rank - end + size): (key, rank) for rank in inside})
+                tests = [F.col(column).between(low, high), *(F.col(name) == value for name, value in zip(group, key))]
+                selectors.append(F.when(reduce(and_, tests), len(selectors)))
+    if not selectors:
+        return {}
+
+    chosen = values.select(F.coalesce(*selectors).alias(_SLICE), column).dropna(subset=[_SLICE])
+    placed = chosen.withColumn("_place", F.row_number().over(Window.partitionBy(_SLICE).orderBy(column)))
+    found = defaultdict(dict)
+    for range_no, value, place in placed.where(f"_place IN ({', '.join({str(place) for _, place in rank_at})})").collect():
+        if (range_no, place) in rank_at:
+            key, rank = rank_at[range_no, place]
+            found[key][rank] = value
+    return dict(found)

@@ -70,18 +70,18 @@ def match_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_change_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real payments: outputs to other addresses, and inputs whose address gets nothing back."""
-    return legs.non_change_legs(legs.both_sides(*read_legs(spark, data_dir))).distinct()
+    return legs.with_side_names(legs.non_change_legs(legs.both_sides(*read_legs(spark, data_dir))).distinct())
 
 
 def paid_value_and_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each transaction spends, split into change, payment and fee."""
-    summaries = legs.summarise_legs(legs.distinct_legs(*read_legs(spark, data_dir)))
+    summaries = legs.summarise_legs(legs.both_sides(*read_legs(spark, data_dir)))
     return summaries.select("tx_id", "input_sat", "change_sat", "paid_sat", "fee_sat")
 
 
 def net_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's main sender and recipients, and the sat it moves by exact and by pairwise netting."""
-    summaries = legs.summarise_legs(legs.distinct_legs(*read_legs(spark, data_dir)))
+    summaries = legs.summarise_legs(legs.both_sides(*read_legs(spark, data_dir)))
     pairwise = wide("pairwise_coins") * SAT_PER_COIN + F.col("pairwise_sat")
     return summaries.select("tx_id", "in_addr", "out_addrs", "net_sat", pairwise.cast("double").alias("pairwise_net_sat"))
 
@@ -89,7 +89,8 @@ def net_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_prefix(spark: SparkSession, data_dir: str, n_transactions: int | None = None) -> DataFrame:
     """The legs of the ledger's first transactions, a third by default, as a smaller input for graph work."""
     all_legs = legs.both_sides(*read_legs(spark, data_dir))
-    return legs.ledger_prefix(read_table(spark, data_dir, "tx_overview"), all_legs, n_transactions).distinct()
+    kept = legs.ledger_prefix(read_table(spark, data_dir, "tx_overview"), all_legs, n_transactions)
+    return legs.with_side_names(kept.distinct())
 
 
 def block_calendar(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coinshoal.jobs.classify import fit_models, load_model
 from coinshoal.operators import market
 from coinshoal.operators.condense import CORRECTED
-from coinshoal.operators.kmeans import ClassModel, fit_classes, score_fits, value_counts
+from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, score_fits, value_counts
 from coinshoal.operators.sketches import value_quantiles
 from coinshoal.plans.steps import address_owners, classified_senders, transaction_values, transactions
 from coinshoal.session import concurrently
@@ -13,7 +13,7 @@ from coinshoal.sources.scratch import materialize, scratch_path
 from coinshoal.sources.store import in_years, years_in
 
 
-def _scored_classes(values: DataFrame) -> DataFrame:
+def _scored_classes(values: ValueCounts) -> DataFrame:
     return score_fits(values, fit_classes(values))
 
 

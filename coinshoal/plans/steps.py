@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coinshoal.jobs.condense import condense_ledger
 from coinshoal.operators.condense import PUBLISHED, Valuation, condense
 from coinshoal.operators.dating import date_transactions
-from coinshoal.operators.kmeans import ClassModel, fit_classes, value_counts
+from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, value_counts
 from coinshoal.operators.labels import label_users
 from coinshoal.operators.users import cluster_addresses, payments
 from coinshoal.sources.scratch import materialize, scratch_path
@@ -28,7 +28,7 @@ def store_transactions(spark: SparkSession, data_dir: str) -> str:
     return target
 
 
-def transaction_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_values(spark: SparkSession, data_dir: str) -> ValueCounts:
     return value_counts(transactions(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinshoal.functions.dates import calendar_date, date_parts
+from coinshoal.functions.sql_text import named
 from coinshoal.functions.text import matches, split_fields
 from coinshoal.sources.schemas import DUMP_KEYS, OPTIONAL_FIELD, TABLES, column_types
 
@@ -20,31 +21,32 @@ _TYPE_PATTERNS = {
 _FIELD_PATTERNS = {"block_ts": "[0-9]{1,10}", OPTIONAL_FIELD: "[0-9]{0,18}"}
 
 
-def _well_formed(table: str) -> list[Column]:
+def _well_formed(table: str) -> list[str]:
     return [
-        matches(F.get("fields", position), _FIELD_PATTERNS.get(name, _TYPE_PATTERNS[data_type]))
+        matches(f"get(fields, {position})", _FIELD_PATTERNS.get(name, _TYPE_PATTERNS[data_type]))
         for position, (name, data_type) in enumerate(column_types(TABLES[table]).items())
     ]
 
 
-def _typed(table: str) -> dict[str, Column]:
+def _typed(table: str) -> dict[str, str]:
     return {
-        name: F.get("fields", position).try_cast(data_type)
+        name: f"try_cast(get(fields, {position}) AS {data_type})"
         for position, (name, data_type) in enumerate(column_types(TABLES[table]).items())
     }
 
 
-def _fault(reason: str | None, field_no: int | None = None) -> Column:
-    return F.struct(F.lit(reason).cast("string").alias("reason"), F.lit(field_no).cast("int").alias("field_no"))
+def _fault(reason: str, field_no: int | None = None) -> str:
+    return f"named_struct('reason', '{reason}', 'field_no', int({field_no or 'NULL'}))"
 
 
-def _first_fault(dump_name: str) -> Column:
+def _first_fault(dump_name: str) -> str:
     checks = _well_formed(dump_name)
-    is_empty = F.col("raw_line").isNull() | F.col("raw_line").isin("", "\r")
-    fault = F.when(is_empty, _fault("empty")).when(F.size("fields") < len(checks), _fault("short"))
-    for field_no, check in enumerate(checks, start=1):
-        fault = fault.when(~check, _fault("bad_field", field_no))
-    return fault.otherwise(_fault(None))
+    bad_fields = " ".join(f"WHEN NOT {check} THEN {_fault('bad_field', no)}" for no, check in enumerate(checks, start=1))
+    return rf"""CASE
+        WHEN raw_line IS NULL OR raw_line IN ('', '\r') THEN {_fault("empty")}
+        WHEN size(fields) < {len(checks)} THEN {_fault("short")}
+        {bad_fields}
+    END"""
 
 
 def check_lines(dump_lines: DataFrame, known_dumps: Iterable[str] = tuple(DUMP_KEYS)) -> DataFrame:
@@ -53,17 +55,18 @@ def check_lines(dump_lines: DataFrame, known_dumps: Iterable[str] = tuple(DUMP_K
     The reason is the first that applies of ``unknown_dump``, ``empty``, ``short`` and ``bad_field``.
     Fields beyond those of the dump are ignored, and nothing is trimmed or unquoted.
     """
-    faults = [F.when(F.col("dump_name") == name, _first_fault(name)) for name in known_dumps]
+    by_dump = " ".join(f"WHEN '{name}' THEN {_first_fault(name)}" for name in known_dumps)
     split = dump_lines.select("*", split_fields("raw_line", "\t").alias("fields"))
-    return split.select("*", F.inline(F.array(F.coalesce(*faults, _fault("unknown_dump")))))
+    return split.selectExpr("*", f"inline(array(CASE dump_name {by_dump} ELSE {_fault('unknown_dump')} END))")
 
 
 def accepted_rows(checked: DataFrame, dump_name: str, *keep: str) -> DataFrame:
     """The valid lines of one dump as typed rows under their ``line_id``; blocks get their UTC date."""
-    valid = checked.where((F.col("dump_name") == dump_name) & F.col("reason").isNull())
-    typed = _typed(dump_name)
-    dated = date_parts(calendar_date("block_ts")) if dump_name == "blocks" else []
-    return valid.withColumns(typed).select("line_id", *typed, *dated, *keep)
+    valid = checked.where(f"dump_name = '{dump_name}' AND reason IS NULL")
+    rows = valid.select("line_id", *named(**_typed(dump_name)), *keep)
+    if dump_name != "blocks":
+        return rows
+    return rows.withColumn("date", calendar_date("block_ts")).select(*rows.columns, *date_parts("date"))
 
 
 def rejected_lines(checked: DataFrame, *keep: str) -> DataFrame:
@@ -86,7 +89,8 @@ def parse_prices(price_lines: DataFrame) -> DataFrame:
     they are missing or ill-formed.
     """
     typed = _typed("price_book")
-    columns = [F.when(ok, typed[name]).alias(name) for name, ok in zip(typed, _well_formed("price_book"), strict=True)]
-    quotes = price_lines.select("line_no", split_fields("raw_line", ",").alias("fields")).select("line_no", *columns)
+    checked = {name: f"if({ok}, {typed[name]}, NULL)" for name, ok in zip(typed, _well_formed("price_book"), strict=True)}
+    split = price_lines.select("line_no", split_fields("raw_line", ",").alias("fields"))
+    quotes = split.select("line_no", *named(**checked))
     values = [F.max_by(name, "line_no").alias(name) for name in typed if name != "price_date"]
     return quotes.dropna(subset=["price_date", "adj_close"]).groupBy("price_date").agg(*values)

@@ -5,20 +5,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from coinshoal.functions.centroids import BIG_FISH
-from coinshoal.functions.dates import DATE_PARTS, utc_time
+from coinshoal.functions.dates import utc_time
 from coinshoal.jobs.classify import load_model
 from coinshoal.operators.condense import PUBLISHED, Valuation, condense
 from coinshoal.operators.dating import date_transactions, with_dates
 from coinshoal.operators.labels import reports
 from coinshoal.operators.revisions import restrict
 from coinshoal.operators.skew import lookup
+from coinshoal.sources.schemas import column_types
 from coinshoal.sources.scratch import materialize
 from coinshoal.sources.store import Store
 from coinshoal.sources.tables import Ledger
 from coinshoal.streaming.feeds import start
 
+_BIG_FISH_ALERTS = "tx_id bigint, year int, month int, day int, in_addr bigint, usd double, centroid double"
+
 
 def alert_store(spark: SparkSession, target: str) -> Store:
     """The rows that a job of this module has raised."""
@@ -43,12 +47,12 @@ def watch_big_fish(
     def big_fish(arrivals: DataFrame) -> DataFrame:
         part = replace(restrict(ledger, arrivals), tx_overview=arrivals)
         judged = model.assign(condense(part, price_book, valuation), years_back=1)
-        return judged.where(F.col("class_name") == BIG_FISH).select("tx_id", *DATE_PARTS, "in_addr", "usd", "centroid")
+        return judged.where(F.col("class_name") == BIG_FISH).select(*column_types(_BIG_FISH_ALERTS))
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
         alerts.append(big_fish(arrivals), batch_no)
 
-    alerts.create(big_fish(ledger.tx_overview).schema)
+    alerts.create(StructType.fromDDL(_BIG_FISH_ALERTS))
     return start(ledger.tx_overview.writeStream.foreachBatch(take_batch), target, interval)
 
 
