@@ -4,7 +4,7 @@ Every merge compares what is stored with what should be, and commits the differe
 that was stopped can simply be run again, and one that has finished then changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinshoal.functions.dates import DATE_PARTS
@@ -80,11 +80,15 @@ def merge_delivery(
     return changes.frame.select("tx_id", "merge_status").where(F.col("merge_status") != "unchanged")
 
 
-def price_store(quotes: DataFrame, target: str) -> KeyedStore:
-    """Upsert quotes by day into a stored price book, which is made if it does not exist."""
-    book = KeyedStore(quotes.sparkSession, target, key=["price_date"])
-    book.upsert(quotes.distinct())
-    return book
+def price_store(spark: SparkSession, book: str) -> KeyedStore:
+    return KeyedStore(spark, book, key=["price_date"])
+
+
+def store_prices(quotes: DataFrame, book: str) -> DataFrame:
+    """Upsert quotes by day into a stored price book, which is made if need be, and return all its days."""
+    stored = price_store(quotes.sparkSession, book)
+    stored.upsert(quotes.distinct())
+    return stored.read()
 
 
 def reprice_years(price_lines: DataFrame, book: str, target: str, valuation: Valuation = PUBLISHED) -> DataFrame:
@@ -93,8 +97,10 @@ def reprice_years(price_lines: DataFrame, book: str, target: str, valuation: Val
     Only years with a changed price are rewritten. Returns the transactions whose price changed, with
     their old and new price and value.
     """
-    store = Store(price_lines.sparkSession, target)
-    quotes = price_store(parse_prices(price_lines), book).read()
+    spark = price_lines.sparkSession
+    if not price_store(spark, book).exists():
+        raise FileNotFoundError(f"no price book at {book}; the new file alone would misprice all other days")
+    store, quotes = Store(spark, target), store_prices(parse_prices(price_lines), book)
     stored_prices = materialize(store.read().select(*DATE_PARTS, "price").distinct())
     prices = materialize(daily_prices(stored_prices, quotes))
     years = years_in(stored_prices.join(prices, list(DATE_PARTS)).where(F.col("price") != valuation.price()))

@@ -19,7 +19,7 @@ def audit_counts(ledger: Ledger) -> DataFrame:
         _undeclared("unknown_block", "n_txs", F.col("txs_found")),
     )
 
-    legs = both_sides(ledger.tx_inputs, ledger.tx_outputs).select("tx_id", "side", "seq").distinct()
+    legs = both_sides(ledger.tx_inputs, ledger.tx_outputs).select("tx_id", "is_input", "seq").distinct()
     legs_found = legs.groupBy("tx_id").agg(
         F.count_if(is_input()).alias("inputs_found"), F.count_if(~is_input()).alias("outputs_found")
     )

@@ -162,7 +162,8 @@ def fit_classes(values: ValueCounts, starts: Mapping[int, Sequence[float]] | Non
     """Fit every year of ``value_counts``, from the given centroids or else from ``quantile_starts``."""
     given = starts or {}
     chosen = [Fit.starting_at(year, given[year]) for year in values.years if year in given]
-    return run_fits(values, chosen + quantile_starts(values.only([year for year in values.years if year not in given])))
+    chosen += quantile_starts(values.only([year for year in values.years if year not in given]))
+    return run_fits(values, sorted(chosen, key=lambda fit: fit.year))
 
 
 def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_UPDATES) -> list[Fit]:
@@ -171,7 +172,9 @@ def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_
     A centroid without members stays where it is.
     """
     fits = list(starts)
-    cached = values.frame.repartition(task_count(values.frame.sparkSession, values.max_rows)).persist()
+    # Summing in sorted order keeps the rounding of the means independent of the order of the input.
+    n_partitions = task_count(values.frame.sparkSession, values.max_rows)
+    cached = values.frame.repartition(n_partitions, "usd").sortWithinPartitions("year", "usd").persist()
     try:
         while running := {no: fit for no, fit in enumerate(fits) if not fit.converged and fit.n_updates < max_updates}:
             stats = _per_cluster(cached, running, n_tx="sum(n_tx)", total_usd="sum(usd * n_tx)")

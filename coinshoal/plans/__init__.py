@@ -6,3 +6,22 @@ folder. To keep results and build on them, call the ``jobs`` with targets of you
 
 Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("ledger", "storage", "deliveries", "classes", "market", "wealth", "users", "communities", "streams")
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan under its name, topic by topic."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -20,6 +20,10 @@ def _uses(name: str) -> list[str]:
     return first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
 
 
+def has_statement(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The complete SQL for one file, with everything that it uses as common table expressions."""
     needs, unread = {}, [name]

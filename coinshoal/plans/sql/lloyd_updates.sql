@@ -34,7 +34,7 @@ updates AS (
         )
         SELECT
             year, k, iteration + 1, cluster_id, new_centroid,
-            coalesce(sum(usd * n) / sum(n), new_centroid), coalesce(sum(n), 0)
+            coalesce(sum(usd * n ORDER BY usd) / sum(n), new_centroid), coalesce(sum(n), 0)
         FROM running LEFT JOIN members USING (year, k, cluster_id)
         GROUP BY year, k, iteration, cluster_id, new_centroid
     )

@@ -10,7 +10,7 @@ from coinshoal.session import concurrently
 from coinshoal.sources.inbox import Inbox
 from coinshoal.sources.schemas import TRANSACTION_COLUMNS
 from coinshoal.sources.scratch import scratch_path
-from coinshoal.sources.tables import Ledger, read_legs, read_table
+from coinshoal.sources.tables import Ledger, read_legs, read_table, read_tables
 from coinshoal.streaming import alerts, condense, feeds, ingest, totals
 
 N_BATCHES = 3
@@ -24,10 +24,6 @@ def _streams(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
     return concurrently(spark, *replays)
 
 
-def _at_rest(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
 def stream_ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivery as a stream, and count the accepted and rejected lines per dump and day."""
     target = scratch_path(spark, "inbox")
@@ -38,14 +34,14 @@ def stream_ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_condense_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were condensed as soon as all their declared legs had arrived."""
     target, legs = scratch_path(spark, "condensed"), _streams(spark, data_dir, "tx_inputs", "tx_outputs")
-    at_rest = _at_rest(spark, data_dir, "tx_overview", "blocks", "price_book")
+    at_rest = read_tables(spark, data_dir, "tx_overview", "blocks", "price_book")
     condense.condense_stream(*legs, *at_rest, target).awaitTermination()
     return condense.transaction_store(spark, target).read().select(*TRANSACTION_COLUMNS)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the network's activity, kept current as outputs arrive."""
-    target, at_rest = scratch_path(spark, "activity"), _at_rest(spark, data_dir, "tx_overview", "blocks")
+    target, at_rest = scratch_path(spark, "activity"), read_tables(spark, data_dir, "tx_overview", "blocks")
     totals.track_daily_activity(*_streams(spark, data_dir, "tx_outputs"), *at_rest, target).awaitTermination()
     return totals.activity_table(spark, target).read()
 
@@ -61,7 +57,7 @@ def stream_big_fish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving transaction that last year's classes call a Big Fish."""
     models, target = scratch_path(spark, "classes"), scratch_path(spark, "alerts")
     fit_models(transaction_values(spark, data_dir), models)
-    blocks, price_book = _at_rest(spark, data_dir, "blocks", "price_book")
+    blocks, price_book = read_tables(spark, data_dir, "blocks", "price_book")
     ledger = Ledger(blocks, *_streams(spark, data_dir, "tx_overview"), *read_legs(spark, data_dir))
     alerts.watch_big_fish(ledger, price_book, models, target).awaitTermination()
     return alerts.alert_store(spark, target).read()
@@ -69,6 +65,6 @@ def stream_big_fish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving outputs that pay an address which had been reported by then."""
-    target, at_rest = scratch_path(spark, "hits"), _at_rest(spark, data_dir, "tx_overview", "blocks", "address_book")
+    target, at_rest = scratch_path(spark, "hits"), read_tables(spark, data_dir, "tx_overview", "blocks", "address_book")
     alerts.watch_labelled_payments(*_streams(spark, data_dir, "tx_outputs"), *at_rest, target).awaitTermination()
     return alerts.alert_store(spark, target).read()

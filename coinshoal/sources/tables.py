@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """Read the four ledger tables of a folder."""
     return Ledger(**{name: read_table(spark, data_dir, name) for name in DUMP_KEYS})

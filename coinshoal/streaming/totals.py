@@ -38,7 +38,7 @@ def track_daily_activity(
 
 def track_balances(inputs: DataFrame, outputs: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Keep what each address has received and spent, its balance and its number of legs."""
-    once = both_sides(inputs, outputs).where(F.col("addr_id").isNotNull()).dropDuplicates(["tx_id", "side", "seq"])
+    once = both_sides(inputs, outputs).where(F.col("addr_id").isNotNull()).dropDuplicates(["tx_id", "is_input", "seq"])
     received, spent = sum_where(~is_input(), "value_sat"), sum_where(is_input(), "value_sat")
     balances = once.groupBy("addr_id").agg(
         received.alias("received_sat"),

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -55,3 +57,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_rows(result, expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
