@@ -25,7 +25,6 @@ def connected_components(
     vertices: DataFrame | None = None,
     scope: Sequence[str] = (),
     max_levels: int = MAX_LEVELS,
-    chunk_edges: int = CHUNK_EDGES,
 ) -> DataFrame:
     """Every vertex with its ``component``, named by its smallest id, and that component's ``size``.
 
@@ -43,7 +42,7 @@ def connected_components(
         if len(levels) == max_levels:
             raise NotFullyMerged(f"components are still in pieces after {max_levels} levels")
         contract = partial(
-            contract_edges, scope=scope, salt=random.Random(len(levels)).getrandbits(63), chunk_edges=chunk_edges
+            contract_edges, scope=scope, salt=random.Random(len(levels)).getrandbits(63), chunk_edges=CHUNK_EDGES
         )
         shape = edges.select(*scope, F.col("src").alias("id"), F.col("dst").alias("root"))
         schema = shape.withColumn("opens_chunk", F.lit(True)).schema

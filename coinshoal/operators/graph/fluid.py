@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.operators.graph.adjacency import Adjacency
-from coinshoal.operators.skew import lookup, top_per_group
+from coinshoal.operators.skew import broadcast_if_small, lookup, top_per_group
 from coinshoal.sources.scratch import Snapshot, snapshot
 
 LARGE_COMPONENT = 500
@@ -66,36 +66,29 @@ def fluid_communities(components: DataFrame, adjacency: Adjacency, settings: Flu
     limit is reached, the best split that was seen is returned.
     """
     scope, k = adjacency.scope, settings.k
-    state = _seeded(components, scope, settings)
+    seeded = snapshot(_seeded(components, scope, settings), components=F.expr("count_if(id = component)"))
+    state, n_components = seeded.frame, seeded.measures["components"]
     sweeps: list[Snapshot] = []
     at_rest = False
     while len(sweeps) < settings.max_sweeps:
         flood = len(sweeps) + 1 >= settings.max_sweeps // 2
         sweep = snapshot(
-            _moves(_scores(state, adjacency, k), scope, k, flood=flood, spill=at_rest),
+            _moves(_scores(state, n_components, adjacency, k), scope, k, flood=flood, spill=at_rest),
             unreached=F.expr("count_if(community IS NULL)"),
-            overfull=F.count_if("overfull"),
-            restless=F.count_if("restless"),
+            overfull=F.expr("count_if(overfull)"),
+            restless=F.expr("count_if(restless)"),
+            components=F.expr(f"count_if(id = component AND size > {k})"),
         )
         sweeps.append(sweep)
         at_rest = not sweep.measures["unreached"] and sweep.measures["restless"] <= settings.tolerance * sweep.n_rows
         if at_rest and not sweep.measures["overfull"]:
             break
-        # In a component of up to k vertices each is its own community, and the first sweep has judged it.
-        state = sweep.frame.where(f"size > {k}").selectExpr(
-            *scope,
-            "id",
-            "component",
-            "size",
-            "next_community AS community",
-            "coalesce(next_community != community, false) AS moved",
-            "xxhash64(draw) AS draw",
-        )
+        state, n_components = _after_moves(sweep.frame, scope, k), sweep.measures["components"]
 
     best = min(reversed(sweeps), key=_flaws)
-    for sweep in sweeps[1:]:
-        if sweep is not best:
-            sweep.discard()
+    for step in [seeded, *sweeps[1:]]:
+        if step is not best:
+            step.discard()
     members = sweeps[0].frame.where(f"size <= {k}").union(best.frame.where(f"size > {k}"))
     return Split(_numbered(members, scope), len(sweeps), best.measures["restless"])
 
@@ -108,10 +101,10 @@ def _seeded(components: DataFrame, scope: Sequence[str], settings: FluidSettings
     vertices = components.withColumn("draw", F.xxhash64(F.lit(settings.seed), *scope, "id"))
     seeds = top_per_group(vertices, [*scope, "component"], ["draw", "id"], settings.k, "place")
     seeds = seeds.selectExpr(*scope, "id", "place - 1 AS community")
-    return snapshot(vertices.join(seeds, [*scope, "id"], "left").withColumn("moved", F.lit(False))).frame
+    return vertices.join(seeds, [*scope, "id"], "left").withColumn("moved", F.lit(False))
 
 
-def _scores(state: DataFrame, adjacency: Adjacency, k: int) -> DataFrame:
+def _scores(state: DataFrame, n_components: int, adjacency: Adjacency, k: int) -> DataFrame:
     """Add the ``scores``, ``sizes`` and ``anchors`` of its component's k communities to each vertex.
 
     Votes are summed into k columns instead of k rows, so a sweep shuffles them once.
@@ -131,7 +124,8 @@ def _scores(state: DataFrame, adjacency: Adjacency, k: int) -> DataFrame:
         F.expr(per_community("count_if(community = {})") + " AS sizes"),
         F.expr(per_community("min(if(community = {}, draw, NULL))") + " AS anchors"),
     )
-    return lookup(tallies, census, component).selectExpr("*", per_community("try_divide(votes[{0}], sizes[{0}])") + " AS scores")
+    counted = lookup(tallies, broadcast_if_small(census, n_components), component)
+    return counted.selectExpr("*", per_community("try_divide(votes[{0}], sizes[{0}])") + " AS scores")
 
 
 def _moves(scored: DataFrame, scope: Sequence[str], k: int, flood: bool, spill: bool) -> DataFrame:
@@ -159,6 +153,17 @@ def _moves(scored: DataFrame, scope: Sequence[str], k: int, flood: bool, spill:
     )
 
 
+def _after_moves(moves: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
+    """The next sweep's state. In a component of up to k vertices each is alone, so those are left out."""
+    return moves.where(f"size > {k}").selectExpr(
+        *scope,
+        *("id", "component", "size"),
+        "next_community AS community",
+        "coalesce(next_community != community, false) AS moved",
+        "xxhash64(draw) AS draw",
+    )
+
+
 def _numbered(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     community = [*scope, "component", "community"]
     by_leader = Window.partitionBy(*scope, "component").orderBy("leader")

@@ -5,32 +5,62 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency
-from coinshoal.sources.scratch import snapshot
+from coinshoal.operators.graph.components import CHUNK_EDGES, connected_components
+from coinshoal.operators.kernels import finish_search
+from coinshoal.operators.skew import lookup, with_running_total
+from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
-_MAX_LOOSE_LEVELS = 12
+HOPS_PER_STRETCH = 10
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, max_hops: int | None = None, chunk_edges: int = CHUNK_EDGES
+) -> DataFrame:
     """Every vertex that directed edges lead to from ``sources``, within ``max_hops`` if given.
 
     ``hops`` is its distance and ``origin`` the smallest source at that distance.
+
+    A hop is one join. A few of them sweep the dense core of a ledger's graph, but what then remains
+    includes chains of payments that are thousands of hops long. So after each stretch of hops the
+    rest is cut into its connected pieces, and those of up to ``chunk_edges`` are searched within tasks.
     """
-    levels = [snapshot(sources.select("id", F.lit(0).alias("hops"), F.col("id").alias("origin")).distinct())]
+    frontier = snapshot(sources.selectExpr("id", "0 AS hops", "id AS origin").distinct())
+    found, hops = [frontier.frame], 0
 
     def reached() -> DataFrame:
-        return reduce(DataFrame.union, (level.frame for level in levels))
-
-    with Adjacency(edges.select("src", "dst")) as adjacency:
-        hops = 0
-        while levels[-1].n_rows and hops != max_hops:
-            offers = adjacency.send(levels[-1].frame).groupBy("id")
-            nearest = offers.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
-            frontier = snapshot(nearest.join(reached(), "id", "left_anti"))
-            if len(levels) == _MAX_LOOSE_LEVELS:
-                loose, levels = levels, [snapshot(reached())]
-                for level in loose:
-                    level.discard()
-            levels.append(frontier)
-            hops += 1
-    return reached()
+        return reduce(DataFrame.union, found)
+
+    def unfinished() -> bool:
+        return frontier.n_rows > 0 and (max_hops is None or hops < max_hops)
+
+    while unfinished():
+        with Adjacency(edges.select("src", "dst")) as adjacency:
+            stretch_end = hops + HOPS_PER_STRETCH
+            while unfinished() and hops < stretch_end:
+                offers = adjacency.send(frontier.frame).groupBy("id").agg(*named(hops="min(hops) + 1", origin="min(origin)"))
+                frontier, hops = snapshot(offers.join(reached(), "id", "left_anti")), hops + 1
+                found.append(frontier.frame)
+            if unfinished():
+                outlying, edges = _search_small_pieces(adjacency.edges, reached(), frontier, chunk_edges)
+                found = [materialize(reached().union(outlying))]
+    return reached() if max_hops is None else reached().where(F.col("hops") <= max_hops)
+
+
+def _search_small_pieces(
+    edges: DataFrame, reached: DataFrame, frontier: Snapshot, chunk_edges: int
+) -> tuple[DataFrame, DataFrame]:
+    """What the search reaches in the small pieces of the unreached graph, and the edges into the large ones."""
+    open_edges = lookup(edges.select("src", "dst"), reached.selectExpr("id AS dst"), "dst", "left_anti").distinct()
+    marked = lookup(open_edges, frontier.frame.withColumnRenamed("id", "src"), "src", "left")
+    marked = materialize(marked.selectExpr("*", "hops IS NOT NULL AS from_frontier").fillna(0))
+    pieces = connected_components(marked.where("NOT from_frontier"), marked.selectExpr("dst AS id"))
+    placed = materialize(lookup(marked, pieces.selectExpr("id AS dst", "component AS piece"), "dst"))
+
+    # Pieces are packed in order, so that a bundle has fewer than twice chunk_edges.
+    sizes = placed.groupBy("piece").agg(*named(n_edges="count(*)", reachable="bool_or(from_frontier)")).where("reachable")
+    small = with_running_total(sizes.where(f"n_edges <= {chunk_edges}"), [], ["piece"], F.col("n_edges"), "packed")
+    bundles = lookup(placed, small.selectExpr("piece", f"packed div {chunk_edges} AS bundle"), "piece").groupBy("bundle")
+    large = lookup(placed, sizes.where(f"n_edges > {chunk_edges}"), "piece", "left_semi")
+    return bundles.applyInPandas(finish_search, frontier.frame.schema), large

@@ -6,6 +6,7 @@ single task, so the operators use the helpers here instead.
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -20,6 +21,7 @@ from coinshoal.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_MAX_BROADCAST_ROWS = 100_000
 _MAX_HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.01
 _MIN_HOT_KEY_ROWS = 5_000
@@ -58,17 +60,34 @@ def reduce_by_key(rows: DataFrame, key: str, reduction: Callable[[DataFrame], Da
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be hot to a table with few rows per key. Null keys match nothing.
+    """Equi-join rows whose keys may be hot to a table with few rows per key. The first key is an integer.
 
     Spark broadcasts the table if it measures it to be small, and otherwise splits an oversized
     partition over several tasks. It splits only when both sides come straight from a shuffle that no
-    neighbouring step shares; next to an aggregate or a join on the same key it silently does not. A
-    null-safe comparison is partitioned on derived keys, which gives the join shuffles of its own.
+    neighbouring step shares; next to an aggregate or another join on the same key it silently does
+    not. Flipping some bits of the key on both sides keeps the matches as they are, but gives the join
+    shuffles of its own. The bits depend on the join's shape, so that they differ from its neighbours'.
     """
-    names = {key: f"_table_{key}" for key in ([on] if isinstance(on, str) else on)}
-    keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in names)).withColumnsRenamed(names)
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{renamed}`" for key, renamed in names.items()))
-    return rows.join(keyed, same_key, how).drop(*names.values())
+    keys = [on] if isinstance(on, str) else list(on)
+    bits = zlib.crc32(repr((how, rows.columns, table.columns)).encode())
+    renamed = {key: f"_table_{key}" for key in keys}
+    tests = [f"({keys[0]} ^ {bits}L) = ({renamed[keys[0]]} ^ {bits}L)", *(f"{key} = {renamed[key]}" for key in keys[1:])]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how).drop(*renamed.values())
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Ask for a broadcast of a narrow table if its measured size allows; otherwise it is shuffled."""
+    return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key a much larger table lacks.
+
+    An anti-join cannot broadcast its left side, so it would shuffle the whole history. The history is
+    first cut down to the batch's keys, which Spark can broadcast when they are few.
+    """
+    known = lookup(history.select(*key), batch.select(*key).distinct(), key, "left_semi")
+    return lookup(batch, known, key, "left_anti")
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:

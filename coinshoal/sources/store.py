@@ -128,9 +128,9 @@ class Store:
         written = self._write(in_years(frame, years), rebalance)
         self._publish(commit, frame.schema, kept + written, self._finished(years, written), batch_no)
 
-    def append(self, frame: DataFrame, batch_no: int) -> None:
-        """Add a numbered batch of rows exactly once, however often the call is repeated."""
-        if not self.has_batch(batch_no):
+    def append(self, frame: DataFrame, batch_no: int | None = None) -> None:
+        """Add rows. A numbered batch is added exactly once, however often the call is repeated."""
+        if batch_no is None or not self.has_batch(batch_no):
             commit = self._latest()
             self._publish(commit, frame.schema, commit.folders + self._write(frame), batch_no=batch_no)
 
@@ -233,10 +233,10 @@ class KeyedStore:
         values = [F.max_by(name, "layer").alias(name) for name in columns if name not in self._key]
         return layers.groupBy(self._key).agg(*values).select(columns)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Add or replace rows; ``changes`` has each key at most once. Repeating a call is harmless."""
+    def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
+        """Add or replace rows; ``changes`` has each key at most once. A numbered batch is applied once."""
         layer = self._store.version
-        self._store.append(changes.withColumn("layer", F.lit(layer)), batch_no=layer)
+        self._store.append(changes.withColumn("layer", F.lit(layer)), batch_no)
         if len(self._store.folders()) > self._max_layers:
             self._store.replace(self.read().withColumn("layer", F.lit(layer)))
 

@@ -14,9 +14,9 @@ from coinshoal.operators.condense import PUBLISHED, Valuation, condense
 from coinshoal.operators.dating import date_transactions, with_dates
 from coinshoal.operators.labels import reports
 from coinshoal.operators.revisions import restrict
-from coinshoal.operators.skew import lookup
+from coinshoal.operators.skew import lookup, not_yet_in
 from coinshoal.sources.schemas import column_types
-from coinshoal.sources.scratch import materialize
+from coinshoal.sources.scratch import materialize, snapshot
 from coinshoal.sources.store import Store
 from coinshoal.sources.tables import Ledger
 from coinshoal.streaming.feeds import start
@@ -79,8 +79,9 @@ def watch_labelled_payments(
         return in_force.select("tx_id", "seq", "addr_label", "addr_id", "value_sat", "block_ts")
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
-        key = ["tx_id", "seq", "addr_label"]
-        hits.append(reported(arrivals).dropDuplicates(key).join(hits.read(), key, "left_anti"), batch_no)
+        found = snapshot(reported(arrivals).distinct())
+        hits.append(not_yet_in(found.frame, hits.read(), ["tx_id", "seq", "addr_label"]), batch_no)
+        found.discard()
 
     hits.create(reported(outputs).schema)
     return start(outputs.writeStream.foreachBatch(take_batch), target, interval)

@@ -8,7 +8,7 @@ from coinshoal.operators.condense import HEADER, PUBLISHED, Valuation, condense_
 from coinshoal.operators.dating import block_calendar, date_transactions, with_dates
 from coinshoal.operators.legs import both_sides, is_input
 from coinshoal.operators.pricing import daily_prices
-from coinshoal.operators.skew import lookup, with_group_totals
+from coinshoal.operators.skew import lookup, not_yet_in
 from coinshoal.sources.scratch import materialize, snapshot
 from coinshoal.sources.store import Store
 from coinshoal.streaming.feeds import start
@@ -48,14 +48,18 @@ def condense_stream(
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
         if waiting.has_batch(batch_no):
             return
-        unfinished = lookup(declared(arrivals).union(waiting.read()), done.read().select("tx_id"), "tx_id", "left_anti")
-        legs = snapshot(with_group_totals(unfinished.distinct(), ["tx_id"], n_legs=F.count("*")))
-        complete = F.col("n_legs") - F.col("n_inputs") == F.col("n_outputs")
+        legs = snapshot(declared(arrivals).union(waiting.read()).distinct())
+        tally = legs.frame.groupBy("tx_id").agg(F.expr("count(*) - max(n_inputs) = max(n_outputs) AS complete"))
+        unfinished = snapshot(not_yet_in(tally, done.read(), ["tx_id"]))
+        complete, incomplete = (
+            lookup(legs.frame, unfinished.frame.where(state), "tx_id", "left_semi") for state in ("complete", "NOT complete")
+        )
         # After a stop between these commits the batch comes again, and finds its complete transactions done.
-        done.append(condense_legs(legs.frame.where(complete), prices, valuation), batch_no)
-        waiting.replace(legs.frame.where(~complete).drop("n_legs"), batch_no=batch_no)
+        done.append(condense_legs(complete, prices, valuation), batch_no)
+        waiting.replace(incomplete, batch_no=batch_no)
         waiting.discard_own_leftovers()
         legs.discard()
+        unfinished.discard()
 
     stream = both_sides(inputs, outputs)
     waiting.create(declared(stream).schema)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinshoal.functions.amounts import sum_where
-from coinshoal.operators.dating import date_transactions, with_dates
+from coinshoal.functions.sql_text import named
+from coinshoal.operators.dating import block_calendar
 from coinshoal.operators.legs import both_sides, is_input
+from coinshoal.sources.scratch import snapshot
 from coinshoal.sources.store import KeyedStore
 from coinshoal.streaming.feeds import start
 
@@ -25,15 +27,34 @@ def track_daily_activity(
     outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each day's number of outputs, their sum, the largest one and the sum of minted ones."""
-    once = outputs.dropDuplicates(["tx_id", "seq"])
-    days = with_dates(once, date_transactions(tx_overview, blocks), "tx_date", "n_inputs").groupBy("tx_date")
-    totals = days.agg(
-        F.count("*").alias("n_outputs"),
-        F.sum("value_sat").alias("total_sat"),
-        F.max("value_sat").alias("max_sat"),
-        sum_where(F.col("n_inputs") == 0, "value_sat").alias("minted_sat"),
+    days = activity_table(outputs.sparkSession, target)
+
+    def add_batch(fresh: DataFrame, batch_no: int) -> None:
+        # The batch is read even if it was added before a restart, since reading it saves the stream's state.
+        added = snapshot(_daily_totals(fresh, tx_overview, blocks))
+        so_far = days.read().join(added.frame, "tx_date", "left_semi")
+        days.upsert(_summed_by(added.frame.union(so_far), "tx_date"), batch_no)
+        days.discard_own_leftovers()
+        added.discard()
+
+    days.create(_daily_totals(outputs, tx_overview, blocks).schema)
+    return start(outputs.dropDuplicates(["tx_id", "seq"]).writeStream.foreachBatch(add_batch), target, interval)
+
+
+def _daily_totals(outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Sum before each join, so that no key is hot: a stream with state gets no adaptive skew handling."""
+    transactions = outputs.groupBy("tx_id").agg(
+        *named(n_outputs="count(*)", total_sat="sum(value_sat)", max_sat="max(value_sat)")
+    )
+    placed = transactions.join(tx_overview.select("tx_id", "block_id", "n_inputs"), "tx_id")
+    per_block = _summed_by(placed.selectExpr("*", "if(n_inputs = 0, total_sat, 0) AS minted_sat"), "block_id")
+    return _summed_by(per_block.join(block_calendar(blocks), "block_id"), "tx_date")
+
+
+def _summed_by(totals: DataFrame, key: str) -> DataFrame:
+    return totals.groupBy(key).agg(
+        *named(n_outputs="sum(n_outputs)", total_sat="sum(total_sat)", max_sat="max(max_sat)", minted_sat="sum(minted_sat)")
     )
-    return _keep_current(totals, activity_table(outputs.sparkSession, target), target, interval)
 
 
 def track_balances(inputs: DataFrame, outputs: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
@@ -46,14 +67,12 @@ def track_balances(inputs: DataFrame, outputs: DataFrame, target: str, interval:
         (received - spent).alias("balance_sat"),
         F.count("*").alias("n_legs"),
     )
-    return _keep_current(balances, balance_table(inputs.sparkSession, target), target, interval)
-
+    table = balance_table(inputs.sparkSession, target)
 
-def _keep_current(totals: DataFrame, table: KeyedStore, target: str, interval: str | None) -> StreamingQuery:
-    # Each batch brings the whole new totals of the keys that changed, so writing it twice is harmless.
     def upsert(changed: DataFrame, _batch_no: int) -> None:
+        # A batch brings the whole new balances of the addresses it touched, so writing it twice is harmless.
         table.upsert(changed)
         table.discard_own_leftovers()
 
-    table.create(totals.schema)
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), target, interval)
+    table.create(balances.schema)
+    return start(balances.writeStream.outputMode("update").foreachBatch(upsert), target, interval)

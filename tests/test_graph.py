@@ -81,12 +81,20 @@ def test_a_hub_is_spread_over_partitions_and_still_reaches_everyone(spark, ids):
         assert adjacency.send(ids([0, 7])).selectExpr("count(*)", "count(DISTINCT id)").first() == (30_001, 30_001)
 
 
-@pytest.mark.parametrize("max_hops", [None, 0, 2])
-def test_nearest_sources(graph, ids, max_hops):
-    edges, sources = random_edges(80, 150) + chain(79, 95), [3, 40, 79, 500]
+@pytest.mark.parametrize(("max_hops", "chunk_edges"), [(0, 99), (2, 99), (13, 99), (None, 8)])
+def test_nearest_sources(graph, ids, max_hops, chunk_edges):
+    edges = random_edges(80, 150) + chain(79, 95) + chain(200, 222) + chain(300, 312) + [(312, 92), (95, 90), (600, 601)]
+    sources = [3, 40, 79, 200, 300, 500]
     reached = brute_force.nearest_sources(edges, sources).items()
     expected = [(vertex, hops, origin) for vertex, (hops, origin) in reached if max_hops is None or hops <= max_hops]
-    assert_rows(nearest_sources(graph(edges), ids(sources * 2), max_hops), expected)
+    assert_rows(nearest_sources(graph(edges), ids(sources * 2), max_hops, chunk_edges), expected)
+
+
+def test_a_long_chain_is_searched_without_a_job_per_hop(graph, ids):
+    first, last = 2**60 + 1, 2**60 + 5_001
+    edges = chain(first, last) + [edge[::-1] for edge in chain(first, last)]
+    expected = [(vertex, *min((vertex - first, first), (last - vertex, last))) for vertex in range(first, last + 1)]
+    assert_rows(nearest_sources(graph(edges), ids([first, last])), expected)
 
 
 def split(graph, edges: list, **settings):

@@ -40,6 +40,12 @@ def test_group_totals_split_a_hot_key_where_a_plain_join_would_not(lopsided):
     assert totalled.exceptAll(expected).isEmpty() and totalled.count() == N_ROWS
 
 
+def test_neighbouring_lookups_on_one_key_are_both_split(spark, lopsided):
+    keys = spark.range(1_000).toDF("key")
+    twice = skew.lookup(skew.lookup(lopsided, keys, "key", "left_semi"), keys.selectExpr("key", "-key AS other"), "key")
+    assert largest_task_share(twice) < 0.15
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_treats_null_keys_like_a_plain_join(spark, how):
     left = spark.sql("VALUES (1, 'a'), (2, 'b'), (NULL, 'c') AS t(key, x)")
