@@ -169,4 +169,5 @@ def _numbered(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     by_leader = Window.partitionBy(*scope, "component").orderBy("leader")
     numbers = members.groupBy(community).agg(F.min("id").alias("leader"))
     numbers = numbers.select(*community, (F.row_number().over(by_leader) - 1).alias("number"))
-    return lookup(members, numbers, community).selectExpr(*scope, "id", "component", "number AS community", "settled")
+    numbered = lookup(members, numbers, community, "left")
+    return numbered.selectExpr(*scope, "id", "component", "number AS community", "settled")

@@ -93,7 +93,8 @@ def not_yet_in(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> Data
 def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates of its group, without bringing the group's rows together."""
     totals = rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return lookup(rows, totals, group)
+    # In an inner join Spark might broadcast the rows, and a hot group would then come out in one task.
+    return lookup(rows, totals, group, "left")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:

@@ -13,6 +13,7 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see operators.skew.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs run the same generated code many times.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM calls each.
