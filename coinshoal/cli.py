@@ -62,7 +62,9 @@ def _build_inputs(spark, blocks: str, overview: str, inputs: str, target: str, y
 
 
 @_command("build-outputs")
-def _build_outputs(spark, blocks: str, overview: str, outputs: str, target: str, years: Years = None, zone: str = "UTC"):
+def _build_outputs(
+    spark, blocks: str, overview: str, outputs: str, target: str, years: Years = None, zone: str = "UTC"
+):
     """Store dated outputs by year, from tab-separated dumps."""
     return build.build_output_years(spark, blocks, overview, outputs, target, years, zone)
 

@@ -3,8 +3,8 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from coinshoal.functions.sql_text import named
 from coinshoal.jobs.build import store_inputs, store_outputs
 from coinshoal.jobs.classify import classified_store, classify_years
 from coinshoal.jobs.condense import condense_years
@@ -59,12 +59,10 @@ def backfill(
 
 def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per year, what the stores of a finished backfill hold."""
-    stores = stage_stores(spark, root)
-    n_inputs, n_outputs = (
-        stores[f"{side}s"].read().groupBy("year").agg(F.count("*").alias(f"n_{side}_rows")) for side in ("input", "output")
-    )
-    classes = stores["classified"].read().groupBy("year", "cluster_id").agg(F.count("*").alias("n_tx"), F.sum("usd").alias("usd"))
-    classified = classes.groupBy("year").agg(
-        F.sum("n_tx").alias("n_tx"), F.sum("usd").alias("total_usd"), F.count("*").cast("int").alias("n_classes")
+    years = {stage: store.read().groupBy("year") for stage, store in stage_stores(spark, root).items()}
+    n_inputs = years["inputs"].agg(*named(n_input_rows="count(*)"))
+    n_outputs = years["outputs"].agg(*named(n_output_rows="count(*)"))
+    classified = years["classified"].agg(
+        *named(n_tx="count(*)", total_usd="sum(usd)", n_classes="int(count(DISTINCT cluster_id))")
     )
     return n_inputs.join(n_outputs, "year", "full").join(classified, "year", "left").fillna(0)

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinshoal.operators.dating import date_inputs, date_outputs, date_transactions
-from coinshoal.sources.store import Store, Years, in_years, years_in
+from coinshoal.operators.dating import block_calendar, date_inputs, date_outputs, date_transactions
+from coinshoal.sources.store import Store, Years, years_in
 from coinshoal.sources.text_files import read_dump
 
 
@@ -26,25 +26,29 @@ def build_output_years(
 
 
 def store_inputs(
-    tx_inputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, years: Years = None, zone: str = "UTC"
+    inputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, years: Years = None, zone: str = "UTC"
 ) -> DataFrame:
     """``build_input_years`` for tables that are typed already."""
-    return _store_legs(date_inputs, tx_inputs, date_transactions(tx_overview, blocks, zone), target, years)
+    return _store_legs(date_inputs, inputs, tx_overview, blocks, target, years, zone)
 
 
 def store_outputs(
-    tx_outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, years: Years = None, zone: str = "UTC"
+    outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, years: Years = None, zone: str = "UTC"
 ) -> DataFrame:
     """``build_output_years`` for tables that are typed already."""
-    return _store_legs(date_outputs, tx_outputs, date_transactions(tx_overview, blocks, zone), target, years)
+    return _store_legs(date_outputs, outputs, tx_overview, blocks, target, years, zone)
 
 
 def _store_legs(
-    date_legs: Callable[[DataFrame, DataFrame], DataFrame], legs: DataFrame, dated: DataFrame, target: str, years: Years
+    date_legs: Callable[[DataFrame, DataFrame], DataFrame],
+    legs: DataFrame,
+    tx_overview: DataFrame,
+    blocks: DataFrame,
+    target: str,
+    years: Years,
+    zone: str,
 ) -> DataFrame:
+    years = years_in(block_calendar(blocks, zone)) if years is None else years
     store = Store(legs.sparkSession, target)
-    if years is None and store.folders():
-        # Finding the years from the overview is much cheaper than finding them from the legs.
-        years = years_in(dated)
-    store.add(date_legs(legs, in_years(dated, years)), years)
+    store.add(date_legs(legs, date_transactions(tx_overview, blocks, zone)), years)
     return store.read(years)

@@ -20,11 +20,14 @@ def classified_store(spark: SparkSession, target: str) -> Store:
     return Store(spark, f"{target}/transactions")
 
 
-def classify_years(spark: SparkSession, source: str, target: str, years: Years = None, starts: Starts = None) -> DataFrame:
+def classify_years(
+    spark: SparkSession, source: str, target: str, years: Years = None, starts: Starts = None
+) -> DataFrame:
     """Fit each year's classes, from its centroids in ``starts`` if any, and store its transactions with theirs."""
     condensed, classified = Store(spark, source), classified_store(spark, target)
     years = condensed.years() if years is None else years
     classified.refuse_stored(years)
+    condensed.require_complete(years)
 
     transactions = condensed.read(years)
     fits = fit_classes(value_counts(transactions), starts)

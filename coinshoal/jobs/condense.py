@@ -12,9 +12,12 @@ def condense_years(
 ) -> DataFrame:
     """Condense the stored years of dated inputs and outputs. Refuses years that the target holds."""
     spark = price_book.sparkSession
-    input_store, store = Store(spark, inputs), Store(spark, target)
-    years = input_store.years() if years is None else years
-    store.add(condense_dated(input_store.read(years), Store(spark, outputs).read(years), price_book, valuation), years)
+    sources, store = [Store(spark, inputs), Store(spark, outputs)], Store(spark, target)
+    years = sources[0].complete_years() if years is None else years
+    store.refuse_stored(years)
+    for source in sources:
+        source.require_complete(years)
+    store.add(condense_dated(*(source.read(years) for source in sources), price_book, valuation), years)
     return store.read(years)
 
 

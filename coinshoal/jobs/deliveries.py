@@ -61,22 +61,23 @@ def merge_delivery(
     """Upsert a delivery into a store of condensed transactions, and return the ids that it changed.
 
     The lines are filed in the ``Inbox`` under their rising ``delivery_no``, so earlier deliveries keep
-    counting on top of ``ledger``. Only the transactions that this one touches are condensed again, and
-    only the years in which one of them changes are rewritten.
+    counting on top of ``ledger``. Only the transactions touched since the last merge are condensed
+    again, and only the years in which one of them changes are rewritten.
     """
     spark = dump_lines.sparkSession
     received, store = Inbox(spark, inbox), Store(spark, target)
     received.receive(dump_lines, delivery_no)
 
     merged = overlay(ledger, received.accepted())
-    touched = materialize(touched_transactions(merged, received.accepted(delivery_no)))
+    touched = materialize(touched_transactions(merged, received.accepted(after_batch=store.last_batch())))
     stored = store.read().join(touched, "tx_id", "left_semi")
     compared = compare_versions(stored, condense(restrict(merged, touched), price_book, valuation))
     changes = snapshot(compared, old_years=F.collect_set("old.year"), new_years=F.collect_set("new.year"))
 
     if years := sorted({*changes.measures["old_years"], *changes.measures["new_years"]}):
         kept = store.read(years).join(changes.frame, "tx_id", "left_anti")
-        store.replace(kept.unionByName(changes.frame.where("new IS NOT NULL").select("new.*")), years)
+        revised = changes.frame.where("new IS NOT NULL").select("new.*")
+        store.replace(kept.unionByName(revised), years, batch_no=delivery_no)
     return changes.frame.select("tx_id", "merge_status").where(F.col("merge_status") != "unchanged")
 
 
@@ -122,7 +123,7 @@ def merge_users(tx_inputs: DataFrame, dump_lines: DataFrame, delivery_no: int, i
     received, users = Inbox(spark, inbox), user_store(spark, graph)
     received.receive(dump_lines, delivery_no)
 
-    delivered = received.accepted(delivery_no)
+    delivered = received.accepted(after_batch=users.last_batch())
     all_inputs = tx_inputs.select("tx_id", "addr_id").union(received.accepted().tx_inputs.select("tx_id", "addr_id"))
     new_inputs = lookup(all_inputs, delivered.tx_inputs.select("tx_id").distinct(), "tx_id", "left_semi")
     changes = materialize(merge_into_users(users.read(), new_inputs, delivered.tx_outputs))
@@ -131,5 +132,5 @@ def merge_users(tx_inputs: DataFrame, dump_lines: DataFrame, delivery_no: int, i
     ended = changes.where((F.col("addr_id") == F.col("old_user_id")) & (F.col("user_id") != F.col("old_user_id")))
     pairs = ended.select("old_user_id", "user_id", F.lit(delivery_no).cast("bigint").alias("delivery_no"))
     Store(spark, f"{graph}/replaced_users", partition_by=()).append(pairs, delivery_no)
-    users.upsert(changes.drop("old_user_id"))
+    users.upsert(changes.drop("old_user_id"), delivery_no)
     return users.read()

@@ -34,7 +34,9 @@ def predict_industries(
     return concurrently(users.sparkSession, write_guesses, write_model)[0]
 
 
-def segment_users(tx_inputs: DataFrame, tx_outputs: DataFrame, users: DataFrame, target: str, seed: int = 0) -> DataFrame:
+def segment_users(
+    tx_inputs: DataFrame, tx_outputs: DataFrame, users: DataFrame, target: str, seed: int = 0
+) -> DataFrame:
     """Group users into five kinds by their activity. Writes ``users``, ``means`` and ``scaling``."""
     segments = behaviour.segment_users(behaviour.user_activity(distinct_legs(tx_inputs, tx_outputs), users), seed=seed)
     return concurrently(

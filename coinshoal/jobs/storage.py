@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.dates import date_of_parts
 from coinshoal.functions.literals import small_frame
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.skew import top_per_group
 from coinshoal.sources.store import Store, Years
 from coinshoal.sources.text_files import read_transactions_csv, write_transactions_csv
@@ -60,7 +61,7 @@ def storage_profile(spark: SparkSession, source: str) -> DataFrame:
     """``year_sizes`` under each year's digits, and their sums under ``total``."""
     sizes = year_sizes(Store(spark, source))
     measures = sizes.columns[1:]
-    periods = sizes.select(F.explode(F.array(F.col("year").cast("string"), F.lit("total"))).alias("period_name"), *measures)
+    periods = sizes.selectExpr("explode(array(string(year), 'total')) AS period_name", *measures)
     with_zero_total = periods.union(small_frame(spark, [("total", 0, 0, 0)], periods.schema))
     return with_zero_total.groupBy("period_name").agg(*(F.sum(name).alias(name) for name in measures))
 
@@ -89,7 +90,7 @@ def compact_years(
     write = new.replace if source == target else new.add
     write(slotted, years, rebalance=False)
 
-    content = new.read(years).groupBy("year")
-    content = content.agg(F.sum("usd").alias("total_usd"), F.min("tx_id").alias("min_tx_id"), F.max("tx_id").alias("max_tx_id"))
+    checks = named(total_usd="sum(usd)", min_tx_id="min(tx_id)", max_tx_id="max(tx_id)")
+    content = new.read(years).groupBy("year").agg(*checks)
     after = year_sizes(new, years).select("year", F.col("n_files").alias("files_after"), "n_tx")
     return layout.select("year", "files_before").join(after, "year").join(content, "year")

@@ -93,7 +93,8 @@ def predict_industries(habits: DataFrame, user_labels: DataFrame, seed: int = 0)
     )
     columns = ["user_id", "known_label", "held_out", "predicted_label"]
     if not users.measures["n_training"]:
-        return IndustryGuess(users.frame.withColumn("predicted_label", F.lit(None).cast("string")).select(columns), None)
+        unguessed = users.frame.withColumn("predicted_label", F.lit(None).cast("string"))
+        return IndustryGuess(unguessed.select(columns), None)
 
     # Bagging draws by partition and position, so both are made to depend on the training users alone.
     n_partitions = task_count(habits.sparkSession, users.measures["n_training"])
@@ -131,8 +132,8 @@ def segment_users(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentatio
     logs = {name: _log_size(name) for name in ACTIVITY}
     measured = snapshot(activity, **{name: F.struct(F.avg(log), F.stddev_pop(log)) for name, log in logs.items()})
     scaling = [(name, *measured.measures[name]) for name in ACTIVITY]
-    point = F.array(*((logs[name] - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling))
-    points = measured.frame.withColumn("point", point).withColumn("features", array_to_vector(F.col("point")))
+    axes = [(logs[name] - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
+    points = measured.frame.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector(F.col("point")))
 
     if measured.n_rows:
         total_error = measured.n_rows * sum(1 for _, _, deviation in scaling if deviation)
@@ -150,9 +151,8 @@ def segment_users(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentatio
     )
     # There are k segments.
     users = grouped.join(F.broadcast(means), "prediction").select(*activity.columns, "segment")
-    return Segmentation(
-        users, means.drop("prediction"), small_frame(spark, scaling, "measure string, log_mean double, log_stddev double")
-    )
+    scales = small_frame(spark, scaling, "measure string, log_mean double, log_stddev double")
+    return Segmentation(users, means.drop("prediction"), scales)
 
 
 def _best_grouping(

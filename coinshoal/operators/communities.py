@@ -109,7 +109,8 @@ def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_l
         F.count_if(F.col("n_tx") < RARE_BELOW).alias("n_rare_addrs"),
     )
     described = chosen.join(addresses, "user_id")
-    for name, labels in {"own_labels": user_labels, "partner_labels": labelled_counterparties(edges, user_labels)}.items():
+    label_sources = {"own_labels": user_labels, "partner_labels": labelled_counterparties(edges, user_labels)}
+    for name, labels in label_sources.items():
         wanted = lookup(labels, chosen.select("user_id"), "user_id", "left_semi")
         lists = wanted.groupBy("user_id").agg(F.sort_array(F.collect_set("addr_label")).alias(name))
         described = described.join(lists, "user_id", "left").withColumn(name, F.coalesce(name, F.array()))

@@ -40,7 +40,7 @@ class Valuation:
         return self.coins() * self.price()
 
 
-# The convention behind the published figures, kept so that new numbers can be compared with them.
+# The default: coarse, but the convention in which yearly figures have been published, so results compare.
 PUBLISHED = Valuation(netting="pairwise", pricing="gated", whole_coins=True)
 # Change netted once, fractions of a coin kept, and the latest known price in every month.
 CORRECTED = Valuation(netting="exact", pricing="asof", whole_coins=False)

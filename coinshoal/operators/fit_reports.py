@@ -73,8 +73,8 @@ def early_stop_effect(values: ValueCounts, fits: Sequence[Fit], max_updates: int
         F.sum("n_tx").alias("n_tx"),
         sum_where(F.col("cluster_id") != F.col("early_cluster_id"), "n_tx").alias("n_reclassified"),
     )
-    spark = values.frame.sparkSession
-    models = model_table(spark, fits).alias("full").join(model_table(spark, early).alias("early"), ["year", "cluster_id"])
+    full_model, early_model = (model_table(values.frame.sparkSession, each) for each in (fits, early))
+    models = full_model.alias("full").join(early_model.alias("early"), ["year", "cluster_id"])
     gaps = models.groupBy("year").agg(
         F.max(F.col("full.n_updates") - F.col("early.n_updates")).alias("updates_saved"),
         F.round(F.max(F.abs(F.col("full.centroid") - F.col("early.centroid"))), 2).alias("max_centroid_gap"),

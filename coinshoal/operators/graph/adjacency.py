@@ -12,7 +12,7 @@ from coinshoal.sources.scratch import snapshot
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed, in one pass."""
     forward, backward = F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(*(name for name in edges.columns if name not in ("src", "dst")), F.inline(F.array(forward, backward)))
+    return edges.select(*edges.drop("src", "dst").columns, F.inline(F.array(forward, backward)))
 
 
 class Adjacency:

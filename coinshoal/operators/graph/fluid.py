@@ -5,9 +5,10 @@ a vertex is the weight of its members among the vertex and its neighbours, divid
 community is thus thin and gives way to a small, dense one. A vertex is *settled* when no community
 scores higher there than its own.
 
-The published method moves one vertex at a time. Moving all at once needs four more rules:
+The published method moves one vertex at a time. Moving all at once needs some more rules:
 
 * A vertex that has just moved moves again only on a coin toss, or neighbours would swap forever.
+* Hubs stay where they are after the first sweeps, since each of their moves unsettles a crowd.
 * One random member of each community sits out each sweep, so that no community empties.
 * Vertices that no community has reached after half the allowed sweeps join one at random.
 * A community that comes to rest with over two thirds of a large component, as around one dominant
@@ -23,11 +24,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency
 from coinshoal.operators.skew import broadcast_if_small, lookup, top_per_group
 from coinshoal.sources.scratch import Snapshot, snapshot
 
 LARGE_COMPONENT = 500
+# A hub has this many times the mean number of neighbours, so at most one vertex in as many is one.
+HUB_FACTOR = 50
+HUB_SWEEPS = 5
 
 
 @dataclass(frozen=True)
@@ -68,12 +73,21 @@ def fluid_communities(components: DataFrame, adjacency: Adjacency, settings: Flu
     scope, k = adjacency.scope, settings.k
     seeded = snapshot(_seeded(components, scope, settings), components=F.expr("count_if(id = component)"))
     state, n_components = seeded.frame, seeded.measures["components"]
+    hub_degree = HUB_FACTOR * adjacency.n_edges // max(seeded.n_rows - n_components, 1)
+
     sweeps: list[Snapshot] = []
     at_rest = False
     while len(sweeps) < settings.max_sweeps:
-        flood = len(sweeps) + 1 >= settings.max_sweeps // 2
+        moves = _moves(
+            _scores(state, n_components, adjacency, k),
+            scope,
+            k,
+            max_degree=adjacency.n_edges if len(sweeps) < HUB_SWEEPS else hub_degree,
+            flood=len(sweeps) + 1 >= settings.max_sweeps // 2,
+            spill=at_rest,
+        )
         sweep = snapshot(
-            _moves(_scores(state, n_components, adjacency, k), scope, k, flood=flood, spill=at_rest),
+            moves,
             unreached=F.expr("count_if(community IS NULL)"),
             overfull=F.expr("count_if(overfull)"),
             restless=F.expr("count_if(restless)"),
@@ -105,32 +119,34 @@ def _seeded(components: DataFrame, scope: Sequence[str], settings: FluidSettings
 
 
 def _scores(state: DataFrame, n_components: int, adjacency: Adjacency, k: int) -> DataFrame:
-    """Add the ``scores``, ``sizes`` and ``anchors`` of its component's k communities to each vertex.
+    """Add the ``votes``, ``scores``, ``sizes`` and ``anchors`` of its component's communities to each vertex.
 
     Votes are summed into k columns instead of k rows, so a sweep shuffles them once.
     """
     vertex, component = [*adjacency.scope, "id"], [*adjacency.scope, "component"]
 
     def per_community(template: str) -> str:
-        return f"array({', '.join(template.format(number) for number in range(k))})"
+        return f"array({', '.join(template.format(no=number) for number in range(k))})"
 
     heard = adjacency.send(state.where("community IS NOT NULL").selectExpr(*vertex, "community AS vote"))
     votes = state.selectExpr("*", "community AS vote", "1L AS weight").unionByName(heard, allowMissingColumns=True)
+    carried = {name: f"max({name})" for name in ("component", "size", "community", "moved", "draw")}
     tallies = votes.groupBy(vertex).agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("component", "size", "community", "moved", "draw")),
-        F.expr(per_community("sum(if(vote = {}, weight, 0))") + " AS votes"),
+        *named(**carried, degree="count(*) - 1", votes=per_community("sum(if(vote = {no}, weight, 0))"))
     )
     census = state.groupBy(component).agg(
-        F.expr(per_community("count_if(community = {})") + " AS sizes"),
-        F.expr(per_community("min(if(community = {}, draw, NULL))") + " AS anchors"),
+        *named(
+            sizes=per_community("count_if(community = {no})"),
+            anchors=per_community("min(if(community = {no}, draw, NULL))"),
+        )
     )
     counted = lookup(tallies, broadcast_if_small(census, n_components), component)
-    return counted.selectExpr("*", per_community("try_divide(votes[{0}], sizes[{0}])") + " AS scores")
+    return counted.selectExpr("*", f"{per_community('try_divide(votes[{no}], sizes[{no}])')} AS scores")
 
 
-def _moves(scored: DataFrame, scope: Sequence[str], k: int, flood: bool, spill: bool) -> DataFrame:
-    """Judge the current split and choose each vertex's ``next_community``."""
-    judged = scored.selectExpr(
+def _moves(scored: DataFrame, scope: Sequence[str], k: int, max_degree: int, flood: bool, spill: bool) -> DataFrame:
+    """Assess the current split and choose each vertex's ``next_community``."""
+    assessed = scored.selectExpr(
         "*",
         "int(array_position(scores, array_max(scores)) - 1) AS favourite",
         "get(scores, community) = array_max(scores) AS settled",
@@ -140,15 +156,15 @@ def _moves(scored: DataFrame, scope: Sequence[str], k: int, flood: bool, spill:
         CASE
             WHEN community IS NULL AND get(votes, favourite) > 0 THEN favourite
             WHEN community IS NULL THEN if({flood}, pmod(draw, {k}), NULL)
-            WHEN draw = get(anchors, community) THEN community
+            WHEN degree > {max_degree} OR draw = get(anchors, community) THEN community
             WHEN {spill} AND overfull AND pmod(draw, 2) = 0 THEN pmod(hash(draw), {k})
             WHEN settled OR (moved AND pmod(draw, 2) = 0) THEN community
             ELSE favourite
         END"""
-    return judged.selectExpr(
+    return assessed.selectExpr(
         *scope,
         *("id", "component", "size", "draw", "community", "settled", "overfull"),
-        "NOT settled AND get(sizes, community) > 1 AS restless",
+        f"NOT settled AND degree <= {max_degree} AND get(sizes, community) > 1 AS restless",
         f"int({next_community}) AS next_community",
     )
 

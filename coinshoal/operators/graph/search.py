@@ -39,8 +39,9 @@ def nearest_sources(
         with Adjacency(edges.select("src", "dst")) as adjacency:
             stretch_end = hops + HOPS_PER_STRETCH
             while unfinished() and hops < stretch_end:
-                offers = adjacency.send(frontier.frame).groupBy("id").agg(*named(hops="min(hops) + 1", origin="min(origin)"))
-                frontier, hops = snapshot(offers.join(reached(), "id", "left_anti")), hops + 1
+                offers = adjacency.send(frontier.frame).groupBy("id")
+                best = offers.agg(*named(hops="min(hops) + 1", origin="min(origin)"))
+                frontier, hops = snapshot(best.join(reached(), "id", "left_anti")), hops + 1
                 found.append(frontier.frame)
             if unfinished():
                 outlying, edges = _search_small_pieces(adjacency.edges, reached(), frontier, chunk_edges)
@@ -58,9 +59,9 @@ def _search_small_pieces(
     pieces = connected_components(marked.where("NOT from_frontier"), marked.selectExpr("dst AS id"))
     placed = materialize(lookup(marked, pieces.selectExpr("id AS dst", "component AS piece"), "dst"))
 
+    sizes = placed.groupBy("piece").agg(*named(n_edges="count(*)", entered="bool_or(from_frontier)")).where("entered")
     # Pieces are packed in order, so that a bundle has fewer than twice chunk_edges.
-    sizes = placed.groupBy("piece").agg(*named(n_edges="count(*)", reachable="bool_or(from_frontier)")).where("reachable")
     small = with_running_total(sizes.where(f"n_edges <= {chunk_edges}"), [], ["piece"], F.col("n_edges"), "packed")
-    bundles = lookup(placed, small.selectExpr("piece", f"packed div {chunk_edges} AS bundle"), "piece").groupBy("bundle")
+    bundles = lookup(placed, small.selectExpr("piece", f"packed div {chunk_edges} AS bundle"), "piece")
     large = lookup(placed, sizes.where(f"n_edges > {chunk_edges}"), "piece", "left_semi")
-    return bundles.applyInPandas(finish_search, frontier.frame.schema), large
+    return bundles.groupBy("bundle").applyInPandas(finish_search, frontier.frame.schema), large

@@ -57,7 +57,8 @@ def finish_search(edges: pd.DataFrame) -> pd.DataFrame:
     for edge in edges[~edges["from_frontier"]].itertuples():
         onward[edge.src].append(edge.dst)
     # The queue starts in the order of the origins and keeps it within each level, so the first visit is the best.
-    queue = [(edge.dst, edge.hops + 1, edge.origin) for edge in edges[edges["from_frontier"]].sort_values("origin").itertuples()]
+    entries = edges[edges["from_frontier"]].sort_values("origin")
+    queue = [(edge.dst, edge.hops + 1, edge.origin) for edge in entries.itertuples()]
     visits = {}
     for vertex, hops, origin in queue:
         if vertex not in visits:

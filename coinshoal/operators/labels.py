@@ -37,13 +37,10 @@ def main_labels(user_labels: DataFrame) -> DataFrame:
 
 def labelled_counterparties(edges: DataFrame, user_labels: DataFrame) -> DataFrame:
     """Per user and label, how many partners with that label it ``paid`` or ``received`` from, and how often."""
-
-    def view(user: str, partner: str, direction: str):
-        return F.struct(F.col(user).alias("user_id"), F.col(partner).alias("partner"), F.lit(direction).alias("direction"))
-
-    views = F.array(view("src_user", "dst_user", "paid"), view("dst_user", "src_user", "received"))
-    partners = user_labels.select(F.col("user_id").alias("partner"), "addr_label")
-    dealings = lookup(edges.select(F.inline(views), "n_tx"), partners, "partner")
+    views = edges.selectExpr(
+        "stack(2, src_user, dst_user, 'paid', dst_user, src_user, 'received') AS (user_id, partner, direction)", "n_tx"
+    )
+    dealings = lookup(views, user_labels.select(F.col("user_id").alias("partner"), "addr_label"), "partner")
     return dealings.groupBy("user_id", "addr_label", "direction").agg(
         F.count("*").alias("n_partners"), F.sum("n_tx").alias("n_tx")
     )
@@ -77,7 +74,8 @@ def trace_coins(inputs: DataFrame, outputs: DataFrame, address_book: DataFrame,
     coins = materialize(lookup(outputs.distinct(), reported, "addr_id", "left"))
 
     link = ["prev_tx_id", "prev_output_seq"]
-    spends = lookup(inputs.select("tx_id", *link), coins.select("tx_id", "seq", "own_hops").toDF(*link, "own_hops"), link)
+    spendable = coins.select("tx_id", "seq", "own_hops").toDF(*link, "own_hops")
+    spends = lookup(inputs.select("tx_id", *link), spendable, link)
     first_spenders = spends.where((F.col("own_hops") == 0) & F.lit(max_hops > 0)).select(F.col("tx_id").alias("id"))
     reached = nearest_sources(spends.selectExpr("prev_tx_id AS src", "tx_id AS dst"), first_spenders, max_hops - 1)
 

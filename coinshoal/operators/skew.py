@@ -8,10 +8,11 @@ single task, so the operators use the helpers here instead.
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +72,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     bits = zlib.crc32(repr((how, rows.columns, table.columns)).encode())
     renamed = {key: f"_table_{key}" for key in keys}
-    tests = [f"({keys[0]} ^ {bits}L) = ({renamed[keys[0]]} ^ {bits}L)", *(f"{key} = {renamed[key]}" for key in keys[1:])]
+    first, *others = keys
+    tests = [f"({first} ^ {bits}L) = ({renamed[first]} ^ {bits}L)", *(f"{key} = {renamed[key]}" for key in others)]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how).drop(*renamed.values())
 
 
@@ -139,6 +141,15 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) ->
     return with_running_total(rows, group, order, F.lit(1), name)
 
 
+class _Range(NamedTuple):
+    """A stretch of one group's sorted values, and the wanted ranks in it by their place in the stretch."""
+
+    key: tuple
+    low: object
+    high: object
+    rank_at: dict[int, int]
+
+
 def values_at_ranks(
     rows: DataFrame, group: Sequence[str], column: str, ranks_for: Callable[[int], Iterable[int]]
 ) -> dict[tuple, dict[int, object]]:
@@ -148,26 +159,33 @@ def values_at_ranks(
     rows in ranges of similar size, and a second sorts only the ranges that hold a wanted rank.
     """
     values = rows.select(*group, column)
-    ranges = values.repartitionByRange(*group, column).groupBy(*group, F.spark_partition_id().alias(_SLICE))
-    ranges = ranges.agg(F.count("*"), F.min(column), F.max(column)).collect()
-
-    selectors, rank_at = [], {}
-    for key, of_group in groupby(sorted(ranges), key=lambda row: row[: len(group)]):
-        sizes, lows, highs = zip(*(row[-3:] for row in of_group))
-        wanted = set(ranks_for(sum(sizes)))
-        for size, end, low, high in zip(sizes, accumulate(sizes), lows, highs):
-            if inside := [rank for rank in wanted if end - size < rank <= end]:
-                rank_at.update({(len(selectors), rank - end + size): (key, rank) for rank in inside})
-                tests = [F.col(column).between(low, high), *(F.col(name) == value for name, value in zip(group, key))]
-                selectors.append(F.when(reduce(and_, tests), len(selectors)))
-    if not selectors:
+    ranges = list(_ranges_with_ranks(values, group, column, ranks_for))
+    if not ranges:
         return {}
 
-    chosen = values.select(F.coalesce(*selectors).alias(_SLICE), column).dropna(subset=[_SLICE])
+    def lies_in(part: _Range) -> Column:
+        same_group = (F.col(name) == value for name, value in zip(group, part.key))
+        return reduce(and_, same_group, F.col(column).between(part.low, part.high))
+
+    range_no = F.coalesce(*(F.when(lies_in(part), number) for number, part in enumerate(ranges)))
+    chosen = values.select(range_no.alias(_SLICE), column).dropna(subset=[_SLICE])
     placed = chosen.withColumn("_place", F.row_number().over(Window.partitionBy(_SLICE).orderBy(column)))
+    places = ", ".join({str(place) for part in ranges for place in part.rank_at})
     found = defaultdict(dict)
-    for range_no, value, place in placed.where(f"_place IN ({', '.join({str(place) for _, place in rank_at})})").collect():
-        if (range_no, place) in rank_at:
-            key, rank = rank_at[range_no, place]
-            found[key][rank] = value
+    for number, value, place in placed.where(f"_place IN ({places})").collect():
+        if rank := ranges[number].rank_at.get(place):
+            found[ranges[number].key][rank] = value
     return dict(found)
+
+
+def _ranges_with_ranks(
+    values: DataFrame, group: Sequence[str], column: str, ranks_for: Callable[[int], Iterable[int]]
+) -> Iterator[_Range]:
+    slices = values.repartitionByRange(*group, column).groupBy(*group, F.spark_partition_id().alias(_SLICE))
+    measured = sorted(slices.agg(F.count("*"), F.min(column), F.max(column)).collect())
+    for key, of_group in groupby(measured, key=lambda row: row[: len(group)]):
+        sizes, lows, highs = zip(*(row[-3:] for row in of_group))
+        wanted = set(ranks_for(sum(sizes)))
+        for size, before, low, high in zip(sizes, accumulate(sizes, initial=0), lows, highs):
+            if rank_at := {rank - before: rank for rank in wanted if before < rank <= before + size}:
+                yield _Range(key, low, high, rank_at)

@@ -209,4 +209,5 @@ def graph_growth(tx_overview: DataFrame, inputs: DataFrame, outputs: DataFrame,
             F.max("component_size").alias("largest_component"),
         ),
     ]
-    return reduce(lambda left, right: left.join(right, scope, "left"), measures).fillna(0).withColumnRenamed("prefix", "n_tx")
+    joined = reduce(lambda left, right: left.join(right, scope, "left"), measures)
+    return joined.fillna(0).withColumnRenamed("prefix", "n_tx")

@@ -48,8 +48,9 @@ def _at_year_ends(spells: DataFrame, years: Sequence[int]) -> DataFrame:
 def rich_list(address_balances: DataFrame, years: Sequence[int], n: int) -> DataFrame:
     """The ``n`` largest positive balances at the end of each of ``years``; idle addresses keep theirs."""
     richest_first = [F.col("balance_sat").desc(), "addr_id"]
+    spells = _positive_spells(address_balances, "addr_id")
     # Whoever trails n others over the same spell cannot be on any list, so few rows are repeated per year.
-    leaders = top_per_group(_positive_spells(address_balances, "addr_id"), ["since", "until"], richest_first, n, "place")
+    leaders = top_per_group(spells, ["since", "until"], richest_first, n, "place")
     ranked = top_per_group(_at_year_ends(leaders, years), ["year"], richest_first, n, "addr_rank")
     return ranked.select("year", "addr_id", "addr_rank", "balance_sat")
 

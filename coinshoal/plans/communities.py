@@ -15,7 +15,7 @@ from coinshoal.operators.users import user_edges, user_ids, valued_edges
 from coinshoal.plans.steps import classified_senders, dated_transactions, owner_labels, owners_and_payments
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize, scratch_path
-from coinshoal.sources.tables import read_legs, read_table
+from coinshoal.sources.tables import read_legs, read_tables
 
 DEFAULTS = FluidSettings()
 
@@ -67,8 +67,9 @@ def prolific_users(spark: SparkSession, data_dir: str, settings: FluidSettings =
 
 def community_report(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """The list of interesting addresses: each community's most prolific users and what is known of them."""
-    address_book, target = read_table(spark, data_dir, "address_book"), scratch_path(spark, "report")
-    return network.community_report(*read_legs(spark, data_dir), address_book, *_detect(spark, data_dir, settings), target)
+    graph, detected = _detect(spark, data_dir, settings)
+    tables = read_tables(spark, data_dir, "tx_inputs", "tx_outputs", "address_book")
+    return network.community_report(*tables, graph, detected, scratch_path(spark, "report"))
 
 
 def community_industries(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:

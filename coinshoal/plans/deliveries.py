@@ -65,9 +65,9 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose price changes when the newer price file is merged into the book."""
-    book = scratch_path(spark, "prices")
+    book, target = scratch_path(spark, "prices"), store_transactions(spark, data_dir)
     deliveries.store_prices(read_table(spark, data_dir, "price_book"), book)
-    return deliveries.reprice_years(read_table(spark, data_dir, "price_lines"), book, store_transactions(spark, data_dir))
+    return deliveries.reprice_years(read_table(spark, data_dir, "price_lines"), book, target)
 
 
 def merge_users_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

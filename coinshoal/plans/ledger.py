@@ -36,7 +36,8 @@ def condense_one_year(spark: SparkSession, data_dir: str, year: int = 2011) -> D
     dated = in_years(dating.date_transactions(ledger.tx_overview, ledger.blocks), [year])
     inputs, outputs = dating.date_inputs(ledger.tx_inputs, dated), dating.date_outputs(ledger.tx_outputs, dated)
     prices = pricing.daily_prices(dating.block_calendar(ledger.blocks), read_table(spark, data_dir, "price_book"))
-    return condense.condense_legs(legs.both_sides(inputs, outputs, condense.HEADER), prices).select(*TRANSACTION_COLUMNS)
+    condensed = condense.condense_legs(legs.both_sides(inputs, outputs, condense.HEADER), prices)
+    return condensed.select(*TRANSACTION_COLUMNS)
 
 
 def condense_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def paid_value_and_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's main sender and recipients, and the sat it moves by exact and by pairwise netting."""
     summaries = legs.summarise_legs(legs.both_sides(*read_legs(spark, data_dir)))
-    pairwise = wide("pairwise_coins") * SAT_PER_COIN + F.col("pairwise_sat")
-    return summaries.select("tx_id", "in_addr", "out_addrs", "net_sat", pairwise.cast("double").alias("pairwise_net_sat"))
+    pairwise = (wide("pairwise_coins") * SAT_PER_COIN + F.col("pairwise_sat")).cast("double")
+    return summaries.select("tx_id", "in_addr", "out_addrs", "net_sat", pairwise.alias("pairwise_net_sat"))
 
 
 def ledger_prefix(spark: SparkSession, data_dir: str, n_transactions: int | None = None) -> DataFrame:

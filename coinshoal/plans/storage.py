@@ -31,9 +31,9 @@ def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill in two sittings, of which the first ends after storing one year, and summarise the stores."""
+    """Backfill in two sittings, of which the first stops after a few years, and summarise the stores."""
     ledger, price_book = read_ledger(spark, data_dir), read_table(spark, data_dir, "price_book")
     root = scratch_path(spark, "backfill")
-    backfill(ledger, price_book, root, years_per_step=1, max_steps=1)
+    backfill(ledger, price_book, root, years_per_step=4, max_steps=1)
     backfill(ledger, price_book, root)
     return backfill_summary(spark, root)

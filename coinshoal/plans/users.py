@@ -90,8 +90,9 @@ def trace_stolen_coins(spark: SparkSession, data_dir: str, label: str = "theft",
 
 def predict_user_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's industry, as guessed by a model of how the labelled users behave."""
-    owners, address_book = address_owners(spark, data_dir), read_table(spark, data_dir, "address_book")
-    return models.predict_industries(*read_legs(spark, data_dir), owners, address_book, scratch_path(spark, "industries"))
+    owners, target = address_owners(spark, data_dir), scratch_path(spark, "industries")
+    address_book = read_table(spark, data_dir, "address_book")
+    return models.predict_industries(*read_legs(spark, data_dir), owners, address_book, target)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_addresses(sketch_addresses(read_ledger(spark, data_dir), scratch_path(spark, "sketches")))
 
 
-def approx_busiest_addresses(spark: SparkSession, data_dir: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
+def approx_busiest_addresses(
+    spark: SparkSession, data_dir: str, share: float = 0.005, slack: float = 0.001
+) -> DataFrame:
     """Each year's betting sites, pools and spammers: the addresses that get a large share of all outputs."""
     outputs = read_table(spark, data_dir, "tx_outputs")
     return sketches.busiest_addresses(outputs, dated_transactions(spark, data_dir), share, slack)

@@ -42,10 +42,9 @@ class Inbox:
         finally:
             checked.unpersist()
 
-    def accepted(self, batch_no: int | None = None) -> Ledger:
-        """The typed rows of one batch or of all. Keys may repeat, with different values."""
-        chosen = F.lit(True) if batch_no is None else F.col("batch_no") == batch_no
-        return Ledger(**{name: self._tables[name].read().where(chosen) for name in DUMP_KEYS})
+    def accepted(self, after_batch: int = -1) -> Ledger:
+        """The typed rows of all batches, or of the later ones. Keys may repeat, with different values."""
+        return Ledger(**{name: self._tables[name].read().where(F.col("batch_no") > after_batch) for name in DUMP_KEYS})
 
     def rejected(self) -> DataFrame:
         return self._tables[_QUARANTINE].read()

@@ -41,7 +41,7 @@ def _fault(reason: str, field_no: int | None = None) -> str:
 
 def _first_fault(dump_name: str) -> str:
     checks = _well_formed(dump_name)
-    bad_fields = " ".join(f"WHEN NOT {check} THEN {_fault('bad_field', no)}" for no, check in enumerate(checks, start=1))
+    bad_fields = " ".join(f"WHEN NOT {check} THEN {_fault('bad_field', no)}" for no, check in enumerate(checks, 1))
     return rf"""CASE
         WHEN raw_line IS NULL OR raw_line IN ('', '\r') THEN {_fault("empty")}
         WHEN size(fields) < {len(checks)} THEN {_fault("short")}
@@ -89,7 +89,7 @@ def parse_prices(price_lines: DataFrame) -> DataFrame:
     they are missing or ill-formed.
     """
     typed = _typed("price_book")
-    checked = {name: f"if({ok}, {typed[name]}, NULL)" for name, ok in zip(typed, _well_formed("price_book"), strict=True)}
+    checked = {name: f"if({ok}, {typed[name]}, NULL)" for name, ok in zip(typed, _well_formed("price_book"))}
     split = price_lines.select("line_no", split_fields("raw_line", ",").alias("fields"))
     quotes = split.select("line_no", *named(**checked))
     values = [F.max_by(name, "line_no").alias(name) for name in typed if name != "price_date"]

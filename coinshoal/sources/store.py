@@ -38,7 +38,7 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     complete_years: list[int] = field(default_factory=list)
-    batch_no: int | None = None
+    batch_no: int = -1
 
     @property
     def file(self) -> str:
@@ -80,10 +80,9 @@ class Store:
         """The years that were written to the end, including those that turned out to have no rows."""
         return self._latest().complete_years
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether a batch was committed already. Batch numbers only ever rise."""
-        last = self._latest().batch_no
-        return last is not None and batch_no <= last
+    def last_batch(self) -> int:
+        """The number of the last numbered batch, or -1. Batch numbers start at 0 or above and only rise."""
+        return self._latest().batch_no
 
     def read(self, years: Years = None) -> DataFrame:
         """The current rows, of all years or some. Folders of other years are not even listed."""
@@ -121,7 +120,15 @@ class Store:
         if clashes:
             raise YearsAlreadyStored(f"{self._root.location} already holds the years {clashes}")
 
-    def replace(self, frame: DataFrame, years: Years = None, rebalance: bool = True, batch_no: int | None = None) -> None:
+    def require_complete(self, years: Iterable[int]) -> None:
+        """Fail unless all the years were written, so that a missing year is not taken for an empty one."""
+        missing = sorted(set(years) - {*self.complete_years(), *self.years()})
+        if missing:
+            raise FileNotFoundError(f"{self._root.location} lacks the years {missing}")
+
+    def replace(
+        self, frame: DataFrame, years: Years = None, rebalance: bool = True, batch_no: int | None = None
+    ) -> None:
         """Swap some years, or the whole table, for the frame's rows. Other years keep their files."""
         commit = self._latest()
         kept = [] if years is None else [name for name in commit.folders if _year_of(name) not in years]
@@ -130,7 +137,7 @@ class Store:
 
     def append(self, frame: DataFrame, batch_no: int | None = None) -> None:
         """Add rows. A numbered batch is added exactly once, however often the call is repeated."""
-        if batch_no is None or not self.has_batch(batch_no):
+        if batch_no is None or batch_no > self.last_batch():
             commit = self._latest()
             self._publish(commit, frame.schema, commit.folders + self._write(frame), batch_no=batch_no)
 
@@ -221,6 +228,9 @@ class KeyedStore:
     def exists(self) -> bool:
         return self._store.version > 0
 
+    def last_batch(self) -> int:
+        return self._store.last_batch()
+
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
         self._store.create(schema)

@@ -46,14 +46,13 @@ def condense_stream(
         return known.where((F.col("seq") >= 0) & (F.col("seq") < n_on_side))
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
-        if waiting.has_batch(batch_no):
+        if batch_no <= waiting.last_batch():
             return
         legs = snapshot(declared(arrivals).union(waiting.read()).distinct())
         tally = legs.frame.groupBy("tx_id").agg(F.expr("count(*) - max(n_inputs) = max(n_outputs) AS complete"))
         unfinished = snapshot(not_yet_in(tally, done.read(), ["tx_id"]))
-        complete, incomplete = (
-            lookup(legs.frame, unfinished.frame.where(state), "tx_id", "left_semi") for state in ("complete", "NOT complete")
-        )
+        complete = lookup(legs.frame, unfinished.frame.where("complete"), "tx_id", "left_semi")
+        incomplete = lookup(legs.frame, unfinished.frame.where("NOT complete"), "tx_id", "left_semi")
         # After a stop between these commits the batch comes again, and finds its complete transactions done.
         done.append(condense_legs(complete, prices, valuation), batch_no)
         waiting.replace(incomplete, batch_no=batch_no)

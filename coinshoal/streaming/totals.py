@@ -52,9 +52,8 @@ def _daily_totals(outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame)
 
 
 def _summed_by(totals: DataFrame, key: str) -> DataFrame:
-    return totals.groupBy(key).agg(
-        *named(n_outputs="sum(n_outputs)", total_sat="sum(total_sat)", max_sat="max(max_sat)", minted_sat="sum(minted_sat)")
-    )
+    combine = {"n_outputs": F.sum, "total_sat": F.sum, "max_sat": F.max, "minted_sat": F.sum}
+    return totals.groupBy(key).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
 
 
 def track_balances(inputs: DataFrame, outputs: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:

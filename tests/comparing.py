@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from coinshoal.sources.schemas import TABLES
 
@@ -53,10 +53,10 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in connection.description], found
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: list[Row], data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert result.columns == columns
     assert_rows(result, expected)
+    assert not result or list(result[0].asDict()) == columns, f"expected the columns {columns}"
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -1,18 +1,23 @@
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
+from coinshoal.plans import catalog
+from coinshoal.plans.sql import statement
 from coinshoal.session import build_session
 from coinshoal.sources.filesystem import Folder
 from coinshoal.sources.scratch import release_scratch
 from tests import ledgers
+from tests.comparing import run_sql
 
-pytest.register_assert_rewrite("tests.comparing", "tests.laws")
+pytest.register_assert_rewrite("tests.laws")
 hypothesis.settings.register_profile("repeatable", deadline=None, database=None, derandomize=True)
 hypothesis.settings.load_profile("repeatable")
 
@@ -38,6 +43,44 @@ def spark() -> Iterator[SparkSession]:
     release_scratch(session)
 
 
+@pytest.fixture(scope="module")
+def plan_rows(request, spark) -> Iterator[Callable[[str, str], list[Row]]]:
+    """The rows of a plan over a fixture's tables.
+
+    On small tables a plan mostly waits for Spark's scheduling, so those that the module's tests are
+    marked with are started ahead, several at a time.
+    """
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        @cache
+        def started(name: str, tables: str) -> Future:
+            data_dir = request.getfixturevalue(tables)
+            return pool.submit(lambda: catalog()[name](spark, data_dir).collect())
+
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("plan")):
+                started(*mark.args)
+        yield lambda name, tables: started(name, tables).result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, plan_rows) -> list[Row]:
+    """The rows of the plan that the test is marked with."""
+    return plan_rows(*request.node.get_closest_marker("plan").args)
+
+
+@pytest.fixture
+def stated(request) -> Callable[..., list[tuple]]:
+    """Run a named SQL statement, and optionally a query over it, on the tables that the test is marked with."""
+    data_dir = request.getfixturevalue(request.node.get_closest_marker("plan").args[1])
+
+    def run(name: str, query: str = "SELECT * FROM stated") -> list[tuple]:
+        return run_sql(data_dir, f"WITH stated AS ({statement(name)}) {query}")[1]
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings within a ``with`` block."""

@@ -33,7 +33,8 @@ def check_balance(members: Iterable[tuple]) -> None:
     """No community holds over two thirds of a large component."""
     places = Counter((component, community) for _, component, community in members)
     components = Counter(component for component, _ in places.elements())
-    assert all(3 * size <= 2 * components[component] or components[component] < 500 for (component, _), size in places.items())
+    for (component, _), size in places.items():
+        assert 3 * size <= 2 * components[component] or components[component] < 500
 
 
 def check_detected(members: Iterable[tuple], vertices: Iterable[int], edges: list[tuple], k: int = 10) -> None:

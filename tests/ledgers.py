@@ -157,15 +157,17 @@ def messy_ledger(n_transactions: int = 260, seed: int = 7) -> Tables:
 
     days = [date(2010, 8, 1) + timedelta(days=n) for n in range(0, 2_650, 2)]
     quotes = [quote(day, rng.choice([None, *3 * [round(rng.uniform(1, 900), 6)]])) for day in days if day.year != 2012]
-    price_lines = ["Date,Open,High,Low,Close,Adj Close,Volume", None, "", "2012-02-30,1,1,1,1,1,1", "2012-9-01,1,1,1,1,1"]
-    price_lines += [f"{day},1.5,x,,2.,{rng.choice(['null', '1e3', '12.25', '7'])},3\r" for day in rng.choices(days, k=500)]
+    price_lines = ["Date,Open,High,Low,Close,Adj Close", None, "", "2012-02-30,1,1,1,1,1,1", "2012-9-01,1,1,1,1,1"]
+    for day in rng.choices(days, k=500):
+        price_lines.append(f"{day},1.5,x,,2.,{rng.choice(['null', '1e3', '12.25', '7'])},3\r")
     labels = ["dice", " DICE ", "Theft", "pool", "exchange", "WECHSELBÜRO", "wechselbüro", "\tpool", "", "  ", None]
     times = [None, datetime(2011, 1, 1), datetime(2017, 8, 1), datetime(2017, 8, 1, 0, 0, 0, 1)]
-    reported = [5, 5, 9_999, *rng.choices(addresses[:60], k=50)]
+    reports = [(address, rng.choice(labels)) for address in (5, 5, 9_999, *rng.choices(addresses[:60], k=50))]
+    reports += [(address, " THEFT") for address in addresses[100:104]]
     return {
         **tables,
         "price_book": quotes + rng.sample(quotes, 20),
-        "address_book": [(address, rng.choice(labels), None, rng.choice(times), None) for address in reported],
+        "address_book": [(address, label, None, rng.choice(times), None) for address, label in reports],
         "dump_lines": dump_lines(*delivered),
         "price_lines": list(enumerate(price_lines)),
     }

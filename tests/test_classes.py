@@ -91,7 +91,8 @@ def test_best_split_is_optimal(counts, k):
     means, error = best_split(np.array(rising, float), np.array([counts[value] for value in rising], float), k)
 
     def error_of(cuts: tuple[int, ...]) -> float:
-        runs = [[point for point in points if low <= point < high] for low, high in itertools.pairwise([-99, *cuts, 99])]
+        ends = itertools.pairwise([-99, *cuts, 99])
+        runs = [[point for point in points if low <= point < high] for low, high in ends]
         return sum(np.var(run) * len(run) for run in runs)
 
     assert error == pytest.approx(min(map(error_of, itertools.combinations(rising[1:], k - 1))), abs=1e-6)

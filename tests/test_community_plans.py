@@ -5,38 +5,27 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from coinshoal.plans import communities
-from coinshoal.plans.sql import statement
 from tests import brute_force, laws
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_rows
 
 
-@pytest.fixture(scope="module")
-def stated(small_dir):
-    return lambda name, query="SELECT * FROM stated": run_sql(small_dir, f"WITH stated AS ({statement(name)}) {query}")[1]
-
-
-@pytest.fixture(scope="module")
+@pytest.fixture
 def users(stated):
     return {user for _, user, _ in stated("cluster_addresses")}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def edges(stated):
     return [edge[:2] for edge in stated("build_user_graph")]
 
 
-@pytest.fixture(scope="module")
-def detected(spark, small_dir):
-    return rows(communities.detect_communities(spark, small_dir))
-
-
-@pytest.fixture(scope="module")
-def place(detected):
+@pytest.fixture
+def place(plan_rows):
+    detected = plan_rows("detect_communities", "messy_dir")
     return {user: (component, community) for user, component, community, _ in detected}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def ranking(place, edges):
     """Each community's (degree, user) pairs, the most prolific first."""
     around, members = brute_force.partners(edges), defaultdict(list)
@@ -53,30 +42,40 @@ def overlaps(first: dict, second: dict) -> dict:
     return {user: by_pair[first[user], second[user]] for user in first.keys() & second.keys()}
 
 
-def test_detected_communities(detected, users, edges):
-    laws.check_detected(detected, users, edges)
+@pytest.mark.plan("detect_communities", "messy_dir")
+def test_detect_communities(result, users, edges):
+    laws.check_detected(result, users, edges)
 
 
-def test_weighted_communities(spark, small_dir, users, stated):
-    laws.check_detected(rows(communities.weighted_communities(spark, small_dir)), users, stated("build_user_graph"))
+@pytest.mark.plan("detect_communities", "medium_dir")
+def test_detect_communities_in_a_realistic_ledger(result, users, edges):
+    laws.check_detected(result, users, edges)
 
 
-def test_community_stats(spark, small_dir, ranking):
+@pytest.mark.plan("weighted_communities", "messy_dir")
+def test_weighted_communities(result, users, stated):
+    laws.check_detected(result, users, stated("build_user_graph"))
+
+
+@pytest.mark.plan("community_stats", "messy_dir")
+def test_community_stats(result, ranking):
     degrees = {own: [degree for degree, _ in pairs] for own, pairs in ranking.items()}
     expected = [(*own, len(of), statistics.fmean(of), statistics.pstdev(of), max(of)) for own, of in degrees.items()]
-    assert_rows(communities.community_stats(spark, small_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_prolific_users(spark, small_dir, ranking):
+@pytest.mark.plan("prolific_users", "messy_dir")
+def test_prolific_users(result, ranking):
     expected = [
         (user, *own, degree, rank, rank <= 10 and degree > 0)
         for own, pairs in ranking.items()
         for rank, (degree, user) in enumerate(pairs, start=1)
     ]
-    assert_rows(communities.prolific_users(spark, small_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_community_report(spark, small_dir, ranking, stated):
+@pytest.mark.plan("community_report", "messy_dir")
+def test_community_report(result, ranking, stated):
     usage, own_labels, partner_labels = defaultdict(list), defaultdict(set), defaultdict(set)
     for address, user, n_tx, rank, _ in stated("address_activity"):
         usage[user].append((rank, address, n_tx))
@@ -94,10 +93,11 @@ def test_community_report(spark, small_dir, ranking, stated):
         for rank, (degree, user) in enumerate(pairs[:10], start=1)
         if degree
     ]
-    assert_rows(communities.community_report(spark, small_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_community_industries(spark, small_dir, place, stated):
+@pytest.mark.plan("community_industries", "messy_dir")
+def test_community_industries(result, place, stated):
     labels = defaultdict(Counter)
     for user, label in stated("label_users", "SELECT user_id, addr_label FROM stated WHERE is_main"):
         labels[place[user]][label] += 1
@@ -105,19 +105,20 @@ def test_community_industries(spark, small_dir, place, stated):
         (*own, size, labels[own].total(), *min(labels[own].items(), key=lambda kv: (-kv[1], kv[0]), default=(None, 0)))
         for own, size in Counter(place.values()).items()
     ]
-    assert_rows(communities.community_industries(spark, small_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_community_flows(spark, small_dir, place, stated):
+@pytest.mark.plan("community_flows", "messy_dir")
+def test_community_flows(result, place, stated):
     flows = defaultdict(list)
     for src, dst, n_tx, value_sat, *_ in stated("value_weighted_edges"):
         flows[*place[src], place[dst][1]].append((1, n_tx, value_sat))
     expected = [(*pair, *map(sum, zip(*amounts))) for pair, amounts in flows.items()]
-    assert_rows(communities.community_flows(spark, small_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_community_stability(spark, small_dir, place, users, edges):
-    result = communities.community_stability(spark, small_dir).collect()
+@pytest.mark.plan("community_stability", "messy_dir")
+def test_community_stability(result, place, users, edges):
     assert {row.user_id: (row.component_id, row.community_a) for row in result} == place
     for name, k in (("b", 10), ("c", 5)):
         members = [(row.user_id, row.component_id, row[f"community_{name}"]) for row in result]
@@ -128,40 +129,37 @@ def test_community_stability(spark, small_dir, place, users, edges):
         assert {row.user_id: row[f"overlap_{name}"] for row in result} == pytest.approx(overlaps(place, other))
 
 
-def test_big_fish_communities(spark, small_dir, edges, stated):
+@pytest.mark.plan("big_fish_communities", "messy_dir")
+def test_big_fish_communities(result, edges, stated):
     owner = {address: user for address, user, _ in stated("cluster_addresses")}
     big = {owner[row[1]] for row in stated("interesting_addresses")}
     kept = big | {end for edge in edges if big & set(edge) for end in edge}
-    result = rows(communities.big_fish_communities(spark, small_dir))
     assert {user for user, is_big, *_ in result if is_big} == big
     laws.check_detected([(row[0], *row[2:]) for row in result], kept, [edge for edge in edges if set(edge) <= kept])
 
 
-@pytest.fixture(scope="module")
-def yearly(spark, small_dir):
-    return communities.yearly_communities(spark, small_dir).collect()
-
-
-def test_yearly_communities(yearly, stated):
+@pytest.mark.plan("yearly_communities", "messy_dir")
+def test_yearly_communities(result, stated):
     year_of, edges_of = dict(stated("dated_transactions", "SELECT tx_id, year FROM stated")), defaultdict(list)
     for tx_id, src, dst, _ in stated("user_payments"):
         if tx_id in year_of:
             edges_of[year_of[tx_id]].append((src, dst))
     place_in = defaultdict(dict)
-    for row in yearly:
+    for row in result:
         place_in[row.year][row.user_id] = (row.component_id, row.community)
     assert place_in.keys() == edges_of.keys()
 
     n_settled = 0
     for year, edges in edges_of.items():
         n_settled += sum(laws.check_split([(user, *own) for user, own in place_in[year].items()], [], edges).values())
-        found = {row.user_id: row.overlap for row in yearly if row.year == year and row.overlap is not None}
+        found = {row.user_id: row.overlap for row in result if row.year == year and row.overlap is not None}
         assert found == pytest.approx(overlaps(place_in[year], place_in[year - 1]))
-    assert n_settled >= 0.95 * len(yearly)
+    assert n_settled >= 0.95 * len(result)
 
 
-def test_community_lineage(spark, small_dir, yearly):
-    result = communities.community_lineage(spark, small_dir).collect()
+@pytest.mark.plan("community_lineage", "messy_dir")
+def test_community_lineage(result, plan_rows):
+    yearly = plan_rows("yearly_communities", "messy_dir")
     assert {row[:3]: row.n_users for row in result} == Counter((row.year, *row[2:4]) for row in yearly)
     lives = defaultdict(list)
     for row in sorted(result, key=lambda row: row.year):
@@ -170,4 +168,5 @@ def test_community_lineage(spark, small_dir, yearly):
     for life in lives.values():
         assert [row.year for row in life] == list(range(life[0].year, life[-1].year + 1))
         assert life[0].origin != "continuation" and life[-1].fate != "continuation"
-        assert all(row.origin in ("continuation", "merge") and row.parent_lineage_id == row.lineage_id for row in life[1:])
+        for row in life[1:]:
+            assert row.origin in ("continuation", "merge") and row.parent_lineage_id == row.lineage_id

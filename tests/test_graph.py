@@ -52,7 +52,8 @@ def test_contraction_keeps_what_is_connected(edges, chunk_edges):
 
 
 def test_components_of_chains_hubs_and_loners_over_many_levels(graph, ids, settings):
-    edges = chain(1_000, 1_400) + [(-5, leaf) for leaf in range(-900, -5)] + random_edges(600, 400) * 2 + [(7_000, 7_000)]
+    edges = chain(1_000, 1_400) + [(-5, leaf) for leaf in range(-900, -5)]
+    edges += random_edges(600, 400) * 2 + [(7_000, 7_000)]
     with settings(NO_MERGING):
         found = connected_components(graph(edges).repartition(8), ids([2**62, 1_000, 2**62]))
         expected = brute_force.components([2**62], edges)
@@ -83,7 +84,8 @@ def test_a_hub_is_spread_over_partitions_and_still_reaches_everyone(spark, ids):
 
 @pytest.mark.parametrize(("max_hops", "chunk_edges"), [(0, 99), (2, 99), (13, 99), (None, 8)])
 def test_nearest_sources(graph, ids, max_hops, chunk_edges):
-    edges = random_edges(80, 150) + chain(79, 95) + chain(200, 222) + chain(300, 312) + [(312, 92), (95, 90), (600, 601)]
+    edges = random_edges(80, 150) + chain(79, 95) + chain(200, 222) + chain(300, 312)
+    edges += [(312, 92), (95, 90), (600, 601)]
     sources = [3, 40, 79, 200, 300, 500]
     reached = brute_force.nearest_sources(edges, sources).items()
     expected = [(vertex, hops, origin) for vertex, (hops, origin) in reached if max_hops is None or hops <= max_hops]
@@ -116,9 +118,14 @@ def test_the_split_ignores_row_order_direction_and_partitioning(graph, settings)
         assert rows(split(graph, [edge[::-1] for edge in reversed(edges)], seed=4).members) == first
 
 
-def test_a_dominant_hub_does_not_swallow_its_component(graph):
-    edges = [(0, leaf) for leaf in range(1, 700)]
-    laws.check_detected(rows(split(graph, edges).members), [], edges)
+def test_a_dominant_hub_neither_swallows_its_component_nor_keeps_it_restless(spark):
+    rng = random.Random(2)
+    spokes = [(-1, leaf, rng.choice([1, 1, 2, 3, 8])) for leaf in range(1_500)]
+    edges = spokes + [(*edge, 1) for edge in set(random_edges(1_500, 350))]
+    weighted = small_frame(spark, edges, "src_user bigint, dst_user bigint, n_tx bigint")
+    (found,) = split_users(weighted, None, FluidSettings(), weight="n_tx")
+    laws.check_detected(rows(found.members), [], edges)
+    assert found.n_sweeps < 20
 
 
 def test_a_chain_longer_than_the_sweep_limit_is_still_split_whole(graph):
@@ -131,7 +138,7 @@ def test_lineages_through_a_split_a_merge_a_birth_and_an_end(spark):
         2011: [range(0, 6), range(6, 10), range(10, 26), range(40, 43)],
         2012: [range(0, 6)],
     }
-    members = [(year, user, 0, no) for year, groups in years.items() for no, users in enumerate(groups) for user in users]
+    members = [(year, user, 0, no) for year in years for no, users in enumerate(years[year]) for user in users]
     membership = small_frame(spark, members, "year int, user_id bigint, component_id bigint, community int")
     assert_rows(
         community_lineage(membership).drop("component_id"),

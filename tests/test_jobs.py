@@ -50,6 +50,8 @@ def test_from_dumps_to_classes_on_the_command_line(spark, tmp_path, run, capsys)
         run(stage)
         with pytest.raises(YearsAlreadyStored):
             run(stage)
+    with pytest.raises(FileNotFoundError, match="2012"):
+        run("condense --inputs @in --outputs @out --prices @prices --target @tx --years 2012")
 
     assert Store(spark, f"{tmp_path}/tx").years() == [2010, 2011]
     classified = Store(spark, f"{tmp_path}/classes/transactions").read().select("tx_id", "usd", "class_name")

@@ -8,23 +8,23 @@ import numpy as np
 import pytest
 
 from coinshoal.operators.behaviour import INDUSTRIES
-from coinshoal.plans import classes, market, storage, users, wealth
 from coinshoal.plans.sql import statement
 from tests import brute_force
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_rows, rows
 
 
-@pytest.fixture(scope="module")
-def stated(medium_dir):
-    return lambda name, query="SELECT * FROM stated": run_sql(medium_dir, f"WITH stated AS ({statement(name)}) {query}")[1]
+def on_both_ledgers(name: str):
+    """Test a plan on the messy ledger and on a realistic one."""
+    cases = [pytest.param(id=tables, marks=pytest.mark.plan(name, tables)) for tables in ("messy_dir", "medium_dir")]
+    return pytest.mark.parametrize((), cases)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def usd_by_year(stated):
     return dict(stated("condense_transactions", "SELECT year, list(usd ORDER BY usd) FROM stated GROUP BY year"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def dated_addresses(stated):
     query = "SELECT year, month, addr_id FROM stated WHERE addr_id IS NOT NULL"
     return stated("dated_inputs", query), stated("dated_outputs", query)
@@ -32,13 +32,14 @@ def dated_addresses(stated):
 
 def grouped(result, *key):
     groups = defaultdict(list)
-    for row in sorted(result.collect()):
+    for row in sorted(result):
         groups[tuple(row[name] for name in key)].append(row)
     return groups
 
 
-def test_sample_seeds(spark, medium_dir, usd_by_year):
-    draws = grouped(classes.sample_seeds(spark, medium_dir), "year")
+@on_both_ledgers("sample_seeds")
+def test_sample_seeds(result, usd_by_year):
+    draws = grouped(result, "year")
     for year, values in usd_by_year.items():
         candidates, drawn = set(values) - {0}, draws[year,]
         assert [row.seed_no for row in drawn] == list(range(min(5, len(candidates))))
@@ -46,8 +47,9 @@ def test_sample_seeds(spark, medium_dir, usd_by_year):
         assert all(row.n_candidates == len(candidates) for row in drawn)
 
 
-def test_class_fit_restarts(spark, medium_dir, usd_by_year):
-    runs, outcomes = grouped(classes.class_fit_restarts(spark, medium_dir), "year", "run_no"), defaultdict(list)
+@on_both_ledgers("class_fit_restarts")
+def test_class_fit_restarts(result, usd_by_year):
+    runs, outcomes = grouped(result, "year", "run_no"), defaultdict(list)
     assert runs.keys() == {(year, run) for year, values in usd_by_year.items() if any(values) for run in range(3)}
     for (year, _), run in runs.items():
         values = usd_by_year[year]
@@ -62,8 +64,9 @@ def test_class_fit_restarts(spark, medium_dir, usd_by_year):
     assert any(len({start for _, _, start in of_year}) == 3 for of_year in outcomes.values())
 
 
-def test_approx_class_fit(spark, medium_dir, usd_by_year, stated):
-    quick = grouped(classes.approx_class_fit(spark, medium_dir), "year")
+@on_both_ledgers("approx_class_fit")
+def test_approx_class_fit(result, usd_by_year, stated):
+    quick = grouped(result, "year")
     for year, full in stated("fit_spending_classes", "SELECT year, list(centroid) FROM stated GROUP BY year"):
         values, centroids = usd_by_year[year], [row.centroid for row in quick[year,]]
         assert centroids == sorted(set(centroids)) and len(centroids) == len(full)
@@ -72,9 +75,9 @@ def test_approx_class_fit(spark, medium_dir, usd_by_year, stated):
         assert [row[3:] for row in quick[year,]] == [(sizes[at], len(values)) for at in range(len(full))]
 
 
-def test_approx_value_quantiles(spark, medium_dir, stated):
+@on_both_ledgers("approx_value_quantiles")
+def test_approx_value_quantiles(result, stated):
     rising = dict(stated("condense_corrected", "SELECT year, list(usd ORDER BY usd) FROM stated GROUP BY year"))
-    result = rows(market.approx_value_quantiles(spark, medium_dir))
     assert len(result) == 7 * len(rising)
     for year, per_mille, n_tx, usd in result:
         below, up_to = bisect.bisect_left(rising[year], usd), bisect.bisect_right(rising[year], usd)
@@ -82,13 +85,13 @@ def test_approx_value_quantiles(spark, medium_dir, stated):
         assert below <= (per_mille + 0.5) / 1000 * n_tx + 1 and up_to >= (per_mille - 0.5) / 1000 * n_tx - 1
 
 
-def test_approx_active_addresses(spark, medium_dir, dated_addresses):
+@on_both_ledgers("approx_active_addresses")
+def test_approx_active_addresses(result, dated_addresses):
     periods = defaultdict(lambda: ([], []))
     for side, legs in enumerate(dated_addresses):
         for year, month, address in legs:
             for name in (f"{year}-{month:02d}", str(year), "total"):
                 periods[name][side].append(address)
-    result = rows(wealth.approx_active_addresses(spark, medium_dir))
     assert sorted(row[0] for row in result) == sorted(periods)
     for name, n_legs, *estimates in result:
         senders, receivers = periods[name]
@@ -97,21 +100,23 @@ def test_approx_active_addresses(spark, medium_dir, dated_addresses):
         assert estimates == pytest.approx(exact, rel=0.05)
 
 
-def test_approx_busiest_addresses(spark, medium_dir, dated_addresses):
+@on_both_ledgers("approx_busiest_addresses")
+def test_approx_busiest_addresses(result, dated_addresses):
     outputs = Counter((year, address) for year, _, address in dated_addresses[1])
     total = Counter(year for year, _ in outputs.elements())
-    found = {row[:2]: row[2:] for row in rows(wealth.approx_busiest_addresses(spark, medium_dir))}
+    found = {row[:2]: row[2:] for row in rows(result)}
     assert found.keys() >= {key for key, count in outputs.items() if count >= 0.005 * total[key[0]]}
     for key, (estimate, year_outputs) in found.items():
         assert year_outputs == total[key[0]]
         assert outputs[key] >= 0.004 * year_outputs and abs(estimate - outputs[key]) <= 0.001 * year_outputs
 
 
-def test_predict_user_industry_beats_the_commonest_label(spark, medium_dir, stated):
-    result = users.predict_user_industry(spark, medium_dir).collect()
+@pytest.mark.plan("predict_user_industry", "medium_dir")
+def test_predict_user_industry_beats_the_commonest_label(result, stated):
     known = {user: label for user, label, _, is_main in stated("label_users") if is_main and label in INDUSTRIES}
     everyone = {user for _, user, _ in stated("cluster_addresses")}
-    assert_rows([row[:3] for row in result], [(user, known.get(user), user in known and user % 5 == 0) for user in everyone])
+    expected = [(user, known.get(user), user in known and user % 5 == 0) for user in everyone]
+    assert_rows([row[:3] for row in result], expected)
     assert {row.predicted_label for row in result} <= {label for user, label in known.items() if user % 5}
 
     held_out = [row for row in result if row.held_out]
@@ -119,11 +124,11 @@ def test_predict_user_industry_beats_the_commonest_label(spark, medium_dir, stat
     assert n_right >= max(Counter(row.known_label for row in held_out).values()) + 0.1 * len(held_out)
 
 
-def test_segment_users(spark, medium_dir, stated):
-    result = rows(users.segment_users(spark, medium_dir))
+@on_both_ledgers("segment_users")
+def test_segment_users(result, stated):
     activity = f"""
-        SELECT user_id, n_addrs, count(DISTINCT tx_id) FILTER (side = 'in'), count(DISTINCT tx_id) FILTER (side = 'out'),
-            sum(if(side = 'out', value_sat, 0))
+        SELECT user_id, n_addrs, count(DISTINCT tx_id) FILTER (side = 'in'),
+            count(DISTINCT tx_id) FILTER (side = 'out'), sum(if(side = 'out', value_sat, 0))
         FROM stated JOIN ({statement("legs")}) USING (addr_id) GROUP BY ALL"""
     assert_rows([row[:5] for row in result], stated("cluster_addresses", activity))
 
@@ -138,8 +143,9 @@ def test_segment_users(spark, medium_dir, stated):
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_graph_growth(spark, medium_dir, stated):
-    ids = [tx_id for (tx_id,) in run_sql(medium_dir, "SELECT tx_id FROM tx_overview ORDER BY tx_id")[1]]
+@on_both_ledgers("graph_growth")
+def test_graph_growth(result, stated):
+    ids = [tx_id for (tx_id,) in stated("legs", "SELECT tx_id FROM tx_overview ORDER BY tx_id")]
     legs, expected = stated("legs", "SELECT side, tx_id, addr_id FROM stated WHERE addr_id IS NOT NULL"), []
     for size in [10**power for power in range(3, math.ceil(math.log10(len(ids))))] + [len(ids)]:
         early = set(ids[:size])
@@ -148,15 +154,17 @@ def test_graph_growth(spark, medium_dir, stated):
         )
         sizes = Counter(brute_force.components(owner.values(), edges).values())
         expected.append((size, len(owner), sizes.total(), len(edges), len(sizes), max(sizes.values())))
-    assert_rows(users.graph_growth(spark, medium_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_storage_profile(spark, medium_dir, usd_by_year):
-    profile = {row[0]: row[1:] for row in rows(storage.storage_profile(spark, medium_dir))}
+@on_both_ledgers("storage_profile")
+def test_storage_profile(result, usd_by_year):
+    profile = {row[0]: row[1:] for row in rows(result)}
     assert profile.pop("total") == tuple(map(sum, zip(*profile.values())))
-    assert {int(year): sizes[0] for year, sizes in profile.items()} == {year: len(of) for year, of in usd_by_year.items()}
+    n_stored = {int(year): n_tx for year, (n_tx, _, _) in profile.items()}
+    assert n_stored == {year: len(values) for year, values in usd_by_year.items()}
 
 
-def test_csv_export_loses_no_digit(spark, messy_dir):
-    _, expected = run_sql(messy_dir, statement("condense_transactions"))
-    assert rows(storage.export_transactions_csv(spark, messy_dir)) == rows(expected)
+@on_both_ledgers("export_transactions_csv")
+def test_csv_export_loses_no_digit(result, stated):
+    assert rows(result) == rows(stated("condense_transactions"))

@@ -23,7 +23,8 @@ CLUSTER_LIKE = {
 def lopsided(spark, settings):
     """Rows of which half have the key 0."""
     with settings(CLUSTER_LIKE):
-        yield spark.range(0, N_ROWS, 1, 12).selectExpr("id", "if(id % 2 = 0, 0, 1 + id % 997) AS key", "id % 7 AS value")
+        ids = spark.range(0, N_ROWS, numPartitions=12)
+        yield ids.selectExpr("id", "if(id % 2 = 0, 0, 1 + id % 997) AS key", "id % 7 AS value")
 
 
 def largest_task_share(frame) -> float:

@@ -40,7 +40,9 @@ def test_dump_reader_fails_even_if_the_bad_line_is_not_wanted(spark, tmp_path, l
 
 def test_price_file(spark, tmp_path):
     (prices := tmp_path / "prices.csv").write_text(
-        "Date,Open,High,Low,Close,Adj Close,Volume\n2011-01-01,1,2,3,4,5.5,6\n2011-01-02,null,null,null,null,null,null\n"
+        "Date,Open,High,Low,Close,Adj Close,Volume\n"
+        "2011-01-01,1,2,3,4,5.5,6\n"
+        "2011-01-02,null,null,null,null,null,null\n"
     )
     expected = [(date(2011, 1, 1), 1.0, 2.0, 3.0, 4.0, 5.5, 6), (date(2011, 1, 2), *[None] * 6)]
     assert_rows(read_price_file(spark, str(prices)), expected)
@@ -74,7 +76,8 @@ def test_quarantine_gives_the_first_reason_and_counts_each_dump(spark, tmp_path)
     lines = table(spark, "dump_lines", dump_lines(*(verdict[:2] for verdict in verdicts)))
     expected = [(no, name, reason, field, raw) for no, (name, raw, reason, field) in enumerate(verdicts, 1) if reason]
     assert_rows(quarantine(lines, str(tmp_path)), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "counts")), [("tx_outputs", 2, 7), ("blocks", 0, 1), ("blocks ", 0, 1)])
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert_rows(counts, [("tx_outputs", 2, 7), ("blocks", 0, 1), ("blocks ", 0, 1)])
 
 
 def test_parsing_sets_invalid_lines_aside_or_fails_on_them(spark, tmp_path):

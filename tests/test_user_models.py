@@ -36,8 +36,9 @@ def test_the_stored_model_predicts_again(spark, worked_dir, tmp_path):
     legs, owners = read_legs(spark, worked_dir), address_owners(spark, worked_dir)
     guesses = models.predict_industries(*legs, owners, read_table(spark, worked_dir, "address_book"), str(tmp_path))
     again = PipelineModel.load(f"{tmp_path}/model").transform(behaviour.user_habits(distinct_legs(*legs), owners))
-    for result in (guesses, again):
-        assert_rows(result.select("user_id", "predicted_label"), [(user, "dice") for user in (10, 11, 13, 15, 16, 18, 19)])
+    expected = [(user, "dice") for user in (10, 11, 13, 15, 16, 18, 19)]
+    for guessed in (guesses, again):
+        assert_rows(guessed.select("user_id", "predicted_label"), expected)
 
 
 def test_accuracy_counts_only_held_out_users(spark):
