@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from coinshoal.operators import behaviour
 from coinshoal.operators.dating import date_transactions
 from coinshoal.operators.labels import label_users
-from coinshoal.operators.legs import distinct_legs
+from coinshoal.operators.legs import both_sides, distinct_legs
 from coinshoal.operators.sketches import monthly_address_sketches
 from coinshoal.session import concurrently
 from coinshoal.sources.tables import Ledger, write_table
@@ -49,5 +49,5 @@ def segment_users(
 
 def sketch_addresses(ledger: Ledger, target: str) -> DataFrame:
     """Store monthly sketches from which the active addresses of any span of months can be estimated."""
-    legs = distinct_legs(ledger.tx_inputs, ledger.tx_outputs)
+    legs = both_sides(ledger.tx_inputs, ledger.tx_outputs)
     return write_table(monthly_address_sketches(legs, date_transactions(ledger.tx_overview, ledger.blocks)), target)

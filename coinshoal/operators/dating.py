@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from coinshoal.functions.dates import DATE_PARTS, calendar_date, date_parts
-from coinshoal.operators.skew import lookup
+from coinshoal.operators.skew import lookup, per_key
 
 _HEADER = ("block_id", *DATE_PARTS, "n_inputs", "n_outputs")
 
@@ -24,6 +24,12 @@ def with_dates(rows: DataFrame, dated_transactions: DataFrame, *columns: str) ->
     return lookup(rows, dated_transactions.select("tx_id", *columns), "tx_id")
 
 
+def once_with_dates(legs: DataFrame, dated_transactions: DataFrame, *columns: str) -> DataFrame:
+    """``with_dates`` for the distinct rows of a stored table of legs, in one shuffle instead of two."""
+    dates = dated_transactions.select("tx_id", *columns)
+    return per_key(legs, "tx_id", lambda part: part.distinct().join(dates, "tx_id"))
+
+
 def date_inputs(tx_inputs: DataFrame, dated_transactions: DataFrame) -> DataFrame:
     """Each input once, with its transaction's block, date and declared counts."""
     return _date_legs(tx_inputs, dated_transactions, "tx_id", "seq", "prev_tx_id")
@@ -35,5 +41,6 @@ def date_outputs(tx_outputs: DataFrame, dated_transactions: DataFrame) -> DataFr
 
 
 def _date_legs(legs: DataFrame, dated_transactions: DataFrame, *leading: str) -> DataFrame:
-    # Dating comes first so that, when only some years are wanted, only their legs are compared.
+    # No sampling for hot keys here, which would parse a dump twice. Dating comes first so that, when
+    # only some years are wanted, only their legs are compared.
     return with_dates(legs, dated_transactions, *_HEADER).select(*leading, *_HEADER, "addr_id", "value_sat").distinct()

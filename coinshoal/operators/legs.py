@@ -6,12 +6,12 @@ stands for any address that could not be decoded, so it never matches another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import SAT_PER_COIN
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.skew import lookup, reduce_by_key, values_at_ranks
+from coinshoal.operators.skew import lookup, per_key, values_at_ranks, with_group_totals
 
 MAX_PREFIX = 100_000_000
 
@@ -39,14 +39,32 @@ def with_side_names(legs: DataFrame) -> DataFrame:
 
 
 def nest_legs(legs: DataFrame) -> DataFrame:
-    """One row per transaction with its ``inputs`` and ``outputs`` as lists by rising ``seq``."""
+    """One row per transaction with its distinct ``inputs`` and ``outputs`` as lists by rising ``seq``."""
     entry = F.struct("seq", "addr_id", "value_sat")
     return legs.groupBy("tx_id").agg(
-        F.sort_array(F.collect_list(F.when(is_input(), entry))).alias("inputs"),
-        F.sort_array(F.collect_list(F.when(~is_input(), entry))).alias("outputs"),
+        F.sort_array(F.collect_set(F.when(is_input(), entry))).alias("inputs"),
+        F.sort_array(F.collect_set(F.when(~is_input(), entry))).alias("outputs"),
     )
 
 
+def mark_change(legs: DataFrame, has_repeats: bool = True) -> DataFrame:
+    """Each leg once, with ``n_opposite``: the legs with its address on the other side of its transaction."""
+    address = ["tx_id", "addr_id"]
+    counts = {"n_in": F.expr("count_if(is_input)"), "n_out": F.expr("count_if(NOT is_input)")}
+
+    def once(part: DataFrame) -> DataFrame:
+        return part.distinct() if has_repeats else part
+
+    windows = {name: count.over(Window.partitionBy(address)) for name, count in counts.items()}
+    counted = per_key(
+        legs,
+        "tx_id",
+        steps=lambda part: once(part).withColumns(windows),
+        hot_steps=lambda part: with_group_totals(once(part), address, **counts),
+    )
+    return counted.selectExpr(*legs.columns, "if(addr_id IS NULL, 0, if(is_input, n_out, n_in)) AS n_opposite")
+
+
 def summarise_legs(legs: DataFrame, header: Sequence[str] = ("tx_id",), has_repeats: bool = True) -> DataFrame:
     """One row per transaction of ``both_sides`` that has inputs as well as outputs.
 
@@ -55,53 +73,33 @@ def summarise_legs(legs: DataFrame, header: Sequence[str] = ("tx_id",), has_repe
     * ``input_sat`` and its three parts ``change_sat``, ``paid_sat`` and ``fee_sat``.
     * ``net_sat``: inputs less change.
     * ``pairwise_coins`` plus ``pairwise_sat``: the same, but netting every input against every output
-      of its address. An address with m inputs totalling I and n > 0 outputs totalling O adds
-      n*I - m*O. That can exceed 64 bits in sat, so coins and sat are summed apart.
+      of its address, so that a leg counts once per opposite leg. The result can exceed 64 bits in sat,
+      so coins and sat are summed apart.
 
-    Legs are reduced per address first, so no pairs are formed. Only ``out_addrs`` gathers a list, and
-    Spark skips that when the column is not read.
+    Only ``out_addrs`` gathers a list, and Spark skips that when the column is not read.
     """
-    return reduce_by_key(legs, "tx_id", lambda part: _summarise(part.distinct() if has_repeats else part, header))
-
-
-def _summarise(legs: DataFrame, header: Sequence[str]) -> DataFrame:
-    per_address = legs.groupBy(*header, "addr_id").agg(
-        *named(
-            n_in="count_if(is_input)",
-            n_out="count_if(NOT is_input)",
-            in_sat="sum(if(is_input, value_sat, 0))",
-            out_sat="sum(if(is_input, 0, value_sat))",
-            is_change="addr_id IS NOT NULL AND count_if(is_input) > 0 AND count_if(NOT is_input) > 0",
-            largest_input="max(struct(value_sat, -bigint(seq))) FILTER (WHERE is_input)",
-            receipts="collect_list(struct(seq, addr_id)) FILTER (WHERE NOT is_input AND addr_id IS NOT NULL)",
-        )
+    is_change, is_payment = "NOT is_input AND n_opposite > 0", "NOT is_input AND n_opposite = 0"
+    times_counted = "if(is_input, greatest(n_opposite, 1), -n_opposite)"
+    recipient = f"if({is_payment} AND addr_id IS NOT NULL, struct(seq, addr_id), NULL)"
+    measures = named(
+        two_sided="min(is_input) != max(is_input)",
+        in_addr="max(if(is_input, struct(value_sat, -bigint(seq), addr_id), NULL)).addr_id",
+        out_addrs=f"array_join(cast(sort_array(collect_list({recipient})).addr_id AS array<string>), ',')",
+        input_sat="sum(if(is_input, value_sat, 0))",
+        change_sat=f"sum(if({is_change}, value_sat, 0))",
+        paid_sat=f"sum(if({is_payment}, value_sat, 0))",
+        pairwise_coins=f"sum({times_counted} * (value_sat div {SAT_PER_COIN}))",
+        pairwise_sat=f"sum({times_counted} * (value_sat % {SAT_PER_COIN}))",
     )
-
-    def pairwise(part: str) -> str:
-        return f"sum(if(is_change, n_out * (in_sat {part}) - n_in * (out_sat {part}), in_sat {part}))"
-
-    recipients = "sort_array(flatten(collect_list(receipts) FILTER (WHERE n_in = 0))).addr_id"
-    per_transaction = per_address.groupBy(*header).agg(
-        *named(
-            two_sided="max(n_in) > 0 AND max(n_out) > 0",
-            in_addr="max_by(addr_id, largest_input)",
-            out_addrs=f"array_join(cast({recipients} AS array<string>), ',')",
-            input_sat="sum(in_sat)",
-            change_sat="sum(if(is_change, out_sat, 0))",
-            paid_sat="sum(if(is_change, 0, out_sat))",
-            fee_sat="sum(in_sat - out_sat)",
-            net_sat="sum(in_sat - if(is_change, out_sat, 0))",
-            pairwise_coins=pairwise(f"div {SAT_PER_COIN}"),
-            pairwise_sat=pairwise(f"% {SAT_PER_COIN}"),
-        )
+    transactions = mark_change(legs, has_repeats).groupBy(*header).agg(*measures).where("two_sided")
+    return transactions.selectExpr(
+        "* EXCEPT (two_sided)", "input_sat - change_sat AS net_sat", "input_sat - change_sat - paid_sat AS fee_sat"
     )
-    return per_transaction.where("two_sided").drop("two_sided")
 
 
 def non_change_legs(legs: DataFrame) -> DataFrame:
-    """The legs whose address does not stand on the other side of their transaction."""
-    mirrored = legs.selectExpr("tx_id", "addr_id", "NOT is_input AS is_input").distinct()
-    return lookup(legs, mirrored, ["tx_id", "addr_id", "is_input"], "left_anti")
+    """Each leg, once, whose address does not stand on the other side of its transaction."""
+    return mark_change(legs).where("n_opposite = 0").drop("n_opposite")
 
 
 def match_change(inputs: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.operators.dating import with_dates
+from coinshoal.operators.dating import once_with_dates
 from coinshoal.operators.legs import is_input
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
@@ -18,7 +18,7 @@ FREQUENT_ITEMS_ERROR = 3.5
 
 def monthly_address_sketches(legs: DataFrame, dated_transactions: DataFrame) -> DataFrame:
     """Per month, the number of legs with an address and a sketch each of its senders and receivers."""
-    dated = with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year", "month")
+    dated = once_with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year", "month")
     return dated.groupBy("year", "month").agg(
         F.count("*").alias("n_legs"),
         F.hll_sketch_agg(F.when(is_input(), F.col("addr_id")), HLL_LOG_REGISTERS).alias("senders"),
@@ -66,8 +66,8 @@ def busiest_addresses(tx_outputs: DataFrame, dated_transactions: DataFrame, shar
     cutoff = share - slack / 2
     n_reported = int(1 / (share - slack)) + 1
     n_counters = max(int(2 * FREQUENT_ITEMS_ERROR / slack) + 1, n_reported)
-    outputs = tx_outputs.where(F.col("addr_id").isNotNull()).select("tx_id", "seq", "addr_id").distinct()
-    years = with_dates(outputs, dated_transactions, "year").groupBy("year")
+    outputs = tx_outputs.where(F.col("addr_id").isNotNull()).select("tx_id", "seq", "addr_id")
+    years = once_with_dates(outputs, dated_transactions, "year").groupBy("year")
     years = years.agg(
         F.count("*").alias("year_outputs"), F.expr(f"approx_top_k(addr_id, {n_reported}, {n_counters})").alias("top")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coinshoal.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Steps = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
 _MAX_BROADCAST_ROWS = 100_000
@@ -47,17 +48,18 @@ def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     return sorted(value for value, count in counts.items() if count > threshold)
 
 
-def reduce_by_key(rows: DataFrame, key: str, reduction: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a chain of aggregates that all group by a non-null ``key``, among other columns.
+def per_key(rows: DataFrame, key: str, steps: Steps, hot_steps: Steps | None = None) -> DataFrame:
+    """Apply steps that all group or join by a non-null ``key``, among other columns.
 
-    Partitioning by the key first lets the whole chain share one shuffle. That would put a hot key into
-    one task, so such keys go through the chain's own shuffles, which combine and spread their rows.
+    Partitioning by the key first lets the steps share one shuffle. That would put a hot key into one
+    task, so its rows go without it: through the same steps, whose own shuffles combine and spread
+    them, or through ``hot_steps`` if the steps include a window.
     """
     hot = hot_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not hot:
-        return reduction(rows.repartition(key))
+        return steps(rows.repartition(key))
     is_hot = F.col(key).isin(hot)
-    return reduction(rows.where(~is_hot).repartition(key)).union(reduction(rows.where(is_hot)))
+    return steps(rows.where(~is_hot).repartition(key)).unionByName((hot_steps or steps)(rows.where(is_hot)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import SAT_PER_COIN, sum_where, wide
-from coinshoal.operators.dating import with_dates
+from coinshoal.operators.dating import once_with_dates
 from coinshoal.operators.legs import is_input
 from coinshoal.operators.skew import lookup, top_per_group, with_running_total
 from coinshoal.sources.scratch import materialize
@@ -14,7 +14,7 @@ from coinshoal.sources.scratch import materialize
 
 def address_flows(legs: DataFrame, dated_transactions: DataFrame) -> DataFrame:
     """What each address received and spent in each year in which it was used."""
-    dated = with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year")
+    dated = once_with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year")
     return dated.groupBy("addr_id", "year").agg(
         sum_where(~is_input(), "value_sat").alias("received_sat"), sum_where(is_input(), "value_sat").alias("spent_sat")
     )
@@ -76,9 +76,9 @@ def concentration(user_balances: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def holding_times(tx_inputs: DataFrame, dated_transactions: DataFrame) -> DataFrame:
     """Per month, the ages in days of the outputs that were spent in it. Negative ages count as 0."""
-    inputs = tx_inputs.select("tx_id", "seq", "prev_tx_id", "value_sat").distinct()
+    inputs = tx_inputs.select("tx_id", "seq", "prev_tx_id", "value_sat")
     origins = dated_transactions.select(F.col("tx_id").alias("prev_tx_id"), F.col("tx_date").alias("made_on"))
-    spends = lookup(with_dates(inputs, dated_transactions, "tx_date"), origins, "prev_tx_id")
+    spends = lookup(once_with_dates(inputs, dated_transactions, "tx_date"), origins, "prev_tx_id")
     ages = spends.groupBy(
         F.year("tx_date").alias("year"),
         F.month("tx_date").alias("month"),

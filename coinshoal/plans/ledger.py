@@ -59,7 +59,7 @@ def preview_transactions(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
 def transaction_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dated record per transaction with its lists of inputs and outputs. Minting ones drop."""
     ledger = read_ledger(spark, data_dir)
-    nested = legs.nest_legs(legs.distinct_legs(ledger.tx_inputs, ledger.tx_outputs))
+    nested = legs.nest_legs(legs.both_sides(ledger.tx_inputs, ledger.tx_outputs))
     two_sided = nested.where((F.size("inputs") > 0) & (F.size("outputs") > 0))
     return dated_transactions(spark, data_dir).select(*condense.HEADER).join(two_sided, "tx_id")
 
@@ -71,7 +71,7 @@ def match_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_change_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real payments: outputs to other addresses, and inputs whose address gets nothing back."""
-    return legs.with_side_names(legs.non_change_legs(legs.both_sides(*read_legs(spark, data_dir))).distinct())
+    return legs.with_side_names(legs.non_change_legs(legs.both_sides(*read_legs(spark, data_dir))))
 
 
 def paid_value_and_fee(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinshoal.jobs.models import sketch_addresses
 from coinshoal.operators import sketches, wealth
-from coinshoal.operators.legs import distinct_legs
+from coinshoal.operators.legs import both_sides
 from coinshoal.plans.steps import address_owners, dated_transactions
 from coinshoal.sources.scratch import materialize, scratch_path
 from coinshoal.sources.store import years_in
@@ -12,7 +12,7 @@ from coinshoal.sources.tables import read_ledger, read_legs, read_table
 
 
 def _address_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wealth.address_flows(distinct_legs(*read_legs(spark, data_dir)), dated_transactions(spark, data_dir))
+    return wealth.address_flows(both_sides(*read_legs(spark, data_dir)), dated_transactions(spark, data_dir))
 
 
 def rich_list(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

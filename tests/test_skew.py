@@ -80,9 +80,9 @@ def test_top_per_group(lopsided, n):
 def test_only_hot_keys_leave_the_shared_shuffle(lopsided):
     assert skew.hot_keys(lopsided, "key", 24) == [0]
     assert skew.hot_keys(lopsided, "id", 24) == []
-    assert largest_task_share(skew.reduce_by_key(lopsided, "key", lambda part: part.distinct())) < 0.15
+    assert largest_task_share(skew.per_key(lopsided, "key", lambda part: part.distinct())) < 0.15
 
     def largest_tie(rows):
         return rows.groupBy("key", "value").count().groupBy("key").max("count")
 
-    assert_rows(skew.reduce_by_key(lopsided, "key", largest_tie), largest_tie(lopsided))
+    assert_rows(skew.per_key(lopsided, "key", largest_tie), largest_tie(lopsided))
