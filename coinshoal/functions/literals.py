@@ -15,8 +15,9 @@ def lookup_constant(by_key: Mapping[int, object], value_type: str, key: str) ->
     Spark hands such a constant to generated code as an object, so a loop that only changes the
     numbers compiles its plan once.
     """
-    entries = f"from_json('{json.dumps(dict(by_key))}', 'map<string,{value_type}>')"
-    return f"try_element_at(cast({entries} AS map<int,{value_type}>), {key})"
+    entries = json.dumps([{"key": number, "value": value} for number, value in by_key.items()])
+    parsed = f"from_json('{entries}', 'array<struct<key:int,value:{value_type}>>')"
+    return f"try_element_at(map_from_entries({parsed}), {key})"
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import jaccard
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency, both_directions
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
 from coinshoal.operators.labels import labelled_counterparties, main_labels
@@ -67,6 +68,27 @@ def community_flows(valued_edges: DataFrame, membership: DataFrame) -> DataFrame
     return pairs.agg(F.count("*").alias("n_edges"), F.sum("n_tx").alias("n_tx"), F.sum("value_sat").alias("value_sat"))
 
 
+def community_quality(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """How well each community with a partner stands apart, counting each pair of partners once.
+
+    ``conductance`` is the share of its members' partnerships that lead outside. ``modularity`` is its
+    share of the component's partnerships less the share that random wiring would give it; over a
+    component it adds up to Newman's modularity.
+    """
+    ends = _between_communities(neighbours(edges).selectExpr("src AS src_user", "dst AS dst_user"), membership)
+    counts = ends.groupBy("component_id", F.col("src_community").alias("community")).agg(
+        *named(n_ends="count(*)", n_outward="count_if(src_community != dst_community)")
+    )
+    # A component has one row per community.
+    return counts.selectExpr("*", "sum(n_ends) OVER (PARTITION BY component_id) AS all_ends").selectExpr(
+        *COMMUNITY,
+        "(n_ends - n_outward) div 2 AS n_inner",
+        "n_outward",
+        "n_outward / n_ends AS conductance",
+        "(n_ends - n_outward) / all_ends - pow(n_ends / all_ends, 2) AS modularity",
+    )
+
+
 def inner_degrees(edges: DataFrame, membership: DataFrame) -> DataFrame:
     """Each user with its ``degree``: its number of distinct partners within its own community."""
     inner = _between_communities(edges, membership).where(F.col("src_community") == F.col("dst_community"))
@@ -97,6 +119,20 @@ def most_prolific(degrees: DataFrame, n_prolific: int = N_PROLIFIC) -> DataFrame
     return top.select("user_id", *COMMUNITY, F.col("member_rank").cast("bigint"), "degree")
 
 
+def biggest_traders(valued_edges: DataFrame, membership: DataFrame, n: int = N_PROLIFIC) -> DataFrame:
+    """Each community's members that exchange the most coins with other members, in either direction.
+
+    Those with a few very large payments are ``overlooked`` when members are ranked by their partners.
+    """
+    inner = _between_communities(valued_edges, membership).where("src_community = dst_community")
+    partners = neighbours(inner, weight="value_sat").groupBy(F.col("src").alias("user_id"))
+    trade = materialize(membership.join(partners.agg(*named(degree="count(*)", traded_sat="sum(weight)")), "user_id"))
+    traders = top_per_group(trade, COMMUNITY, [F.desc("traded_sat"), "user_id"], n, "value_rank")
+    return traders.join(most_prolific(trade, n).select("user_id", "member_rank"), "user_id", "left").selectExpr(
+        "user_id", *COMMUNITY, "value_rank", "traded_sat", "degree", "member_rank IS NULL AS overlooked"
+    )
+
+
 def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_labels: DataFrame) -> DataFrame:
     """Add to some users their busiest and their rarely used addresses, their labels and their partners'.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import SAT_PER_COIN, sum_where, wide
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.dating import once_with_dates
 from coinshoal.operators.legs import is_input
 from coinshoal.operators.skew import lookup, top_per_group, with_running_total
@@ -55,6 +56,12 @@ def rich_list(address_balances: DataFrame, years: Sequence[int], n: int) -> Data
     return ranked.select("year", "addr_id", "addr_rank", "balance_sat")
 
 
+def rich_list_owners(rich_list: DataFrame, users: DataFrame) -> DataFrame:
+    """The users behind a ``rich_list``: per year, how many of their addresses are on it and with how much."""
+    owners = rich_list.join(users, "addr_id").groupBy("year", "user_id", "n_addrs")
+    return owners.agg(*named(n_listed="count(*)", best_rank="min(addr_rank)", listed_sat="sum(balance_sat)"))
+
+
 def concentration(user_balances: DataFrame, years: Sequence[int]) -> DataFrame:
     """At the end of each of ``years``, the Gini coefficient of positive balances and the top 1%'s share."""
     held = _at_year_ends(_positive_spells(user_balances, "user_id"), years)

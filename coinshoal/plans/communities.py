@@ -28,9 +28,18 @@ def _detect(spark: SparkSession, data_dir: str, settings: FluidSettings, weighte
     return graph, target
 
 
-def _inner_degrees(spark: SparkSession, data_dir: str, settings: FluidSettings) -> DataFrame:
+def _edges_and_membership(spark: SparkSession, data_dir: str, settings: FluidSettings) -> tuple[DataFrame, DataFrame]:
     graph, detected = _detect(spark, data_dir, settings)
-    return communities.inner_degrees(network.read_edges(spark, graph), network.read_members(spark, detected))
+    return network.read_edges(spark, graph), network.read_members(spark, detected)
+
+
+def _valued_edges_and_membership(
+    spark: SparkSession, data_dir: str, settings: FluidSettings
+) -> tuple[DataFrame, DataFrame]:
+    owners, payments = owners_and_payments(spark, data_dir)
+    edges = materialize(valued_edges(payments))
+    (split,) = communities.split_users(edges, user_ids(owners), settings)
+    return edges, materialize(split.members)
 
 
 def _owners_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +66,12 @@ def weighted_communities(spark: SparkSession, data_dir: str, settings: FluidSett
 
 def community_stats(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """Each community's size, and how much its members deal with each other."""
-    return communities.community_stats(_inner_degrees(spark, data_dir, settings))
+    return communities.community_stats(communities.inner_degrees(*_edges_and_membership(spark, data_dir, settings)))
 
 
 def prolific_users(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """The members of each community, ranked by how many other members they deal with."""
-    return communities.rank_members(_inner_degrees(spark, data_dir, settings))
+    return communities.rank_members(communities.inner_degrees(*_edges_and_membership(spark, data_dir, settings)))
 
 
 def community_report(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
@@ -81,10 +90,17 @@ def community_industries(spark: SparkSession, data_dir: str, settings: FluidSett
 
 def community_flows(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """How much trade stays within each community, and how much goes to each other one."""
-    owners, payments = owners_and_payments(spark, data_dir)
-    edges = materialize(valued_edges(payments))
-    (split,) = communities.split_users(edges, user_ids(owners), settings)
-    return communities.community_flows(edges, materialize(split.members))
+    return communities.community_flows(*_valued_edges_and_membership(spark, data_dir, settings))
+
+
+def biggest_traders(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
+    """Each community's top members by coins exchanged, marking those that a count of partners overlooks."""
+    return communities.biggest_traders(*_valued_edges_and_membership(spark, data_dir, settings))
+
+
+def community_quality(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
+    """Whether each community truly is one: its conductance and its part of the modularity."""
+    return communities.community_quality(*_edges_and_membership(spark, data_dir, settings))
 
 
 def community_stability(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:

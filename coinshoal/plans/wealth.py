@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinshoal.jobs.models import sketch_addresses
 from coinshoal.operators import sketches, wealth
+from coinshoal.operators.labels import main_labels
 from coinshoal.operators.legs import both_sides
-from coinshoal.plans.steps import address_owners, dated_transactions
+from coinshoal.plans.steps import address_owners, dated_transactions, owner_labels
 from coinshoal.sources.scratch import materialize, scratch_path
 from coinshoal.sources.store import years_in
 from coinshoal.sources.tables import read_ledger, read_legs, read_table
@@ -21,6 +22,14 @@ def rich_list(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return wealth.rich_list(balances, years_in(dated_transactions(spark, data_dir)), n)
 
 
+def rich_list_users(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The users who own each year's richest addresses, with their main label where they have one."""
+    users = address_owners(spark, data_dir)
+    owners = wealth.rich_list_owners(rich_list(spark, data_dir, n), users)
+    labelled = owners.join(main_labels(owner_labels(spark, data_dir, users)), "user_id", "left")
+    return labelled.select(*owners.columns, "addr_label")
+
+
 def user_yearly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each user gathers and disperses coins, year by year."""
     flows = wealth.user_flows(_address_flows(spark, data_dir), address_owners(spark, data_dir))

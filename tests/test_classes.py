@@ -39,6 +39,13 @@ def test_a_centroid_without_members_stays_and_is_reported(values):
     assert_rows(market.class_profile(scored).select("class_name", "tx_pct"), [("Minnow", 25.0), ("Tuna", 75.0)])
 
 
+def test_fits_need_neither_ansi_mode_nor_adaptive_execution(values, settings):
+    with settings({"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):
+        counts = values({2011: [0, 1, 9], 2012: [4]})
+        classified = kmeans.ClassModel.of(kmeans.fit_classes(counts)).assign(counts.frame)
+        assert_rows(classified.select("usd", "centroid"), [(0.0, 0.5), (1.0, 0.5), (9.0, 9.0), (4.0, 4.0)])
+
+
 def test_default_starts_skip_zeros_and_repeats(values):
     starts = kmeans.quantile_starts(values({1: [0, 0], 2: [0, -4, 7, 7], 3: [0, *range(1, 21), 20, 20]}))
     assert {fit.year: fit.centroids for fit in starts} == {1: (0,), 2: (-4, 7), 3: (2, 6, 10, 14, 18)}

@@ -117,6 +117,30 @@ def test_community_flows(result, place, stated):
     assert_rows(result, expected)
 
 
+@pytest.mark.plan("biggest_traders", "messy_dir")
+def test_biggest_traders(result, place, ranking, stated):
+    valued = stated("value_weighted_edges", "SELECT src_user, dst_user, value_sat FROM stated")
+    trade, expected = brute_force.partners(edge for edge in valued if place[edge[0]] == place[edge[1]]), []
+    for own, pairs in ranking.items():
+        by_value = sorted((-trade[user].total(), user, degree) for degree, user in pairs if degree)
+        for rank, (negated, user, degree) in enumerate(by_value[:10], start=1):
+            expected.append((user, *own, rank, -negated, degree, (degree, user) not in pairs[:10]))
+    assert_rows(result, expected)
+    assert any(row.overlooked for row in result)
+
+
+@pytest.mark.plan("community_quality", "messy_dir")
+def test_community_quality(result, place, edges):
+    pairs, expected = {frozenset(edge) for edge in edges}, []
+    for own in {place[user] for pair in pairs for user in pair}:
+        n_pairs = sum(place[min(pair)][0] == own[0] for pair in pairs)
+        by_ends_inside = Counter(sum(place[user] == own for user in pair) for pair in pairs)
+        inner, outward = by_ends_inside[2], by_ends_inside[1]
+        n_ends = 2 * inner + outward
+        expected.append((*own, inner, outward, outward / n_ends, inner / n_pairs - (n_ends / 2 / n_pairs) ** 2))
+    assert_rows(result, expected)
+
+
 @pytest.mark.plan("community_stability", "messy_dir")
 def test_community_stability(result, place, users, edges):
     assert {row.user_id: (row.component_id, row.community_a) for row in result} == place
