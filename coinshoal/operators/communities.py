@@ -37,11 +37,14 @@ def split_users(
     ``edges`` is read twice, so it should be stored or materialized. ``members`` adds users that may
     lack edges. ``weight`` names an edge column; without it all partners count the same.
     """
-    components = materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size")
-    with Adjacency(neighbours(edges, scope, weight), scope) as adjacency:
-        splits = concurrently(
-            edges.sparkSession, *(partial(fluid_communities, components, adjacency, each) for each in settings)
-        )
+    spark = edges.sparkSession
+    components, adjacency = concurrently(
+        spark,
+        lambda: materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size"),
+        lambda: Adjacency(neighbours(edges, scope, weight), scope),
+    )
+    with adjacency:
+        splits = concurrently(spark, *(partial(fluid_communities, components, adjacency, each) for each in settings))
     return [replace(split, members=split.members.toDF(*scope, "user_id", *COMMUNITY, "settled")) for split in splits]
 
 

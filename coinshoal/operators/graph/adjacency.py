@@ -29,7 +29,7 @@ class Adjacency:
         n_partitions = n_partitions or task_count(edges.sparkSession, self.n_edges)
         # Several salts per partition, since salts too are placed by hash.
         self._n_salts = 4 * n_partitions
-        self.hubs = hot_keys(self._table.frame, "src", n_partitions) if n_partitions > 1 else []
+        self.hubs = hot_keys(self._table.frame, "src", n_partitions)
 
         laid_out, self._key = self._table.frame, [*scope, "src"]
         if self.hubs:

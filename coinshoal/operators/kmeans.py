@@ -25,6 +25,8 @@ N_CLASSES = len(CLASS_NAMES)
 MAX_SQUARED_MOVE = 3.0
 MAX_UPDATES = 34
 
+_FEW_VALUES = 200_000
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -172,13 +174,11 @@ def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_
     A centroid without members stays where it is.
     """
     fits = list(starts)
-    # Summing in sorted order keeps the rounding of the means independent of the order of the input.
-    n_partitions = task_count(values.frame.sparkSession, values.max_rows)
-    cached = values.frame.repartition(n_partitions, "usd").sortWithinPartitions("year", "usd").persist()
+    cached = _laid_out(values).persist()
     try:
         while running := {no: fit for no, fit in enumerate(fits) if not fit.converged and fit.n_updates < max_updates}:
             stats = _per_cluster(cached, running, n_tx="sum(n_tx)", total_usd="sum(usd * n_tx)")
-            members = {(no, cluster): (n_tx, total / n_tx) for no, cluster, n_tx, total in stats.collect()}
+            members = {(no, cluster): (n_tx, total / n_tx) for _, no, cluster, n_tx, total in stats.collect()}
             for no, fit in running.items():
                 sizes, means = zip(*(members.get((no, at), (0, old)) for at, old in enumerate(fit.centroids)))
                 fits[no] = replace(fit, steps=(*fit.steps, means), sizes=(*fit.sizes, sizes))
@@ -187,6 +187,16 @@ def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_
     return fits
 
 
+def _laid_out(values: ValueCounts) -> DataFrame:
+    """Spread the values evenly, or by year if they are few, which spares every update its shuffle.
+
+    Summing in sorted order keeps the rounding of the means independent of the order of the input.
+    """
+    key = ["year"] if values.max_rows <= _FEW_VALUES else ["year", "usd"]
+    n_partitions = task_count(values.frame.sparkSession, values.max_rows)
+    return values.frame.repartition(n_partitions, *key).sortWithinPartitions("year", "usd")
+
+
 def _per_cluster(values: DataFrame, fits: Mapping[int, Fit], **aggregates: str) -> DataFrame:
     """Aggregates over the values nearest to each current centroid of numbered fits."""
     by_year = defaultdict(list)
@@ -195,9 +205,9 @@ def _per_cluster(values: DataFrame, fits: Mapping[int, Fit], **aggregates: str)
     fits_of_year = lookup_constant(by_year, "array<struct<fit_no:int,centroids:array<double>>>", "year")
     width = max((len(fit.centroids) for fit in fits.values()), default=1)
     return (
-        values.selectExpr("usd", "n_tx", f"inline({fits_of_year})")
+        values.selectExpr("*", f"inline({fits_of_year})")
         .selectExpr("*", f"{nearest_centroid('usd', 'centroids', width)} AS cluster_id")
-        .groupBy("fit_no", "cluster_id")
+        .groupBy("year", "fit_no", "cluster_id")
         .agg(*named(**aggregates))
     )
 
@@ -217,7 +227,7 @@ def score_fits(values: ValueCounts, fits: Sequence[Fit]) -> DataFrame:
         total_usd="sum(usd * n_tx)",
         squared_error="sum(n_tx * pow(usd - get(centroids, cluster_id), 2))",
     )
-    scored = _centroid_rows(values.frame.sparkSession, fits).join(stats, ["fit_no", "cluster_id"], "left")
+    scored = _centroid_rows(values.frame.sparkSession, fits).join(stats, ["year", "fit_no", "cluster_id"], "left")
     return scored.drop("fit_no").fillna(0, ["n_tx", "total_usd", "squared_error"])
 
 

@@ -85,13 +85,13 @@ def _ties(stayers: DataFrame, min_share: float) -> DataFrame:
     shared = materialize(stayers.groupBy("src", "dst").agg(F.count("*").alias("n_shared")))
     leaving = shared.groupBy("src").agg(F.sum("n_shared").alias("n_leaving"), _strongest("dst").alias("main_dst"))
     arriving = shared.groupBy("dst").agg(F.sum("n_shared").alias("n_arriving"), _strongest("src").alias("main_src"))
-    judged = lookup(lookup(shared, leaving, "src"), arriving, "dst").select(
+    rated = lookup(lookup(shared, leaving, "src"), arriving, "dst").select(
         *shared.columns,
         (F.col("n_shared") >= min_share * F.col("n_leaving")).alias("feeds"),
         (F.col("n_shared") >= min_share * F.col("n_arriving")).alias("draws"),
         ((F.col("src") == F.col("main_src")) & (F.col("dst") == F.col("main_dst"))).alias("same_lineage"),
     )
-    return judged.where("feeds OR draws")
+    return rated.where("feeds OR draws")
 
 
 def _event(tie: str, several: str, loose: str) -> Column:

@@ -1,29 +1,42 @@
-"""Estimates from summaries of fixed size, which tasks build independently and Spark merges."""
+"""Estimates from summaries of fixed size, which tasks build independently and Spark merges.
+
+A period gets a summary from every task. They are merged in two steps, so that no task takes them all.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.dating import once_with_dates
-from coinshoal.operators.legs import is_input
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
-# Quantiles are off by at most one part in this many, by rank.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by about 0.0001 in rank at most, with 99% confidence.
+KLL_SIZE = 32_768
 # A frequent-items summary with m counters is off by at most 3.5 / m of all rows.
 FREQUENT_ITEMS_ERROR = 3.5
 
+_MERGE_BRANCHES = 256
+
+
+def _summaries(rows: DataFrame, period: Sequence[str], **summaries: str) -> GroupedData:
+    """Partly merged summaries and their ``n_rows``, grouped by period for the last merge."""
+    branch = (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch")
+    return rows.groupBy(*period, branch).agg(*named(n_rows="count(*)", **summaries)).groupBy(*period)
+
 
 def monthly_address_sketches(legs: DataFrame, dated_transactions: DataFrame) -> DataFrame:
-    """Per month, the number of legs with an address and a sketch each of its senders and receivers."""
-    dated = once_with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year", "month")
-    return dated.groupBy("year", "month").agg(
-        F.count("*").alias("n_legs"),
-        F.hll_sketch_agg(F.when(is_input(), F.col("addr_id")), HLL_LOG_REGISTERS).alias("senders"),
-        F.hll_sketch_agg(F.when(~is_input(), F.col("addr_id")), HLL_LOG_REGISTERS).alias("receivers"),
+    """Per month, the number of distinct legs with an address and a sketch each of its senders and receivers."""
+    months = _summaries(
+        once_with_dates(legs.where(F.col("addr_id").isNotNull()), dated_transactions, "year", "month"),
+        ["year", "month"],
+        senders=f"hll_sketch_agg(if(is_input, addr_id, NULL), {HLL_LOG_REGISTERS})",
+        receivers=f"hll_sketch_agg(if(is_input, NULL, addr_id), {HLL_LOG_REGISTERS})",
     )
+    merged = named(n_legs="sum(n_rows)", senders="hll_union_agg(senders)", receivers="hll_union_agg(receivers)")
+    return months.agg(*merged)
 
 
 def _address_estimates() -> list[Column]:
@@ -50,10 +63,10 @@ def active_addresses_between(sketches: DataFrame, first: tuple[int, int], last:
 
 def value_quantiles(transactions: DataFrame, per_milles: Sequence[int]) -> DataFrame:
     """Per year, dollar values near the given ranks, which are stated in thousandths."""
-    years = transactions.groupBy("year").agg(
-        F.count("*").alias("n_tx"),
-        F.percentile_approx("usd", [rank / 1000 for rank in per_milles], QUANTILE_ACCURACY).alias("usd"),
-    )
+    shares = ", ".join(f"{rank} / 1000" for rank in per_milles)
+    quantiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {KLL_SIZE}), array({shares}))"
+    years = _summaries(transactions, ["year"], sketch=f"kll_sketch_agg_double(usd, {KLL_SIZE})")
+    years = years.agg(*named(n_tx="sum(n_rows)", usd=quantiles))
     ranks = F.inline(F.arrays_zip(F.lit(list(per_milles)).alias("per_mille"), "usd"))
     return years.select("year", "n_tx", ranks).select("year", "per_mille", "n_tx", "usd")
 
@@ -67,9 +80,9 @@ def busiest_addresses(tx_outputs: DataFrame, dated_transactions: DataFrame, shar
     n_reported = int(1 / (share - slack)) + 1
     n_counters = max(int(2 * FREQUENT_ITEMS_ERROR / slack) + 1, n_reported)
     outputs = tx_outputs.where(F.col("addr_id").isNotNull()).select("tx_id", "seq", "addr_id")
-    years = once_with_dates(outputs, dated_transactions, "year").groupBy("year")
-    years = years.agg(
-        F.count("*").alias("year_outputs"), F.expr(f"approx_top_k(addr_id, {n_reported}, {n_counters})").alias("top")
-    )
+    dated = once_with_dates(outputs, dated_transactions, "year")
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_reported})"
+    years = _summaries(dated, ["year"], sketch=f"approx_top_k_accumulate(addr_id, {n_counters})")
+    years = years.agg(*named(year_outputs="sum(n_rows)", top=top))
     busy = years.select("year", F.inline("top").alias("addr_id", "est_outputs"), "year_outputs")
     return busy.where(F.col("est_outputs") >= cutoff * F.col("year_outputs"))

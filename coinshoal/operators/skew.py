@@ -34,7 +34,7 @@ _MAX_ROWS_PER_TASK = 4_000_000
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many partitions suit a narrow table of measured size that a loop scans many times."""
     worthwhile = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
 
 
 def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:

@@ -1,4 +1,4 @@
-"""Fitting the yearly spending classes, and judging the fits."""
+"""Fitting the yearly spending classes, and checking the fits."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -41,6 +41,8 @@ class Inbox:
             concurrently(self._spark, *appends)
         finally:
             checked.unpersist()
+        for table in self._tables.values():
+            table.discard_own_leftovers()
 
     def accepted(self, after_batch: int = -1) -> Ledger:
         """The typed rows of all batches, or of the later ones. Keys may repeat, with different values."""

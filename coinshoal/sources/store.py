@@ -12,6 +12,7 @@ whatever retention policy applies. A store takes one writer at a time.
 """
 
 import json
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -25,6 +26,8 @@ from coinshoal.sources.filesystem import Folder
 
 Years = Sequence[int] | None
 
+GRACE_SECONDS = 3_600
+
 _WRITE_ID = "write_id"
 
 
@@ -62,6 +65,7 @@ class Store:
         self._root = Folder(spark, root)
         self._partition_by = list(partition_by)
         self._made_here: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -146,12 +150,17 @@ class Store:
         current = set(self.folders())
         return [self._root.path(name) for name in self._folders_of("*") if name not in current]
 
-    def discard_own_leftovers(self) -> None:
-        """Remove what this object wrote and has since replaced, so that a long stream stays small."""
-        commit = self._latest()
+    def discard_own_leftovers(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove what this object wrote and has since replaced, so that a long stream stays small.
+
+        A leftover goes only once it has been seen unused for the grace period, as it may still have readers.
+        """
+        commit, now = self._latest(), time.monotonic()
         for name in self._made_here - {commit.file, *commit.folders}:
-            self._root.remove(name)
-            self._made_here.remove(name)
+            if now - self._unused_since.setdefault(name, now) >= grace_seconds:
+                self._root.remove(name)
+                self._made_here.remove(name)
+                del self._unused_since[name]
 
     def _latest(self) -> _Commit:
         files = self._root.glob("_commits/*.json")
@@ -250,6 +259,6 @@ class KeyedStore:
         if len(self._store.folders()) > self._max_layers:
             self._store.replace(self.read().withColumn("layer", F.lit(layer)))
 
-    def discard_own_leftovers(self) -> None:
+    def discard_own_leftovers(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove the layers that this object wrote and has since folded."""
-        self._store.discard_own_leftovers()
+        self._store.discard_own_leftovers(grace_seconds)

@@ -46,11 +46,12 @@ def watch_big_fish(
 
     def big_fish(arrivals: DataFrame) -> DataFrame:
         part = replace(restrict(ledger, arrivals), tx_overview=arrivals)
-        judged = model.assign(condense(part, price_book, valuation), years_back=1)
-        return judged.where(F.col("class_name") == BIG_FISH).select(*column_types(_BIG_FISH_ALERTS))
+        classified = model.assign(condense(part, price_book, valuation), years_back=1)
+        return classified.where(F.col("class_name") == BIG_FISH).select(*column_types(_BIG_FISH_ALERTS))
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
         alerts.append(big_fish(arrivals), batch_no)
+        alerts.discard_own_leftovers()
 
     alerts.create(StructType.fromDDL(_BIG_FISH_ALERTS))
     return start(ledger.tx_overview.writeStream.foreachBatch(take_batch), target, interval)
@@ -81,6 +82,7 @@ def watch_labelled_payments(
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
         found = snapshot(reported(arrivals).distinct())
         hits.append(not_yet_in(found.frame, hits.read(), ["tx_id", "seq", "addr_label"]), batch_no)
+        hits.discard_own_leftovers()
         found.discard()
 
     hits.create(reported(outputs).schema)

@@ -56,6 +56,7 @@ def condense_stream(
         # After a stop between these commits the batch comes again, and finds its complete transactions done.
         done.append(condense_legs(complete, prices, valuation), batch_no)
         waiting.replace(incomplete, batch_no=batch_no)
+        done.discard_own_leftovers()
         waiting.discard_own_leftovers()
         legs.discard()
         unfinished.discard()

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from coinshoal.functions.literals import small_frame
-from coinshoal.operators import fit_reports, kmeans, market, skew
+from coinshoal.operators import fit_reports, kmeans, market
 from coinshoal.operators.kernels import best_split
 from coinshoal.operators.quick_fit import quick_fit
 from tests import brute_force
@@ -51,8 +51,8 @@ def test_default_starts_skip_zeros_and_repeats(values):
     assert {fit.year: fit.centroids for fit in starts} == {1: (0,), 2: (-4, 7), 3: (2, 6, 10, 14, 18)}
 
 
-def test_fits_over_many_partitions_match_plain_lloyd_and_stop_each_by_itself(values, monkeypatch):
-    monkeypatch.setattr(skew, "_MIN_ROWS_PER_TASK", 500)
+def test_fits_of_spread_out_years_match_plain_lloyd_and_stop_each_by_itself(values, monkeypatch):
+    monkeypatch.setattr(kmeans, "_FEW_VALUES", 100)
     rng = random.Random(3)
     usd = {2016: [rng.lognormvariate(3, 1) for _ in range(300)], 2017: [rng.expovariate(1e-6) for _ in range(3_000)]}
     short, long = kmeans.fit_classes(values(usd), {2017: [1, 2, 3, 4, 5]})

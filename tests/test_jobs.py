@@ -160,7 +160,7 @@ def test_deliveries_build_on_each_other_and_can_be_repeated(spark, ledger, price
         ("blocks", f"6\tmoved\t{epoch('2013-10-01 00:00:00')}\t1"),
         ("tx_outputs", f"2\t0\t11\t{20 * COIN}"),
         ("tx_overview", "5\t404\t1\t2"),
-        ("tx_inputs", "cut short"),
+        ("tx_inputs", "cut short"),  # a broken line, made up for the test
     ]
     with power_cut("tx"):
         merge(1, *first)

@@ -74,6 +74,8 @@ def test_only_leftovers_of_the_same_object_are_removed(spark, store, tmp_path, f
     for note in ("second", "third"):
         later.replace(frame((1, 2010, note)), [2010])
     later.discard_own_leftovers()
+    assert len(later.unused_folders()) == 2
+    later.discard_own_leftovers(grace_seconds=0)
     assert_rows(spark.read.parquet(str(tmp_path / "year=2010")).select("note"), [("",), ("third",)])
     assert_rows(store.read([2010]), [(1, 2010, "third")])
 
@@ -82,7 +84,7 @@ def test_keyed_store_keeps_the_newest_row_through_folding(spark, tmp_path, frame
     keyed, current = KeyedStore(spark, str(tmp_path), ["id"], max_layers=2), {}
     for changes in ([(1, 1, "a"), (2, 1, "a")], [(1, 2, None)], [(3, 3, "c")], [], [(2, 5, "e"), (3, 5, None)]):
         keyed.upsert(frame(*changes))
-        keyed.discard_own_leftovers()
+        keyed.discard_own_leftovers(grace_seconds=0)
         current.update({row[0]: row for row in changes})
         assert_rows(keyed.read(), current.values())
         assert len(list(tmp_path.glob("write_id=*"))) <= 2

@@ -103,7 +103,7 @@ def test_balances_follow_both_streams(spark, feeds, target):
     assert_rows(catch_up(), [(10, 50, 50, 0, 2), (11, 20, 0, 20, 1)])
 
 
-def test_big_fish_are_judged_by_the_year_before(spark, worked_dir, tmp_path, feeds, target, power_cut):
+def test_big_fish_are_classed_by_the_year_before(spark, worked_dir, tmp_path, feeds, target, power_cut):
     fits = [Fit.starting_at(2010, [-9, -5, 0, 1.98, 2.0]), Fit.starting_at(2011, [1, 2, 3, 4])]
     Store(spark, f"{tmp_path}/models").add(model_table(spark, fits))
 
