@@ -29,6 +29,7 @@ class Valuation:
         coins, sat = ("pairwise_coins", "pairwise_sat") if self.netting == "pairwise" else ("0", "net_sat")
         if not self.whole_coins:
             return F.expr(f"{coins} + {sat} / {SAT_PER_COIN}")
+        # The two parts may differ in sign, so the sum is first rounded down, and then up again if negative.
         rest = f"pmod({sat}, {SAT_PER_COIN})"
         floor = f"{coins} + ({sat} - {rest}) div {SAT_PER_COIN}"
         return F.expr(f"double({floor} + if({floor} < 0 AND {rest} > 0, 1, 0))")

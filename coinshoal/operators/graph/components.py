@@ -37,22 +37,19 @@ def connected_components(
     shuffle, in which a vertex has at most one row per chunk, however many edges it has.
     """
     key = [*scope, "id"]
+    link_schema = edges.selectExpr(*scope, "src AS id", "dst AS root", "true AS opens_chunk").schema
     levels = []
-    while True:
-        if len(levels) == max_levels:
-            raise NotFullyMerged(f"components are still in pieces after {max_levels} levels")
-        contract = partial(
-            contract_edges, scope=scope, salt=random.Random(len(levels)).getrandbits(63), chunk_edges=CHUNK_EDGES
-        )
-        shape = edges.select(*scope, F.col("src").alias("id"), F.col("dst").alias("root"))
-        schema = shape.withColumn("opens_chunk", F.lit(True)).schema
-        contracted = edges.select(*scope, "src", "dst").mapInPandas(contract, schema)
-        links = snapshot(contracted, n_chunks=F.count_if("opens_chunk"))
+    for level in range(max_levels):
+        merge = partial(contract_edges, scope=scope, salt=random.Random(level).getrandbits(63), chunk_edges=CHUNK_EDGES)
+        merged = edges.select(*scope, "src", "dst").mapInPandas(merge, link_schema)
+        links = snapshot(merged, n_chunks=F.count_if("opens_chunk"))
         levels.append(links.frame.drop("opens_chunk"))
         if links.measures["n_chunks"] <= 1:
             break
         ties = links.frame.withColumn("dst", F.min("root").over(Window.partitionBy(key)))
-        edges = ties.withColumnRenamed("root", "src").where(F.col("src") != F.col("dst"))
+        edges = ties.withColumnRenamed("root", "src").where("src != dst")
+    else:
+        raise NotFullyMerged(f"components are still in pieces after {max_levels} levels")
 
     if vertices is not None:
         levels[0] = levels[0].unionByName(vertices.select(key), allowMissingColumns=True)

@@ -130,6 +130,7 @@ def quantile_starts(values: ValueCounts, class_counts: Sequence[int] = (N_CLASSE
         return [-(-n * odd // (2 * k)) for odd in range(1, 2 * k, 2)] if n else []
 
     def ranks_for(n: int) -> list[int]:
+        # The last rank is asked for as well, to learn n from the answer.
         return [n, *(rank for k in class_counts for rank in middles(n, k))]
 
     found = values_at_ranks(seed_candidates(values.frame), ["year"], "usd", ranks_for)

@@ -24,9 +24,12 @@ Steps = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
 _MAX_BROADCAST_ROWS = 100_000
-_MAX_HOT_KEYS = 1_000
+# Hot keys are looked for in this share of the rows. A key left off the list has under a thousandth of
+# them, and one with fewer rows than the minimum burdens no task.
 _HOT_KEY_SAMPLE = 0.01
+_MAX_HOT_KEYS = 1_000
 _MIN_HOT_KEY_ROWS = 5_000
+# Below the first a task is mostly overhead; above the second its partition may not stay in memory.
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 4_000_000
 

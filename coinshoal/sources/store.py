@@ -178,7 +178,7 @@ class Store:
     def _folders_of(self, write_id: str) -> list[str]:
         return self._root.glob("".join(f"{column}=*/" for column in self._partition_by) + f"{_WRITE_ID}={write_id}")
 
-    def _finished(self, years: list[int] | None, written: list[str]) -> list[int]:
+    def _finished(self, years: Years, written: list[str]) -> Sequence[int]:
         if years is not None:
             return years
         return [_year_of(name) for name in written] if self._partition_by else []
@@ -211,7 +211,7 @@ class Store:
             schema=schema.jsonValue(),
             folders=sorted(folders),
             complete_years=sorted({*previous.complete_years, *finished}),
-            batch_no=previous.batch_no if batch_no is None else batch_no,
+            batch_no=previous.batch_no if batch_no is None else max(batch_no, previous.batch_no),
         )
         self._root.publish_text(commit.file, json.dumps(asdict(commit)))
         self._made_here.add(commit.file)

@@ -33,7 +33,7 @@ def condense_stream(
 
     The legs of incomplete transactions wait in a table rather than in per-key state. A transaction of
     any size is thus spread over tasks, and nothing is kept for it once it is written: a late repeat of
-    one of its legs is recognised from the written years.
+    one of its legs is recognised from the written years. Legs that ``tx_overview`` does not declare drop.
     """
     spark = inputs.sparkSession
     done, waiting = transaction_store(spark, target), Store(spark, f"{target}/waiting", partition_by=())
