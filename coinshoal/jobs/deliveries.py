@@ -118,6 +118,7 @@ def merge_users(tx_inputs: DataFrame, dump_lines: DataFrame, delivery_no: int, i
 
     Delivered rows only ever add to what is known, so users merge but never split. The ids that this
     ends are appended to the store ``<graph>/replaced_users``, each with the id that survives it.
+    The graph's edges are not updated, and can no longer be read with these users.
     """
     spark = dump_lines.sparkSession
     received, users = Inbox(spark, inbox), user_store(spark, graph)

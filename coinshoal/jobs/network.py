@@ -28,6 +28,8 @@ def user_store(spark: SparkSession, graph: str) -> KeyedStore:
 
 
 def read_edges(spark: SparkSession, graph: str) -> DataFrame:
+    if user_store(spark, graph).last_batch() >= 0:
+        raise ValueError(f"deliveries have changed the users of {graph} since its edges were built; build a new graph")
     return spark.read.schema(_EDGES).parquet(f"{graph}/edges")
 
 

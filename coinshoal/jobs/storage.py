@@ -87,7 +87,7 @@ def compact_years(
     rows = old.read(years)
     slot = F.col("first_slot") + F.pmod(F.hash("tx_id"), "n_slots")
     slotted = rows.join(F.broadcast(layout), "year").repartitionById(max(sum(n_slots), 1), slot).select(rows.columns)
-    write = new.replace if source == target else new.add
+    write = new.replace if source.rstrip("/") == target.rstrip("/") else new.add
     write(slotted, years, rebalance=False)
 
     checks = named(total_usd="sum(usd)", min_tx_id="min(tx_id)", max_tx_id="max(tx_id)")

@@ -51,14 +51,18 @@ def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     return sorted(value for value, count in counts.items() if count > threshold)
 
 
-def per_key(rows: DataFrame, key: str, steps: Steps, hot_steps: Steps | None = None) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str, steps: Steps, hot_steps: Steps | None = None, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Apply steps that all group or join by a non-null ``key``, among other columns.
 
     Partitioning by the key first lets the steps share one shuffle. That would put a hot key into one
     task, so its rows go without it: through the same steps, whose own shuffles combine and spread
-    them, or through ``hot_steps`` if the steps include a window.
+    them, or through ``hot_steps`` if the steps include a window. If the rows are costly to compute,
+    ``sample_from`` is a stored table with the same keys in which to look for the hot ones.
     """
-    hot = hot_keys(rows, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(rows if sample_from is None else sample_from, key, n_partitions)
     if not hot:
         return steps(rows.repartition(key))
     is_hot = F.col(key).isin(hot)

@@ -16,7 +16,7 @@ from coinshoal.operators.graph.adjacency import both_directions
 from coinshoal.operators.graph.components import connected_components
 from coinshoal.operators.graph.pagerank import pagerank
 from coinshoal.operators.legs import both_sides
-from coinshoal.operators.skew import lookup, values_at_ranks, with_group_totals, with_rank
+from coinshoal.operators.skew import lookup, per_key, values_at_ranks, with_group_totals, with_rank
 from coinshoal.sources.scratch import materialize
 
 # An address in more transactions than the first looks like spam; one in fewer than the second is rare.
@@ -79,14 +79,13 @@ def payments(inputs: DataFrame, outputs: DataFrame, users: DataFrame, scope: Seq
     owners = users.select(*address, "user_id")
     one_input = inputs.groupBy(transaction).agg(F.min("addr_id").alias("addr_id"))
     senders = lookup(one_input, owners, address).select(*transaction, F.col("user_id").alias("src_user"))
-    receipts = (
-        lookup(outputs, owners, address)
-        .select(*transaction, "seq", F.col("user_id").alias("dst_user"), "value_sat")
-        .distinct()
-        .groupBy(*transaction, "dst_user")
-        .agg(F.sum("value_sat").alias("value_sat"))
-    )
-    paid = lookup(receipts, senders, transaction).where(F.col("src_user") != F.col("dst_user"))
+    owned = lookup(outputs, owners, address).selectExpr(*transaction, "seq", "user_id AS dst_user", "value_sat")
+
+    def from_senders(part: DataFrame) -> DataFrame:
+        receipts = part.distinct().groupBy(*transaction, "dst_user").agg(F.sum("value_sat").alias("value_sat"))
+        return receipts.join(senders, transaction)
+
+    paid = per_key(owned, "tx_id", from_senders, sample_from=outputs).where("src_user != dst_user")
     return paid.select(*transaction, "src_user", "dst_user", "value_sat")
 
 

@@ -5,17 +5,18 @@ from functools import partial
 import pytest
 
 from coinshoal.cli import main
-from coinshoal.jobs import deliveries, network, storage
+from coinshoal.jobs import build, deliveries, network, storage
 from coinshoal.jobs.backfill import backfill, backfill_summary, stage_stores
 from coinshoal.jobs.classify import load_model
 from coinshoal.jobs.condense import condense_ledger
 from coinshoal.operators.condense import condense
+from coinshoal.plans.sql import statement
 from coinshoal.plans.steps import transactions
 from coinshoal.sources.inbox import Inbox
 from coinshoal.sources.schemas import DUMP_KEYS
 from coinshoal.sources.store import Store, YearsAlreadyStored
 from coinshoal.sources.tables import read_ledger, read_legs, read_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.ledgers import COIN, as_line, dump_lines, epoch, quote, table, worked_example
 
 
@@ -91,6 +92,14 @@ def test_plans_on_the_command_line(spark, worked_dir, tmp_path, run, capsys):
     assert_rows(spark.read.parquet(f"{tmp_path}/richest").where("year = 2009"), [(2009, 10, 1, 50 * COIN)])
 
 
+def test_dated_legs_match_their_statements(spark, messy_dir, tmp_path):
+    messy = read_ledger(spark, messy_dir)
+    inputs = build.store_inputs(messy.tx_inputs, messy.tx_overview, messy.blocks, f"{tmp_path}/in")
+    outputs = build.store_outputs(messy.tx_outputs, messy.tx_overview, messy.blocks, f"{tmp_path}/out")
+    assert_matches_sql(inputs.collect(), messy_dir, statement("dated_inputs"))
+    assert_matches_sql(outputs.collect(), messy_dir, statement("dated_outputs"))
+
+
 def test_backfill_goes_on_after_stops_and_leaves_complete_years_alone(spark, ledger, prices, tmp_path, power_cut):
     start, stores = partial(backfill, ledger, prices, str(tmp_path)), stage_stores(spark, str(tmp_path))
     assert not start(years_per_step=2, max_steps=1)
@@ -208,3 +217,5 @@ def test_a_delivery_merges_stored_users_once(spark, worked_dir, tmp_path, power_
     for _ in range(2):
         assert_rows(merge(), [(address, min(user), len(user)) for user in users for address in user])
     assert_rows(Store(spark, f"{graph}/replaced_users").read(), [(13, 11, 1), (18, 2, 1)])
+    with pytest.raises(ValueError, match="build a new graph"):
+        network.read_edges(spark, graph)
