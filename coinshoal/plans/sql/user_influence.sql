@@ -1,5 +1,9 @@
 -- uses: cluster_addresses, value_weighted_edges
-WITH RECURSIVE paying AS MATERIALIZED (SELECT * FROM value_weighted_edges WHERE value_sat > 0),
+WITH RECURSIVE paying AS MATERIALIZED (
+    SELECT src_user, dst_user, value_sat / sum(value_sat) OVER (PARTITION BY src_user) AS value_share
+    FROM value_weighted_edges
+    WHERE value_sat > 0
+),
 scores AS (
     SELECT 0 AS pass, user_id, count(*) OVER () AS n, 1 / count(*) OVER () AS score
     FROM (SELECT DISTINCT user_id FROM cluster_addresses)
