@@ -82,6 +82,7 @@ def merge_delivery(
 
 
 def price_store(spark: SparkSession, book: str) -> KeyedStore:
+    """A stored price book, with one current row per day."""
     return KeyedStore(spark, book, key=["price_date"])
 
 

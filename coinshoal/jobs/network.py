@@ -24,16 +24,19 @@ _RUN = "k int, seed bigint, max_sweeps int, tolerance double, n_sweeps int, n_re
 
 
 def user_store(spark: SparkSession, graph: str) -> KeyedStore:
+    """A graph's table from addresses to users."""
     return KeyedStore(spark, f"{graph}/users", key=["addr_id"])
 
 
 def read_edges(spark: SparkSession, graph: str) -> DataFrame:
+    """A graph's edges. Fails if a delivery has since replaced the users that they name."""
     if user_store(spark, graph).last_batch() >= 0:
         raise ValueError(f"deliveries have changed the users of {graph} since its edges were built; build a new graph")
     return spark.read.schema(_EDGES).parquet(f"{graph}/edges")
 
 
 def read_members(spark: SparkSession, communities: str) -> DataFrame:
+    """The table from users to communities that ``detect_communities`` wrote."""
     return spark.read.schema(_MEMBERS).parquet(f"{communities}/members")
 
 

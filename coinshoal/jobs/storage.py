@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coinshoal.functions.dates import date_of_parts
 from coinshoal.functions.literals import small_frame
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.skew import top_per_group
+from coinshoal.operators.ranking import top_per_group
 from coinshoal.sources.store import Store, Years
 from coinshoal.sources.text_files import read_transactions_csv, write_transactions_csv
 

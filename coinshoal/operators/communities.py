@@ -16,7 +16,8 @@ from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency, both_directions
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
 from coinshoal.operators.labels import labelled_counterparties, main_labels
-from coinshoal.operators.skew import lookup, top_per_group, with_rank
+from coinshoal.operators.ranking import top_per_group, with_rank
+from coinshoal.operators.skew import lookup
 from coinshoal.operators.users import RARE_BELOW, as_graph_edges, neighbours, user_components
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency
-from coinshoal.operators.skew import broadcast_if_small, lookup, top_per_group
+from coinshoal.operators.ranking import top_per_group
+from coinshoal.operators.skew import broadcast_if_small, lookup
 from coinshoal.sources.scratch import Snapshot, snapshot
 
 LARGE_COMPONENT = 500

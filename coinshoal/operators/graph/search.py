@@ -9,7 +9,8 @@ from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency
 from coinshoal.operators.graph.components import CHUNK_EDGES, connected_components
 from coinshoal.operators.kernels import finish_search
-from coinshoal.operators.skew import lookup, with_running_total
+from coinshoal.operators.ranking import with_running_total
+from coinshoal.operators.skew import lookup
 from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
 HOPS_PER_STRETCH = 10

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from coinshoal.functions.centroids import CLASS_NAMES, class_name, nearest_centroid
 from coinshoal.functions.literals import lookup_constant, small_frame
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.skew import task_count, top_per_group, values_at_ranks
+from coinshoal.operators.ranking import top_per_group, values_at_ranks
+from coinshoal.operators.skew import task_count
 from coinshoal.sources.scratch import snapshot
 from coinshoal.sources.store import in_years
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import SAT_PER_COIN
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.skew import lookup, per_key, values_at_ranks, with_group_totals
+from coinshoal.operators.ranking import values_at_ranks
+from coinshoal.operators.skew import lookup, per_key, with_group_totals
 
 MAX_PREFIX = 100_000_000
 

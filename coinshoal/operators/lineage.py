@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from coinshoal.functions.amounts import jaccard
 from coinshoal.operators.communities import COMMUNITY
 from coinshoal.operators.graph.components import connected_components
-from coinshoal.operators.skew import lookup, with_group_totals, with_rank
+from coinshoal.operators.ranking import with_rank
+from coinshoal.operators.skew import lookup, with_group_totals
 from coinshoal.sources.scratch import materialize, snapshot
 
 _YEARLY_COMMUNITY = ("year", *COMMUNITY)

@@ -12,7 +12,7 @@ from coinshoal.functions.amounts import USD_DECIMALS, percent, sum_where
 from coinshoal.functions.centroids import BIG_FISH, class_name
 from coinshoal.functions.dates import date_of_parts
 from coinshoal.operators.kmeans import ClassModel, ValueCounts
-from coinshoal.operators.skew import with_rank, with_running_total
+from coinshoal.operators.ranking import with_rank, with_running_total
 from coinshoal.sources.scratch import materialize
 
 # The lower ends, in dollars, of the value bands after the first.

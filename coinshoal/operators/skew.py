@@ -1,28 +1,19 @@
-"""Joins, group totals and rankings that hold up when one key has a large share of all rows.
+"""Joins and aggregates that hold up when one key has a large share of all rows.
 
 Ledgers are lopsided at every level: one betting address takes a tenth of all outputs, one year most
 transactions, one component nearly all users. A window over such a key would put the group into a
-single task, so the operators use the helpers here instead.
+single task, so the operators use the helpers here and in ``ranking`` instead.
 """
 
 import math
 import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import accumulate, groupby
-from operator import and_
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
 
-from coinshoal.sources.scratch import materialize
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-Order = Sequence[Column | str]
 Steps = Callable[[DataFrame], DataFrame]
 
-_SLICE = "_slice"
 _MAX_BROADCAST_ROWS = 100_000
 # Hot keys are looked for in this share of the rows. A key left off the list has under a thousandth of
 # them, and one with fewer rows than the minimum burdens no task.
@@ -106,95 +97,3 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
     totals = rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     # In an inner join Spark might broadcast the rows, and a hot group would then come out in one task.
     return lookup(rows, totals, group, "left")
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
-
-    Up to a configured ``n`` Spark trims every partition to its own first rows before the shuffle.
-    Beyond it the groups are ranked in slices.
-    """
-    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    else:
-        ranked = with_rank(rows, group, order, rank)
-    return ranked.where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("int"))
-
-
-def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over each row and those before it in its group.
-
-    ``order`` must tell a group's rows apart, and group keys must not be null. The rows are cut into
-    sorted slices of similar size, so a large group spans many. Each slice is summed by itself and
-    shifted by the total of the group's earlier slices. The slices are written down first because
-    their bounds come from a sample, and both passes must see the same ones.
-    """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    piece = [*group, _SLICE]
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier, so there is at most one offset per slice.
-    offsets = (
-        sliced.groupBy(piece)
-        .agg(F.sum(amount).alias("_total"))
-        .select(*piece, F.sum("_total").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(offsets), piece, "left").select(
-        *rows.columns, (F.sum(amount).over(so_far) + F.coalesce("_offset", F.lit(0))).alias(name)
-    )
-
-
-def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1, however large the group."""
-    return with_running_total(rows, group, order, F.lit(1), name)
-
-
-class _Range(NamedTuple):
-    """A stretch of one group's sorted values, and the wanted ranks in it by their place in the stretch."""
-
-    key: tuple
-    low: object
-    high: object
-    rank_at: dict[int, int]
-
-
-def values_at_ranks(
-    rows: DataFrame, group: Sequence[str], column: str, ranks_for: Callable[[int], Iterable[int]]
-) -> dict[tuple, dict[int, object]]:
-    """Exact order statistics of a few groups, such as years: group key -> rank from 1 -> value.
-
-    ``ranks_for`` maps a group's size to the few ranks that are wanted from it. One pass counts the
-    rows in ranges of similar size, and a second sorts only the ranges that hold a wanted rank.
-    """
-    values = rows.select(*group, column)
-    ranges = list(_ranges_with_ranks(values, group, column, ranks_for))
-    if not ranges:
-        return {}
-
-    def lies_in(part: _Range) -> Column:
-        same_group = (F.col(name) == value for name, value in zip(group, part.key))
-        return reduce(and_, same_group, F.col(column).between(part.low, part.high))
-
-    range_no = F.coalesce(*(F.when(lies_in(part), number) for number, part in enumerate(ranges)))
-    chosen = values.select(range_no.alias(_SLICE), column).dropna(subset=[_SLICE])
-    placed = chosen.withColumn("_place", F.row_number().over(Window.partitionBy(_SLICE).orderBy(column)))
-    places = ", ".join({str(place) for part in ranges for place in part.rank_at})
-    found = defaultdict(dict)
-    for number, value, place in placed.where(f"_place IN ({places})").collect():
-        if rank := ranges[number].rank_at.get(place):
-            found[ranges[number].key][rank] = value
-    return dict(found)
-
-
-def _ranges_with_ranks(
-    values: DataFrame, group: Sequence[str], column: str, ranks_for: Callable[[int], Iterable[int]]
-) -> Iterator[_Range]:
-    slices = values.repartitionByRange(*group, column).groupBy(*group, F.spark_partition_id().alias(_SLICE))
-    measured = sorted(slices.agg(F.count("*"), F.min(column), F.max(column)).collect())
-    for key, of_group in groupby(measured, key=lambda row: row[: len(group)]):
-        sizes, lows, highs = zip(*(row[-3:] for row in of_group))
-        wanted = set(ranks_for(sum(sizes)))
-        for size, before, low, high in zip(sizes, accumulate(sizes, initial=0), lows, highs):
-            if rank_at := {rank - before: rank for rank in wanted if before < rank <= before + size}:
-                yield _Range(key, low, high, rank_at)

@@ -16,7 +16,8 @@ from coinshoal.operators.graph.adjacency import both_directions
 from coinshoal.operators.graph.components import connected_components
 from coinshoal.operators.graph.pagerank import pagerank
 from coinshoal.operators.legs import both_sides
-from coinshoal.operators.skew import lookup, per_key, values_at_ranks, with_group_totals, with_rank
+from coinshoal.operators.ranking import values_at_ranks, with_rank
+from coinshoal.operators.skew import lookup, per_key, with_group_totals
 from coinshoal.sources.scratch import materialize
 
 # An address in more transactions than the first looks like spam; one in fewer than the second is rare.

@@ -9,7 +9,8 @@ from coinshoal.functions.amounts import SAT_PER_COIN, sum_where, wide
 from coinshoal.functions.sql_text import named
 from coinshoal.operators.dating import once_with_dates
 from coinshoal.operators.legs import is_input
-from coinshoal.operators.skew import lookup, top_per_group, with_running_total
+from coinshoal.operators.ranking import top_per_group, with_running_total
+from coinshoal.operators.skew import lookup
 from coinshoal.sources.scratch import materialize
 
 

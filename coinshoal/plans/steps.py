@@ -13,6 +13,7 @@ from coinshoal.sources.tables import read_ledger, read_legs, read_table
 
 
 def dated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview with each transaction's block time and date."""
     return date_transactions(read_table(spark, data_dir, "tx_overview"), read_table(spark, data_dir, "blocks"))
 
 
@@ -29,6 +30,7 @@ def store_transactions(spark: SparkSession, data_dir: str) -> str:
 
 
 def transaction_values(spark: SparkSession, data_dir: str) -> ValueCounts:
+    """Each year's distinct dollar values, ready for fitting classes."""
     return value_counts(transactions(spark, data_dir))
 
 
@@ -39,13 +41,16 @@ def classified_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table from addresses to users, materialized."""
     return materialize(cluster_addresses(*read_legs(spark, data_dir)))
 
 
 def owners_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``address_owners`` and, as a lazy plan, what they paid each other in each transaction."""
     users = address_owners(spark, data_dir)
     return users, payments(*read_legs(spark, data_dir), users)
 
 
 def owner_labels(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
+    """The labels of ``users`` from the address book, materialized."""
     return materialize(label_users(users, read_table(spark, data_dir, "address_book")))

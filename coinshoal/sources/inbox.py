@@ -49,6 +49,7 @@ class Inbox:
         return Ledger(**{name: self._tables[name].read().where(F.col("batch_no") > after_batch) for name in DUMP_KEYS})
 
     def rejected(self) -> DataFrame:
+        """The quarantined lines of all batches, with their reasons."""
         return self._tables[_QUARANTINE].read()
 
     def daily_counts(self) -> DataFrame:

@@ -245,6 +245,7 @@ class KeyedStore:
         self._store.create(schema)
 
     def read(self) -> DataFrame:
+        """The newest row of each key."""
         layers = self._store.read()
         columns = [name for name in layers.columns if name != "layer"]
         if len(self._store.folders()) <= 1:

@@ -5,17 +5,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinshoal.sources.schemas import TABLES
 
+_ROWS_PER_FILE = 2_000_000
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the files that arrive in a folder, with the declared schema of a table."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch or 1_000).parquet(folder)
+    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(history: DataFrame, folder: str, table: str, n_batches: int) -> DataFrame:
-    """Open a new feed with the rows of a table at rest, so that a job works through them in batches."""
+    """Open a new feed with the rows of a table at rest, so that a job works through them in batches.
+
+    A batch is one file of bounded size per core, so a large table takes more than ``n_batches``.
+    """
     spark = history.sparkSession
     files_per_batch = spark.sparkContext.defaultParallelism
-    history.repartition(n_batches * files_per_batch).write.parquet(folder)
+    history.repartition(n_batches * files_per_batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder)
     return read_feed(spark, folder, table, files_per_batch)
 
 

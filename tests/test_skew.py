@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coinshoal.operators import skew
+from coinshoal.operators import ranking, skew
 from tests.comparing import assert_rows, physical_plan
 
 N_ROWS = 60_000
@@ -56,7 +56,7 @@ def test_lookup_treats_null_keys_like_a_plain_join(spark, how):
 
 def test_running_totals_span_slices(lopsided):
     order = [F.desc("value"), "id"]
-    running = skew.with_running_total(lopsided, ["key"], order, F.col("value"), "so_far")
+    running = ranking.with_running_total(lopsided, ["key"], order, F.col("value"), "so_far")
     expected = lopsided.withColumn("so_far", F.sum("value").over(Window.partitionBy("key").orderBy(*order)))
     assert running.exceptAll(expected).isEmpty() and running.count() == N_ROWS
     assert largest_task_share(running) < 0.25
@@ -64,7 +64,7 @@ def test_running_totals_span_slices(lopsided):
 
 def test_values_at_ranks(lopsided):
     halves = lopsided.selectExpr("id < 100 AS early", "id div 3 AS third")
-    assert skew.values_at_ranks(halves, ["early"], "third", lambda n: [1, n // 2, n]) == {
+    assert ranking.values_at_ranks(halves, ["early"], "third", lambda n: [1, n // 2, n]) == {
         (True,): {1: 0, 50: 16, 100: 33},
         (False,): {1: 33, 29_950: 10_016, 59_900: 19_999},
     }
@@ -72,7 +72,7 @@ def test_values_at_ranks(lopsided):
 
 @pytest.mark.parametrize("n", [3, 2_000])
 def test_top_per_group(lopsided, n):
-    top = skew.top_per_group(lopsided, ["key"], [F.desc("id")], n, "place")
+    top = ranking.top_per_group(lopsided, ["key"], [F.desc("id")], n, "place")
     assert ("WindowGroupLimit" in physical_plan(top)) == (n == 3)
     assert_rows(top.where("key = 0").select("id", "place"), [(N_ROWS - 2 * place, place) for place in range(1, n + 1)])
 
