@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-Most are lazy. Rankings, fits and graph algorithms run Spark jobs when they are called and keep
-their intermediate tables in the shared checkpoint folder.
+Some run Spark jobs when they are called: those that group legs look for hot transactions in a sample,
+and rankings, fits and graph algorithms keep intermediate tables in the shared checkpoint folder.
 """

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.operators.legs import both_sides, is_input
-from coinshoal.operators.skew import lookup
+from coinshoal.functions.sql_text import named
+from coinshoal.operators.legs import both_sides
+from coinshoal.operators.skew import lookup, per_key
+from coinshoal.sources.scratch import materialize
 from coinshoal.sources.tables import Ledger
 
 
@@ -19,10 +21,9 @@ def audit_counts(ledger: Ledger) -> DataFrame:
         _undeclared("unknown_block", "n_txs", F.col("txs_found")),
     )
 
-    legs = both_sides(ledger.tx_inputs, ledger.tx_outputs).select("tx_id", "is_input", "seq").distinct()
-    legs_found = legs.groupBy("tx_id").agg(
-        F.count_if(is_input()).alias("inputs_found"), F.count_if(~is_input()).alias("outputs_found")
-    )
+    legs = both_sides(ledger.tx_inputs, ledger.tx_outputs).select("tx_id", "is_input", "seq")
+    sides = named(inputs_found="count_if(is_input)", outputs_found="count_if(NOT is_input)")
+    legs_found = per_key(legs, "tx_id", lambda part: part.distinct().groupBy("tx_id").agg(*sides))
     transactions = ledger.tx_overview.join(legs_found, "tx_id", "full").fillna(0, ["inputs_found", "outputs_found"])
     transaction_findings = _findings(
         transactions,
@@ -54,26 +55,20 @@ def _findings(subjects: DataFrame, subject_id: str, *checks: Column) -> DataFram
 
 
 def audit_spends(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
-    """Inputs whose output is missing, differs in amount or address, or is claimed by another input too."""
+    """Inputs whose output is missing, differs in amount or address, or is claimed by another input too.
+
+    One aggregate brings each output together with its claims; repeated rows leave its minima and maxima
+    as they are. Only the outputs that it finds fault with, normally few, are joined back to the inputs.
+    """
     link = ["prev_tx_id", "prev_output_seq"]
-    inputs = tx_inputs.distinct()
+    missing, differs = "out_sat IS NULL", "NOT (out_sat = value_sat AND out_addr <=> addr_id)"
     outputs = tx_outputs.select("tx_id", "seq", "addr_id", "value_sat").toDF(*link, "out_addr", "out_sat")
-    # One aggregate counts the claims on an output and folds its repeated rows, which are all equal.
-    claimed = (
-        inputs.select(*link, F.lit(1).alias("claim"))
-        .unionByName(outputs, allowMissingColumns=True)
-        .groupBy(link)
-        .agg(F.count("claim").alias("n_claims"), F.max("out_addr").alias("out_addr"), F.max("out_sat").alias("out_sat"))
-        .where(F.col("n_claims") > 0)
-    )
-    missing = F.col("out_sat").isNull()
-    agrees = (F.col("out_sat") == F.col("value_sat")) & F.col("out_addr").eqNullSafe(F.col("addr_id"))
-    flagged = lookup(inputs, claimed, link).select(
-        "tx_id",
-        "seq",
-        *link,
-        missing.alias("missing_output"),
-        (~missing & ~agrees).alias("mismatch"),
-        (F.col("n_claims") > 1).alias("double_spend"),
+    claims = tx_inputs.unionByName(outputs, allowMissingColumns=True).groupBy(link)
+    claims = claims.agg(
+        *named(double_spend="min(tx_id) != max(tx_id) OR min(seq) != max(seq)"),
+        *(F.max(name).alias(name) for name in ("addr_id", "value_sat", "out_addr", "out_sat")),
     )
-    return flagged.where("missing_output OR mismatch OR double_spend")
+    faulty = claims.where(f"value_sat IS NOT NULL AND (double_spend OR {missing} OR {differs})")
+    flagged = lookup(tx_inputs, materialize(faulty.drop("addr_id", "value_sat")), link)
+    flags = named(missing_output=missing, mismatch=f"NOT ({missing}) AND {differs}")
+    return flagged.select("tx_id", "seq", *link, *flags, "double_spend").distinct()

@@ -70,15 +70,15 @@ def trace_coins(inputs: DataFrame, outputs: DataFrame, address_book: DataFrame,
     runs between transactions, and inputs are never paired with outputs.
     """
     reported = reports(address_book).where(F.col("addr_label") == clean_label(F.lit(label)))
-    reported = reported.select("addr_id", F.lit(0).alias("own_hops")).distinct()
-    coins = materialize(lookup(outputs.distinct(), reported, "addr_id", "left"))
+    reported = materialize(reported.select("addr_id", F.lit(0).alias("own_hops")).distinct())
+    coins = lookup(outputs, reported, "addr_id", "left")
 
     link = ["prev_tx_id", "prev_output_seq"]
-    spendable = coins.select("tx_id", "seq", "own_hops").toDF(*link, "own_hops")
-    spends = lookup(inputs.select("tx_id", *link), spendable, link)
+    spendable = coins.select("tx_id", "seq", "own_hops").distinct().toDF(*link, "own_hops")
+    spends = materialize(lookup(inputs.select("tx_id", *link), spendable, link))
     first_spenders = spends.where((F.col("own_hops") == 0) & F.lit(max_hops > 0)).select(F.col("tx_id").alias("id"))
     reached = nearest_sources(spends.selectExpr("prev_tx_id AS src", "tx_id AS dst"), first_spenders, max_hops - 1)
 
     traced = lookup(coins, reached.selectExpr("id AS tx_id", "hops + 1 AS tx_hops"), "tx_id", "left")
     hops = F.coalesce("own_hops", "tx_hops").alias("hops")
-    return traced.select("tx_id", "seq", hops, "addr_id", "value_sat").dropna(subset=["hops"])
+    return traced.select("tx_id", "seq", hops, "addr_id", "value_sat").dropna(subset=["hops"]).distinct()
