@@ -114,6 +114,10 @@ def held_out_accuracy(guesses: DataFrame) -> DataFrame:
     return held_out.rollup("known_label").agg(F.count("*").alias("n_users"), F.avg("right").alias("accuracy"))
 
 
+class NoGoodSegments(RuntimeError):
+    """No start of k-means gave groups that are all filled and explain enough of the users' spread."""
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """Users with their ``segment``, each segment's mean point, and the scaling that made the points."""
@@ -126,7 +130,8 @@ class Segmentation:
 def segment_users(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentation:
     """Group ``user_activity`` by k-means on its standardised logarithms.
 
-    Segments are numbered by their rising mean amount received.
+    Segments are numbered by their rising mean amount received. Raises ``NoGoodSegments`` rather than
+    return a poor grouping.
     """
     spark = activity.sparkSession
     logs = {name: _log_size(name) for name in ACTIVITY}
@@ -137,7 +142,7 @@ def segment_users(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentatio
 
     if measured.n_rows:
         total_error = measured.n_rows * sum(1 for _, _, deviation in scaling if deviation)
-        grouped = materialize(_best_grouping(points, k, seed, total_error).transform(points).drop("features"))
+        grouped = materialize(_good_grouping(points, k, seed, total_error).transform(points).drop("features"))
     else:
         grouped = points.withColumn("prediction", F.lit(0))
 
@@ -155,17 +160,19 @@ def segment_users(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentatio
     return Segmentation(users, means.drop("prediction"), scales)
 
 
-def _best_grouping(
+def _good_grouping(
     points: DataFrame, k: int, seed: int, total_error: float, good_share: float = 0.35, max_starts: int = 8
 ) -> KMeansModel:
     """Restart k-means until it fills all groups and leaves at most ``good_share`` of the spread."""
-    attempts = []
+    errors = []
     for attempt in range(max_starts):
         model = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3).fit(points)
-        n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
-        error = model.summary.trainingCost
-        attempts.append((n_empty, error, attempt, model))
-        fewer_points_than_groups = error <= 1e-12 * total_error
-        if fewer_points_than_groups or (not n_empty and error <= good_share * total_error):
-            break
-    return min(attempts)[-1]
+        all_filled = sum(size > 0 for size in model.summary.clusterSizes) == k
+        errors.append(model.summary.trainingCost)
+        fewer_points_than_groups = errors[-1] <= 1e-12 * total_error
+        if fewer_points_than_groups or (all_filled and errors[-1] <= good_share * total_error):
+            return model
+    raise NoGoodSegments(
+        f"none of {max_starts} starts filled {k} groups that leave at most {good_share:.0%} of the spread; "
+        f"the least was {min(errors) / total_error:.0%}"
+    )

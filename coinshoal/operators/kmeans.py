@@ -10,9 +10,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from coinshoal.functions.amounts import wide
 from coinshoal.functions.centroids import CLASS_NAMES, class_name, nearest_centroid
 from coinshoal.functions.literals import lookup_constant, small_frame
 from coinshoal.functions.sql_text import named
@@ -26,7 +27,8 @@ N_CLASSES = len(CLASS_NAMES)
 MAX_SQUARED_MOVE = 3.0
 MAX_UPDATES = 34
 
-_FEW_VALUES = 200_000
+# Any double of a tenth of a cent or more is a whole number of such ticks.
+_TICKS_PER_DOLLAR = 2**62
 
 
 @dataclass(frozen=True)
@@ -179,8 +181,8 @@ def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_
     cached = _laid_out(values).persist()
     try:
         while running := {no: fit for no, fit in enumerate(fits) if not fit.converged and fit.n_updates < max_updates}:
-            stats = _per_cluster(cached, running, n_tx="sum(n_tx)", total_usd="sum(usd * n_tx)")
-            members = {(no, cluster): (n_tx, total / n_tx) for _, no, cluster, n_tx, total in stats.collect()}
+            stats = _per_cluster(cached, running, n_tx="sum(n_tx)", dollars="sum(dollars)", ticks="sum(ticks)")
+            members = {(row.fit_no, row.cluster_id): (row.n_tx, _mean(row)) for row in stats.collect()}
             for no, fit in running.items():
                 sizes, means = zip(*(members.get((no, at), (0, old)) for at, old in enumerate(fit.centroids)))
                 fits[no] = replace(fit, steps=(*fit.steps, means), sizes=(*fit.sizes, sizes))
@@ -190,13 +192,18 @@ def run_fits(values: ValueCounts, starts: Sequence[Fit], max_updates: int = MAX_
 
 
 def _laid_out(values: ValueCounts) -> DataFrame:
-    """Spread the values evenly, or by year if they are few, which spares every update its shuffle.
+    """Spread the values evenly, each with the total of its transactions in whole ``dollars`` and ``ticks``.
 
-    Summing in sorted order keeps the rounding of the means independent of the order of the input.
+    Integers add up without rounding, so no mean, and no tie that it decides, depends on the order of summation.
     """
-    key = ["year"] if values.max_rows <= _FEW_VALUES else ["year", "usd"]
-    n_partitions = task_count(values.frame.sparkSession, values.max_rows)
-    return values.frame.repartition(n_partitions, *key).sortWithinPartitions("year", "usd")
+    spread = values.frame.repartition(task_count(values.frame.sparkSession, values.max_rows), "year", "usd")
+    parts = {"dollars": "bigint(usd)", "ticks": f"bigint((usd - bigint(usd)) * {_TICKS_PER_DOLLAR}D)"}
+    return spread.withColumns({name: wide(F.expr(part)) * wide("n_tx") for name, part in parts.items()})
+
+
+def _mean(cluster: Row) -> float:
+    """The exact sum of a cluster's values, rounded once, over their number."""
+    return (int(cluster.dollars) * _TICKS_PER_DOLLAR + int(cluster.ticks)) / _TICKS_PER_DOLLAR / cluster.n_tx
 
 
 def _per_cluster(values: DataFrame, fits: Mapping[int, Fit], **aggregates: str) -> DataFrame:

@@ -1,48 +1,64 @@
-"""Spending classes from one pass over the transactions."""
+"""Spending classes from a histogram, which usually takes one pass over the values."""
 
 import math
+from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from coinshoal.functions.literals import small_frame
+from coinshoal.functions.sql_text import named
 from coinshoal.operators.kernels import best_split
-from coinshoal.operators.kmeans import N_CLASSES, Fit, ValueCounts, fit_classes
+from coinshoal.operators.kmeans import N_CLASSES, Fit, ValueCounts
 
 # Bins widen with the value, by about 1.6% each, so a year of any size has a few thousand.
 BINS_PER_LOG_UNIT = 64
 MAX_ERROR_RATIO = 1.1
 
+# A further pass cuts so many of a year's most crowded bins into so many parts each.
+_BINS_REFINED = 32
+_PARTS_PER_BIN = 16
+
 
 def quick_fit(values: ValueCounts) -> list[Fit]:
-    """Centroids whose squared error is within ``MAX_ERROR_RATIO`` of that of the full fit.
+    """Centroids whose squared error is within ``MAX_ERROR_RATIO`` of that of any others, the full fit's included.
 
     Each year's ``value_counts`` are reduced to a histogram, which is split optimally. If the split
     leaves the error B between bins and the bins hide the error W, the centroids have an error of at
-    most B + W, and no centroids at all can do better than (sqrt(B) - sqrt(W))^2. A year for which that
-    does not prove the bound, because its values crowd into few bins, gets the full fit instead.
+    most B + W, and no centroids at all can do better than (sqrt(B) - sqrt(W))^2. Where that does not
+    prove the bound, the bins that hide the most are cut finer until it does.
     """
-    usd, n_tx = F.col("usd"), F.col("n_tx")
-    bin_no = F.signum(usd) * F.ceil(F.log1p(F.abs(usd)) * BINS_PER_LOG_UNIT)
-    histogram = values.frame.groupBy("year", bin_no.alias("bin_no")).agg(
-        F.sum(n_tx).alias("n_tx"),
-        (F.sum(usd * n_tx) / F.sum(n_tx)).alias("mean"),
-        F.min(usd).alias("low"),
-        F.max(usd).alias("high"),
+    fits, cuts, years = [], defaultdict(set), list(values.years)
+    while years:
+        histogram, years = _histogram(values.only(years), cuts), []
+        for year, bins in histogram.sort_values("low").groupby("year"):
+            if centroids := _proven_centroids(bins):
+                fits.append(Fit.starting_at(int(year), centroids))
+                continue
+            years.append(int(year))
+            for crowded in bins[bins["low"] < bins["high"]].nlargest(_BINS_REFINED, "hidden").itertuples():
+                cuts[year, crowded.bin_no].update(np.linspace(crowded.low, crowded.high, _PARTS_PER_BIN + 1)[1:])
+    return sorted(fits, key=lambda fit: fit.year)
+
+
+def _histogram(values: ValueCounts, cuts: dict[tuple[int, int], set[float]]) -> pd.DataFrame:
+    """The years' logarithmic bins, some of them cut at further values, with the most error that each may hide."""
+    rows = ((*key, sorted(at)) for key, at in cuts.items())
+    finer = small_frame(values.frame.sparkSession, rows, "year int, bin_no int, cuts array<double>")
+    binned = values.frame.selectExpr("*", f"int(signum(usd) * ceil(log1p(abs(usd)) * {BINS_PER_LOG_UNIT})) AS bin_no")
+    parts = binned.join(F.broadcast(finer), ["year", "bin_no"], "left").groupBy(
+        "year", "bin_no", F.expr("array_size(filter(cuts, cut -> cut <= usd)) AS part")
     )
+    bins = parts.agg(*named(size="sum(n_tx)", mean="sum(usd * n_tx) / sum(n_tx)", low="min(usd)", high="max(usd)"))
+    # The Bhatia-Davis inequality bounds the variance within a bin by its mean and its ends.
+    return bins.selectExpr("*", "greatest(size * (high - mean) * (mean - low), 0) AS hidden").toPandas()
+
 
-    def split_year(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values("bin_no")
-        n_centroids = min(N_CLASSES, max(int((bins["bin_no"] != 0).sum()), 1))
-        centroids, between = best_split(bins["mean"].to_numpy(), bins["n_tx"].to_numpy(float), n_centroids)
-        # The Bhatia-Davis inequality bounds the variance within a bin by its mean and its ends.
-        within = (bins["n_tx"] * (bins["high"] - bins["mean"]) * (bins["mean"] - bins["low"])).clip(lower=0).sum()
-        floor = max(math.sqrt(between) - math.sqrt(within), 0.0) ** 2
-        enough_bins = n_centroids == N_CLASSES or (bins["low"] == bins["high"]).all()
-        proven = enough_bins and between + within <= MAX_ERROR_RATIO * floor
-        return pd.DataFrame({"year": key, "centroids": [centroids], "proven": [bool(proven)]})
-
-    schema = "year int, centroids array<double>, proven boolean"
-    years = histogram.groupBy("year").applyInPandas(split_year, schema).collect()
-    unproven = [row.year for row in years if not row.proven]
-    full_fits = fit_classes(values.only(unproven)) if unproven else []
-    return [Fit.starting_at(row.year, row.centroids) for row in years if row.proven] + full_fits
+def _proven_centroids(bins: pd.DataFrame) -> list[float] | None:
+    n_centroids = min(N_CLASSES, max(int((bins["bin_no"] != 0).sum()), 1))
+    centroids, between = best_split(bins["mean"].to_numpy(), bins["size"].to_numpy(float), n_centroids)
+    within = bins["hidden"].sum()
+    floor = max(math.sqrt(between) - math.sqrt(within), 0.0) ** 2
+    enough_bins = n_centroids == N_CLASSES or (bins["low"] == bins["high"]).all()
+    return centroids if enough_bins and between + within <= MAX_ERROR_RATIO * floor else None

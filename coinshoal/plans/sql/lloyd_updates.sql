@@ -34,7 +34,8 @@ updates AS (
         )
         SELECT
             year, k, iteration + 1, cluster_id, new_centroid,
-            coalesce(sum(usd * n ORDER BY usd) / sum(n), new_centroid), coalesce(sum(n), 0)
+            -- The values are added without rounding, in units of 2^-62.
+            coalesce(sum((usd * 2 ** 62)::HUGEINT * n)::DOUBLE / 2 ** 62 / sum(n), new_centroid), coalesce(sum(n), 0)
         FROM running LEFT JOIN members USING (year, k, cluster_id)
         GROUP BY year, k, iteration, cluster_id, new_centroid
     )

@@ -51,8 +51,7 @@ def test_default_starts_skip_zeros_and_repeats(values):
     assert {fit.year: fit.centroids for fit in starts} == {1: (0,), 2: (-4, 7), 3: (2, 6, 10, 14, 18)}
 
 
-def test_fits_of_spread_out_years_match_plain_lloyd_and_stop_each_by_itself(values, monkeypatch):
-    monkeypatch.setattr(kmeans, "_FEW_VALUES", 100)
+def test_fits_of_spread_out_years_match_plain_lloyd_and_stop_each_by_itself(values):
     rng = random.Random(3)
     usd = {2016: [rng.lognormvariate(3, 1) for _ in range(300)], 2017: [rng.expovariate(1e-6) for _ in range(3_000)]}
     short, long = kmeans.fit_classes(values(usd), {2017: [1, 2, 3, 4, 5]})
@@ -61,6 +60,14 @@ def test_fits_of_spread_out_years_match_plain_lloyd_and_stop_each_by_itself(valu
     assert short.converged and short.n_updates < long.n_updates == 34 and not long.converged
 
 
+def test_a_year_full_of_ties_gets_the_very_same_fit_at_any_partition_count(values, monkeypatch):
+    counts, fits = values({2013: [coins * 13.51 for coins in range(1, 401)]}), []
+    for n_partitions in (1, 3, 16):
+        monkeypatch.setattr(kmeans, "task_count", lambda *_, count=n_partitions: count)
+        fits.append(kmeans.run_fits(counts, kmeans.quantile_starts(counts, [5, 8])))
+    assert fits[0] == fits[1] == fits[2]
+
+
 def test_years_without_spread_or_without_a_sum(values):
     counts = values({1: [0.1] * 3, 2: [-0.3, 0.1, 0.2]})
     assert_rows(fit_reports.sweep_class_counts(counts, [3]), [(1, 3, 1, 1, None), (2, 3, 3, 1, 0.0)])
@@ -84,9 +91,13 @@ def test_quick_fit_keeps_its_bound_on_awkward_years(values):
         3: [1e9 + step for step in range(0, 2_000, 7)],
         4: [*range(200), 1e12],
         5: [centre * (1 + step / 1e4) for centre in (1, 1e2, 1e4, 1e6, 1e8) for step in range(30)],
+        6: [1e6 + step / 1e3 for step in range(50)] + [1.001e6],
+        7: [1e9, 1e9 + 1, 1e9 + 3],
     }
     counts = values(usd)
-    quick, full = (kmeans.ClassModel.of(fits).centroids for fits in (quick_fit(counts), kmeans.fit_classes(counts)))
+    quick_fits = quick_fit(counts)
+    assert not any(fit.n_updates for fit in quick_fits)
+    quick, full = (kmeans.ClassModel.of(fits).centroids for fits in (quick_fits, kmeans.fit_classes(counts)))
     for year, amounts in usd.items():
         assert len(quick[year]) == len(full[year])
         assert brute_force.squared_error(amounts, quick[year]) <= 1.1 * brute_force.squared_error(amounts, full[year])
