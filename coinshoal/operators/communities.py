@@ -7,17 +7,18 @@ within that component.
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinshoal.functions.amounts import jaccard
+from coinshoal.functions.amounts import USD_DECIMALS, jaccard
 from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency, both_directions
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
-from coinshoal.operators.labels import labelled_counterparties, main_labels
-from coinshoal.operators.ranking import top_per_group, with_rank
-from coinshoal.operators.skew import lookup
+from coinshoal.operators.labels import main_labels
+from coinshoal.operators.ranking import top_per_group, with_rank, with_running_total
+from coinshoal.operators.skew import lookup, with_group_totals
 from coinshoal.operators.users import RARE_BELOW, as_graph_edges, neighbours, user_components
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize
@@ -25,27 +26,34 @@ from coinshoal.sources.scratch import materialize
 COMMUNITY = ("component_id", "community")
 N_PROLIFIC = 10
 
+Weighting = Literal["partners", "transactions", "coins"]
+_WEIGHT_COLUMNS = {"partners": None, "transactions": "n_tx", "coins": "value_sat"}
+
 
 def split_users(
     edges: DataFrame,
     members: DataFrame | None,
     *settings: FluidSettings,
-    weight: str | None = None,
+    by: Weighting = "partners",
     scope: Sequence[str] = (),
 ) -> list[Split]:
     """Split the user graph once per settings, ignoring direction; see ``graph.fluid``.
 
     ``edges`` is read twice, so it should be stored or materialized. ``members`` adds users that may
-    lack edges. ``weight`` names an edge column; without it all partners count the same.
+    lack edges. Partners all count the same, or ``by`` their transactions, or by the coins of
+    ``valued_edges``. With coins a negative sum counts as 0, and a user weighs as much for itself as its
+    average partner does.
     """
     spark = edges.sparkSession
+    partners = neighbours(edges, scope, _WEIGHT_COLUMNS[by]).withColumn("weight", F.expr("greatest(weight, 0)"))
     components, adjacency = concurrently(
         spark,
         lambda: materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size"),
-        lambda: Adjacency(neighbours(edges, scope, weight), scope),
+        lambda: Adjacency(partners, scope),
     )
     with adjacency:
-        splits = concurrently(spark, *(partial(fluid_communities, components, adjacency, each) for each in settings))
+        runs = (partial(fluid_communities, components, adjacency, each, by == "coins") for each in settings)
+        splits = concurrently(spark, *runs)
     return [replace(split, members=split.members.toDF(*scope, "user_id", *COMMUNITY, "settled")) for split in splits]
 
 
@@ -137,6 +145,11 @@ def biggest_traders(valued_edges: DataFrame, membership: DataFrame, n: int = N_P
     )
 
 
+def busiest_address() -> Column:
+    """Of a group of ``address_usage`` rows, the address in the most transactions; the smallest on ties."""
+    return F.min_by("addr_id", F.struct(-F.col("n_tx"), "addr_id"))
+
+
 def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_labels: DataFrame) -> DataFrame:
     """Add to some users their busiest and their rarely used addresses, their labels and their partners'.
 
@@ -144,15 +157,16 @@ def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_l
     """
     addresses = usage.groupBy("user_id").agg(
         F.count("*").alias("n_addrs"),
-        F.min_by("addr_id", F.struct(-F.col("n_tx"), "addr_id")).alias("top_addr"),
+        busiest_address().alias("top_addr"),
         F.max("n_tx").alias("top_addr_tx"),
         F.count_if(F.col("n_tx") < RARE_BELOW).alias("n_rare_addrs"),
     )
     described = chosen.join(addresses, "user_id")
-    label_sources = {"own_labels": user_labels, "partner_labels": labelled_counterparties(edges, user_labels)}
-    for name, labels in label_sources.items():
-        wanted = lookup(labels, chosen.select("user_id"), "user_id", "left_semi")
-        lists = wanted.groupBy("user_id").agg(F.sort_array(F.collect_set("addr_label")).alias(name))
+    ends = both_directions(as_graph_edges(edges)).selectExpr("src AS user_id", "dst AS partner")
+    partners, own_labels = (lookup(rows, chosen.select("user_id"), "user_id", "left_semi") for rows in (ends, user_labels))
+    partner_labels = lookup(partners, user_labels.selectExpr("user_id AS partner", "addr_label"), "partner")
+    for name, labels in {"own_labels": own_labels, "partner_labels": partner_labels}.items():
+        lists = labels.groupBy("user_id").agg(F.sort_array(F.collect_set("addr_label")).alias(name))
         described = described.join(lists, "user_id", "left").withColumn(name, F.coalesce(name, F.array()))
     return described
 
@@ -170,6 +184,32 @@ def community_industries(membership: DataFrame, user_labels: DataFrame) -> DataF
     )
 
 
+def community_spending(classified: DataFrame, users: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per community, year and class: the transactions whose main sender is a member, and their dollar values.
+
+    ``median_usd`` is the lower median, and ``tx_pct`` the class's share of the community's year.
+    """
+    group = [*COMMUNITY, "year", "class_name"]
+    owners = lookup(users.selectExpr("addr_id AS in_addr", "user_id"), membership, "user_id")
+    amounts = classified.groupBy("in_addr", "year", "class_name", "usd").agg(*named(n_equal="count(*)"))
+    sent = materialize(lookup(amounts, owners, "in_addr").select(*group, "user_id", "usd", "n_equal"))
+    senders = sent.groupBy(group).agg(*named(n_senders="count(DISTINCT user_id)"))
+
+    values = sent.groupBy(*group, "usd").agg(*named(n_equal="sum(n_equal)"))
+    rising = materialize(with_running_total(values, group, ["usd"], F.col("n_equal"), "n_up_to"))
+    figures = named(
+        total_usd=f"round(sum(usd * n_equal), {USD_DECIMALS})",
+        median_usd="min(if(2 * n_up_to >= n_tx, usd, NULL))",
+        max_usd="max(usd)",
+    )
+    classes = with_group_totals(rising, group, n_tx=F.max("n_up_to")).groupBy(*group, "n_tx").agg(*figures)
+    # A community's year has one row per class.
+    share = f"100D * n_tx / sum(n_tx) OVER (PARTITION BY {', '.join(COMMUNITY)}, year) AS tx_pct"
+    return classes.join(senders, group).selectExpr(
+        *group, "n_tx", "n_senders", "total_usd", "median_usd", "max_usd", share
+    )
+
+
 def compare_splits(base: DataFrame, **others: DataFrame) -> DataFrame:
     """Each user's community in a base membership ``a`` and in named others, and how much those overlap.
 

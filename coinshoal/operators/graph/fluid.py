@@ -3,16 +3,17 @@
 Each component is split by itself. Communities grow from random vertices, and a community's score at
 a vertex is the weight of its members among the vertex and its neighbours, divided by its size. A large
 community is thus thin and gives way to a small, dense one. A vertex is *settled* when no community
-scores higher there than its own.
+scores higher there than its own. Sweeps go on until no vertex would move, or up to a limit.
 
 The published method moves one vertex at a time. Moving all at once needs some more rules:
 
+* A vertex moves only if the other community, with the vertex counted in, still beats its own.
 * A vertex that has just moved moves again only on a coin toss, or neighbours would swap forever.
-* Hubs stay where they are after the first sweeps, since each of their moves unsettles a crowd.
 * One random member of each community sits out each sweep, so that no community empties.
-* Vertices that no community has reached after half the allowed sweeps join one at random.
-* A community that comes to rest with over two thirds of a large component, as around one dominant
-  hub, hands random members to the others.
+* Communities grow by a hop per sweep. Vertices that are still unreached after ``GROWTH_SWEEPS``, far
+  out on long chains, join the community that is nearest to them.
+* A community may be limited to two thirds of a large component. Once full it admits nobody, and if
+  too many joined at once, the excess leaves again, weakest ties first.
 
 All randomness is a hash of the seed and the vertex, so the split does not depend on row order,
 partitioning or task retries.
@@ -26,24 +27,34 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.sql_text import named
 from coinshoal.operators.graph.adjacency import Adjacency
-from coinshoal.operators.ranking import top_per_group
+from coinshoal.operators.graph.search import nearest_sources
+from coinshoal.operators.ranking import top_per_group, with_rank
 from coinshoal.operators.skew import broadcast_if_small, lookup
-from coinshoal.sources.scratch import Snapshot, snapshot
+from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
 LARGE_COMPONENT = 500
-# A hub has this many times the mean number of neighbours, so at most one vertex in as many is one.
-HUB_FACTOR = 50
-HUB_SWEEPS = 5
+GROWTH_SWEEPS = 12
+
+# What a vertex carries from sweep to sweep unchanged.
+_FIXED = ("component", "size", "own_weight")
+
+
+class SplitOutsideLimits(RuntimeError):
+    """No sweep gave a split that keeps to the limits of its settings."""
 
 
 @dataclass(frozen=True)
 class FluidSettings:
-    """``k`` communities per component. Sweeps end when at most ``tolerance`` of the vertices would move."""
+    """``k`` communities per component, in which at least the share ``min_settled`` of the vertices is settled.
+
+    With ``limit_size`` none holds over two thirds of a component of ``LARGE_COMPONENT`` vertices or more.
+    """
 
     k: int = 10
     seed: int = 0
     max_sweeps: int = 60
-    tolerance: float = 0.01
+    min_settled: float = 0.95
+    limit_size: bool = True
 
     def __post_init__(self):
         if self.k < 1 or self.max_sweeps < 2:
@@ -56,127 +67,190 @@ class Split:
 
     members: DataFrame
     n_sweeps: int
+    n_unsettled: int
     n_restless: int
-    """Unsettled vertices that were still free to move."""
+    """The unsettled vertices that would still move. The others are alone, or would be no better off."""
 
     @property
     def stopped_changing(self) -> bool:
         return self.n_restless == 0
 
 
-def fluid_communities(components: DataFrame, adjacency: Adjacency, settings: FluidSettings) -> Split:
+def fluid_communities(
+    components: DataFrame, adjacency: Adjacency, settings: FluidSettings, mean_own_weight: bool = False
+) -> Split:
     """Split each component of s vertices into min(k, s) communities, numbered by their smallest id.
 
     ``components`` is a materialized result of ``connected_components``. ``adjacency`` holds each pair
-    of neighbours once in each direction, with a ``weight``; a vertex weighs 1 for itself. If the sweep
-    limit is reached, the best split that was seen is returned.
+    of neighbours once in each direction, with an integer ``weight``. A vertex weighs 1 for itself, or
+    with ``mean_own_weight`` as much as its average neighbour. One that has to stay alone can then hardly
+    be settled, so components of up to k vertices do not count towards ``min_settled``.
+
+    At the sweep limit the best split that was seen is returned. If that breaks a limit, this raises.
     """
     scope, k = adjacency.scope, settings.k
-    seeded = snapshot(_seeded(components, scope, settings), components=F.expr("count_if(id = component)"))
+    seeded = _seeded(components, adjacency, settings, mean_own_weight)
+    seeded = snapshot(seeded, components=F.expr("count_if(id = component)"))
     state, n_components = seeded.frame, seeded.measures["components"]
-    hub_degree = HUB_FACTOR * adjacency.n_edges // max(seeded.n_rows - n_components, 1)
 
     sweeps: list[Snapshot] = []
-    at_rest = False
-    while len(sweeps) < settings.max_sweeps:
-        moves = _moves(
-            _scores(state, n_components, adjacency, k),
-            scope,
-            k,
-            max_degree=adjacency.n_edges if len(sweeps) < HUB_SWEEPS else hub_degree,
-            flood=len(sweeps) + 1 >= settings.max_sweeps // 2,
-            spill=at_rest,
-        )
+    while True:
         sweep = snapshot(
-            moves,
+            _moves(_tallied(state, n_components, adjacency, k), scope, settings),
             unreached=F.expr("count_if(community IS NULL)"),
-            overfull=F.expr("count_if(overfull)"),
+            overfull=F.expr("count_if(excess > 0) > 0"),
             restless=F.expr("count_if(restless)"),
+            unsettled=F.expr(f"count_if(NOT settled AND size > {k})"),
+            unsettled_alone=F.expr(f"count_if(NOT settled AND size <= {k})"),
+            free=F.expr(f"count_if(size > {k})"),
             components=F.expr(f"count_if(id = component AND size > {k})"),
         )
         sweeps.append(sweep)
-        at_rest = not sweep.measures["unreached"] and sweep.measures["restless"] <= settings.tolerance * sweep.n_rows
-        if at_rest and not sweep.measures["overfull"]:
+        at_rest = not any(sweep.measures[name] for name in ("unreached", "overfull", "restless"))
+        if at_rest or len(sweeps) == settings.max_sweeps:
             break
-        state, n_components = _after_moves(sweep.frame, scope, k), sweep.measures["components"]
-
-    best = min(reversed(sweeps), key=_flaws)
+        # In a component of up to k vertices each is alone for good.
+        moves = sweep.frame.where(f"size > {k}")
+        if sweep.measures["overfull"]:
+            moves = _with_excess_leaving(moves, scope)
+        if sweep.measures["unreached"] and len(sweeps) >= min(GROWTH_SWEEPS, settings.max_sweeps - 1):
+            moves = _with_everyone_reached(moves, adjacency)
+        state, n_components = _after_moves(moves, scope), sweep.measures["components"]
+
+    best = sweep if at_rest else min(reversed(sweeps), key=_flaws)
     for step in [seeded, *sweeps[1:]]:
         if step is not best:
             step.discard()
+    n_unsettled = best.measures["unsettled"] + sweeps[0].measures["unsettled_alone"]
+    counted = (best.measures["unsettled"], best.measures["free"]) if mean_own_weight else (n_unsettled, seeded.n_rows)
+    _require_limits(best, *counted, settings)
     members = sweeps[0].frame.where(f"size <= {k}").union(best.frame.where(f"size > {k}"))
-    return Split(_numbered(members, scope), len(sweeps), best.measures["restless"])
+    return Split(_numbered(members, scope), len(sweeps), n_unsettled, best.measures["restless"])
 
 
 def _flaws(sweep: Snapshot) -> tuple:
-    return sweep.measures["unreached"], sweep.measures["overfull"] > 0, sweep.measures["restless"]
+    return sweep.measures["unreached"], sweep.measures["overfull"], sweep.measures["unsettled"]
+
+
+def _require_limits(sweep: Snapshot, n_unsettled: int, n_vertices: int, settings: FluidSettings) -> None:
+    advice = "allow more sweeps or try another seed"
+    if sweep.measures["overfull"]:
+        raise SplitOutsideLimits(f"a community holds over two thirds of its component; {advice}")
+    if n_vertices - n_unsettled < settings.min_settled * n_vertices:
+        raise SplitOutsideLimits(f"{n_unsettled} of {n_vertices} vertices are not settled; {advice}")
+
+
+def _per_community(template: str, k: int) -> str:
+    return f"array({', '.join(template.format(no=number) for number in range(k))})"
 
 
-def _seeded(components: DataFrame, scope: Sequence[str], settings: FluidSettings) -> DataFrame:
+def _best_of(scores: str) -> str:
+    return f"int(array_position({scores}, array_max({scores})) - 1)"
+
+
+def _seeded(components: DataFrame, adjacency: Adjacency, settings: FluidSettings, mean_own_weight: bool) -> DataFrame:
+    scope = adjacency.scope
     vertices = components.withColumn("draw", F.xxhash64(F.lit(settings.seed), *scope, "id"))
     seeds = top_per_group(vertices, [*scope, "component"], ["draw", "id"], settings.k, "place")
-    seeds = seeds.selectExpr(*scope, "id", "place - 1 AS community")
-    return vertices.join(seeds, [*scope, "id"], "left").withColumn("moved", F.lit(False))
+    seeded = vertices.join(seeds.selectExpr(*scope, "id", "place - 1 AS community"), [*scope, "id"], "left")
+    if mean_own_weight:
+        means = adjacency.edges.groupBy(*scope, F.col("src").alias("id")).agg(*named(mean="sum(weight) / count(*)"))
+        seeded = seeded.join(means, [*scope, "id"], "left")
+    start = named(
+        own_weight="coalesce(mean, 0D)" if mean_own_weight else "1D",
+        votes=f"array_repeat(0L, {settings.k})",
+        previous="int(NULL)",
+    )
+    return seeded.select("*", *start).drop("mean")
 
 
-def _scores(state: DataFrame, n_components: int, adjacency: Adjacency, k: int) -> DataFrame:
-    """Add the ``votes``, ``scores``, ``sizes`` and ``anchors`` of its component's communities to each vertex.
+def _tallied(state: DataFrame, n_components: int, adjacency: Adjacency, k: int) -> DataFrame:
+    """Bring each vertex's ``votes`` up to date, and add the ``sizes`` and ``anchors`` of its component's communities.
 
-    Votes are summed into k columns instead of k rows, so a sweep shuffles them once.
+    A vertex remembers the weight of its neighbours in each community, so only those that moved speak up.
     """
     vertex, component = [*adjacency.scope, "id"], [*adjacency.scope, "component"]
-
-    def per_community(template: str) -> str:
-        return f"array({', '.join(template.format(no=number) for number in range(k))})"
-
-    heard = adjacency.send(state.where("community IS NOT NULL").selectExpr(*vertex, "community AS vote"))
-    votes = state.selectExpr("*", "community AS vote", "1L AS weight").unionByName(heard, allowMissingColumns=True)
-    carried = {name: f"max({name})" for name in ("component", "size", "community", "moved", "draw")}
-    tallies = votes.groupBy(vertex).agg(
-        *named(**carried, degree="count(*) - 1", votes=per_community("sum(if(vote = {no}, weight, 0))"))
-    )
+    movers = state.where("NOT community <=> previous").selectExpr(*vertex, "previous AS quit", "community AS joined")
+    news = state.unionByName(adjacency.send(movers), allowMissingColumns=True)
+    carried = {name: f"max({name})" for name in (*_FIXED, "community", "previous", "draw")}
+    votes = _per_community("sum(CASE {no} WHEN joined THEN weight WHEN quit THEN -weight ELSE votes[{no}] END)", k)
+    tallies = news.groupBy(vertex).agg(*named(**carried, votes=votes, arriving="min(joined)"))
     census = state.groupBy(component).agg(
         *named(
-            sizes=per_community("count_if(community = {no})"),
-            anchors=per_community("min(if(community = {no}, draw, NULL))"),
+            sizes=_per_community("count_if(community = {no})", k),
+            anchors=_per_community("min(if(community = {no}, draw, NULL))", k),
         )
     )
-    counted = lookup(tallies, broadcast_if_small(census, n_components), component)
-    return counted.selectExpr("*", f"{per_community('try_divide(votes[{no}], sizes[{no}])')} AS scores")
+    return lookup(tallies, broadcast_if_small(census, n_components), component)
 
 
-def _moves(scored: DataFrame, scope: Sequence[str], k: int, max_degree: int, flood: bool, spill: bool) -> DataFrame:
+def _moves(tallied: DataFrame, scope: Sequence[str], settings: FluidSettings) -> DataFrame:
     """Assess the current split and choose each vertex's ``next_community``."""
-    assessed = scored.selectExpr(
-        "*",
-        "int(array_position(scores, array_max(scores)) - 1) AS favourite",
-        "get(scores, community) = array_max(scores) AS settled",
-        f"{k} > 1 AND size >= {LARGE_COMPONENT} AND 3 * get(sizes, community) > 2 * size AS overfull",
+    k = settings.k
+    capacity = f"if({settings.limit_size and k > 1} AND size >= {LARGE_COMPONENT}, 2 * size div 3, size)"
+    score = "try_divide(votes[{no}] + if(community = {no}, own_weight, 0D), sizes[{no}])"
+    # A community's score if the vertex were to join it; negative if it cannot.
+    prospect = "if(community = {no} OR sizes[{no}] >= capacity, -1D, (votes[{no}] + own_weight) / (sizes[{no}] + 1))"
+    prospects = f"transform(sizes, (_, no) -> {prospect.format(no='no')})"
+    # Those who are turned away draw a community with odds in proportion to its prospect, so they spread out.
+    uniform = f"(pmod(xxhash64(draw, no), {1 << 30}) + 0.5D) / {1 << 30}"
+    lots = f"transform(prospects, (prospect, no) -> prospect / -ln({uniform}))"
+
+    assessed = (
+        tallied.selectExpr("*", f"{capacity} AS capacity", f"{_per_community(score, k)} AS scores")
+        .selectExpr(
+            "*",
+            f"{_best_of('scores')} AS favourite",
+            "get(scores, community) AS score",
+            "get(scores, community) = array_max(scores) AS settled",
+            "get(sizes, community) - capacity AS excess",
+        )
+        .selectExpr("*", f"if(excess > 0 OR sizes[favourite] >= capacity, {prospects}, NULL) AS prospects")
+        .selectExpr(
+            "*",
+            f"coalesce({_best_of(lots)}, favourite) AS target",
+            f"coalesce(array_max(prospects), {prospect.format(no='favourite')}) AS best_prospect",
+        )
+        .selectExpr("*", "NOT settled AND get(sizes, community) > 1 AND best_prospect > score AS restless")
     )
     next_community = f"""
         CASE
-            WHEN community IS NULL AND get(votes, favourite) > 0 THEN favourite
-            WHEN community IS NULL THEN if({flood}, pmod(draw, {k}), NULL)
-            WHEN degree > {max_degree} OR draw = get(anchors, community) THEN community
-            WHEN {spill} AND overfull AND pmod(draw, 2) = 0 THEN pmod(hash(draw), {k})
-            WHEN settled OR (moved AND pmod(draw, 2) = 0) THEN community
-            ELSE favourite
+            WHEN community IS NULL THEN if(votes[favourite] > 0, favourite, arriving)
+            WHEN NOT restless OR array_max(sizes) > capacity OR draw = anchors[community] THEN community
+            WHEN previous != community AND pmod(draw, 2) = 0 THEN community
+            ELSE if({prospect.format(no="target")} > score, target, community)
         END"""
     return assessed.selectExpr(
-        *scope,
-        *("id", "component", "size", "draw", "community", "settled", "overfull"),
-        f"NOT settled AND degree <= {max_degree} AND get(sizes, community) > 1 AS restless",
-        f"int({next_community}) AS next_community",
+        *(*scope, "id", *_FIXED, "draw", "votes", "community", "settled", "restless", "excess", "target"),
+        "if(excess > 0, try_divide(score, best_prospect), NULL) AS tie",
+        f"{next_community} AS next_community",
     )
 
 
-def _after_moves(moves: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
-    """The next sweep's state. In a component of up to k vertices each is alone, so those are left out."""
-    return moves.where(f"size > {k}").selectExpr(
-        *scope,
-        *("id", "component", "size"),
+def _with_excess_leaving(moves: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Have as many members leave each overfull community as it has too many: those who lose least by it."""
+    weakest_first = [F.col("tie").asc_nulls_last(), "draw", "id"]
+    ranked = with_rank(moves.where("excess > 0"), [*scope, "component"], weakest_first, "place")
+    decided = ranked.withColumn("next_community", F.expr("if(place <= excess, target, community)")).drop("place")
+    return materialize(moves.where("excess IS NULL OR excess <= 0").unionByName(decided))
+
+
+def _with_everyone_reached(moves: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Give each vertex that would stay unreached the community of the nearest one that has one."""
+    scope = adjacency.scope
+    reached, unreached = moves.where("next_community IS NOT NULL"), moves.where("next_community IS NULL")
+    inward = lookup(adjacency.edges, unreached.selectExpr(*scope, "id AS dst"), ["dst", *scope], "left_semi")
+    nearest = nearest_sources(inward, reached, scope=scope).drop("hops")
+    origins = reached.selectExpr(*scope, "id AS origin", "next_community")
+    joined = lookup(unreached.drop("next_community").join(nearest, [*scope, "id"]), origins, ["origin", *scope])
+    return materialize(reached.unionByName(joined.drop("origin")))
+
+
+def _after_moves(moves: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return moves.selectExpr(
+        *(*scope, "id", *_FIXED, "votes"),
         "next_community AS community",
-        "coalesce(next_community != community, false) AS moved",
+        "community AS previous",
         "xxhash64(draw) AS draw",
     )
 

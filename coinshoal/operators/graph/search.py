@@ -1,68 +1,109 @@
 """Breadth-first search from many sources at once."""
 
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.graph.adjacency import Adjacency
-from coinshoal.operators.graph.components import CHUNK_EDGES, connected_components
-from coinshoal.operators.kernels import finish_search
-from coinshoal.operators.ranking import with_running_total
+from coinshoal.operators.graph.adjacency import Adjacency, both_directions
 from coinshoal.operators.skew import lookup
 from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
-HOPS_PER_STRETCH = 10
+PLAIN_HOPS = 10
+
+# Bypassing a vertex with up to this many neighbours links no more pairs of vertices than it unlinks.
+_MAX_BYPASSED_DEGREE = 3
 
 
 def nearest_sources(
-    edges: DataFrame, sources: DataFrame, max_hops: int | None = None, chunk_edges: int = CHUNK_EDGES
+    edges: DataFrame, sources: DataFrame, max_hops: int | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every vertex that directed edges lead to from ``sources``, within ``max_hops`` if given.
 
     ``hops`` is its distance and ``origin`` the smallest source at that distance.
 
     A hop is one join. A few of them sweep the dense core of a ledger's graph, but what then remains
-    includes chains of payments that are thousands of hops long. So after each stretch of hops the
-    rest is cut into its connected pieces, and those of up to ``chunk_edges`` are searched within tasks.
+    includes chains of payments that are thousands of hops long. These are contracted: level by level,
+    vertices with few neighbours give way to longer edges around them, which shortens every chain and
+    tree by a constant factor (Miller and Reif, "Parallel tree contraction", 1985). What is left is
+    searched, and the levels are undone in reverse. A chain thus takes logarithmically many jobs.
     """
-    frontier = snapshot(sources.selectExpr("id", "0 AS hops", "id AS origin").distinct())
-    found, hops = [frontier.frame], 0
-
-    def reached() -> DataFrame:
-        return reduce(DataFrame.union, found)
-
-    def unfinished() -> bool:
-        return frontier.n_rows > 0 and (max_hops is None or hops < max_hops)
-
-    while unfinished():
-        with Adjacency(edges.select("src", "dst")) as adjacency:
-            stretch_end = hops + HOPS_PER_STRETCH
-            while unfinished() and hops < stretch_end:
-                offers = adjacency.send(frontier.frame).groupBy("id")
-                best = offers.agg(*named(hops="min(hops) + 1", origin="min(origin)"))
-                frontier, hops = snapshot(best.join(reached(), "id", "left_anti")), hops + 1
-                found.append(frontier.frame)
-            if unfinished():
-                outlying, edges = _search_small_pieces(adjacency.edges, reached(), frontier, chunk_edges)
-                found = [materialize(reached().union(outlying))]
-    return reached() if max_hops is None else reached().where(F.col("hops") <= max_hops)
-
-
-def _search_small_pieces(
-    edges: DataFrame, reached: DataFrame, frontier: Snapshot, chunk_edges: int
-) -> tuple[DataFrame, DataFrame]:
-    """What the search reaches in the small pieces of the unreached graph, and the edges into the large ones."""
-    open_edges = lookup(edges.select("src", "dst"), reached.selectExpr("id AS dst"), "dst", "left_anti").distinct()
-    marked = lookup(open_edges, frontier.frame.withColumnRenamed("id", "src"), "src", "left")
-    marked = materialize(marked.selectExpr("*", "hops IS NOT NULL AS from_frontier").fillna(0))
-    pieces = connected_components(marked.where("NOT from_frontier"), marked.selectExpr("dst AS id"))
-    placed = materialize(lookup(marked, pieces.selectExpr("id AS dst", "component AS piece"), "dst"))
-
-    sizes = placed.groupBy("piece").agg(*named(n_edges="count(*)", entered="bool_or(from_frontier)")).where("entered")
-    # Pieces are packed in order, so that a bundle has fewer than twice chunk_edges.
-    small = with_running_total(sizes.where(f"n_edges <= {chunk_edges}"), [], ["piece"], F.col("n_edges"), "packed")
-    bundles = lookup(placed, small.selectExpr("piece", f"packed div {chunk_edges} AS bundle"), "piece")
-    large = lookup(placed, sizes.where(f"n_edges > {chunk_edges}"), "piece", "left_semi")
-    return bundles.groupBy("bundle").applyInPandas(finish_search, frontier.frame.schema), large
+    start = snapshot(sources.selectExpr(*scope, "id", "0 AS hops", "id AS origin").distinct())
+    n_plain = PLAIN_HOPS if max_hops is None else min(max_hops, PLAIN_HOPS)
+    with Adjacency(edges.selectExpr(*scope, "src", "dst", "1 AS length"), scope) as adjacency:
+        frontiers = _spread(adjacency, start, range(n_plain))
+        near = _union(frontiers)
+        if not frontiers[-1].n_rows or max_hops == n_plain:
+            return near
+        outward = lookup(adjacency.edges, near.selectExpr(*scope, "id AS dst"), ["dst", *scope], "left_anti")
+        outward = snapshot(_shortest(outward, scope))
+    found = near.union(_search_contracted(outward, frontiers[-1], scope).where(F.col("hops") > n_plain))
+    return found if max_hops is None else found.where(F.col("hops") <= max_hops)
+
+
+def _union(steps: Iterable[Snapshot]) -> DataFrame:
+    return reduce(DataFrame.union, (step.frame for step in steps))
+
+
+def _shortest(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.where("src != dst").groupBy(*scope, "src", "dst").agg(*named(length="min(length)"))
+
+
+def _nearest(offers: DataFrame, scope: Sequence[str], hops: str) -> DataFrame:
+    best = offers.groupBy(*scope, "id").agg(*named(best=f"min(struct({hops} AS hops, origin))"))
+    return best.select(*scope, "id", "best.*")
+
+
+def _spread(adjacency: Adjacency, start: Snapshot, steps: Iterable[int]) -> list[Snapshot]:
+    """The start, and for each step the vertices that it brings a nearer or a smaller source."""
+    scope, frontiers = adjacency.scope, [start]
+    known = start.frame
+    for _ in steps:
+        if not frontiers[-1].n_rows:
+            break
+        offers = _nearest(adjacency.send(frontiers[-1].frame), scope, "hops + length").alias("offer")
+        no_better = " AND ".join(f"offer.{name} = known.{name}" for name in (*scope, "id"))
+        no_better += " AND (offer.hops, offer.origin) >= (known.hops, known.origin)"
+        frontiers.append(snapshot(offers.join(known.alias("known"), F.expr(no_better), "left_anti")))
+        known = known.union(frontiers[-1].frame)
+        if len(frontiers) % (2 * PLAIN_HOPS) == 0:
+            known = materialize(known)
+    return frontiers
+
+
+def _search_contracted(edges: Snapshot, frontier: Snapshot, scope: Sequence[str]) -> DataFrame:
+    """The frontier, and all that it reaches over edges that never lead back to it."""
+    ways_in = []
+    while (bypassed := snapshot(_to_bypass(edges.frame, frontier.frame, scope, len(ways_in)))).n_rows:
+        marked = edges.frame
+        for end in ("src", "dst"):
+            gone = bypassed.frame.selectExpr(*scope, f"id AS {end}", f"true AS {end}_gone")
+            marked = lookup(marked, gone, [end, *scope], "left")
+        ways_in.append(materialize(marked.where("dst_gone").selectExpr(*scope, "src", "dst AS id", "length")))
+        ways_out = marked.where("src_gone").selectExpr(*scope, "src AS id", "dst", "length AS onward")
+        around = ways_in[-1].join(ways_out, [*scope, "id"]).selectExpr(*scope, "src", "dst", "length + onward")
+        untouched = marked.where("src_gone IS NULL AND dst_gone IS NULL").select(edges.frame.columns)
+        contracted = snapshot(_shortest(untouched.union(around), scope))
+        edges.discard()
+        bypassed.discard()
+        edges = contracted
+
+    with Adjacency(edges.frame, scope) as core:
+        found = materialize(_nearest(_union(_spread(core, frontier, count())), scope, "hops"))
+    for level in reversed(ways_in):
+        offers = lookup(level, found.withColumnRenamed("id", "src"), ["src", *scope])
+        found = found.union(materialize(_nearest(offers, scope, "hops + length")))
+    return found
+
+
+def _to_bypass(edges: DataFrame, frontier: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
+    """Vertices with few neighbours, no two of them adjacent: each draws a lot, and the lowest around wins."""
+    pairs = both_directions(edges.drop("length")).distinct()
+    thin = pairs.groupBy(*scope, F.col("src").alias("id")).count().where(F.col("count") <= _MAX_BYPASSED_DEGREE)
+    thin = thin.join(frontier, [*scope, "id"], "left_anti").select(*scope, "id")
+    losing = pairs.where(f"array(xxhash64({level}, src), src) > array(xxhash64({level}, dst), dst)")
+    outdrawn = lookup(losing, thin.withColumnRenamed("id", "dst"), ["dst", *scope], "left_semi")
+    return thin.join(outdrawn.selectExpr(*scope, "src AS id").distinct(), [*scope, "id"], "left_anti")

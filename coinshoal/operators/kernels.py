@@ -4,7 +4,6 @@ The module travels with the tasks, so executors need not have this package insta
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -51,22 +50,6 @@ def _links_to_roots(edges: pd.DataFrame, scope: Sequence[str], salt: int) -> pd.
     return vertices.assign(root=vertices["id"].to_numpy()[root], opens_chunk=np.arange(len(root)) == 0)
 
 
-def finish_search(edges: pd.DataFrame) -> pd.DataFrame:
-    """Go on with a breadth-first search from the edges marked ``from_frontier`` through the others."""
-    onward = defaultdict(list)
-    for edge in edges[~edges["from_frontier"]].itertuples():
-        onward[edge.src].append(edge.dst)
-    # The queue starts in the order of the origins and keeps it within each level, so the first visit is the best.
-    entries = edges[edges["from_frontier"]].sort_values("origin")
-    queue = [(edge.dst, edge.hops + 1, edge.origin) for edge in entries.itertuples()]
-    visits = {}
-    for vertex, hops, origin in queue:
-        if vertex not in visits:
-            visits[vertex] = vertex, hops, origin
-            queue += [(neighbour, hops + 1, origin) for neighbour in onward[vertex]]
-    return pd.DataFrame(visits.values(), columns=["id", "hops", "origin"])
-
-
 def best_split(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[float], float]:
     """The means of the ``k`` runs of rising values with the least weighted squared error, and that error."""
     n = len(values)

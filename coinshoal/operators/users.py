@@ -95,6 +95,23 @@ def user_edges(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return payments.groupBy(*scope, "src_user", "dst_user").agg(F.count("*").alias("n_tx"))
 
 
+def revise_edges(edges: DataFrame, withdrawn: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``user_edges`` less some transactions' old ``payments`` and plus their new ones.
+
+    ``replaced`` leads from each ``old_user_id`` that a merge has ended to its ``user_id``. The
+    transactions must include all that paid such a user, since one that paid two of them now counts once.
+    """
+
+    def each(some: DataFrame, n_tx: int) -> DataFrame:
+        return some.selectExpr("src_user", "dst_user", f"{n_tx}L AS n_tx")
+
+    rest = edges.select("src_user", "dst_user", "n_tx").union(each(withdrawn, -1))
+    rest = lookup(rest, replaced.selectExpr("old_user_id AS src_user", "user_id"), "src_user", "left")
+    counts = rest.selectExpr("coalesce(user_id, src_user) AS src_user", "dst_user", "n_tx").union(each(added, 1))
+    summed = counts.groupBy("src_user", "dst_user").agg(F.sum("n_tx").alias("n_tx"))
+    return summed.where("n_tx > 0 AND src_user != dst_user")
+
+
 def valued_edges(payments: DataFrame) -> DataFrame:
     """``user_edges`` with the amount paid in all and the most paid in one transaction."""
     return payments.groupBy("src_user", "dst_user").agg(
@@ -146,10 +163,15 @@ def address_lists(users: DataFrame, chosen: DataFrame) -> DataFrame:
     return lists.agg(F.count("*").alias("n_addrs"), F.sort_array(F.collect_list("addr_id")).alias("addr_ids"))
 
 
-def address_usage(inputs: DataFrame, outputs: DataFrame, users: DataFrame) -> DataFrame:
-    """For each address of ``users``, the number of transactions in which it stands on either side."""
-    uses = _with_address(both_sides(inputs, outputs)).select("addr_id", "tx_id").distinct()
-    counts = uses.groupBy("addr_id").agg(F.count("*").alias("n_tx"))
+def address_usage(inputs: DataFrame, outputs: DataFrame, users: DataFrame, few_users: bool = False) -> DataFrame:
+    """For each address of ``users``, the number of transactions in which it stands on either side.
+
+    With ``few_users`` the legs of all other addresses drop before anything is counted.
+    """
+    uses = _with_address(both_sides(inputs, outputs)).select("addr_id", "tx_id")
+    if few_users:
+        uses = lookup(uses, users.select("addr_id"), "addr_id", "left_semi")
+    counts = uses.distinct().groupBy("addr_id").agg(F.count("*").alias("n_tx"))
     return users.select("addr_id", "user_id").join(counts, "addr_id")
 
 

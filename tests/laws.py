@@ -7,7 +7,9 @@ from fractions import Fraction
 from tests import brute_force
 
 
-def check_split(members: Iterable[tuple], vertices: Iterable[int], edges: list[tuple], k: int = 10) -> dict[int, bool]:
+def check_split(
+    members: Iterable[tuple], vertices: Iterable[int], edges: list[tuple], k: int = 10, mean_own_weight: bool = False
+) -> dict[int, bool]:
     """Check (id, component, community) rows, and return for each vertex whether it is settled."""
     members = list(members)
     place = {vertex: (component, community) for vertex, component, community in members}
@@ -22,7 +24,8 @@ def check_split(members: Iterable[tuple], vertices: Iterable[int], edges: list[t
 
     around, size, settled = brute_force.partners(edges), Counter(place.values()), {}
     for vertex, own in place.items():
-        votes = Counter({own: 1})
+        mean = Fraction(around[vertex].total(), len(around[vertex]) or 1)
+        votes = Counter({own: mean if mean_own_weight else 1})
         for other, weight in around[vertex].items():
             votes[place[other]] += weight
         settled[vertex] = all(Fraction(n, size[rival]) <= Fraction(votes[own], size[own]) for rival, n in votes.items())

@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.literals import small_frame
 from coinshoal.operators.communities import split_users
+from coinshoal.operators.graph import search
 from coinshoal.operators.graph.adjacency import Adjacency
 from coinshoal.operators.graph.components import NotFullyMerged, connected_components
-from coinshoal.operators.graph.fluid import FluidSettings
+from coinshoal.operators.graph.fluid import FluidSettings, SplitOutsideLimits
 from coinshoal.operators.graph.search import nearest_sources
 from coinshoal.operators.kernels import contract_edges
 from coinshoal.operators.lineage import community_lineage
@@ -82,21 +84,26 @@ def test_a_hub_is_spread_over_partitions_and_still_reaches_everyone(spark, ids):
         assert adjacency.send(ids([0, 7])).selectExpr("count(*)", "count(DISTINCT id)").first() == (30_001, 30_001)
 
 
-@pytest.mark.parametrize(("max_hops", "chunk_edges"), [(0, 99), (2, 99), (13, 99), (None, 8)])
-def test_nearest_sources(graph, ids, max_hops, chunk_edges):
+@pytest.mark.parametrize("max_hops", [0, 2, 13, None])
+def test_nearest_sources(graph, ids, max_hops):
     edges = random_edges(80, 150) + chain(79, 95) + chain(200, 222) + chain(300, 312)
     edges += [(312, 92), (95, 90), (600, 601)]
+    # A clique far out cannot be contracted, and is entered over ways of different lengths.
+    edges += [*itertools.permutations(range(700, 706), 2), (222, 700), (312, 701), (705, 710), (701, 221)]
     sources = [3, 40, 79, 200, 300, 500]
     reached = brute_force.nearest_sources(edges, sources).items()
     expected = [(vertex, hops, origin) for vertex, (hops, origin) in reached if max_hops is None or hops <= max_hops]
-    assert_rows(nearest_sources(graph(edges), ids(sources * 2), max_hops, chunk_edges), expected)
+    assert_rows(nearest_sources(graph(edges), ids(sources * 2), max_hops), expected)
 
 
-def test_a_long_chain_is_searched_without_a_job_per_hop(graph, ids):
+def test_a_long_chain_is_searched_without_a_job_per_hop(graph, ids, monkeypatch):
+    levels, choose = [], search._to_bypass
+    monkeypatch.setattr(search, "_to_bypass", lambda *arguments: levels.append(None) or choose(*arguments))
     first, last = 2**60 + 1, 2**60 + 5_001
     edges = chain(first, last) + [edge[::-1] for edge in chain(first, last)]
     expected = [(vertex, *min((vertex - first, first), (last - vertex, last))) for vertex in range(first, last + 1)]
     assert_rows(nearest_sources(graph(edges), ids([first, last])), expected)
+    assert len(levels) < 2 * math.log2(last - first)
 
 
 def split(graph, edges: list, **settings):
@@ -123,13 +130,45 @@ def test_a_dominant_hub_neither_swallows_its_component_nor_keeps_it_restless(spa
     spokes = [(-1, leaf, rng.choice([1, 1, 2, 3, 8])) for leaf in range(1_500)]
     edges = spokes + [(*edge, 1) for edge in set(random_edges(1_500, 350))]
     weighted = small_frame(spark, edges, "src_user bigint, dst_user bigint, n_tx bigint")
-    (found,) = split_users(weighted, None, FluidSettings(), weight="n_tx")
+    (found,) = split_users(weighted, None, FluidSettings(), by="transactions")
     laws.check_detected(rows(found.members), [], edges)
     assert found.n_sweeps < 20
 
 
-def test_a_chain_longer_than_the_sweep_limit_is_still_split_whole(graph):
-    laws.check_detected(rows(split(graph, chain(0, 900), max_sweeps=12).members), [], chain(0, 900))
+def test_a_betting_site_keeps_as_many_partners_as_the_size_limit_allows(spark):
+    edges = [(0, leaf, 14) for leaf in range(1, 1_000)]
+    weighted = small_frame(spark, edges, "src_user bigint, dst_user bigint, n_tx bigint")
+    (found,) = split_users(weighted, None, FluidSettings(), by="transactions")
+    members = rows(found.members)
+    laws.check_detected(members, [], edges)
+    assert sum(community == 0 for _, _, community, _ in members) == 666
+    assert found.stopped_changing and found.n_unsettled == sum(not settled for *_, settled in members)
+
+
+def test_a_chain_longer_than_the_sweep_limit_is_split_into_connected_communities(graph):
+    found = split(graph, chain(0, 4_999), max_sweeps=4)
+    members = sorted(rows(found.members))
+    laws.check_detected(members, [], chain(0, 4_999))
+    assert [community for community, _ in itertools.groupby(row[2] for row in members)] == list(range(10))
+    assert found.n_restless == sum(not settled for *_, settled in members) > 0 and not found.stopped_changing
+
+
+@pytest.mark.parametrize(
+    ("edges", "flaw"), [([(0, leaf) for leaf in range(1, 600)], "two thirds"), (random_edges(300, 3_000), "not settled")]
+)
+def test_a_split_outside_the_limits_is_an_error(graph, edges, flaw):
+    with pytest.raises(SplitOutsideLimits, match=flaw):
+        split(graph, edges, max_sweeps=2)
+
+
+def test_one_large_payment_outweighs_many_small_ones(spark):
+    cliques = [(*pair, 1_000) for first in (1, 7) for pair in itertools.combinations(range(first, first + 6), 2)]
+    edges = [*cliques, (13, 1, 1), (13, 2, 1), (13, 3, 1), (7, 13, 900), (14, 8, -5)]
+    valued = small_frame(spark, edges, "src_user bigint, dst_user bigint, value_sat bigint")
+    (found,) = split_users(valued, None, FluidSettings(k=2), by="coins")
+    assert_rows(found.members.where("user_id < 14"), [(user, 1, int(user > 6), True) for user in range(1, 14)])
+    # The last user's only edge weighs 0, so it is reached, and is then settled in either community.
+    assert found.members.where("user_id = 14 AND community IN (0, 1) AND settled").count() == 1
 
 
 def test_lineages_through_a_split_a_merge_a_birth_and_an_end(spark):
