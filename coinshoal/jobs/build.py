@@ -49,6 +49,6 @@ def _store_legs(
     zone: str,
 ) -> DataFrame:
     years = years_in(block_calendar(blocks, zone)) if years is None else years
-    store = Store(legs.sparkSession, target)
+    store = Store(legs.sparkSession, target, zone=zone)
     store.add(date_legs(legs, date_transactions(tx_overview, blocks, zone)), years)
     return store.read(years)

@@ -1,16 +1,19 @@
 """Stage 3: from stored years of condensed transactions to spending classes.
 
-The target holds three stores: ``models``, ``trace`` (every centroid before and after every update)
-and ``transactions``.
+The target holds four stores: ``models``, ``trace`` (every centroid before and after every update),
+``transactions``, and ``sources`` (the condensed folders that each year is known to agree with).
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinshoal.functions.literals import small_frame
 from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, model_table, trace_table, value_counts
+from coinshoal.operators.revisions import differing_years
 from coinshoal.session import concurrently
-from coinshoal.sources.store import Store, Years
+from coinshoal.sources.schemas import TRANSACTION_COLUMNS
+from coinshoal.sources.store import Store, Years, year_of
 
 Starts = Mapping[int, Sequence[float]] | None
 
@@ -28,17 +31,48 @@ def classify_years(
     years = condensed.years() if years is None else years
     classified.refuse_stored(years)
     condensed.require_complete(years)
+    _fit_and_store(spark, condensed, target, years, starts)
+    _note_sources(spark, target, condensed.folders(), years)
+    return classified.read(years)
+
+
+def refit_revised_years(spark: SparkSession, source: str, target: str) -> list[int]:
+    """Bring the classes up to date with the condensed transactions, and return the years that this took.
+
+    A year is revised if its rows differ between the two stores; that includes new and emptied years.
+    Only years whose folders have changed are compared. Each revised year is fitted whole from the
+    default start, and all other years keep their files. A run that was stopped can be repeated.
+    """
+    condensed, classified = Store(spark, source), classified_store(spark, target)
+    noted, folders = Store(spark, f"{target}/sources"), condensed.folders()
+    known = {row.folder for row in noted.read().collect()} if noted.version else set()
+    rewritten = sorted({*map(year_of, known ^ set(folders)), *set(classified.years()) - set(condensed.years())})
+    if revised := differing_years(classified.read(rewritten), condensed.read(rewritten)):
+        _fit_and_store(spark, condensed, target, revised)
+    if rewritten:
+        _note_sources(spark, target, folders, rewritten)
+    return revised
 
-    transactions = condensed.read(years)
+
+def _fit_and_store(spark: SparkSession, condensed: Store, target: str, years: Years, starts: Starts = None) -> None:
+    models, trace, classified = (
+        Store(spark, f"{target}/{name}", **condensed.settings()) for name in ("models", "trace", "transactions")
+    )
+    transactions = condensed.read(years).select(*TRANSACTION_COLUMNS)
     fits = fit_classes(value_counts(transactions), starts)
     concurrently(
         spark,
-        lambda: Store(spark, f"{target}/models").replace(model_table(spark, fits), years),
-        lambda: Store(spark, f"{target}/trace").replace(trace_table(spark, fits), years),
+        lambda: models.replace(model_table(spark, fits), years),
+        lambda: trace.replace(trace_table(spark, fits), years),
     )
     # The transactions come last: a year counts as done only when its model and trace are there too.
-    classified.add(ClassModel.of(fits).assign(transactions), years)
-    return classified.read(years)
+    # They are read from year folders, so they need no shuffle to be written to such folders.
+    classified.replace(ClassModel.of(fits).assign(transactions), years, rebalance=False)
+
+
+def _note_sources(spark: SparkSession, target: str, folders: Sequence[str], years: Years) -> None:
+    rows = small_frame(spark, ((year_of(folder), folder) for folder in folders), "year int, folder string")
+    Store(spark, f"{target}/sources").replace(rows, years, rebalance=False)
 
 
 def fit_models(values: ValueCounts, target: str, starts: Starts = None) -> DataFrame:

@@ -1,30 +1,49 @@
-"""Stage 2: from inputs, outputs and prices to stored years of condensed transactions."""
+"""Stage 2: from inputs, outputs and prices to stored years of condensed transactions.
+
+The store records its valuation and its time zone, and refuses rows that were made with others.
+"""
+
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from coinshoal.operators.condense import PUBLISHED, Valuation, condense, condense_dated
+from coinshoal.operators.excerpts import of_years
 from coinshoal.sources.store import Store, Years
 from coinshoal.sources.tables import Ledger
 
 
+def stored_valuation(store: Store, wanted: Valuation | None = None) -> Valuation:
+    """How a store's transactions were valued. Fails if ``wanted`` is given and differs."""
+    return Valuation(**store.setting("valuation", wanted and asdict(wanted)))
+
+
 def condense_years(
     inputs: str, outputs: str, price_book: DataFrame, target: str, years: Years = None, valuation: Valuation = PUBLISHED
 ) -> DataFrame:
     """Condense the stored years of dated inputs and outputs. Refuses years that the target holds."""
     spark = price_book.sparkSession
-    sources, store = [Store(spark, inputs), Store(spark, outputs)], Store(spark, target)
+    sources = Store(spark, inputs), Store(spark, outputs)
+    zone = sources[1].setting("zone", sources[0].settings().get("zone", "UTC"))
+    store = Store(spark, target, valuation=asdict(valuation), zone=zone)
     years = sources[0].complete_years() if years is None else years
     store.refuse_stored(years)
     for source in sources:
         source.require_complete(years)
-    store.add(condense_dated(*(source.read(years) for source in sources), price_book, valuation), years)
+    store.add(condense_dated(*(source.read(years) for source in sources), years, price_book, valuation), years)
     return store.read(years)
 
 
 def condense_ledger(
-    ledger: Ledger, price_book: DataFrame, target: str, years: Years = None, valuation: Valuation = PUBLISHED
+    ledger: Ledger,
+    price_book: DataFrame,
+    target: str,
+    years: Years = None,
+    valuation: Valuation = PUBLISHED,
+    zone: str = "UTC",
 ) -> DataFrame:
     """``condense_years`` straight from the ledger, for when the dated legs are not wanted."""
-    store = Store(price_book.sparkSession, target)
-    store.add(condense(ledger, price_book, valuation), years)
+    store = Store(price_book.sparkSession, target, valuation=asdict(valuation), zone=zone)
+    wanted = ledger if years is None else of_years(ledger, years, zone)
+    store.add(condense(wanted, price_book, valuation, zone), years)
     return store.read(years)

@@ -1,19 +1,25 @@
 """Taking in new data: validating delivered lines, and bringing the stored results up to date.
 
 Every merge compares what is stored with what should be, and commits the difference in one step. One
-that was stopped can simply be run again, and one that has finished then changes nothing.
+that was stopped can simply be run again, and one that has finished then changes nothing. Deliveries
+are told apart by their numbers, and may be merged in any order.
 """
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinshoal.functions.dates import DATE_PARTS
-from coinshoal.jobs.network import user_store
-from coinshoal.operators.condense import PUBLISHED, Valuation, condense, reprice
+from coinshoal.jobs.condense import stored_valuation
+from coinshoal.jobs.network import edge_store, user_store
+from coinshoal.operators.condense import Valuation, condense, reprice
+from coinshoal.operators.excerpts import restrict
 from coinshoal.operators.pricing import daily_prices
-from coinshoal.operators.revisions import compare_versions, overlay, restrict, touched_transactions
+from coinshoal.operators.revisions import compare_versions, overlay, touched_transactions
 from coinshoal.operators.skew import lookup
-from coinshoal.operators.users import merge_into_users
+from coinshoal.operators.users import merge_into_users, payments, revise_edges, user_edges
 from coinshoal.session import concurrently
 from coinshoal.sources.inbox import Inbox
 from coinshoal.sources.raw_lines import accepted_rows, check_lines, line_counts, parse_prices, rejected_lines
@@ -56,28 +62,32 @@ def merge_delivery(
     delivery_no: int,
     inbox: str,
     target: str,
-    valuation: Valuation = PUBLISHED,
+    valuation: Valuation | None = None,
+    zone: str | None = None,
 ) -> DataFrame:
     """Upsert a delivery into a store of condensed transactions, and return the ids that it changed.
 
-    The lines are filed in the ``Inbox`` under their rising ``delivery_no``, so earlier deliveries keep
-    counting on top of ``ledger``. Only the transactions touched since the last merge are condensed
-    again, and only the years in which one of them changes are rewritten.
+    The lines are filed in the ``Inbox`` under their ``delivery_no``, so other deliveries keep counting on
+    top of ``ledger``. Only the transactions that unmerged deliveries touch are condensed again, and only
+    the years in which one of them changes are rewritten. They are valued and dated as the store was; a
+    ``valuation`` or ``zone`` that differs from that is refused.
     """
     spark = dump_lines.sparkSession
     received, store = Inbox(spark, inbox), Store(spark, target)
-    received.receive(dump_lines, delivery_no)
+    valuation, zone = stored_valuation(store, valuation), store.setting("zone", zone)
+    received.receive_delivery(dump_lines, delivery_no)
 
     merged = overlay(ledger, received.accepted())
-    touched = materialize(touched_transactions(merged, received.accepted(after_batch=store.last_batch())))
+    touched = materialize(touched_transactions(merged, received.accepted(without=store.batches())))
     stored = store.read().join(touched, "tx_id", "left_semi")
-    compared = compare_versions(stored, condense(restrict(merged, touched), price_book, valuation))
+    compared = compare_versions(stored, condense(restrict(merged, touched), price_book, valuation, zone))
     changes = snapshot(compared, old_years=F.collect_set("old.year"), new_years=F.collect_set("new.year"))
 
-    if years := sorted({*changes.measures["old_years"], *changes.measures["new_years"]}):
+    years = sorted({*changes.measures["old_years"], *changes.measures["new_years"]})
+    if years or not store.has_batch(delivery_no):
         kept = store.read(years).join(changes.frame, "tx_id", "left_anti")
         revised = changes.frame.where("new IS NOT NULL").select("new.*")
-        store.replace(kept.unionByName(revised), years, batch_no=delivery_no)
+        store.replace(kept.unionByName(revised), years, batches=[delivery_no])
     return changes.frame.select("tx_id", "merge_status").where(F.col("merge_status") != "unchanged")
 
 
@@ -93,16 +103,18 @@ def store_prices(quotes: DataFrame, book: str) -> DataFrame:
     return stored.read()
 
 
-def reprice_years(price_lines: DataFrame, book: str, target: str, valuation: Valuation = PUBLISHED) -> DataFrame:
+def reprice_years(price_lines: DataFrame, book: str, target: str, valuation: Valuation | None = None) -> DataFrame:
     """Merge a raw price file into a stored price book, and restate the stored transactions by it.
 
     Only years with a changed price are rewritten. Returns the transactions whose price changed, with
-    their old and new price and value.
+    their old and new price and value. The store's own valuation applies, and another is refused.
     """
     spark = price_lines.sparkSession
     if not price_store(spark, book).exists():
         raise FileNotFoundError(f"no price book at {book}; the new file alone would misprice all other days")
-    store, quotes = Store(spark, target), store_prices(parse_prices(price_lines), book)
+    store = Store(spark, target)
+    valuation = stored_valuation(store, valuation)
+    quotes = store_prices(parse_prices(price_lines), book)
     stored_prices = materialize(store.read().select(*DATE_PARTS, "price").distinct())
     prices = materialize(daily_prices(stored_prices, quotes))
     years = years_in(stored_prices.join(prices, list(DATE_PARTS)).where(F.col("price") != valuation.price()))
@@ -119,20 +131,70 @@ def merge_users(tx_inputs: DataFrame, dump_lines: DataFrame, delivery_no: int, i
 
     Delivered rows only ever add to what is known, so users merge but never split. The ids that this
     ends are appended to the store ``<graph>/replaced_users``, each with the id that survives it.
-    The graph's edges are not updated, and can no longer be read with these users.
+    The graph's edges cannot be read again until ``merge_graph`` has caught them up.
     """
     spark = dump_lines.sparkSession
     received, users = Inbox(spark, inbox), user_store(spark, graph)
-    received.receive(dump_lines, delivery_no)
+    received.receive_delivery(dump_lines, delivery_no)
+    if delivery_no not in users.batches():
+        _store_users(_user_changes(tx_inputs, received, users, delivery_no), delivery_no, graph)
+    return users.read()
+
 
-    delivered = received.accepted(after_batch=users.last_batch())
-    all_inputs = tx_inputs.select("tx_id", "addr_id").union(received.accepted().tx_inputs.select("tx_id", "addr_id"))
+def merge_graph(
+    tx_inputs: DataFrame, tx_outputs: DataFrame, dump_lines: DataFrame, delivery_no: int, inbox: str, graph: str
+) -> DataFrame:
+    """``merge_users``, and the same for the graph's edges, which are returned.
+
+    Only the transactions that the delivery names, and those that paid a user whose id it ends, are
+    counted again. Edges that are missing, or that ``merge_users`` has left behind, are built anew.
+    """
+    spark = dump_lines.sparkSession
+    received, users, edges = Inbox(spark, inbox), user_store(spark, graph), edge_store(spark, graph)
+    received.receive_delivery(dump_lines, delivery_no)
+
+    def legs(deliveries: Collection[int], transactions: DataFrame | None = None) -> list[DataFrame]:
+        delivered = received.accepted(only=deliveries)
+        pairs = (tx_inputs, delivered.tx_inputs), (tx_outputs, delivered.tx_outputs)
+        sides = [old.union(new.select(old.columns)) for old, new in pairs]
+        if transactions is None:
+            return sides
+        return [materialize(lookup(side, transactions, "tx_id", "left_semi")) for side in sides]
+
+    # The edges are committed before the users, so a merge that was stopped may have left the users behind.
+    for stopped in sorted(edges.batches() - users.batches()):
+        _store_users(_user_changes(tx_inputs, received, users, stopped), stopped, graph)
+    merged, old_users = users.batches(), users.read()
+    if not edges.version or edges.batches() != merged:
+        edges.replace(user_edges(payments(*legs(merged), old_users)), batches=merged)
+    if delivery_no in merged:
+        return edges.read()
+
+    changes, delivered = _user_changes(tx_inputs, received, users, delivery_no), received.accepted(only=[delivery_no])
+    renamed = changes.where("user_id != old_user_id").select("addr_id")
+    touching = delivered.tx_inputs, delivered.tx_outputs, lookup(legs(merged)[1], renamed, "addr_id", "left_semi")
+    touched = materialize(reduce(DataFrame.union, (rows.select("tx_id") for rows in touching)).distinct())
+    new_users = old_users.join(changes, "addr_id", "left_anti").unionByName(changes.drop("old_user_id"))
+    withdrawn = payments(*legs(merged, touched), old_users)
+    added = payments(*legs({*merged, delivery_no}, touched), new_users)
+    edges.replace(revise_edges(edges.read(), withdrawn, added, _replaced_ids(changes)), batches=[delivery_no])
+    _store_users(changes, delivery_no, graph)
+    return edges.read()
+
+
+def _user_changes(tx_inputs: DataFrame, received: Inbox, users: KeyedStore, delivery_no: int) -> DataFrame:
+    delivered, so_far = received.accepted(only=[delivery_no]), received.accepted(only={*users.batches(), delivery_no})
+    all_inputs = tx_inputs.select("tx_id", "addr_id").union(so_far.tx_inputs.select("tx_id", "addr_id"))
     new_inputs = lookup(all_inputs, delivered.tx_inputs.select("tx_id").distinct(), "tx_id", "left_semi")
-    changes = materialize(merge_into_users(users.read(), new_inputs, delivered.tx_outputs))
+    return materialize(merge_into_users(users.read(), new_inputs, delivered.tx_outputs))
+
+
+def _replaced_ids(changes: DataFrame) -> DataFrame:
+    return changes.where("addr_id = old_user_id AND user_id != old_user_id").select("old_user_id", "user_id")
 
+
+def _store_users(changes: DataFrame, delivery_no: int, graph: str) -> None:
     # The pairs come first: once the users are updated, a second run could no longer find them.
-    ended = changes.where((F.col("addr_id") == F.col("old_user_id")) & (F.col("user_id") != F.col("old_user_id")))
-    pairs = ended.select("old_user_id", "user_id", F.lit(delivery_no).cast("bigint").alias("delivery_no"))
-    Store(spark, f"{graph}/replaced_users", partition_by=()).append(pairs, delivery_no)
-    users.upsert(changes.drop("old_user_id"), delivery_no)
-    return users.read()
+    pairs = _replaced_ids(changes).withColumn("delivery_no", F.lit(delivery_no).cast("bigint"))
+    Store(changes.sparkSession, f"{graph}/replaced_users", partition_by=()).append(pairs, delivery_no)
+    user_store(changes.sparkSession, graph).upsert(changes.drop("old_user_id"), delivery_no)

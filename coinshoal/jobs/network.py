@@ -10,17 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinshoal.functions.literals import small_frame
 from coinshoal.operators.communities import describe_users, inner_degrees, most_prolific, split_users
-from coinshoal.operators.graph.fluid import FluidSettings
+from coinshoal.operators.graph.fluid import FluidSettings, Split
 from coinshoal.operators.labels import label_users
-from coinshoal.operators.users import address_usage, addresses_of, cluster_addresses, payments, user_edges, user_ids
+from coinshoal.operators.users import (
+    address_usage,
+    addresses_of,
+    cluster_addresses,
+    payments,
+    user_edges,
+    user_ids,
+    valued_edges,
+)
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize
-from coinshoal.sources.store import KeyedStore
+from coinshoal.sources.store import KeyedStore, Store
 from coinshoal.sources.tables import write_table
 
-_EDGES = "src_user bigint, dst_user bigint, n_tx bigint"
 _MEMBERS = "user_id bigint, component_id bigint, community int, settled boolean"
-_RUN = "k int, seed bigint, max_sweeps int, tolerance double, n_sweeps int, n_restless bigint, stopped_changing boolean"
+_RUN = (
+    "k int, seed bigint, max_sweeps int, min_settled double, limit_size boolean, "
+    "n_sweeps int, n_unsettled bigint, n_restless bigint, stopped_changing boolean"
+)
 
 
 def user_store(spark: SparkSession, graph: str) -> KeyedStore:
@@ -28,11 +38,17 @@ def user_store(spark: SparkSession, graph: str) -> KeyedStore:
     return KeyedStore(spark, f"{graph}/users", key=["addr_id"])
 
 
+def edge_store(spark: SparkSession, graph: str) -> Store:
+    """A graph's table of who pays whom."""
+    return Store(spark, f"{graph}/edges", partition_by=())
+
+
 def read_edges(spark: SparkSession, graph: str) -> DataFrame:
-    """A graph's edges. Fails if a delivery has since replaced the users that they name."""
-    if user_store(spark, graph).last_batch() >= 0:
-        raise ValueError(f"deliveries have changed the users of {graph} since its edges were built; build a new graph")
-    return spark.read.schema(_EDGES).parquet(f"{graph}/edges")
+    """A graph's edges. Fails unless they reflect the same deliveries as its users."""
+    edges = edge_store(spark, graph)
+    if apart := sorted(edges.batches() ^ user_store(spark, graph).batches()):
+        raise ValueError(f"the users and edges of {graph} differ by the deliveries {apart}; run merge-graph")
+    return edges.read()
 
 
 def read_members(spark: SparkSession, communities: str) -> DataFrame:
@@ -52,7 +68,9 @@ def build_users(tx_inputs: DataFrame, tx_outputs: DataFrame, graph: str) -> Data
 def build_user_graph(tx_inputs: DataFrame, tx_outputs: DataFrame, graph: str) -> DataFrame:
     """Store the users and the edges of who pays whom, and return the edges."""
     users = build_users(tx_inputs, tx_outputs, graph)
-    return write_table(user_edges(payments(tx_inputs, tx_outputs, users)), f"{graph}/edges")
+    edges = edge_store(tx_inputs.sparkSession, graph)
+    edges.replace(user_edges(payments(tx_inputs, tx_outputs, users)))
+    return edges.read()
 
 
 def detect_communities(
@@ -60,8 +78,24 @@ def detect_communities(
 ) -> DataFrame:
     """Split each component of a stored graph. With ``weighted``, partners count by their transactions."""
     everyone = user_ids(user_store(spark, graph).read())
-    (split,) = split_users(read_edges(spark, graph), everyone, settings, weight="n_tx" if weighted else None)
-    run = small_frame(spark, [(*astuple(settings), split.n_sweeps, split.n_restless, split.stopped_changing)], _RUN)
+    (split,) = split_users(read_edges(spark, graph), everyone, settings, by="transactions" if weighted else "partners")
+    return _store_split(split, settings, target)
+
+
+def detect_coin_communities(
+    tx_inputs: DataFrame, tx_outputs: DataFrame, target: str, settings: FluidSettings = FluidSettings()
+) -> DataFrame:
+    """``detect_communities`` by the coins that partners exchange, which takes the legs rather than a stored graph."""
+    users = materialize(cluster_addresses(tx_inputs, tx_outputs))
+    edges = materialize(valued_edges(payments(tx_inputs, tx_outputs, users)))
+    (split,) = split_users(edges, user_ids(users), settings, by="coins")
+    return _store_split(split, settings, target)
+
+
+def _store_split(split: Split, settings: FluidSettings, target: str) -> DataFrame:
+    spark = split.members.sparkSession
+    outcome = split.n_sweeps, split.n_unsettled, split.n_restless, split.stopped_changing
+    run = small_frame(spark, [(*astuple(settings), *outcome)], _RUN)
     members, _ = concurrently(
         spark, lambda: write_table(split.members, f"{target}/members"), lambda: write_table(run, f"{target}/run")
     )
@@ -82,6 +116,6 @@ def community_report(
         lambda: materialize(most_prolific(inner_degrees(edges, read_members(spark, communities)))),
         lambda: materialize(label_users(users, address_book)),
     )
-    their_addresses = addresses_of(users, prolific.select("user_id"))
-    usage = write_table(address_usage(tx_inputs, tx_outputs, their_addresses), f"{target}/addresses")
+    their_addresses = materialize(addresses_of(users, prolific.select("user_id")))
+    usage = write_table(address_usage(tx_inputs, tx_outputs, their_addresses, few_users=True), f"{target}/addresses")
     return write_table(describe_users(prolific, usage, edges, user_labels), f"{target}/report")

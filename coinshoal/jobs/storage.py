@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from coinshoal.functions.dates import date_of_parts
 from coinshoal.functions.literals import small_frame
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.ranking import top_per_group
 from coinshoal.sources.store import Store, Years
 from coinshoal.sources.text_files import read_transactions_csv, write_transactions_csv
 
@@ -22,11 +21,6 @@ def read_year(spark: SparkSession, source: str, year: int) -> DataFrame:
     return Store(spark, source).read([year]).select(columns)
 
 
-def preview(transactions: DataFrame, n: int = 20) -> DataFrame:
-    """The first transactions of each year, to check a run by eye."""
-    return top_per_group(transactions, ["year"], ["tx_id"], n, "position").drop("position")
-
-
 def export_csv(transactions: DataFrame, target: str) -> DataFrame:
     """Write transactions as headerless CSV for other tools, and return them as read back."""
     write_transactions_csv(transactions, target)
@@ -73,7 +67,8 @@ def compact_years(
 
     The target may be the source: the compact years then take the place of the old ones in one commit.
     """
-    old, new = Store(spark, source), Store(spark, target)
+    old = Store(spark, source)
+    new = Store(spark, target, **old.settings())
     years = old.years() if years is None else years
     sizes = year_sizes(old, years).collect()
     n_slots = [min(size.n_files, math.ceil(size.n_bytes / file_bytes)) for size in sizes]

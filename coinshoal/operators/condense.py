@@ -1,5 +1,6 @@
 """Condensing: one row per transaction with its main sender, its recipients and its dollar value."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import SAT_PER_COIN
 from coinshoal.functions.dates import DATE_PARTS
-from coinshoal.operators.dating import block_calendar, date_transactions
+from coinshoal.operators.dating import block_calendar, date_transactions, days_of
 from coinshoal.operators.legs import both_sides, summarise_legs
 from coinshoal.operators.pricing import daily_prices
 from coinshoal.sources.tables import Ledger
@@ -47,26 +48,35 @@ PUBLISHED = Valuation(netting="pairwise", pricing="gated", whole_coins=True)
 CORRECTED = Valuation(netting="exact", pricing="asof", whole_coins=False)
 
 
-def condense(ledger: Ledger, price_book: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
+def condense(ledger: Ledger, price_book: DataFrame, valuation: Valuation = PUBLISHED, zone: str = "UTC") -> DataFrame:
     """Condense every transaction that has a known block, an input and an output.
 
     Beside ``usd`` and ``price`` the rows keep the exact ``net_sat`` and the ``coins`` that were
     valued, so that they can be priced again later.
     """
-    return _valued(_priced_summaries(ledger, price_book), valuation)
+    return _valued(_priced_summaries(ledger, price_book, zone), valuation)
 
 
 def condense_dated(
-    dated_inputs: DataFrame, dated_outputs: DataFrame, price_book: DataFrame, valuation: Valuation = PUBLISHED
+    dated_inputs: DataFrame,
+    dated_outputs: DataFrame,
+    years: Sequence[int],
+    price_book: DataFrame,
+    valuation: Valuation = PUBLISHED,
 ) -> DataFrame:
-    """``condense`` for inputs and outputs that are already dated and free of repeats."""
+    """``condense`` for inputs and outputs that are free of repeats and already dated, all within ``years``."""
     legs = both_sides(dated_inputs, dated_outputs, HEADER)
-    return condense_legs(legs, daily_prices(dated_inputs, price_book), valuation)
+    return condense_legs(legs, daily_prices(days_of(price_book.sparkSession, years), price_book), valuation)
 
 
 def condense_legs(dated_legs: DataFrame, prices: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
     """``condense`` for distinct legs that carry the ``HEADER`` columns, given their ``daily_prices``."""
-    return _valued(_with_prices(summarise_legs(dated_legs, HEADER, has_repeats=False), prices), valuation)
+    return condense_summaries(summarise_legs(dated_legs, HEADER, has_repeats=False), prices, valuation)
+
+
+def condense_summaries(summaries: DataFrame, prices: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
+    """``condense`` for rows of ``summarise_legs`` that carry the ``HEADER`` columns, given their ``daily_prices``."""
+    return _valued(_with_prices(summaries, prices), valuation)
 
 
 def reprice(transactions: DataFrame, prices: DataFrame, valuation: Valuation = PUBLISHED) -> DataFrame:
@@ -91,11 +101,11 @@ def valuation_gap(ledger: Ledger, price_book: DataFrame) -> DataFrame:
     )
 
 
-def _priced_summaries(ledger: Ledger, price_book: DataFrame) -> DataFrame:
+def _priced_summaries(ledger: Ledger, price_book: DataFrame, zone: str = "UTC") -> DataFrame:
     # Dating comes after the reduction, where tx_id is unique and the rows are partitioned by it.
     summaries = summarise_legs(both_sides(ledger.tx_inputs, ledger.tx_outputs))
-    dated = summaries.join(date_transactions(ledger.tx_overview, ledger.blocks).select(*HEADER), "tx_id")
-    return _with_prices(dated, daily_prices(block_calendar(ledger.blocks), price_book))
+    dated = summaries.join(date_transactions(ledger.tx_overview, ledger.blocks, zone).select(*HEADER), "tx_id")
+    return _with_prices(dated, daily_prices(block_calendar(ledger.blocks, zone), price_book))
 
 
 def _with_prices(dated_rows: DataFrame, prices: DataFrame) -> DataFrame:

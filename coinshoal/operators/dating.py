@@ -1,8 +1,11 @@
 """Dating: a transaction, and each of its legs, takes the date of its block."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from coinshoal.functions.dates import DATE_PARTS, calendar_date, date_parts
+from coinshoal.functions.literals import small_frame
 from coinshoal.operators.skew import lookup, per_key
 
 _HEADER = ("block_id", *DATE_PARTS, "n_inputs", "n_outputs")
@@ -14,6 +17,12 @@ def block_calendar(blocks: DataFrame, zone: str = "UTC") -> DataFrame:
     return dated.select("*", *date_parts("tx_date"))
 
 
+def days_of(spark: SparkSession, years: Sequence[int]) -> DataFrame:
+    """The year, month and day of every day of some years."""
+    days = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date"
+    return small_frame(spark, zip(years), "year int").selectExpr(days).select(*date_parts("date"))
+
+
 def date_transactions(tx_overview: DataFrame, blocks: DataFrame, zone: str = "UTC") -> DataFrame:
     """The overview with the columns of ``block_calendar``. Transactions of unknown blocks drop."""
     return lookup(tx_overview, block_calendar(blocks, zone), "block_id")
@@ -41,6 +50,5 @@ def date_outputs(tx_outputs: DataFrame, dated_transactions: DataFrame) -> DataFr
 
 
 def _date_legs(legs: DataFrame, dated_transactions: DataFrame, *leading: str) -> DataFrame:
-    # No sampling for hot keys here, which would parse a dump twice. Dating comes first so that, when
-    # only some years are wanted, only their legs are compared.
-    return with_dates(legs, dated_transactions, *_HEADER).select(*leading, *_HEADER, "addr_id", "value_sat").distinct()
+    dated = once_with_dates(legs.select(*leading, "addr_id", "value_sat"), dated_transactions, *_HEADER)
+    return dated.select(*leading, *_HEADER, "addr_id", "value_sat")

@@ -1,11 +1,11 @@
 """What delivered rows change in a ledger and in the transactions condensed from it."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinshoal.functions.amounts import wide
 from coinshoal.operators.skew import lookup
 from coinshoal.sources.schemas import DUMP_KEYS, TABLES, TRANSACTION_COLUMNS, column_types
 from coinshoal.sources.tables import Ledger
@@ -34,13 +34,6 @@ def touched_transactions(ledger: Ledger, delivered: Ledger) -> DataFrame:
     return reduce(DataFrame.union, (table.select("tx_id") for table in tables)).distinct()
 
 
-def restrict(ledger: Ledger, tx_ids: DataFrame) -> Ledger:
-    """The part of a ledger that belongs to some transactions."""
-    names = ("tx_overview", "tx_inputs", "tx_outputs")
-    chosen = tx_ids.select("tx_id")
-    return replace(ledger, **{name: lookup(getattr(ledger, name), chosen, "tx_id", "left_semi") for name in names})
-
-
 def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The condensed transactions that differ between two versions, with their ``old`` and ``new`` row.
 
@@ -58,3 +51,14 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     olds = before.select("tx_id", F.struct(*after.columns).alias("old"))
     news = after.select("tx_id", F.struct(*after.columns).alias("new"))
     return olds.join(news, "tx_id", "full").where(~old.eqNullSafe(new)).withColumn("merge_status", status)
+
+
+def differing_years(before: DataFrame, after: DataFrame) -> list[int]:
+    """The years in which two versions of condensed transactions differ in any row or column.
+
+    Each year is reduced to sums of two 64-bit hashes of its rows, so no row is shuffled.
+    """
+    row = F.to_json(F.struct(*TRANSACTION_COLUMNS))
+    sums = [F.count("*"), *(F.sum(wide(F.xxhash64(F.lit(salt), row))) for salt in (1, 2))]
+    old, new = (set(version.groupBy("year").agg(*sums).collect()) for version in (before, after))
+    return sorted({year for year, *_ in old ^ new})

@@ -42,6 +42,14 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(self.path(relative))
 
+    def move(self, relative: str, to: str) -> str:
+        """Give an entry another name within the folder, and return its new path. Never overwrites."""
+        target = self._resolve(to)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(relative), target):
+            raise OSError(f"cannot move {self.path(relative)} to {self.path(to)}")
+        return self.path(to)
+
     def remove(self, relative: str) -> None:
         """Remove an entry. Callers pass only names that they generated and wrote in this run."""
         self._fs.delete(self._resolve(relative), True)

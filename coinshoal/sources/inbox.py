@@ -1,5 +1,6 @@
 """The record of all delivered dump lines: a typed table per dump, and a quarantine."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ class Inbox:
     def receive(self, dump_lines: DataFrame, batch_no: int) -> None:
         """Validate a batch of lines and file each in its table.
 
-        Batches are numbered in rising order. A table that has the batch already is left alone, so a
-        call that was interrupted can be repeated.
+        Batches may come in any order. A table that has the batch already is left alone, so a call that
+        was interrupted can be repeated.
         """
         checked = _checked(dump_lines, batch_no).persist()
         try:
@@ -44,9 +45,20 @@ class Inbox:
         for table in self._tables.values():
             table.discard_own_leftovers()
 
-    def accepted(self, after_batch: int = -1) -> Ledger:
-        """The typed rows of all batches, or of the later ones. Keys may repeat, with different values."""
-        return Ledger(**{name: self._tables[name].read().where(F.col("batch_no") > after_batch) for name in DUMP_KEYS})
+    def receive_delivery(self, dump_lines: DataFrame, delivery_no: int) -> None:
+        """``receive`` for numbers that people choose: other lines under a number that is taken are refused."""
+        for name, rows in _route(_checked(dump_lines, delivery_no)).items():
+            if self._tables[name].has_batch(delivery_no):
+                filed = self._tables[name].read().where(F.col("batch_no") == delivery_no)
+                if not rows.drop("received_at").subtract(filed.drop("received_at")).isEmpty():
+                    raise ValueError(f"delivery {delivery_no} was received with other lines; give these a new number")
+        self.receive(dump_lines, delivery_no)
+
+    def accepted(self, only: Collection[int] | None = None, without: Collection[int] = ()) -> Ledger:
+        """The typed rows of all batches, or of some. Keys may repeat, with different values."""
+        batch_no = F.col("batch_no")
+        wanted = ~batch_no.isin(*without) if only is None else batch_no.isin(*set(only) - set(without))
+        return Ledger(**{name: self._tables[name].read().where(wanted) for name in DUMP_KEYS})
 
     def rejected(self) -> DataFrame:
         """The quarantined lines of all batches, with their reasons."""

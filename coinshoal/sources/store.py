@@ -7,17 +7,17 @@ A store is Snappy Parquet in one folder per year::
 
 Each write goes to folders of its own and becomes visible only when the next commit file lists them.
 A job that stops midway therefore changes nothing that readers see, and a job may read the years that
-it replaces. Files of earlier runs are never removed; ``Store.unused_folders`` names them for
-whatever retention policy applies. A store takes one writer at a time.
+it replaces. Files of earlier runs are never deleted; ``Store.retire_unused`` sets them aside where
+plain Parquet readers do not look. A store takes one writer at a time.
 """
 
 import json
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,26 +29,52 @@ Years = Sequence[int] | None
 GRACE_SECONDS = 3_600
 
 _WRITE_ID = "write_id"
+_RETIRED = "_retired"
 
 
 class YearsAlreadyStored(FileExistsError):
     """A job was asked to write years that its target holds already."""
 
 
+class SettingsMismatch(ValueError):
+    """A job's settings, such as its valuation, are not those that the stored rows were made with."""
+
+
 @dataclass
 class _Commit:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     complete_years: list[int] = field(default_factory=list)
-    batch_no: int = -1
+    batches: list[list[int]] = field(default_factory=list)
+    """The numbers of the batches that were applied, as the first and the last of each unbroken run."""
+    settings: dict = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "_Commit":
+        fields = json.loads(text)
+        # Version 0.1 recorded only the highest number.
+        if (highest := fields.pop("batch_no", -1)) >= 0:
+            fields["batches"] = [[0, highest]]
+        return cls(**fields)
 
     @property
     def file(self) -> str:
         return f"_commits/{self.number:010d}.json"
 
 
-def _year_of(folder: str) -> int:
+def _with_numbers(runs: Iterable[list[int]], numbers: Iterable[int]) -> list[list[int]]:
+    joined = []
+    for first, last in sorted([*runs, *([number, number] for number in numbers)]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
+
+
+def year_of(folder: str) -> int:
+    """The year of one of ``Store.folders``."""
     return int(folder.split("/")[0].removeprefix("year="))
 
 
@@ -58,9 +84,14 @@ def in_years(frame: DataFrame, years: Years) -> DataFrame:
 
 
 class Store:
-    """A table with atomic writes, partitioned by ``year`` and optional finer columns, or not at all."""
+    """A table with atomic writes, partitioned by ``year`` and optional finer columns, or not at all.
+
+    ``made_with`` are the settings that this object's rows depend on. The first write records them, and
+    a later one with other values is refused.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ("year",)):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ("year",), **made_with: object):
+        self._made_with = made_with
         self._spark = spark
         self._root = Folder(spark, root)
         self._partition_by = list(partition_by)
@@ -78,24 +109,43 @@ class Store:
 
     def years(self) -> list[int]:
         """The years that have rows."""
-        return sorted({_year_of(folder) for folder in self.folders()})
+        return sorted({year_of(folder) for folder in self.folders()})
 
     def complete_years(self) -> list[int]:
         """The years that were written to the end, including those that turned out to have no rows."""
         return self._latest().complete_years
 
-    def last_batch(self) -> int:
-        """The number of the last numbered batch, or -1. Batch numbers start at 0 or above and only rise."""
-        return self._latest().batch_no
+    def batches(self) -> set[int]:
+        """The numbers of the batches that were applied, in whatever order they came."""
+        return {number for first, last in self._latest().batches for number in range(first, last + 1)}
+
+    def has_batch(self, batch_no: int) -> bool:
+        return any(first <= batch_no <= last for first, last in self._latest().batches)
+
+    def settings(self) -> dict:
+        """The settings that the stored rows were made with."""
+        return self._latest().settings
+
+    def setting(self, name: str, wanted: object = None) -> object:
+        """One of ``settings``, which must equal ``wanted`` if that is given. If none is recorded, it must be given."""
+        recorded = self.settings().get(name, wanted)
+        if recorded is None:
+            raise SettingsMismatch(f"{self._root.location} has no {name} on record, so it must be given")
+        if wanted not in (None, recorded):
+            raise SettingsMismatch(f"{self._root.location} was made with the {name} {recorded}, not {wanted}")
+        return recorded
 
     def read(self, years: Years = None) -> DataFrame:
         """The current rows, of all years or some. Folders of other years are not even listed."""
-        schema, scan = self._scan(years)
-        return small_frame(self._spark, [], schema) if scan is None else scan.select(schema.names)
+        return self._read(lambda folder: years is None or year_of(folder) in years)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the current ``folders``."""
+        return self._read(set(folders).__contains__)
 
     def files(self, years: Years = None) -> DataFrame:
         """The current data files with their year, their size on the file system and their rows."""
-        _, scan = self._scan(years)
+        _, scan = self._scan(lambda folder: years is None or year_of(folder) in years)
         if scan is None:
             return small_frame(self._spark, [], "year int, file_path string, n_bytes bigint, n_rows bigint")
         files = scan.groupBy("year", "_metadata.file_path", F.col("_metadata.file_size").alias("n_bytes"))
@@ -131,24 +181,37 @@ class Store:
             raise FileNotFoundError(f"{self._root.location} lacks the years {missing}")
 
     def replace(
-        self, frame: DataFrame, years: Years = None, rebalance: bool = True, batch_no: int | None = None
+        self, frame: DataFrame, years: Years = None, rebalance: bool = True, batches: Iterable[int] = ()
     ) -> None:
-        """Swap some years, or the whole table, for the frame's rows. Other years keep their files."""
+        """Swap some years, or the whole table, for the frame's rows. Other years keep their files.
+
+        ``batches`` are recorded as applied in the same commit.
+        """
         commit = self._latest()
-        kept = [] if years is None else [name for name in commit.folders if _year_of(name) not in years]
+        kept = [] if years is None else [name for name in commit.folders if year_of(name) not in years]
         written = self._write(in_years(frame, years), rebalance)
-        self._publish(commit, frame.schema, kept + written, self._finished(years, written), batch_no)
+        self._publish(commit, frame.schema, kept + written, self._finished(years, written), batches)
 
-    def append(self, frame: DataFrame, batch_no: int | None = None) -> None:
-        """Add rows. A numbered batch is added exactly once, however often the call is repeated."""
-        if batch_no is None or batch_no > self.last_batch():
+    def append(self, frame: DataFrame, batch_no: int | None = None, instead_of: Sequence[str] = ()) -> None:
+        """Add rows, in place of some ``folders`` if any. A numbered batch is added exactly once."""
+        if batch_no is None or not self.has_batch(batch_no):
             commit = self._latest()
-            self._publish(commit, frame.schema, commit.folders + self._write(frame), batch_no=batch_no)
+            folders = [*set(commit.folders) - set(instead_of), *self._write(frame)]
+            self._publish(commit, frame.schema, folders, batches=[] if batch_no is None else [batch_no])
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced and half-written data that no new reader will open."""
-        current = set(self.folders())
-        return [self._root.path(name) for name in self._folders_of("*") if name not in current]
+        return [self._root.path(name) for name in self._unused()]
+
+    def retire_unused(self) -> list[str]:
+        """Set the ``unused_folders`` aside under ``_retired``, and return where they are now. Nothing is deleted.
+
+        A plain Parquet read of the store, or of a year's folder, then gives exactly the current rows.
+        Call it while no job writes the store or still reads an earlier state of it.
+        """
+        if not self.version:
+            raise FileNotFoundError(f"no store at {self._root.location}")
+        return [self._root.move(name, f"{_RETIRED}/{name}") for name in self._unused()]
 
     def discard_own_leftovers(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove what this object wrote and has since replaced, so that a long stream stays small.
@@ -164,14 +227,21 @@ class Store:
 
     def _latest(self) -> _Commit:
         files = self._root.glob("_commits/*.json")
-        return _Commit(**json.loads(self._root.read_text(files[-1]))) if files else _Commit()
+        return _Commit.parse(self._root.read_text(files[-1])) if files else _Commit()
+
+    def _unused(self) -> list[str]:
+        return sorted(set(self._folders_of("*")) - set(self.folders()))
 
-    def _scan(self, years: Years) -> tuple[StructType, DataFrame | None]:
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+        schema, scan = self._scan(wanted)
+        return small_frame(self._spark, [], schema) if scan is None else scan.select(schema.names)
+
+    def _scan(self, wanted: Callable[[str], bool]) -> tuple[StructType, DataFrame | None]:
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no store at {self._root.location}")
         schema = StructType.fromJson(commit.schema)
-        paths = [self._root.path(name) for name in commit.folders if years is None or _year_of(name) in years]
+        paths = [self._root.path(name) for name in commit.folders if wanted(name)]
         reader = self._spark.read.schema(schema).option("basePath", self._root.location)
         return schema, reader.parquet(*paths) if paths else None
 
@@ -181,9 +251,11 @@ class Store:
     def _finished(self, years: Years, written: list[str]) -> Sequence[int]:
         if years is not None:
             return years
-        return [_year_of(name) for name in written] if self._partition_by else []
+        return [year_of(name) for name in written] if self._partition_by else []
 
     def _write(self, frame: DataFrame, rebalance: bool = True) -> list[str]:
+        for name, value in self._made_with.items():
+            self.setting(name, value)
         write_id = f"w{uuid4().hex}"
         if rebalance and self._partition_by:
             # A large year is split over many tasks, and a small one is not scattered over many files.
@@ -201,7 +273,7 @@ class Store:
         schema: StructType,
         folders: list[str],
         finished: Iterable[int] = (),
-        batch_no: int | None = None,
+        batches: Iterable[int] = (),
     ) -> None:
         shares_files = not set(previous.folders).isdisjoint(folders)
         if shares_files and StructType.fromJson(previous.schema).simpleString() != schema.simpleString():
@@ -211,7 +283,8 @@ class Store:
             schema=schema.jsonValue(),
             folders=sorted(folders),
             complete_years=sorted({*previous.complete_years, *finished}),
-            batch_no=previous.batch_no if batch_no is None else max(batch_no, previous.batch_no),
+            batches=_with_numbers(previous.batches, batches),
+            settings={**self._made_with, **previous.settings},
         )
         self._root.publish_text(commit.file, json.dumps(asdict(commit)))
         self._made_here.add(commit.file)
@@ -222,14 +295,27 @@ def years_in(frame: DataFrame) -> list[int]:
     return sorted(row.year for row in frame.select("year").distinct().collect())
 
 
+def _newest(column: str) -> Column:
+    return F.max_by(column, "layer")
+
+
 class KeyedStore:
     """A table with one current row per key.
 
     An upsert writes only the changed rows, and reading picks each key's newest one. The changes are
-    folded into one table again once ``max_layers`` of them have piled up.
+    folded into one table again once ``max_layers`` of them have piled up. A column named in ``combine``
+    is instead the aggregate, such as the sum, of all values that were upserted for the key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], max_layers: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        max_layers: int = 16,
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
+        self._combine = combine or {}
         self._store = Store(spark, root, partition_by=())
         self._key = list(key)
         self._max_layers = max_layers
@@ -237,20 +323,20 @@ class KeyedStore:
     def exists(self) -> bool:
         return self._store.version > 0
 
-    def last_batch(self) -> int:
-        return self._store.last_batch()
+    def batches(self) -> set[int]:
+        return self._store.batches()
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
         self._store.create(schema)
 
     def read(self) -> DataFrame:
-        """The newest row of each key."""
+        """The current row of each key."""
         layers = self._store.read()
         columns = [name for name in layers.columns if name != "layer"]
         if len(self._store.folders()) <= 1:
             return layers.select(columns)
-        values = [F.max_by(name, "layer").alias(name) for name in columns if name not in self._key]
+        values = [self._combine.get(name, _newest)(name).alias(name) for name in columns if name not in self._key]
         return layers.groupBy(self._key).agg(*values).select(columns)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:

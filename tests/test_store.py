@@ -4,7 +4,7 @@ import pytest
 
 from coinshoal.functions.literals import small_frame
 from coinshoal.sources.scratch import shared_folder, snapshot
-from coinshoal.sources.store import KeyedStore, Store, YearsAlreadyStored
+from coinshoal.sources.store import KeyedStore, SettingsMismatch, Store, YearsAlreadyStored
 from tests.comparing import assert_rows
 
 
@@ -69,6 +69,35 @@ def test_a_batch_is_appended_once(store, frame):
     assert_rows(store.read([2010]).select("id"), [(1,), (10,), (11,)])
 
 
+def test_batches_may_come_in_any_order(store, frame):
+    for batch_no in (7, 2, 7, 3, 2):
+        store.append(frame((10 + batch_no, 2010, "batch")), batch_no)
+    assert_rows(store.read([2010]).select("id"), [(1,), (12,), (13,), (17,)])
+    assert store.batches() == {2, 3, 7} and not store.has_batch(4)
+
+
+def test_rows_made_with_other_settings_are_refused(spark, tmp_path, frame):
+    Store(spark, str(tmp_path), zone="Asia/Tokyo").add(frame((1, 2010, "")))
+    with pytest.raises(SettingsMismatch, match="Asia/Tokyo"):
+        Store(spark, str(tmp_path), zone="UTC").add(frame((2, 2011, "")))
+    with pytest.raises(SettingsMismatch, match="no valuation on record"):
+        Store(spark, str(tmp_path)).setting("valuation")
+    assert Store(spark, str(tmp_path)).setting("zone") == "Asia/Tokyo"
+
+
+def test_after_retiring_a_plain_read_gives_the_current_rows_and_no_file_is_lost(spark, store, tmp_path, frame, power_cut):
+    store.replace(frame((1, 2010, "revised")), [2010])
+    with power_cut(""):
+        store.replace(frame((2, 2011, "lost")), [2011])
+    files = sorted(file.name for file in tmp_path.rglob("part-*"))
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+
+    assert len(Store(spark, str(tmp_path)).retire_unused()) == 2 and store.retire_unused() == []
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id", "year", "note"), store.read())
+    assert_rows(spark.read.parquet(str(tmp_path / "year=2010")).select("note"), [("revised",)])
+    assert sorted(file.name for file in tmp_path.rglob("part-*")) == files
+
+
 def test_only_leftovers_of_the_same_object_are_removed(spark, store, tmp_path, frame):
     later = Store(spark, str(tmp_path))
     for note in ("second", "third"):
