@@ -2,6 +2,7 @@
 
 Each job keeps its table and its checkpoint together under one target. Started again on the same
 target, it goes on where it stopped and neither loses nor repeats a row. No row is ever too late, so
-the jobs use no watermark; those that drop repeated rows remember every key, and at scale should run
-on the RocksDB state store.
+the jobs use no watermark and hold no state in memory. What they must remember lies in tables, and so do
+the tables at rest, which are laid out by ``tx_id`` when a job starts. Of both, a batch opens only the
+files around its own ids.
 """

@@ -1,7 +1,5 @@
 """Watching arrivals for very large transactions and for payments to reported addresses."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +8,16 @@ from pyspark.sql.types import StructType
 from coinshoal.functions.centroids import BIG_FISH
 from coinshoal.functions.dates import utc_time
 from coinshoal.jobs.classify import load_model
-from coinshoal.operators.condense import PUBLISHED, Valuation, condense
-from coinshoal.operators.dating import date_transactions, with_dates
+from coinshoal.jobs.condense import stored_valuation
+from coinshoal.operators.condense import HEADER, PUBLISHED, Valuation, condense_summaries
+from coinshoal.operators.dating import block_calendar, date_transactions, with_dates
 from coinshoal.operators.labels import reports
-from coinshoal.operators.revisions import restrict
+from coinshoal.operators.legs import both_sides, summarise_legs
+from coinshoal.operators.pricing import daily_prices
 from coinshoal.operators.skew import lookup, not_yet_in
+from coinshoal.sources.id_ranges import Batch, History, SortedTable
 from coinshoal.sources.schemas import column_types
-from coinshoal.sources.scratch import materialize, snapshot
+from coinshoal.sources.scratch import materialize
 from coinshoal.sources.store import Store
 from coinshoal.sources.tables import Ledger
 from coinshoal.streaming.feeds import start
@@ -39,18 +40,24 @@ def watch_big_fish(
 ) -> StreamingQuery:
     """Raise each arriving transaction that the previous year's stored model calls a Big Fish.
 
-    The ledger's ``tx_overview`` is the stream; its other tables are at rest.
+    The ledger's ``tx_overview`` is the stream; its other tables are at rest. Their legs are netted
+    once, when the job starts. Models that were fitted under another valuation are refused.
     """
     spark = price_book.sparkSession
     model, alerts = load_model(spark, models), alert_store(spark, target)
-
-    def big_fish(arrivals: DataFrame) -> DataFrame:
-        part = replace(restrict(ledger, arrivals), tx_overview=arrivals)
-        classified = model.assign(condense(part, price_book, valuation), years_back=1)
+    stored_valuation(Store(spark, f"{models}/models"), valuation)
+    # An alert names no recipients, so their lists are not gathered.
+    netted = summarise_legs(both_sides(ledger.tx_inputs, ledger.tx_outputs)).withColumn("out_addrs", F.lit(""))
+    summaries, prices = SortedTable(netted), materialize(daily_prices(block_calendar(ledger.blocks), price_book))
+
+    def big_fish(batch: Batch) -> DataFrame:
+        dated = summaries.around(batch).join(date_transactions(batch.rows, ledger.blocks).select(*HEADER), "tx_id")
+        classified = model.assign(condense_summaries(dated, prices, valuation), years_back=1)
         return classified.where(F.col("class_name") == BIG_FISH).select(*column_types(_BIG_FISH_ALERTS))
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
-        alerts.append(big_fish(arrivals), batch_no)
+        with Batch.of(arrivals) as batch:
+            alerts.append(big_fish(batch), batch_no)
         alerts.discard_own_leftovers()
 
     alerts.create(StructType.fromDDL(_BIG_FISH_ALERTS))
@@ -70,20 +77,21 @@ def watch_labelled_payments(
     A report without a time has always been in force. Repeated outputs are recognised from the hits
     that are stored already, so the job keeps no state for the many outputs that hit nothing.
     """
-    hits, dated = alert_store(outputs.sparkSession, target), date_transactions(tx_overview, blocks)
+    times = date_transactions(tx_overview, blocks).select("tx_id", "block_ts")
+    hits, dated = History(alert_store(outputs.sparkSession, target)), SortedTable(times)
     since = F.when(F.bool_and(F.col("reported_at").isNotNull()), F.min("reported_at"))
     watched = materialize(reports(address_book).groupBy("addr_id", "addr_label").agg(since.alias("since")))
 
-    def reported(arrivals: DataFrame) -> DataFrame:
-        timed = with_dates(lookup(arrivals, watched, "addr_id"), dated, "block_ts")
+    def reported(labelled: DataFrame, transactions: DataFrame) -> DataFrame:
+        timed = with_dates(labelled, transactions, "block_ts")
         in_force = timed.where(F.col("since").isNull() | (F.col("since") <= utc_time("block_ts")))
         return in_force.select("tx_id", "seq", "addr_label", "addr_id", "value_sat", "block_ts")
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
-        found = snapshot(reported(arrivals).distinct())
-        hits.append(not_yet_in(found.frame, hits.read(), ["tx_id", "seq", "addr_label"]), batch_no)
-        hits.discard_own_leftovers()
-        found.discard()
+        with Batch.of(lookup(arrivals, watched, "addr_id").distinct()) as batch:
+            fresh = not_yet_in(batch.rows, hits.around(batch), ["tx_id", "seq", "addr_label"])
+            hits.store.append(reported(fresh, dated.around(batch)), batch_no)
+        hits.store.discard_own_leftovers()
 
-    hits.create(reported(outputs).schema)
+    hits.store.create(reported(lookup(outputs, watched, "addr_id"), times).schema)
     return start(outputs.writeStream.foreachBatch(take_batch), target, interval)

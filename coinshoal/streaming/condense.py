@@ -1,5 +1,7 @@
 """Condensing each transaction as soon as all its legs have arrived."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +11,15 @@ from coinshoal.operators.dating import block_calendar, date_transactions, with_d
 from coinshoal.operators.legs import both_sides, is_input
 from coinshoal.operators.pricing import daily_prices
 from coinshoal.operators.skew import lookup, not_yet_in
+from coinshoal.sources.id_ranges import Batch, History, SortedTable
 from coinshoal.sources.scratch import materialize, snapshot
 from coinshoal.sources.store import Store
 from coinshoal.streaming.feeds import start
 
 
-def transaction_store(spark: SparkSession, target: str) -> Store:
+def transaction_store(spark: SparkSession, target: str, **made_with: object) -> Store:
     """The transactions that ``condense_stream`` has completed."""
-    return Store(spark, f"{target}/transactions")
+    return Store(spark, f"{target}/transactions", **made_with)
 
 
 def condense_stream(
@@ -35,33 +38,36 @@ def condense_stream(
     any size is thus spread over tasks, and nothing is kept for it once it is written: a late repeat of
     one of its legs is recognised from the written years. Legs that ``tx_overview`` does not declare drop.
     """
-    spark = inputs.sparkSession
-    done, waiting = transaction_store(spark, target), Store(spark, f"{target}/waiting", partition_by=())
-    dated = date_transactions(tx_overview, blocks)
-    prices = materialize(daily_prices(block_calendar(blocks), price_book))
+    spark, header = inputs.sparkSession, [*HEADER[1:], "n_inputs", "n_outputs"]
+    done = History(transaction_store(spark, target, valuation=asdict(valuation), zone="UTC"))
+    waiting = History(Store(spark, f"{target}/waiting", partition_by=()))
+    overview = date_transactions(tx_overview, blocks).where("n_inputs > 0 AND n_outputs > 0").select("tx_id", *header)
+    dated, prices = SortedTable(overview), materialize(daily_prices(block_calendar(blocks), price_book))
 
-    def declared(legs: DataFrame) -> DataFrame:
-        known = with_dates(legs, dated, *HEADER[1:], "n_inputs", "n_outputs").where("n_inputs > 0 AND n_outputs > 0")
+    def declared(legs: DataFrame, transactions: DataFrame) -> DataFrame:
         n_on_side = F.when(is_input(), F.col("n_inputs")).otherwise(F.col("n_outputs"))
-        return known.where((F.col("seq") >= 0) & (F.col("seq") < n_on_side))
+        return with_dates(legs, transactions, *header).where((F.col("seq") >= 0) & (F.col("seq") < n_on_side))
 
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
-        if batch_no <= waiting.last_batch():
+        if waiting.store.has_batch(batch_no):
             return
-        legs = snapshot(declared(arrivals).union(waiting.read()).distinct())
+        with Batch.of(arrivals) as batch:
+            nearby, written = waiting.folders_around(batch), done.around(batch)
+            arrived = declared(batch.rows, dated.around(batch))
+            legs = snapshot(arrived.union(waiting.store.read_folders(nearby)).distinct())
         tally = legs.frame.groupBy("tx_id").agg(F.expr("count(*) - max(n_inputs) = max(n_outputs) AS complete"))
-        unfinished = snapshot(not_yet_in(tally, done.read(), ["tx_id"]))
+        unfinished = snapshot(not_yet_in(tally, written, ["tx_id"]))
         complete = lookup(legs.frame, unfinished.frame.where("complete"), "tx_id", "left_semi")
         incomplete = lookup(legs.frame, unfinished.frame.where("NOT complete"), "tx_id", "left_semi")
         # After a stop between these commits the batch comes again, and finds its complete transactions done.
-        done.append(condense_legs(complete, prices, valuation), batch_no)
-        waiting.replace(incomplete, batch_no=batch_no)
-        done.discard_own_leftovers()
-        waiting.discard_own_leftovers()
+        done.store.append(condense_legs(complete, prices, valuation), batch_no)
+        waiting.store.append(incomplete, batch_no, instead_of=nearby)
+        done.store.discard_own_leftovers()
+        waiting.store.discard_own_leftovers()
         legs.discard()
         unfinished.discard()
 
     stream = both_sides(inputs, outputs)
-    waiting.create(declared(stream).schema)
-    done.create(condense_legs(waiting.read(), prices, valuation).schema)
+    waiting.store.create(declared(stream, overview).schema)
+    done.store.create(condense_legs(waiting.store.read_folders([]), prices, valuation).schema)
     return start(stream.writeStream.foreachBatch(take_batch), target, interval)

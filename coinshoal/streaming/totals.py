@@ -1,77 +1,98 @@
 """Running totals, upserted into a table after every batch."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from coinshoal.functions.amounts import sum_where
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.dating import block_calendar
+from coinshoal.operators.dating import date_transactions
 from coinshoal.operators.legs import both_sides, is_input
-from coinshoal.sources.scratch import snapshot
-from coinshoal.sources.store import KeyedStore
+from coinshoal.operators.skew import lookup, not_yet_in
+from coinshoal.sources.id_ranges import Batch, History, SortedTable
+from coinshoal.sources.store import KeyedStore, Store
 from coinshoal.streaming.feeds import start
 
+_ACTIVITY = "tx_date date, n_outputs bigint, total_sat bigint, max_sat bigint, minted_sat bigint"
+_BALANCES = "addr_id bigint, received_sat bigint, spent_sat bigint, balance_sat bigint, n_legs bigint"
+
 
 def activity_table(spark: SparkSession, target: str) -> KeyedStore:
     """The daily totals that ``track_daily_activity`` keeps."""
-    return KeyedStore(spark, f"{target}/days", key=["tx_date"])
+    combine = {"n_outputs": F.sum, "total_sat": F.sum, "max_sat": F.max, "minted_sat": F.sum}
+    return KeyedStore(spark, f"{target}/days", key=["tx_date"], combine=combine)
 
 
 def balance_table(spark: SparkSession, target: str) -> KeyedStore:
     """The balances that ``track_balances`` keeps."""
-    return KeyedStore(spark, f"{target}/balances", key=["addr_id"])
+    combine = dict.fromkeys(("received_sat", "spent_sat", "balance_sat", "n_legs"), F.sum)
+    return KeyedStore(spark, f"{target}/balances", key=["addr_id"], combine=combine)
 
 
 def track_daily_activity(
     outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each day's number of outputs, their sum, the largest one and the sum of minted ones."""
-    days = activity_table(outputs.sparkSession, target)
-
-    def add_batch(fresh: DataFrame, batch_no: int) -> None:
-        # The batch is read even if it was added before a restart, since reading it saves the stream's state.
-        added = snapshot(_daily_totals(fresh, tx_overview, blocks))
-        so_far = days.read().join(added.frame, "tx_date", "left_semi")
-        days.upsert(_summed_by(added.frame.union(so_far), "tx_date"), batch_no)
-        days.discard_own_leftovers()
-        added.discard()
-
-    days.create(_daily_totals(outputs, tx_overview, blocks).schema)
-    return start(outputs.dropDuplicates(["tx_id", "seq"]).writeStream.foreachBatch(add_batch), target, interval)
-
-
-def _daily_totals(outputs: DataFrame, tx_overview: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Sum before each join, so that no key is hot: a stream with state gets no adaptive skew handling."""
-    transactions = outputs.groupBy("tx_id").agg(
-        *named(n_outputs="count(*)", total_sat="sum(value_sat)", max_sat="max(value_sat)")
+    dated = SortedTable(date_transactions(tx_overview, blocks).select("tx_id", "tx_date", "n_inputs"))
+    totals = named(
+        n_outputs="count(*)",
+        total_sat="sum(value_sat)",
+        max_sat="max(value_sat)",
+        minted_sat="sum(if(n_inputs = 0, value_sat, 0))",
     )
-    placed = transactions.join(tx_overview.select("tx_id", "block_id", "n_inputs"), "tx_id")
-    per_block = _summed_by(placed.selectExpr("*", "if(n_inputs = 0, total_sat, 0) AS minted_sat"), "block_id")
-    return _summed_by(per_block.join(block_calendar(blocks), "block_id"), "tx_date")
 
+    def per_day(fresh: Batch) -> DataFrame:
+        return lookup(fresh.rows, dated.around(fresh), "tx_id").groupBy("tx_date").agg(*totals)
 
-def _summed_by(totals: DataFrame, key: str) -> DataFrame:
-    combine = {"n_outputs": F.sum, "total_sat": F.sum, "max_sat": F.max, "minted_sat": F.sum}
-    return totals.groupBy(key).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+    days = activity_table(outputs.sparkSession, target)
+    days.create(StructType.fromDDL(_ACTIVITY))
+    return _add_up(outputs, ["tx_id", "seq"], per_day, days, target, interval)
 
 
 def track_balances(inputs: DataFrame, outputs: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Keep what each address has received and spent, its balance and its number of legs."""
-    once = both_sides(inputs, outputs).where(F.col("addr_id").isNotNull()).dropDuplicates(["tx_id", "is_input", "seq"])
     received, spent = sum_where(~is_input(), "value_sat"), sum_where(is_input(), "value_sat")
-    balances = once.groupBy("addr_id").agg(
-        received.alias("received_sat"),
-        spent.alias("spent_sat"),
-        (received - spent).alias("balance_sat"),
-        F.count("*").alias("n_legs"),
-    )
-    table = balance_table(inputs.sparkSession, target)
-
-    def upsert(changed: DataFrame, _batch_no: int) -> None:
-        # A batch brings the whole new balances of the addresses it touched, so writing it twice is harmless.
-        table.upsert(changed)
-        table.discard_own_leftovers()
 
-    table.create(balances.schema)
-    return start(balances.writeStream.outputMode("update").foreachBatch(upsert), target, interval)
+    def per_address(fresh: Batch) -> DataFrame:
+        return fresh.rows.groupBy("addr_id").agg(
+            received.alias("received_sat"),
+            spent.alias("spent_sat"),
+            (received - spent).alias("balance_sat"),
+            F.count("*").alias("n_legs"),
+        )
+
+    balances = balance_table(inputs.sparkSession, target)
+    balances.create(StructType.fromDDL(_BALANCES))
+    legs = both_sides(inputs, outputs).where(F.col("addr_id").isNotNull())
+    return _add_up(legs, ["tx_id", "is_input", "seq"], per_address, balances, target, interval)
+
+
+def _add_up(
+    stream: DataFrame,
+    key: Sequence[str],
+    summarise: Callable[[Batch], DataFrame],
+    totals: KeyedStore,
+    target: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Add to ``totals`` the summary of each batch's rows whose key no earlier batch had."""
+    seen = History(Store(stream.sparkSession, f"{target}/seen", partition_by=()))
+
+    def take_batch(arrivals: DataFrame, batch_no: int) -> None:
+        if batch_no and not seen.store.has_batch(batch_no - 1):
+            raise RuntimeError(f"{target} lacks the keys of earlier batches, so repeats would count twice")
+        with (
+            Batch.of(arrivals.distinct()) as batch,
+            batch.subset(not_yet_in(batch.rows, seen.around(batch), key)) as fresh,
+        ):
+            # After a stop between these commits the batch comes again, and the totals skip it by its number.
+            totals.upsert(summarise(fresh), batch_no)
+            seen.store.append(fresh.rows.select(*key), batch_no)
+        totals.discard_own_leftovers()
+        seen.store.discard_own_leftovers()
+
+    seen.store.create(stream.select(*key).schema)
+    return start(stream.writeStream.foreachBatch(take_batch), target, interval)

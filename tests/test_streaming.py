@@ -5,8 +5,10 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from coinshoal.operators.kmeans import Fit, model_table
+from coinshoal.sources import id_ranges
 from coinshoal.sources.inbox import Inbox
 from coinshoal.sources.store import Store
 from coinshoal.sources.tables import read_ledger, read_table, read_tables
@@ -131,3 +133,43 @@ def test_a_report_is_in_force_from_its_very_moment(spark, worked_dir, feeds, tar
         alerts.watch_labelled_payments(feeds["tx_outputs"], *at_rest, address_book, target).awaitTermination()
         hits = alerts.alert_store(spark, target).read()
         assert_rows(hits.select("tx_id", "seq", "addr_label"), [(2, 0, "dice"), (2, 0, "theft")])
+
+
+@pytest.mark.parametrize("job", ["condense", "activity", "balances", "payments", "big fish"])
+def test_a_small_batch_opens_no_file_of_other_transactions(spark, worked_dir, tmp_path, feeds, target, monkeypatch, job):
+    monkeypatch.setattr(id_ranges, "ROWS_PER_FILE", 1)
+    overview, blocks, prices = read_tables(spark, worked_dir, "tx_overview", "blocks", "price_book")
+    book = table(spark, "address_book", [(address, "dice", None, None, None) for address in (11, 16)])
+    Store(spark, f"{tmp_path}/models").add(model_table(spark, [Fit.starting_at(2011, [1, 2, 3, 4, 5])]))
+
+    def deliver(*tx_ids: int) -> None:
+        # Only first inputs arrive, so transaction 3 is left waiting.
+        tables = {"tx_inputs": [row for row in INPUTS if row[1] == 0], "tx_outputs": OUTPUTS, "tx_overview": TABLES["tx_overview"]}
+        feeds.deliver(**{name: [row for row in rows if row[0] in tx_ids] for name, rows in tables.items()})
+
+    deliver(2, 3)
+    inputs, outputs = feeds["tx_inputs"], feeds["tx_outputs"]
+    arriving = replace(read_ledger(spark, worked_dir), tx_overview=feeds["tx_overview"])
+    start, *arguments = {
+        "condense": (condense.condense_stream, inputs, outputs, overview, blocks, prices),
+        "activity": (totals.track_daily_activity, outputs, overview, blocks),
+        "balances": (totals.track_balances, inputs, outputs),
+        "payments": (alerts.watch_labelled_payments, outputs, overview, blocks, book),
+        "big fish": (alerts.watch_big_fish, arriving, prices, str(tmp_path)),
+    }[job]
+
+    query, opened, read = start(*arguments, target, interval="100 milliseconds"), set(), DataFrameReader.parquet
+    try:
+        query.processAllAvailable()
+        # What a batch writes is measured once by the next, so an empty one goes between.
+        deliver()
+        query.processAllAvailable()
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths))
+            deliver(6)
+            query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
+    finally:
+        query.stop()
+    lasting = [path for path in opened if "/step-" not in path]
+    assert opened and all(row.tx_id == 6 for path in lasting for row in spark.read.parquet(path).collect())
