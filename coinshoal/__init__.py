@@ -9,4 +9,4 @@ The layers, from the bottom up:
 * ``plans``: ready-made questions over a folder of ledger tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,16 +8,16 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coinshoal import plans
-from coinshoal.jobs import build, deliveries, network, storage
+from coinshoal.jobs import accounts, build, deliveries, network, storage
 from coinshoal.jobs.backfill import backfill, backfill_summary
-from coinshoal.jobs.classify import classify_years
+from coinshoal.jobs.classify import classify_years, refit_revised_years
 from coinshoal.jobs.condense import condense_years
+from coinshoal.jobs.watchlist import build_watchlist
 from coinshoal.operators.condense import CORRECTED, PUBLISHED, Valuation
 from coinshoal.operators.graph.fluid import FluidSettings
 from coinshoal.session import build_session
@@ -47,6 +47,7 @@ _OPTIONS = {
     dict | None: {"type": json.loads, "metavar": "JSON"},
     Years: {"type": int, "nargs": "+"},
     Valuation: {"type": _valuation, "metavar": "|".join(_VALUATIONS)},
+    Valuation | None: {"type": _valuation, "metavar": "|".join(_VALUATIONS)},
 }
 _COMMANDS: dict[str, Callable] = {}
 
@@ -83,6 +84,12 @@ def _classify(spark, source: str, target: str, years: Years = None, starts: dict
     return classify_years(spark, source, target, years, {int(year): start for year, start in (starts or {}).items()})
 
 
+@_command("refit")
+def _refit(spark, source: str, target: str):
+    """Fit the spending classes again for the years that deliveries or prices have changed."""
+    return f"Refitted years: {refit_revised_years(spark, source, target)}"
+
+
 @_command("backfill")
 def _backfill(
     spark,
@@ -118,6 +125,12 @@ def _compact(spark, source: str, target: str, years: Years = None):
     return storage.compact_years(spark, source, target, years)
 
 
+@_command("retire")
+def _retire(spark, store: str):
+    """Set a yearly store's replaced folders aside, so that plain Parquet readers see each row once."""
+    return "\n".join(Store(spark, store).retire_unused())
+
+
 @_command("export")
 def _export(spark, source: str, target: str, years: Years = None):
     """Export stored transactions as CSV."""
@@ -125,8 +138,8 @@ def _export(spark, source: str, target: str, years: Years = None):
 
 
 @_command("merge-delivery")
-def _merge_delivery(spark, data: str, delivery_no: int, inbox: str, target: str, valuation: Valuation = PUBLISHED):
-    """Upsert the table dump_lines into stored transactions."""
+def _merge_delivery(spark, data: str, delivery_no: int, inbox: str, target: str, valuation: Valuation | None = None):
+    """Upsert the table dump_lines into stored transactions, under the store's own valuation and zone."""
     prices, lines = read_tables(spark, data, "price_book", "dump_lines")
     return deliveries.merge_delivery(read_ledger(spark, data), prices, lines, delivery_no, inbox, target, valuation)
 
@@ -138,7 +151,7 @@ def _store_prices(spark, prices: str, book: str):
 
 
 @_command("reprice")
-def _reprice(spark, data: str, book: str, target: str, valuation: Valuation = PUBLISHED):
+def _reprice(spark, data: str, book: str, target: str, valuation: Valuation | None = None):
     """Merge the table price_lines into a stored price book, and restate stored transactions."""
     return deliveries.reprice_years(read_table(spark, data, "price_lines"), book, target, valuation)
 
@@ -155,10 +168,17 @@ def _merge_users(spark, data: str, delivery_no: int, inbox: str, graph: str):
     return deliveries.merge_users(*read_tables(spark, data, "tx_inputs", "dump_lines"), delivery_no, inbox, graph)
 
 
+@_command("merge-graph")
+def _merge_graph(spark, data: str, delivery_no: int, inbox: str, graph: str):
+    """Update a graph's stored users and edges with the table dump_lines."""
+    tables = read_tables(spark, data, "tx_inputs", "tx_outputs", "dump_lines")
+    return deliveries.merge_graph(*tables, delivery_no, inbox, graph)
+
+
 @_command("communities")
 def _communities(spark, graph: str, target: str, settings: dict | None = None, weighted: bool = False):
-    """Split a stored graph into communities; settings may give k, seed, max_sweeps and tolerance."""
-    return network.detect_communities(spark, graph, target, replace(FluidSettings(), **(settings or {})), weighted)
+    """Split a stored graph into communities; settings may give k, seed, max_sweeps, min_settled and limit_size."""
+    return network.detect_communities(spark, graph, target, FluidSettings(**(settings or {})), weighted)
 
 
 @_command("report")
@@ -168,6 +188,32 @@ def _report(spark, data: str, graph: str, communities: str, target: str):
     return network.community_report(*tables, graph, communities, target)
 
 
+@_command("watchlist")
+def _watchlist(spark, data: str, target: str, settings: dict | None = None):
+    """List every address that spending, wealth, activity or its community singles out."""
+    books = read_tables(spark, data, "price_book", "address_book")
+    return build_watchlist(read_ledger(spark, data), *books, target, FluidSettings(**(settings or {})))
+
+
+@_command("statements")
+def _statements(spark, data: str, graph: str, target: str):
+    """Write the account statement of every user of a stored graph."""
+    users, prices = network.user_store(spark, graph).read(), read_table(spark, data, "price_book")
+    return accounts.write_statements(read_ledger(spark, data), users, prices, target)
+
+
+@_command("look-up")
+def _look_up(spark, statements: str, users: str):
+    """Show the stored statements of the users in a Parquet table with the column user_id."""
+    return accounts.read_statements(statements, spark.read.parquet(users)).orderBy("user_id", "tx_id")
+
+
+@_command("unspent")
+def _unspent(spark, data: str, target: str):
+    """Write every output that is still unspent, with its age and value."""
+    return accounts.write_unspent_outputs(read_ledger(spark, data), read_table(spark, data, "price_book"), target)
+
+
 def _feeds(spark: SparkSession, feeds: str, *tables: str) -> list[DataFrame]:
     return [read_feed(spark, f"{feeds}/{table}", table) for table in tables]
 

@@ -5,7 +5,7 @@ Reports that need only sizes and sums take ``value_counts``; those that name add
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import USD_DECIMALS, percent, sum_where
@@ -18,6 +18,7 @@ from coinshoal.sources.scratch import materialize
 # The lower ends, in dollars, of the value bands after the first.
 USD_BANDS = (1, 10, 100, 1_000, 10_000, 100_000)
 NO_CLASS = "none"
+RARE_CLASS = 10_000
 
 
 def class_profile(scored: DataFrame) -> DataFrame:
@@ -84,6 +85,37 @@ def compare_totals(transactions: DataFrame, year_a: int, year_b: int) -> DataFra
     return compared.withColumn("ratio_pct", percent(F.col("value_b"), F.col("value_a")))
 
 
+def class_mix_and_price(profile: DataFrame, year_prices: DataFrame) -> DataFrame:
+    """The shares of ``class_profile`` beside each ``year_price``: changes from the year before, and correlations.
+
+    A class's shares are correlated with the logarithm of the positive prices. That takes three years or
+    more, and two series that are not constant.
+    """
+    ratio = F.expr("try_divide(100 * year_price, price_before) AS price_ratio_pct")
+    before = year_prices.selectExpr("year + 1 AS year", "year_price AS price_before")
+    priced = profile.join(year_prices.join(before, "year", "left").select("year", "year_price", ratio), "year")
+    # A class has one row per year.
+    of_class = Window.partitionBy("class_name")
+
+    def change(share: str) -> Column:
+        return F.col(share) - F.max(share).over(of_class.orderBy("year").rangeBetween(-1, -1))
+
+    def correlation(share: str) -> Column:
+        counts = F.col(share).isNotNull() & (F.col("year_price") > 0)
+        x, y = F.when(counts, F.col(share)), F.when(counts, F.log("year_price"))
+        x_varies, y_varies = (F.size(F.collect_set(F.round(series, 6)).over(of_class)) > 1 for series in (x, y))
+        spread = F.stddev_pop(x).over(of_class) * F.stddev_pop(y).over(of_class)
+        return F.when((F.count(x).over(of_class) >= 3) & x_varies & y_varies, F.covar_pop(x, y).over(of_class) / spread)
+
+    return priced.select(
+        *("year", "class_name", "tx_pct", "usd_pct", "year_price", "price_ratio_pct"),
+        change("tx_pct").alias("tx_point_diff"),
+        change("usd_pct").alias("usd_point_diff"),
+        correlation("tx_pct").alias("tx_price_corr"),
+        correlation("usd_pct").alias("usd_price_corr"),
+    )
+
+
 def class_drift(values: ValueCounts, model: ClassModel) -> DataFrame:
     """Transactions by their class under the previous year's model and under their own year's."""
     both = model.assign(model.assign(values.frame), years_back=1, prefix="prior_").dropna(subset=["prior_class_name"])
@@ -102,8 +134,8 @@ def interesting_addresses(classified: DataFrame, spending_class: str = BIG_FISH)
     return with_rank(senders, ["year"], [F.round("total_usd", USD_DECIMALS).desc(), "in_addr"], "addr_rank")
 
 
-def outlier_transactions(classified: DataFrame, scored: DataFrame, one_in: int = 10_000) -> DataFrame:
-    """The transactions of classes that have a single member, or at most one in ``one_in`` of the year's."""
+def with_rare_class_size(classified: DataFrame, scored: DataFrame, one_in: int = RARE_CLASS) -> DataFrame:
+    """Add ``class_size`` where a class has a single member, or at most one in ``one_in`` of the year's."""
     size = F.col("class_size")
     classes = scored.select(
         "year",
@@ -112,10 +144,14 @@ def outlier_transactions(classified: DataFrame, scored: DataFrame, one_in: int =
         F.sum("n_tx").over(Window.partitionBy("year")).alias("year_tx"),
     )
     # There is a handful of classes per year.
-    rare = F.broadcast(classes.where((size == 1) | (size * one_in <= F.col("year_tx"))))
-    return classified.join(rare, ["year", "cluster_id"]).select(
-        "tx_id", "year", "in_addr", "usd", "cluster_id", "centroid", "class_size"
-    )
+    rare = F.broadcast(classes.where((size == 1) | (size * one_in <= F.col("year_tx"))).drop("year_tx"))
+    return classified.join(rare, ["year", "cluster_id"], "left")
+
+
+def outlier_transactions(classified: DataFrame, scored: DataFrame, one_in: int = RARE_CLASS) -> DataFrame:
+    """The transactions of the classes that ``with_rare_class_size`` marks."""
+    rare = with_rare_class_size(classified, scored, one_in).where("class_size IS NOT NULL")
+    return rare.select("tx_id", "year", "in_addr", "usd", "cluster_id", "centroid", "class_size")
 
 
 def user_classes(classified: DataFrame, users: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def daily_prices(dated_rows: DataFrame, price_book: DataFrame) -> DataFrame:
             f"coalesce(year_latest, {carried_over}, {EARLIEST_PRICE}D) AS asof_price",
         )
     )
+
+
+def year_end_prices(dated_rows: DataFrame, price_book: DataFrame) -> DataFrame:
+    """Each year's ``year_price``: the latest known price on the last of its days that has a row."""
+    last_days = dated_rows.groupBy("year").agg(*named(last="max(struct(month, day))")).select("year", "last.*")
+    return daily_prices(last_days, price_book).selectExpr("year", "asof_price AS year_price")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.centroids import BIG_FISH
 from coinshoal.jobs import network
+from coinshoal.jobs.watchlist import build_watchlist
 from coinshoal.operators import communities, lineage
 from coinshoal.operators.dating import with_dates
 from coinshoal.operators.graph.fluid import FluidSettings
@@ -15,7 +16,7 @@ from coinshoal.operators.users import user_edges, user_ids, valued_edges
 from coinshoal.plans.steps import classified_senders, dated_transactions, owner_labels, owners_and_payments
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize, scratch_path
-from coinshoal.sources.tables import read_legs, read_tables
+from coinshoal.sources.tables import read_ledger, read_legs, read_tables
 
 DEFAULTS = FluidSettings()
 
@@ -50,7 +51,7 @@ def _owners_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def _yearly_membership(spark: SparkSession, data_dir: str, settings: FluidSettings) -> DataFrame:
     _, payments = owners_and_payments(spark, data_dir)
     edges = materialize(user_edges(with_dates(payments, dated_transactions(spark, data_dir), "year"), ["year"]))
-    (split,) = communities.split_users(edges, None, settings, scope=["year"])
+    (split,) = communities.split_users(edges, None, replace(settings, limit_size=False), scope=["year"])
     return materialize(split.members)
 
 
@@ -64,6 +65,11 @@ def weighted_communities(spark: SparkSession, data_dir: str, settings: FluidSett
     return network.read_members(spark, _detect(spark, data_dir, settings, weighted=True)[1])
 
 
+def coin_weighted_communities(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
+    """Communities by the coins that users exchange, so that a few large payments bind as much as many small ones."""
+    return network.detect_coin_communities(*read_legs(spark, data_dir), scratch_path(spark, "communities"), settings)
+
+
 def community_stats(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """Each community's size, and how much its members deal with each other."""
     return communities.community_stats(communities.inner_degrees(*_edges_and_membership(spark, data_dir, settings)))
@@ -81,6 +87,21 @@ def community_report(spark: SparkSession, data_dir: str, settings: FluidSettings
     return network.community_report(*tables, graph, detected, scratch_path(spark, "report"))
 
 
+def address_watchlist(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
+    """The final list: every address that spending, wealth, activity or its community singles out, and why."""
+    books = read_tables(spark, data_dir, "price_book", "address_book")
+    return build_watchlist(read_ledger(spark, data_dir), *books, scratch_path(spark, "watchlist"), settings)
+
+
+def community_spending(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
+    """The number and dollar value of the transactions that each community sends, by year and spending class."""
+    classified, (graph, detected) = concurrently(
+        spark, lambda: classified_senders(spark, data_dir), lambda: _detect(spark, data_dir, settings)
+    )
+    users = network.user_store(spark, graph).read()
+    return communities.community_spending(classified, users, network.read_members(spark, detected))
+
+
 def community_industries(spark: SparkSession, data_dir: str, settings: FluidSettings = DEFAULTS) -> DataFrame:
     """What each community is about, such as betting or mining, going by its labelled members."""
     graph, detected = _detect(spark, data_dir, settings)
@@ -118,7 +139,7 @@ def big_fish_communities(spark: SparkSession, data_dir: str, settings: FluidSett
     )
     big = user_classes(classified.where(F.col("class_name") == BIG_FISH), owners)
     members, inner_edges = communities.neighbourhood(edges, big)
-    (split,) = communities.split_users(inner_edges, members, settings)
+    (split,) = communities.split_users(inner_edges, members, replace(settings, limit_size=False))
     return members.withColumnRenamed("is_centre", "is_big").join(split.members, "user_id")
 
 

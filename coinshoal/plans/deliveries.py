@@ -1,16 +1,17 @@
 """Raw deliveries of dump lines and prices, and what they change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinshoal.jobs import deliveries
-from coinshoal.jobs.network import build_users
+from coinshoal.jobs import classify, deliveries
+from coinshoal.jobs.network import build_user_graph, build_users
 from coinshoal.operators.pricing import price_calendar
 from coinshoal.plans.steps import store_transactions
 from coinshoal.sources.raw_lines import parse_prices
 from coinshoal.sources.schemas import TRANSACTION_COLUMNS
 from coinshoal.sources.scratch import scratch_path
 from coinshoal.sources.store import Store
-from coinshoal.sources.tables import read_ledger, read_legs, read_table
+from coinshoal.sources.tables import read_ledger, read_legs, read_table, read_tables
 
 
 def _parse(spark: SparkSession, data_dir: str, dump_name: str, strict: bool) -> DataFrame:
@@ -18,6 +19,18 @@ def _parse(spark: SparkSession, data_dir: str, dump_name: str, strict: bool) ->
     return deliveries.parse_dump(lines, dump_name, scratch_path(spark, "rejects"), strict)
 
 
+def _merge_into(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    price_book, lines = read_tables(spark, data_dir, "price_book", "dump_lines")
+    inbox = scratch_path(spark, "inbox")
+    return deliveries.merge_delivery(read_ledger(spark, data_dir), price_book, lines, 1, inbox, target)
+
+
+def _reprice(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    book = scratch_path(spark, "prices")
+    deliveries.store_prices(read_table(spark, data_dir, "price_book"), book)
+    return deliveries.reprice_years(read_table(spark, data_dir, "price_lines"), book, target)
+
+
 def parse_block_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The delivery's valid block lines, typed and with their UTC date."""
     return _parse(spark, data_dir, "blocks", strict)
@@ -51,23 +64,25 @@ def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions after the delivery is merged in, each marked inserted, updated or unchanged."""
     target = store_transactions(spark, data_dir)
-    changes = deliveries.merge_delivery(
-        read_ledger(spark, data_dir),
-        read_table(spark, data_dir, "price_book"),
-        read_table(spark, data_dir, "dump_lines"),
-        delivery_no=1,
-        inbox=scratch_path(spark, "inbox"),
-        target=target,
-    )
+    changes = _merge_into(spark, data_dir, target)
     stored = Store(spark, target).read().select(*TRANSACTION_COLUMNS)
     return stored.join(changes, "tx_id", "left").fillna({"merge_status": "unchanged"})
 
 
 def reprice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions whose price changes when the newer price file is merged into the book."""
-    book, target = scratch_path(spark, "prices"), store_transactions(spark, data_dir)
-    deliveries.store_prices(read_table(spark, data_dir, "price_book"), book)
-    return deliveries.reprice_years(read_table(spark, data_dir, "price_lines"), book, target)
+    return _reprice(spark, data_dir, store_transactions(spark, data_dir))
+
+
+def refit_revised_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored classes after the delivery and the newer prices, with only the years that changed fitted again."""
+    condensed, classes = store_transactions(spark, data_dir), scratch_path(spark, "classes")
+    before = classify.classify_years(spark, condensed, classes).selectExpr("tx_id", "cluster_id AS old_cluster_id")
+    _merge_into(spark, data_dir, condensed)
+    _reprice(spark, data_dir, condensed)
+    revised = classify.refit_revised_years(spark, condensed, classes)
+    after = classify.classified_store(spark, classes).read()
+    return after.join(before, "tx_id", "left").withColumn("refitted", F.col("year").isin(revised))
 
 
 def merge_users_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +92,12 @@ def merge_users_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "dump_lines")
     after = deliveries.merge_users(inputs, lines, delivery_no=1, inbox=scratch_path(spark, "inbox"), graph=graph)
     return after.select("addr_id", "user_id").join(before, "addr_id", "left")
+
+
+def merge_graph_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored graph of who pays whom after the delivery is merged in, with each edge's weight before."""
+    legs, graph = read_legs(spark, data_dir), scratch_path(spark, "graph")
+    before = build_user_graph(*legs, graph).withColumnRenamed("n_tx", "old_n_tx")
+    lines = read_table(spark, data_dir, "dump_lines")
+    after = deliveries.merge_graph(*legs, lines, delivery_no=1, inbox=scratch_path(spark, "inbox"), graph=graph)
+    return after.join(before, ["src_user", "dst_user"], "left")

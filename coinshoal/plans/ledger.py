@@ -7,13 +7,11 @@ from coinshoal.functions.amounts import SAT_PER_COIN, wide
 from coinshoal.functions.dates import DATE_PARTS
 from coinshoal.jobs.build import store_inputs, store_outputs
 from coinshoal.jobs.condense import condense_ledger, condense_years
-from coinshoal.jobs.storage import preview
-from coinshoal.operators import audits, condense, dating, legs, pricing
+from coinshoal.operators import audits, condense, dating, excerpts, legs, pricing
 from coinshoal.plans.steps import dated_transactions, transactions
 from coinshoal.session import concurrently
 from coinshoal.sources.schemas import TRANSACTION_COLUMNS
 from coinshoal.sources.scratch import scratch_path
-from coinshoal.sources.store import in_years
 from coinshoal.sources.tables import read_ledger, read_legs, read_table
 
 
@@ -32,12 +30,7 @@ def condense_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condense_one_year(spark: SparkSession, data_dir: str, year: int = 2011) -> DataFrame:
     """The condensed transactions of one year. Legs of other years drop before anything is grouped."""
-    ledger = read_ledger(spark, data_dir)
-    dated = in_years(dating.date_transactions(ledger.tx_overview, ledger.blocks), [year])
-    inputs, outputs = dating.date_inputs(ledger.tx_inputs, dated), dating.date_outputs(ledger.tx_outputs, dated)
-    prices = pricing.daily_prices(dating.block_calendar(ledger.blocks), read_table(spark, data_dir, "price_book"))
-    condensed = condense.condense_legs(legs.both_sides(inputs, outputs, condense.HEADER), prices)
-    return condensed.select(*TRANSACTION_COLUMNS)
+    return transactions(spark, data_dir, years=[year]).select(*TRANSACTION_COLUMNS)
 
 
 def condense_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +46,8 @@ def valuation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_transactions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first condensed transactions of each year."""
-    return preview(transactions(spark, data_dir).select(*TRANSACTION_COLUMNS), n)
+    first = excerpts.first_of_each_year(read_ledger(spark, data_dir), n)
+    return condense.condense(first, read_table(spark, data_dir, "price_book")).select(*TRANSACTION_COLUMNS)
 
 
 def transaction_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +77,7 @@ def paid_value_and_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's main sender and recipients, and the sat it moves by exact and by pairwise netting."""
     summaries = legs.summarise_legs(legs.both_sides(*read_legs(spark, data_dir)))
-    pairwise = (wide("pairwise_coins") * SAT_PER_COIN + F.col("pairwise_sat")).cast("double")
+    pairwise = (wide("pairwise_coins") * SAT_PER_COIN + F.col("pairwise_sat")).cast("decimal(38,0)")
     return summaries.select("tx_id", "in_addr", "out_addrs", "net_sat", pairwise.alias("pairwise_net_sat"))
 
 

@@ -6,11 +6,13 @@ from coinshoal.jobs.classify import fit_models, load_model
 from coinshoal.operators import market
 from coinshoal.operators.condense import CORRECTED
 from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, score_fits, value_counts
+from coinshoal.operators.pricing import year_end_prices
 from coinshoal.operators.sketches import value_quantiles
 from coinshoal.plans.steps import address_owners, classified_senders, transaction_values, transactions
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize, scratch_path
-from coinshoal.sources.store import in_years, years_in
+from coinshoal.sources.store import years_in
+from coinshoal.sources.tables import read_table
 
 
 def _scored_classes(values: ValueCounts) -> DataFrame:
@@ -29,13 +31,20 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_classes(spark: SparkSession, data_dir: str, year_a: int = 2011, year_b: int = 2017) -> DataFrame:
     """How each spending class changed between two years."""
-    values = value_counts(in_years(transactions(spark, data_dir), [year_a, year_b]))
+    values = value_counts(transactions(spark, data_dir, years=[year_a, year_b]))
     return market.compare_classes(market.class_profile(_scored_classes(values)), year_a, year_b)
 
 
 def compare_totals(spark: SparkSession, data_dir: str, year_a: int = 2011, year_b: int = 2017) -> DataFrame:
     """How the number of transactions, their value and the price changed between two years."""
-    return market.compare_totals(transactions(spark, data_dir), year_a, year_b)
+    return market.compare_totals(transactions(spark, data_dir, years=[year_a, year_b]), year_a, year_b)
+
+
+def class_mix_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of spending classes against the coin price over all years: which classes grow or shrink with it."""
+    dated = materialize(transactions(spark, data_dir).select("year", "month", "day", "usd"))
+    year_prices = materialize(year_end_prices(dated, read_table(spark, data_dir, "price_book")))
+    return market.class_mix_and_price(market.class_profile(_scored_classes(value_counts(dated))), year_prices)
 
 
 def classify_with_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,5 @@
--- uses: condense_transactions, parse_block_lines, parse_overview_lines, parse_input_lines, parse_output_lines
-WITH merged_blocks AS (
-    SELECT * EXCLUDE (line_id, year, month, day) FROM (FROM blocks UNION ALL BY NAME FROM parse_block_lines)
-    QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY line_id DESC NULLS LAST) = 1
-),
-merged_overview AS (
-    SELECT * EXCLUDE (line_id) FROM (FROM tx_overview UNION ALL BY NAME FROM parse_overview_lines)
-    QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY line_id DESC NULLS LAST) = 1
-),
-merged_inputs AS (
-    SELECT * EXCLUDE (line_id) FROM (FROM tx_inputs UNION ALL BY NAME FROM parse_input_lines)
-    QUALIFY row_number() OVER (PARTITION BY tx_id, seq ORDER BY line_id DESC NULLS LAST) = 1
-),
-merged_outputs AS (
-    SELECT * EXCLUDE (line_id) FROM (FROM tx_outputs UNION ALL BY NAME FROM parse_output_lines)
-    QUALIFY row_number() OVER (PARTITION BY tx_id, seq ORDER BY line_id DESC NULLS LAST) = 1
-),
-afterwards AS (
+-- uses: condense_transactions, merged_blocks, merged_overview, merged_inputs, merged_outputs
+WITH afterwards AS (
     WITH blocks AS (FROM merged_blocks), tx_overview AS (FROM merged_overview),
         tx_inputs AS (FROM merged_inputs), tx_outputs AS (FROM merged_outputs)
     SELECT * FROM (${condense_transactions})

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coinshoal.jobs.condense import condense_ledger
 from coinshoal.operators.condense import PUBLISHED, Valuation, condense
 from coinshoal.operators.dating import date_transactions
+from coinshoal.operators.excerpts import of_years
 from coinshoal.operators.kmeans import ClassModel, ValueCounts, fit_classes, value_counts
 from coinshoal.operators.labels import label_users
 from coinshoal.operators.users import cluster_addresses, payments
 from coinshoal.sources.scratch import materialize, scratch_path
+from coinshoal.sources.store import Years
 from coinshoal.sources.tables import read_ledger, read_legs, read_table
 
 
@@ -17,9 +19,16 @@ def dated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_transactions(read_table(spark, data_dir, "tx_overview"), read_table(spark, data_dir, "blocks"))
 
 
-def transactions(spark: SparkSession, data_dir: str, valuation: Valuation = PUBLISHED) -> DataFrame:
-    """The condensed ledger as a lazy plan, from which Spark prunes the columns that a report does not read."""
-    return condense(read_ledger(spark, data_dir), read_table(spark, data_dir, "price_book"), valuation)
+def transactions(
+    spark: SparkSession, data_dir: str, valuation: Valuation = PUBLISHED, years: Years = None
+) -> DataFrame:
+    """The condensed ledger as a lazy plan, from which Spark prunes the columns that a report does not read.
+
+    If ``years`` are given, the legs of other years drop at the scan or right after it.
+    """
+    ledger = read_ledger(spark, data_dir)
+    wanted = ledger if years is None else of_years(ledger, years)
+    return condense(wanted, read_table(spark, data_dir, "price_book"), valuation)
 
 
 def store_transactions(spark: SparkSession, data_dir: str) -> str:

@@ -6,7 +6,7 @@ from coinshoal.jobs import models, network
 from coinshoal.operators import labels, users
 from coinshoal.plans.steps import address_owners, dated_transactions, owner_labels, owners_and_payments
 from coinshoal.sources.scratch import materialize, scratch_path
-from coinshoal.sources.tables import read_legs, read_table
+from coinshoal.sources.tables import read_legs, read_table, write_table
 
 
 def cluster_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def user_addresses(spark: SparkSession, data_dir: str, chosen: DataFrame | None
     return users.address_lists(owners, users.best_connected(payments, n) if chosen is None else chosen)
 
 
+def user_address_rows(spark: SparkSession, data_dir: str, chosen: DataFrame | None = None, n: int = 100) -> DataFrame:
+    """The addresses of ``user_addresses`` as stored rows, so that no user's have to fit into one task."""
+    owners, payments = owners_and_payments(spark, data_dir)
+    rows = users.addresses_of(owners, users.best_connected(payments, n) if chosen is None else chosen)
+    return write_table(rows, scratch_path(spark, "addresses"))
+
+
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's transactions: every user's main address, and the spam-like and rarely used ones."""
     return users.address_activity(users.address_usage(*read_legs(spark, data_dir), address_owners(spark, data_dir)))

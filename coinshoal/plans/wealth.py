@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinshoal.jobs import accounts
 from coinshoal.jobs.models import sketch_addresses
 from coinshoal.operators import sketches, wealth
 from coinshoal.operators.labels import main_labels
@@ -36,6 +37,18 @@ def user_yearly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return wealth.with_balance(flows, "user_id")
 
 
+def user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's stored account statement: each transaction with its partner, dollar value and running balance."""
+    users, price_book = address_owners(spark, data_dir), read_table(spark, data_dir, "price_book")
+    return accounts.write_statements(read_ledger(spark, data_dir), users, price_book, scratch_path(spark, "statements"))
+
+
+def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where money has gathered: every unspent output, how long it has lain idle, and its value then and now."""
+    price_book, target = read_table(spark, data_dir, "price_book"), scratch_path(spark, "unspent")
+    return accounts.write_unspent_outputs(read_ledger(spark, data_dir), price_book, target)
+
+
 def wealth_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly coins are spread over users at the end of each year."""
     balances = materialize(user_yearly_balances(spark, data_dir).select("user_id", "year", "balance_sat"))
