@@ -57,6 +57,48 @@ def test_weighted_communities(result, users, stated):
     laws.check_detected(result, users, stated("build_user_graph"))
 
 
+@pytest.mark.plan("coin_weighted_communities", "messy_dir")
+def test_coin_weighted_communities(result, users, stated):
+    edges = stated("value_weighted_edges", "SELECT src_user, dst_user, value_sat FROM stated")
+    settled = laws.check_split([row[:3] for row in result], users, edges, mean_own_weight=True)
+    assert {row.user_id: row.settled for row in result} == settled
+    size = Counter(row.component_id for row in result)
+    assert statistics.fmean(row.settled for row in result if size[row.component_id] > 10) >= 0.95
+
+
+@pytest.mark.plan("community_spending", "messy_dir")
+def test_community_spending(result, place, stated):
+    owner, sent = {address: user for address, user, _ in stated("cluster_addresses")}, defaultdict(list)
+    query = "SELECT in_addr, year, class_name, usd FROM stated WHERE in_addr IS NOT NULL"
+    for address, year, class_name, usd in stated("classify_transactions", query):
+        sent[*place[owner[address]], year, class_name].append((owner[address], usd))
+    n_in_year, expected = Counter(group[:3] for group, rows in sent.items() for _ in rows), []
+    for group, rows in sent.items():
+        senders, usd = zip(*rows)
+        values = round(sum(usd), 6), statistics.median_low(usd), max(usd)
+        expected.append((*group, len(rows), len(set(senders)), *values, 100 * len(rows) / n_in_year[group[:3]]))
+    assert_rows(result, expected)
+
+
+@pytest.mark.plan("address_watchlist", "messy_dir")
+def test_address_watchlist(result, place, plan_rows, stated):
+    reasons = [
+        {address for (address,) in stated(name, f"SELECT {column} FROM stated")}
+        for name, column in (("interesting_addresses", "in_addr"), ("outlier_transactions", "in_addr"), ("rich_list", "addr_id"))
+    ]
+    activity = stated("address_activity")
+    reasons.append({address for address, *_, kind in activity if kind == "spam_like"})
+    reasons.append({row.top_addr for row in plan_rows("community_report", "messy_dir")})
+    sent = dict(stated("condense_transactions", "SELECT in_addr, round(sum(usd), 6) FROM stated GROUP BY in_addr"))
+    label = dict(stated("label_users", "SELECT user_id, addr_label FROM stated WHERE is_main"))
+    expected = [
+        (address, user, *place[user], *flags, n_tx, sent.get(address, 0.0), label.get(user))
+        for address, user, n_tx, *_ in activity
+        if any(flags := [address in reason for reason in reasons])
+    ]
+    assert_rows(result, expected)
+
+
 @pytest.mark.plan("community_stats", "messy_dir")
 def test_community_stats(result, ranking):
     degrees = {own: [degree for degree, _ in pairs] for own, pairs in ranking.items()}

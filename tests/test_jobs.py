@@ -5,16 +5,18 @@ from functools import partial
 import pytest
 
 from coinshoal.cli import main
-from coinshoal.jobs import build, deliveries, network, storage
+from coinshoal.functions.literals import small_frame
+from coinshoal.jobs import accounts, build, deliveries, network, storage
 from coinshoal.jobs.backfill import backfill, backfill_summary, stage_stores
-from coinshoal.jobs.classify import load_model
+from coinshoal.jobs.classify import classified_store, classify_years, load_model, refit_revised_years
 from coinshoal.jobs.condense import condense_ledger
-from coinshoal.operators.condense import condense
+from coinshoal.operators.condense import CORRECTED, PUBLISHED, condense
+from coinshoal.operators.graph.fluid import FluidSettings
 from coinshoal.plans.sql import statement
 from coinshoal.plans.steps import transactions
 from coinshoal.sources.inbox import Inbox
 from coinshoal.sources.schemas import DUMP_KEYS
-from coinshoal.sources.store import Store, YearsAlreadyStored
+from coinshoal.sources.store import SettingsMismatch, Store, YearsAlreadyStored
 from coinshoal.sources.tables import read_ledger, read_legs, read_table
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.ledgers import COIN, as_line, dump_lines, epoch, quote, table, worked_example
@@ -217,5 +219,103 @@ def test_a_delivery_merges_stored_users_once(spark, worked_dir, tmp_path, power_
     for _ in range(2):
         assert_rows(merge(), [(address, min(user), len(user)) for user in users for address in user])
     assert_rows(Store(spark, f"{graph}/replaced_users").read(), [(13, 11, 1), (18, 2, 1)])
-    with pytest.raises(ValueError, match="build a new graph"):
+    with pytest.raises(ValueError, match="run merge-graph"):
         network.read_edges(spark, graph)
+    edges = deliveries.merge_graph(inputs, outputs, table(spark, "dump_lines", delivery), 1, f"{tmp_path}/inbox", graph)
+    assert_rows(edges, [(10, 11, 1), (11, 15, 1), (15, 16, 1), (2, 19, 1), (2, 30, 1)])
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_deliveries_give_the_same_transactions_in_any_order(spark, ledger, prices, tmp_path, order):
+    lines = {1: ["2\t0\t40\t1", "4\t1\t41\t1"], 2: ["2\t0\t42\t1"]}
+    condense_ledger(ledger, prices, f"{tmp_path}/tx")
+
+    def merge(content: int, delivery_no: int) -> None:
+        delivery = dump_lines(*(("tx_outputs", line) for line in lines[content]), first_id=100 * content)
+        arguments = table(spark, "dump_lines", delivery), delivery_no, f"{tmp_path}/inbox", f"{tmp_path}/tx"
+        deliveries.merge_delivery(ledger, prices, *arguments)
+
+    for delivery_no in order:
+        merge(delivery_no, delivery_no)
+    with pytest.raises(ValueError, match="other lines"):
+        merge(*order)
+    merged = Store(spark, f"{tmp_path}/tx").read().where("tx_id IN (2, 4)")
+    assert_rows(merged.select("tx_id", "out_addrs"), [(2, "42"), (4, "41")])
+
+
+def test_merges_keep_to_the_valuation_and_zone_of_their_store(spark, ledger, prices, tmp_path):
+    target, book = f"{tmp_path}/tx", f"{tmp_path}/book"
+    condense_ledger(ledger, deliveries.store_prices(prices, book), f"{tmp_path}/first", None, CORRECTED, "Asia/Tokyo")
+    storage.compact_years(spark, f"{tmp_path}/first", target)
+    files = Store(spark, target).read().inputFiles()
+    # In Tokyo this block lies in the next year.
+    resent = table(spark, "dump_lines", dump_lines(("blocks", as_line(worked_example()["blocks"][4]))))
+    merge = partial(deliveries.merge_delivery, ledger, prices, resent, 1, f"{tmp_path}/inbox", target)
+    reprice = partial(deliveries.reprice_years, table(spark, "price_lines", []), book, target)
+
+    for job, wrong in ((merge, {"zone": "UTC"}), (merge, {"valuation": PUBLISHED}), (reprice, {"valuation": PUBLISHED})):
+        with pytest.raises(SettingsMismatch):
+            job(**wrong)
+    assert merge().isEmpty() and reprice().isEmpty()
+    assert Store(spark, target).read().inputFiles() == files
+
+
+def test_only_revised_years_are_fitted_again(spark, ledger, prices, tmp_path, power_cut, run):
+    source, target = f"{tmp_path}/tx", f"{tmp_path}/classes"
+    condense_ledger(ledger, prices, source)
+    classify_years(spark, source, target)
+    untouched = classified_store(spark, target).read([2010]).inputFiles()
+
+    # 2010 is only rewritten, 2011 gets another value, and the one transaction of 2012 moves to 2013.
+    lines = dump_lines(("tx_inputs", f"5\t0\t4\t0\t15\t{9 * COIN}"), ("blocks", f"6\tx\t{epoch('2013-10-01 00:00:00')}\t1"))
+    deliveries.merge_delivery(ledger, prices, table(spark, "dump_lines", lines), 1, f"{tmp_path}/inbox", source)
+    storage.compact_years(spark, source, source, [2010])
+    with power_cut("classes/transactions"):
+        refit_revised_years(spark, source, target)
+    assert refit_revised_years(spark, source, target) == [2011, 2012, 2013]
+
+    classify_years(spark, source, f"{tmp_path}/rebuilt")
+    for name in ("transactions", "models", "trace"):
+        assert_rows(Store(spark, f"{target}/{name}").read(), Store(spark, f"{tmp_path}/rebuilt/{name}").read())
+    files = sorted(tmp_path.rglob("*"))
+    assert refit_revised_years(spark, source, target) == [] and sorted(tmp_path.rglob("*")) == files
+    assert classified_store(spark, target).read([2010]).inputFiles() == untouched
+    run("retire --store @classes/transactions")
+    assert_rows(spark.read.parquet(f"{target}/transactions/year=2011").select("tx_id"), [(3,), (4,), (5,), (7,)])
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_parts_of_a_delivery_give_the_same_graph_in_any_order(spark, tmp_path, power_cut, order):
+    def legs(*pairs: tuple[int, int]) -> list[tuple]:
+        return [(tx_id, seq, address, 1) for seq, (tx_id, address) in enumerate(pairs)]
+
+    # Transaction 1 pays the users 2 and 3, and 2 is from the one to the other. 4 has no sender yet.
+    inputs = table(spark, "tx_inputs", [(*leg[:2], 0, 0, *leg[2:]) for leg in legs((1, 1), (2, 3), (3, 3), (5, 2))])
+    outputs = table(spark, "tx_outputs", legs((1, 2), (1, 3), (2, 2), (3, 4), (4, 4), (5, 4)))
+    parts = {
+        1: [("tx_inputs", "9\t0\t0\t0\t2\t1"), ("tx_outputs", "9\t0\t5\t1"), ("tx_outputs", "3\t3\t4\t7")],
+        2: [("tx_inputs", "9\t1\t0\t0\t3\t1"), ("tx_inputs", "4\t0\t0\t0\t1\t1")],
+    }
+    graph = f"{tmp_path}/graph"
+    network.build_user_graph(inputs, outputs, graph)
+
+    def merge(part: int):
+        lines = table(spark, "dump_lines", dump_lines(*parts[part], first_id=100 * part))
+        return deliveries.merge_graph(inputs, outputs, lines, part, f"{tmp_path}/inbox", graph)
+
+    with power_cut("graph/users"):
+        merge(order[0])
+    for part in order[::-1]:
+        assert_rows(merge(part), [(1, 2, 1), (1, 4, 1), (2, 4, 2), (2, 5, 1)])
+    members = network.detect_communities(spark, graph, f"{tmp_path}/split", FluidSettings())
+    assert_rows(members.select("user_id", "component_id"), [(1, 1), (2, 1), (4, 1), (5, 1)])
+
+
+@pytest.mark.parametrize("max_listed", [1, 100])
+def test_statements_are_read_back_for_any_chosen_users(spark, ledger, prices, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(accounts, "_MAX_LISTED_USERS", max_listed)
+    users = network.build_users(ledger.tx_inputs, ledger.tx_outputs, f"{tmp_path}/graph")
+    accounts.write_statements(ledger, users, prices, f"{tmp_path}/statements")
+    chosen = small_frame(spark, [(10,), (10,), (19,), (404,), (None,)], "user_id bigint")
+    found = accounts.read_statements(f"{tmp_path}/statements", chosen)
+    assert_rows(found.select("user_id", "tx_id"), [(10, 1), (10, 2), (19, 8)])

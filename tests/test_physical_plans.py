@@ -2,10 +2,16 @@
 
 import re
 
+import pytest
+
+from coinshoal.functions.literals import small_frame
+from coinshoal.jobs.build import store_inputs
+from coinshoal.jobs.classify import classify_years
 from coinshoal.operators.legs import both_sides, summarise_legs
+from coinshoal.operators.users import address_usage
 from coinshoal.plans import ledger, market
-from coinshoal.plans.steps import transactions
-from coinshoal.sources.tables import read_legs
+from coinshoal.plans.steps import store_transactions, transactions
+from coinshoal.sources.tables import read_legs, read_tables
 from tests.comparing import physical_plan
 
 
@@ -30,3 +36,45 @@ def test_a_report_reads_and_gathers_only_what_it_needs(spark, medium_dir):
 def test_the_end_of_a_prefix_reaches_every_scan(spark, medium_dir):
     pushed = re.findall("PushedFilters: .*", physical_plan(ledger.ledger_prefix(spark, medium_dir, 100)))
     assert len(pushed) >= 3 and all("LessThanOrEqual(tx_id" in filters for filters in pushed)
+
+
+def below(node, kind: str) -> list:
+    """The nodes of a kind in a logical plan."""
+    children = (node.children().apply(number) for number in range(node.children().size()))
+    return [node] * (node.nodeName() == kind) + [found for child in children for found in below(child, kind)]
+
+
+@pytest.mark.parametrize("plan", [ledger.condense_one_year, ledger.preview_transactions, market.compare_totals])
+def test_unwanted_transactions_drop_before_their_legs_are_netted(spark, small_dir, plan):
+    frame = plan(spark, small_dir)
+    scans = [scan for scan in physical_plan(frame).split("\n\n") if re.search(r"tx_(in|out)puts\.parquet", scan)]
+    assert scans and all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(tx_id", scan) for scan in scans)
+    windows = [window.toString() for window in below(frame._jdf.queryExecution().optimizedPlan(), "Window")]
+    assert [netting.count("LeftSemi") for netting in windows if "is_input" in netting] == [2]
+
+
+def test_only_the_legs_of_a_few_users_are_counted(spark, small_dir):
+    few = small_frame(spark, [(1, 1)], "addr_id bigint, user_id bigint")
+    plan = address_usage(*read_legs(spark, small_dir), few, few_users=True)._jdf.queryExecution().optimizedPlan()
+    assert below(plan, "Aggregate")[-1].toString().count("LeftSemi") == 2
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The DataFrames that are written from now on."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or writer(frame)))
+    return frames
+
+
+def test_dated_legs_are_stored_with_two_shuffles(spark, small_dir, tmp_path, settings, written):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store_inputs(*read_tables(spark, small_dir, "tx_inputs", "tx_overview", "blocks"), str(tmp_path))
+        assert len(re.findall(r"\) Exchange\nInput .*value_sat", physical_plan(written[-1]))) == 2
+
+
+def test_classified_transactions_are_stored_without_a_shuffle(spark, worked_dir, tmp_path, written):
+    classify_years(spark, store_transactions(spark, worked_dir), str(tmp_path))
+    (classified,) = (frame for frame in written if {"tx_id", "class_name"} <= set(frame.columns))
+    assert "Exchange" not in operators(classified)

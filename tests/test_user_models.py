@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -55,9 +56,16 @@ def test_few_distinct_points_get_a_segment_each(spark, amounts):
     assert (segmented.means.count(), segmented.scaling.count()) == (len(amounts), 4)
 
 
+def test_users_without_any_structure_are_not_segmented(spark):
+    corners = [(user, *point) for user, point in enumerate(itertools.product((1, 1_000), repeat=4))]
+    with pytest.raises(behaviour.NoGoodSegments):
+        behaviour.segment_users(small_frame(spark, corners, ACTIVITY).coalesce(1))
+
+
 def test_addresses_of_any_chosen_users(spark, worked_dir):
     chosen = small_frame(spark, [(11,), (11,), (12,), (19,)], "user_id bigint")
     assert_rows(users.user_addresses(spark, worked_dir, chosen), [(11, 3, [11, 12, 17]), (19, 1, [19])])
+    assert_rows(users.user_address_rows(spark, worked_dir, chosen), [(11, 11), (11, 12), (11, 17), (19, 19)])
 
 
 @pytest.mark.parametrize(("max_hops", "traced"), [(0, [(3, 1, 0)]), (1, [(3, 1, 0), (4, 0, 1), (4, 1, 1)])])
