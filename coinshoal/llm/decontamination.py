@@ -43,7 +43,8 @@ class Search:
     n_blocks: int = 5
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and self.shingle_words > 0 and self.radius >= 0 and 2 <= self.n_blocks <= _BITS):
+        has_index = self.radius >= 0 and 2 <= self.n_blocks <= _BITS
+        if not (has_index and 0 < self.percent <= 100 and self.shingle_words > 0):
             raise ValueError(f"out of range: {self}")
 
     @property
@@ -70,7 +71,9 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     and either table may be empty.
     """
     items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0").distinct()
-    items = items.select("*", *named(item="xxhash64(item_id, words)", width=f"least(size(words), {search.shingle_words})"))
+    items = items.selectExpr(
+        "*", "xxhash64(item_id, words) AS item", f"least(size(words), {search.shingle_words}) AS width"
+    )
     items = snapshot(items, widths=F.collect_set("width"), n_words=F.expr("coalesce(sum(size(words)), 0)"))
     texts, n_words = keyed_texts(docs), items.measures["n_words"]
     matches = (
@@ -82,7 +85,7 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """``doc_id`` of every row, whether it is ``contaminated``, the ``item_ids`` it quotes and the top ``similarity``."""
+    """``doc_id`` of every row, whether it is ``contaminated``, by which ``item_ids``, at what ``similarity``."""
     summary = named(item_ids="sort_array(collect_set(item_id))", similarity="max(similarity)")
     quoting = find_quotations(docs, benchmark, search).groupBy(*KEY).agg(*summary)
     return join_on_key(keyed_texts(docs).select(*KEY), quoting, "left").selectExpr(
@@ -111,7 +114,8 @@ def _matches(texts: DataFrame, items: DataFrame, n_item_words: int, width: int,
     known = measured(entries.groupBy("shingle").agg(*named(weight=weight, sizes="collect_set(size)")))
     weights = known.drop("sizes")
     prints = materialize(_fingerprints(entries, weights))
-    windows = _fingerprints(_window_shingles(texts, known.drop("weight"), width, search), weights)
+    hopeful = measured(_hopeful_windows(texts, known.drop("weight"), width, search))
+    windows = _fingerprints(_window_shingles(texts, hopeful, width), weights)
 
     keys = ", ".join(_block_key(block, "fingerprint") for block in search.blocks)
     probes = windows.selectExpr("*", f"posexplode(array({keys})) AS (block_no, block_key)")
@@ -146,34 +150,45 @@ def _with_shingle(rows: DataFrame, width: int) -> DataFrame:
     return rows.selectExpr("*", f"explode({_places(width)}) AS place").withColumn("shingle", F.expr(_shingle(width)))
 
 
-def _window_shingles(texts: DataFrame, known: DataFrame, width: int, search: Search) -> DataFrame:
-    """The shingles of every window that has an item's ``size`` and enough known shingles to be like an item.
+def _hopeful_windows(texts: DataFrame, known: DataFrame, width: int, search: Search) -> DataFrame:
+    """Per document, the ``windows`` that have an item's ``size`` and enough known shingles to be like an item.
 
     Unknown shingles have the top weight, so the share of known ones bounds the similarity from above.
+    Each entry stands for the windows of one ``length`` that start from ``earliest`` to ``latest``.
     """
-    hits = lookup(_with_shingle(texts.selectExpr(*KEY, f"{_WORDS} AS words"), width).drop("words"), known, "shingle")
+    shingles = _with_shingle(texts.selectExpr(*KEY, f"{_WORDS} AS words"), width)
+    shingles = shingles.selectExpr(*KEY, f"size(words) - {width - 1} AS n_shingles", "place", "shingle")
     found = named(hits="sort_array(collect_set(place))", sizes="array_distinct(flatten(collect_set(sizes)))")
-    sized = hits.groupBy(*KEY).agg(*found).selectExpr(*KEY, "hits", "sizes")
-    touched = join_on_key(texts, measured(sized)).dropDuplicates(list(KEY))
-    # Exploding a single value keeps the optimizer from splitting the text again for every shingle.
-    split = touched.selectExpr(*KEY, "hits", "sizes", f"explode(array({_WORDS})) AS words")
-    shingled = split.selectExpr(*KEY, "hits", "sizes", f"transform({_places(width)}, place -> {_shingle(width)}) AS shingles")
-    spans = (
-        shingled.selectExpr("*", "explode(sizes) AS size")
-        .selectExpr("*", "least(size, size(shingles)) AS length", "posexplode(hits) AS (hit_no, hit)")
-        .select(
-            "*",
-            # The windows in which this is the first hit, and which reach far enough to hold the hits needed.
-            *named(
-                last_needed=f"get(hits, CAST(hit_no + ({search.percent}L * length + 99) div 100 - 1 AS int))",
-                earliest="greatest(last_needed - length + 1, get(hits, hit_no - 1) + 1, 0)",
-                latest="least(hit, size(shingles) - length)",
-            ),
-        )
+    # The windows in which a hit is the first, and which reach far enough to hold the hits needed.
+    bounds = named(
+        last_needed=f"get(hits, CAST(hit_no + ({search.percent}L * length + 99) div 100 - 1 AS int))",
+        earliest="greatest(last_needed - length + 1, get(hits, hit_no - 1) + 1, 0)",
+        latest="least(hit, n_shingles - length)",
+    )
+    return (
+        lookup(shingles, known, "shingle")
+        .groupBy(*KEY)
+        .agg(*found, *named(n_shingles="max(n_shingles)"))
+        .selectExpr("*", "explode(sizes) AS size")
+        .selectExpr("*", "least(size, n_shingles) AS length", "posexplode(hits) AS (hit_no, hit)")
+        .select("*", *bounds)
         .where("last_needed IS NOT NULL AND earliest <= latest")
+        .groupBy(*KEY)
+        .agg(*named(windows="collect_list(struct(size, length, earliest, latest))"))
+    )
+
+
+def _window_shingles(texts: DataFrame, hopeful: DataFrame, width: int) -> DataFrame:
+    """One row for each shingle of each of the ``_hopeful_windows``."""
+    wanted = join_on_key(texts, hopeful).dropDuplicates(list(KEY))
+    # Exploding a single value keeps the optimizer from splitting the text again for every shingle.
+    return (
+        wanted.selectExpr(*KEY, "windows", f"explode(array({_WORDS})) AS words")
+        .selectExpr(*KEY, "windows", f"transform({_places(width)}, place -> {_shingle(width)}) AS shingles")
+        .selectExpr("*", "inline(windows)")
+        .selectExpr("*", "explode(sequence(earliest, latest)) AS first_word")
+        .selectExpr(*KEY, "size", "first_word", "explode(slice(shingles, first_word + 1, length)) AS shingle")
     )
-    windows = spans.selectExpr("*", "explode(sequence(earliest, latest)) AS first_word")
-    return windows.selectExpr(*KEY, "size", "first_word", "explode(slice(shingles, first_word + 1, length)) AS shingle")
 
 
 def _fingerprints(entries: DataFrame, weights: DataFrame) -> DataFrame:
@@ -181,7 +196,7 @@ def _fingerprints(entries: DataFrame, weights: DataFrame) -> DataFrame:
     group = [name for name in entries.columns if name != "shingle"]
     counted = lookup(entries.groupBy(*group, "shingle").count(), weights, "shingle", "left")
     terms = counted.withColumn("weight", F.expr(f"count * coalesce(weight, {_TOP_WEIGHT})"))
-    bits = (f"IF(2 * sum(weight * getbit(shingle, {bit})) > sum(weight), shiftleft(1L, {bit}), 0L)" for bit in range(_BITS))
+    bits = map("IF(2 * sum(weight * getbit(shingle, {0})) > sum(weight), shiftleft(1L, {0}), 0L)".format, range(_BITS))
     return terms.groupBy(group).agg(
         *named(
             bag="map_from_entries(collect_list(struct(shingle, weight)))",
@@ -203,7 +218,7 @@ def _hamming_index(prints: DataFrame, search: Search) -> DataFrame:
     """Each item under every value that lies within the block radius of one of its fingerprint's blocks."""
 
     def entries(block: range) -> DataFrame:
-        flips = (bits for n_flips in range(search.block_radius + 1) for bits in combinations(range(len(block)), n_flips))
+        flips = (bits for n in range(search.block_radius + 1) for bits in combinations(range(len(block)), n))
         masks = ", ".join(f"{sum(_BITS << bit for bit in bits)}L" for bits in flips)
         return prints.selectExpr("*", f"explode(array({masks})) AS mask").selectExpr(
             f"{_block_key(block, 'fingerprint')} ^ mask AS block_key", "size", "item", "fingerprint AS item_fingerprint"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from coinshoal.sources.scratch import snapshot
 
@@ -23,10 +24,17 @@ def broadcast_if_few(table: DataFrame, n_values: int) -> DataFrame:
     return F.broadcast(table) if n_values <= _MAX_BROADCAST_VALUES else table
 
 
+def _n_values(field: StructField) -> str:
+    """SQL for how many numbers a row holds in a column."""
+    if not isinstance(field.dataType, ArrayType):
+        return "1"
+    element = field.dataType.elementType
+    return f"size({field.name}) * {len(element) if isinstance(element, StructType) else 1}"
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Compute a table of numbers and arrays of numbers once, and have it broadcast if it proves small."""
-    sizes = [f"size({name})" if kind.startswith("array") else "1" for name, kind in table.dtypes]
-    stored = snapshot(table, n_values=F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
+    stored = snapshot(table, n_values=F.expr(f"coalesce(sum({' + '.join(map(_n_values, table.schema))}), 0)"))
     return broadcast_if_few(stored.frame, stored.measures["n_values"])
 
 

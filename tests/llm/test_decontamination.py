@@ -8,10 +8,16 @@ from tests.llm.corpora import ODD_TEXTS, edited, prose, table
 
 ITEMS = "item_id long, text string"
 # Made-up benchmark items. Half of them begin alike, which lowers the weight of that part.
-BENCHMARK = [(n, ("answer the question that follows in full " if n % 2 else "") + prose(n, 12 + 9 * n)) for n in range(8)]
+BENCHMARK = [
+    (n, ("answer the question that follows in full " if n % 2 else "") + prose(n, 12 + 9 * n)) for n in range(8)
+]
 BENCHMARK += [(8, "la " * 20), (9, "three odd words")]
-CORPUS = [(n, f"{prose(-n, n % 4 + 1)} {edited(BENCHMARK[n % 10][1], n // 10 % 3, n)} {prose(n + 99, 9)}") for n in range(90)]
-CORPUS += [(90, BENCHMARK[4][1]), (91, BENCHMARK[4][1].split(" ", 3)[3]), (92, "answer the question that follows in full")]
+CORPUS = [
+    (n, f"{prose(-n, n % 4 + 1)} {edited(BENCHMARK[n % 10][1], n // 10 % 3, n)} {prose(n + 99, 9)}") for n in range(90)
+]
+CORPUS += [
+    (90, BENCHMARK[4][1]), (91, BENCHMARK[4][1].split(" ", 3)[3]), (92, "answer the question that follows in full")
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,11 +41,15 @@ def test_the_index_returns_all_fingerprints_within_the_radius(spark, monkeypatch
 
 def test_odd_rows_case_and_punctuation(spark):
     item = f"Die Maße {prose('item', 30)}"
-    quoting = [(50, item.upper().replace(" ", "!! ")), (51, f"{ODD_TEXTS[-1]} {item}"), (None, item), (3, item), (3, item)]
+    quoting = [
+        (50, item.upper().replace(" ", "!! ")), (51, f"{ODD_TEXTS[-1]} {item}"), (None, item), (3, item), (3, item)
+    ]
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (52, item[: len(item) // 2])]
     items = [(1, item), (1, item), (2, item), (3, None), (4, " ?! "), (None, "an item without any id")]
     result = flag_contaminated(table(spark, [*quoting, *clean, (53, items[-1][1])]), table(spark, items, ITEMS))
-    expected = [(doc_id, True, [1, 2], 1.0) for doc_id, _ in quoting] + [(doc_id, False, [], None) for doc_id, _ in clean]
+    expected = [
+        (doc_id, True, [1, 2], 1.0) for doc_id, _ in quoting
+    ] + [(doc_id, False, [], None) for doc_id, _ in clean]
     assert_rows(result, [*expected, (53, True, [], 1.0)])
     assert not any(node in physical_plan(result) for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
