@@ -79,7 +79,7 @@ def _corpus_totals(texts: DataFrame) -> tuple[int, int, int]:
     """The numbers of all tokens, of training tokens and of distinct training tokens."""
     counts = map_chunks(texts.select("training", "text"), _count_tokens, "token long, n_all long, n_train long")
     by_token = counts.groupBy("token").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
-    return tuple(total or 0 for total in by_token.selectExpr("sum(n_all)", "sum(n_train)", "count_if(n_train > 0)").first())
+    return by_token.selectExpr("sum(n_all)", "sum(n_train)", "count_if(n_train > 0)").fillna(0).first()
 
 
 def _count_tokens(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -22,10 +22,10 @@ class HashedLines:
         self._prefix = np.append(np.uint64(0), np.cumsum(words.hashes() * powers))
         self._inverse_powers = np.cumprod(np.full(len(self._prefix), _INVERSE))
 
-    def _stretch(self, line: np.ndarray, start: np.ndarray, stop: np.ndarray, moved_left: np.ndarray | int) -> np.ndarray:
-        """The hash of some words of each line, as if they stood so many places further left."""
+    def _stretch(self, line: np.ndarray, start: np.ndarray, stop: np.ndarray, shift: np.ndarray | int) -> np.ndarray:
+        """The hash of some words of each line, as if they stood ``shift`` places further left."""
         first = self._starts[line]
-        return (self._prefix[first + stop] - self._prefix[first + start]) * self._inverse_powers[first + moved_left]
+        return (self._prefix[first + stop] - self._prefix[first + start]) * self._inverse_powers[first + shift]
 
     def segment_keys(self, line: np.ndarray, max_edits: int) -> np.ndarray:
         """A few keys for each chosen line, of which two lines within ``max_edits`` always share one.

@@ -72,7 +72,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     signed = materialize(_signatures(texts, similarity))
     profiles = signed.drop("buckets")
-    firsts = profiles.where("n_shingles > 0").groupBy(*_DIGEST).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    firsts = profiles.where("n_shingles > 0").groupBy(*_DIGEST).agg(*named(id="min(doc_id)", n="count(*)"))
     copies = lookup(profiles, firsts.where("n > 1").hint("merge"), _DIGEST).where("doc_id != id")
     copies = measured(copies.select("doc_id", "id"))
     representatives = signed.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
@@ -93,7 +93,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     classed = profiles.join(copies, "doc_id", "left").withColumn("id", F.coalesce("id", "doc_id"))
     grouped = lookup(classed, components, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
-    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "text_crc", "n_rows")
+    return grouped.selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "text_crc", "n_rows"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -179,12 +181,10 @@ def _bridges(sets: DataFrame, unsettled: DataFrame, similarity: Similarity) -> D
     component that holds a shingle are never paired with each other.
     """
     open_sets = sets.join(unsettled, "doc_id")
-    entries = open_sets.select("doc_id", "size", "component", "members", F.explode("shingles").alias("shingle"))
+    entries = open_sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1").hint("merge")
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = lookup(entries.select("doc_id", "size", "shingle"), shared, "shingle").withColumn(
-        "n_left", F.row_number().over(from_the_end)
-    )
+    ranked = lookup(entries, shared, "shingle").withColumn("n_left", F.row_number().over(from_the_end))
     rarest = materialize(ranked.where(f"100L * n_left >= {similarity.percent} * size").join(unsettled, "doc_id"))
 
     holders = rarest.groupBy("shingle").agg(

@@ -66,9 +66,9 @@ def count_tokens(
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
     )
     ends = found.join(carried.hint("merge"), ["file", "first"]).select("*", F.posexplode("ends").alias("place", "end"))
-    start = "coalesce(get(ends, place - 1), end_before) + 1"
-    return ends.selectExpr(
-        "file", "n_before + place AS doc_no", f"{start} AS start", f"end - ({start}) AS n_tokens", "end < n_ids AS closed"
+    docs = ends.withColumn("start", F.expr("coalesce(get(ends, place - 1), end_before) + 1"))
+    return docs.selectExpr(
+        "file", "n_before + place AS doc_no", "start", "end - start AS n_tokens", "end < n_ids AS closed"
     )
 
 

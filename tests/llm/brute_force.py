@@ -40,7 +40,9 @@ def rank_encoder(path: str) -> tiktoken.Encoding:
 def rule_statistics(text: str | None) -> tuple:
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     counts = Counter(windows(found, 3))
-    repeated = {start + step for start, window in enumerate(windows(found, 3)) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        start + step for start, window in enumerate(windows(found, 3)) if counts[window] > 1 for step in range(3)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 2 * len(repeated) > len(found)
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -87,7 +89,9 @@ def language_model_scores(docs: list[tuple], order: int, prior: float) -> list[t
     for tokens, (doc_id, _, trains) in zip(sequences, docs):
         grams = [tuple(tokens[max(end - order, 0) : end]) for end in range(2, len(tokens) + 1)]
         base, score = (sum(math.log10(probability(gram[-length:])) for gram in grams) for length in (1, order))
-        results.append((doc_id, bool(trains), len(grams), sum(counts[gram[-1:]] > 0 for gram in grams), base, score, n_train))
+        results.append(
+            (doc_id, bool(trains), len(grams), sum(counts[gram[-1:]] > 0 for gram in grams), base, score, n_train)
+        )
     return results
 
 
@@ -114,7 +118,9 @@ def deduplicated_lines(docs: list[tuple], max_edits: int, min_words: int) -> lis
             if found and line in earlier:
                 fates.append("exact")
             else:
-                fates.append("near" if any(edit_distance(found, other) <= max_edits for other in comparable) else "kept")
+                fates.append(
+                    "near" if any(edit_distance(found, other) <= max_edits for other in comparable) else "kept"
+                )
             earlier[line] = found
         rest = "\n".join(line for line, fate in zip(text.split("\n"), fates) if fate == "kept")
         results.append((doc_id, rest, len(fates), fates.count("exact"), fates.count("near")))
@@ -136,6 +142,8 @@ def quotations(docs: list[tuple], items: list[tuple], percent: int) -> list[tupl
             shingles = windows(re.findall(r"[^\W_]+", text.upper()), min(5, len(split[item_id])))
             options = map(Counter, windows(shingles, min(bag.total(), len(shingles))))
             scores = [(weigh(window & bag), weigh(window | bag)) for window in options]
-            if passing := [(-both / either, at) for at, (both, either) in enumerate(scores) if 100 * both >= percent * either]:
+            if passing := [
+                (-both / either, at) for at, (both, either) in enumerate(scores) if 100 * both >= percent * either
+            ]:
                 results.append((doc_id, item_id, -min(passing)[0], min(passing)[1]))
     return results

@@ -30,7 +30,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, percent,
 
 def test_large_groups_of_copies_need_few_comparisons(spark, monkeypatch):
     compared, confirm = [], near_dedup._confirm
-    monkeypatch.setattr(near_dedup, "_confirm", lambda edges, *rest: compared.append(edges.count()) or confirm(edges, *rest))
+    monkeypatch.setattr(
+        near_dedup, "_confirm", lambda edges, *rest: compared.append(edges.count()) or confirm(edges, *rest)
+    )
     base = prose("near", 200)
     docs = [(n, "the same text" if n % 2 else edited(base, 1, n)) for n in range(3000)]
     assert_rows(find_near_duplicates(table(spark, docs)).groupBy("component_id").count(), [(0, 1500), (1, 1500)])
@@ -39,7 +41,9 @@ def test_large_groups_of_copies_need_few_comparisons(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    docs = [(5, text), (5, text), (7, edited(text, 1, 0)), (8, other), (None, text), (None, text), (9, None), (10, None)]
+    docs = [
+        (5, text), (5, text), (7, edited(text, 1, 0)), (8, other), (None, text), (None, text), (9, None), (10, None)
+    ]
     source = table(spark, [*docs, (11, "tie a"), (11, "tie b")])
     rest = drop_near_duplicates(source)
     assert rest.columns == source.columns

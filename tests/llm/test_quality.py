@@ -12,9 +12,13 @@ LABELS = "doc_id long, quality int"
 
 def test_statistics_follow_their_definitions(spark):
     half_repeated = f"{prose(1, 25)} x {prose(1, 25)} {prose(2, 49)}"
-    docs = [*ODD_DOCS, (50, prose(1, 49)), (51, prose(1, 50)), (52, half_repeated), (53, half_repeated.rpartition(" ")[0])]
+    docs = [
+        *ODD_DOCS, (50, prose(1, 49)), (51, prose(1, 50)), (52, half_repeated), (53, half_repeated.rpartition(" ")[0])
+    ]
     judged = judge_quality(table(spark, docs), table(spark, [], LABELS))
-    expected = [(doc_id, *found, not found[-1]) for doc_id, text in docs for found in [brute_force.rule_statistics(text)]]
+    expected = [
+        (doc_id, *found, not found[-1]) for doc_id, text in docs for found in [brute_force.rule_statistics(text)]
+    ]
     assert_rows(judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept"), expected)
     assert [row[-1] for row in expected[-4:]] == [False, True, True, False]
 
@@ -34,7 +38,9 @@ def test_unlabelled_junk_goes_and_clean_documents_stay(spark):
 @pytest.mark.parametrize("labels", [[(1, 1)], [(1, 1), (2, 1), (3, None)]])
 def test_without_bad_examples_only_the_fixed_limits_reject(spark, labels):
     docs = table(spark, [(1, prose(1, 90)), (2, prose(2, 90).upper()), (3, "short")])
-    assert_rows(judge_quality(docs, table(spark, labels, LABELS)).select("doc_id", "kept"), [(1, True), (2, True), (3, False)])
+    assert_rows(
+        judge_quality(docs, table(spark, labels, LABELS)).select("doc_id", "kept"), [(1, True), (2, True), (3, False)]
+    )
 
 
 def test_empty_table(spark):

@@ -43,7 +43,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch, broadc
 
     def place(*more: str) -> tuple[str, str]:
         parts = ["a", "b", "ab", "a-b", "(b+", *more]
-        return ".".join(draw.choices(parts, k=draw.randint(1, 3))), "/" + "/".join(draw.choices(parts, k=draw.randint(0, 2)))
+        return ".".join(draw.choices(parts, k=draw.randint(1, 3))), "/" + "/".join(
+            draw.choices(parts, k=draw.randint(0, 2))
+        )
 
     rules = [(draw.choice(["allow", "block"]), *place("*", "a*", "*b")) for _ in range(150)]
     rules += [("block", None, "/ab"), ("allow", "", "/ab"), ("allow", "a-b", None), (None, "a", "/")]
