@@ -163,7 +163,8 @@ def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_l
     )
     described = chosen.join(addresses, "user_id")
     ends = both_directions(as_graph_edges(edges)).selectExpr("src AS user_id", "dst AS partner")
-    partners, own_labels = (lookup(rows, chosen.select("user_id"), "user_id", "left_semi") for rows in (ends, user_labels))
+    wanted = chosen.select("user_id")
+    partners, own_labels = (lookup(rows, wanted, "user_id", "left_semi") for rows in (ends, user_labels))
     partner_labels = lookup(partners, user_labels.selectExpr("user_id AS partner", "addr_label"), "partner")
     for name, labels in {"own_labels": own_labels, "partner_labels": partner_labels}.items():
         lists = labels.groupBy("user_id").agg(F.sort_array(F.collect_set("addr_label")).alias(name))

@@ -84,7 +84,9 @@ def test_community_spending(result, place, stated):
 def test_address_watchlist(result, place, plan_rows, stated):
     reasons = [
         {address for (address,) in stated(name, f"SELECT {column} FROM stated")}
-        for name, column in (("interesting_addresses", "in_addr"), ("outlier_transactions", "in_addr"), ("rich_list", "addr_id"))
+        for name, column in (
+            ("interesting_addresses", "in_addr"), ("outlier_transactions", "in_addr"), ("rich_list", "addr_id")
+        )
     ]
     activity = stated("address_activity")
     reasons.append({address for address, *_, kind in activity if kind == "spam_like"})

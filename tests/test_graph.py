@@ -154,7 +154,9 @@ def test_a_chain_longer_than_the_sweep_limit_is_split_into_connected_communities
 
 
 @pytest.mark.parametrize(
-    ("edges", "flaw"), [([(0, leaf) for leaf in range(1, 600)], "two thirds"), (random_edges(300, 3_000), "not settled")]
+    ("edges", "flaw"), [
+        ([(0, leaf) for leaf in range(1, 600)], "two thirds"), (random_edges(300, 3_000), "not settled")
+    ]
 )
 def test_a_split_outside_the_limits_is_an_error(graph, edges, flaw):
     with pytest.raises(SplitOutsideLimits, match=flaw):

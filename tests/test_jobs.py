@@ -253,7 +253,9 @@ def test_merges_keep_to_the_valuation_and_zone_of_their_store(spark, ledger, pri
     merge = partial(deliveries.merge_delivery, ledger, prices, resent, 1, f"{tmp_path}/inbox", target)
     reprice = partial(deliveries.reprice_years, table(spark, "price_lines", []), book, target)
 
-    for job, wrong in ((merge, {"zone": "UTC"}), (merge, {"valuation": PUBLISHED}), (reprice, {"valuation": PUBLISHED})):
+    for job, wrong in (
+        (merge, {"zone": "UTC"}), (merge, {"valuation": PUBLISHED}), (reprice, {"valuation": PUBLISHED})
+    ):
         with pytest.raises(SettingsMismatch):
             job(**wrong)
     assert merge().isEmpty() and reprice().isEmpty()
@@ -267,7 +269,9 @@ def test_only_revised_years_are_fitted_again(spark, ledger, prices, tmp_path, po
     untouched = classified_store(spark, target).read([2010]).inputFiles()
 
     # 2010 is only rewritten, 2011 gets another value, and the one transaction of 2012 moves to 2013.
-    lines = dump_lines(("tx_inputs", f"5\t0\t4\t0\t15\t{9 * COIN}"), ("blocks", f"6\tx\t{epoch('2013-10-01 00:00:00')}\t1"))
+    lines = dump_lines(
+        ("tx_inputs", f"5\t0\t4\t0\t15\t{9 * COIN}"), ("blocks", f"6\tx\t{epoch('2013-10-01 00:00:00')}\t1")
+    )
     deliveries.merge_delivery(ledger, prices, table(spark, "dump_lines", lines), 1, f"{tmp_path}/inbox", source)
     storage.compact_years(spark, source, source, [2010])
     with power_cut("classes/transactions"):

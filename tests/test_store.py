@@ -85,7 +85,9 @@ def test_rows_made_with_other_settings_are_refused(spark, tmp_path, frame):
     assert Store(spark, str(tmp_path)).setting("zone") == "Asia/Tokyo"
 
 
-def test_after_retiring_a_plain_read_gives_the_current_rows_and_no_file_is_lost(spark, store, tmp_path, frame, power_cut):
+def test_after_retiring_a_plain_read_gives_the_current_rows_and_no_file_is_lost(
+    spark, store, tmp_path, frame, power_cut
+):
     store.replace(frame((1, 2010, "revised")), [2010])
     with power_cut(""):
         store.replace(frame((2, 2011, "lost")), [2011])

@@ -136,7 +136,9 @@ def test_a_report_is_in_force_from_its_very_moment(spark, worked_dir, feeds, tar
 
 
 @pytest.mark.parametrize("job", ["condense", "activity", "balances", "payments", "big fish"])
-def test_a_small_batch_opens_no_file_of_other_transactions(spark, worked_dir, tmp_path, feeds, target, monkeypatch, job):
+def test_a_small_batch_opens_no_file_of_other_transactions(
+    spark, worked_dir, tmp_path, feeds, target, monkeypatch, job
+):
     monkeypatch.setattr(id_ranges, "ROWS_PER_FILE", 1)
     overview, blocks, prices = read_tables(spark, worked_dir, "tx_overview", "blocks", "price_book")
     book = table(spark, "address_book", [(address, "dice", None, None, None) for address in (11, 16)])
@@ -144,7 +146,11 @@ def test_a_small_batch_opens_no_file_of_other_transactions(spark, worked_dir, tm
 
     def deliver(*tx_ids: int) -> None:
         # Only first inputs arrive, so transaction 3 is left waiting.
-        tables = {"tx_inputs": [row for row in INPUTS if row[1] == 0], "tx_outputs": OUTPUTS, "tx_overview": TABLES["tx_overview"]}
+        tables = {
+            "tx_inputs": [row for row in INPUTS if row[1] == 0],
+            "tx_outputs": OUTPUTS,
+            "tx_overview": TABLES["tx_overview"],
+        }
         feeds.deliver(**{name: [row for row in rows if row[0] in tx_ids] for name, rows in tables.items()})
 
     deliver(2, 3)
@@ -165,7 +171,9 @@ def test_a_small_batch_opens_no_file_of_other_transactions(spark, worked_dir, tm
         deliver()
         query.processAllAvailable()
         with monkeypatch.context() as patch:
-            patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths))
+            patch.setattr(
+                DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths)
+            )
             deliver(6)
             query.processAllAvailable()
         assert not query.lastProgress.stateOperators

@@ -29,7 +29,9 @@ def test_paid_value_and_fee(result):
 
 @pytest.mark.plan("net_value", "worked_dir")
 def test_net_value(result):
-    assert_rows(of(result, tx_id=4) + of(result, tx_id=7), [(4, 14, "15", sat(10), sat(8)), (7, 17, "", sat(0.5), sat(-6.5))])
+    assert_rows(
+        of(result, tx_id=4) + of(result, tx_id=7), [(4, 14, "15", sat(10), sat(8)), (7, 17, "", sat(0.5), sat(-6.5))]
+    )
     assert not isinstance(result[0].pairwise_net_sat, float)
 
 
@@ -93,18 +95,36 @@ def test_unspent_outputs(result):
 
 def test_big_fish_senders_and_outliers(spark):
     # Five classes, of which only the one around $1,000 has a single member.
-    sent = [(1, 1.0), (1, 1.0), (2, 10.0), (2, 10.0), (3, 1e2), (3, 1e2), (4, 1e3), (6, 1e4), (5, 1e4), (6, 1e4), (None, 1e4)]
-    rows = small_frame(spark, [(n, 2011, *row) for n, row in enumerate(sent)], "tx_id long, year int, in_addr long, usd double")
+    sent = [
+        (1, 1.0),
+        (1, 1.0),
+        (2, 10.0),
+        (2, 10.0),
+        (3, 1e2),
+        (3, 1e2),
+        (4, 1e3),
+        (6, 1e4),
+        (5, 1e4),
+        (6, 1e4),
+        (None, 1e4),
+    ]
+    rows = small_frame(
+        spark, [(n, 2011, *row) for n, row in enumerate(sent)], "tx_id long, year int, in_addr long, usd double"
+    )
     values = kmeans.value_counts(rows)
     fits = kmeans.fit_classes(values)
     classified = kmeans.ClassModel.of(fits).assign(rows)
     assert_rows(market.interesting_addresses(classified), [(2011, 6, 2, 2e4, 1e4, 1), (2011, 5, 1, 1e4, 1e4, 2)])
-    assert_rows(market.outlier_transactions(classified, kmeans.score_fits(values, fits)), [(6, 2011, 4, 1e3, 3, 1e3, 1)])
+    assert_rows(
+        market.outlier_transactions(classified, kmeans.score_fits(values, fits)), [(6, 2011, 4, 1e3, 3, 1e3, 1)]
+    )
 
 
 def test_milestones_and_an_early_stop(spark):
     # The centroids go from (2, 10) to (2, 122 / 3), then to (5, 100), and stay.
-    values = kmeans.value_counts(small_frame(spark, [(1, usd) for usd in (0, 0, 2, 6, 10, 12, 100)], "year int, usd double"))
+    values = kmeans.value_counts(
+        small_frame(spark, [(1, usd) for usd in (0, 0, 2, 6, 10, 12, 100)], "year int, usd double")
+    )
     fits = kmeans.fit_classes(values, {1: [2, 10]})
     moves = fit_reports.centroid_moves(kmeans.trace_table(spark, fits))
     assert_rows(fit_reports.move_milestones(moves, every=1), [(1, 1, 2, (150 + 100 * 178 / 122) / 2), (1, 2, 2, 0.0)])
@@ -119,7 +139,9 @@ def test_concentration(spark):
 
 
 def test_one_pass_of_influence(spark):
-    edges = small_frame(spark, [(1, 2, 3), (1, 3, 1), (2, 3, 5), (3, 1, 0)], "src_user long, dst_user long, value_sat long")
+    edges = small_frame(
+        spark, [(1, 2, 3), (1, 3, 1), (2, 3, 5), (3, 1, 0)], "src_user long, dst_user long, value_sat long"
+    )
     owners = small_frame(spark, [(user, user, 1) for user in (1, 2, 3)], "addr_id long, user_id long, n_addrs long")
     # User 3 pays nothing, so everyone gets a ninth from it.
     gets = {1: 1 / 9, 2: 1 / 9 + 1 / 4, 3: 1 / 9 + 1 / 12 + 1 / 3}
@@ -127,7 +149,9 @@ def test_one_pass_of_influence(spark):
 
 
 def test_spam_like_and_rare_addresses(spark):
-    usage = small_frame(spark, [(1, 1, 16_001), (2, 1, 16_000), (3, 1, 5), (4, 1, 4)], "addr_id long, user_id long, n_tx long")
+    usage = small_frame(
+        spark, [(1, 1, 16_001), (2, 1, 16_000), (3, 1, 5), (4, 1, 4)], "addr_id long, user_id long, n_tx long"
+    )
     marked = users.address_activity(usage).select("addr_rank", "activity")
     assert_rows(marked, [(1, "spam_like"), (2, "usual"), (3, "usual"), (4, "rare")])
 
@@ -142,7 +166,9 @@ def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
 def test_community_spending(spark):
     sent = [(1, "Minnow", 4.0), (2, "Minnow", -1.0), (3, "Minnow", 0.0), (3, "Minnow", 4.0), (1, "Tuna", 9.0)]
     sent += [(4, "Tuna", 7.0), (None, "Tuna", 8.0)]
-    classified = small_frame(spark, [(2011, *row) for row in sent], "year int, in_addr long, class_name string, usd double")
+    classified = small_frame(
+        spark, [(2011, *row) for row in sent], "year int, in_addr long, class_name string, usd double"
+    )
     owners = small_frame(spark, [(1, 1), (2, 1), (3, 3), (4, 4)], "addr_id long, user_id long")
     members = small_frame(spark, [(1, 1, 0), (3, 1, 0), (4, 1, 1)], "user_id long, component_id long, community int")
     expected = [
@@ -194,9 +220,15 @@ PUBLISHED_CHANGES = {
 
 
 def test_published_class_changes_follow_from_the_published_classes(spark):
-    classes = [(year, *row) for year, columns in PUBLISHED_CLASSES.items() for row in zip(range(5), CLASS_NAMES, *columns)]
-    scored = small_frame(spark, classes, "year int, cluster_id int, class_name string, centroid double, n_tx long, total_usd double")
-    changes = {row.class_name: row for row in market.compare_classes(market.class_profile(scored), 2011, 2017).collect()}
+    classes = [
+        (year, *row) for year, columns in PUBLISHED_CLASSES.items() for row in zip(range(5), CLASS_NAMES, *columns)
+    ]
+    scored = small_frame(
+        spark, classes, "year int, cluster_id int, class_name string, centroid double, n_tx long, total_usd double"
+    )
+    changes = {
+        row.class_name: row for row in market.compare_classes(market.class_profile(scored), 2011, 2017).collect()
+    }
     for measure, published in PUBLISHED_CHANGES.items():
         assert [changes[name][measure] for name in CLASS_NAMES] == pytest.approx(published, rel=1e-6, abs=1e-4)
 
@@ -214,4 +246,6 @@ def test_published_totals_follow_from_the_published_classes(spark):
 
     both = year_of_equal_transactions(2011, 4.72).union(year_of_equal_transactions(2017, 13_850.40))
     ratios = {row.measure_name: row.ratio_pct for row in market.compare_totals(both, 2011, 2017).collect()}
-    assert ratios == pytest.approx({"transactions": 1_778.6203, "total_usd": 103_904.5315, "price": 293_440.6780}, rel=1e-7)
+    assert ratios == pytest.approx(
+        {"transactions": 1_778.6203, "total_usd": 103_904.5315, "price": 293_440.6780}, rel=1e-7
+    )
