@@ -49,6 +49,9 @@ def map_chunks(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in routine(_chunks(batches, sized_by)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker may now lie idle, and would hold on to what its allocators have cached.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(over_partition, struct)
 
