@@ -57,7 +57,7 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
     suspects = snapshot(_fetch_lines(texts, _sharing(segments, "segment")))
     near = _near_repeats(suspects.frame, max_edits).selectExpr("place.*", "false AS exact")
 
-    repeats = materialize(exact.union(near))
+    repeats = materialize(exact.distinct().union(near))
     for table in (lines, distinct, suspects):
         table.discard()
     return repeats

@@ -48,6 +48,11 @@ def test_odd_rows_long_lines_and_a_line_that_everyone_shares(spark):
     assert_rows(rest.select("doc_id", "text", "lines"), [(doc_id, left, "extra") for doc_id, _, left in docs])
 
 
+def test_repeated_rows_are_one_document(spark):
+    docs = [(1, "a\na")] * 3 + [(2, None), (None, "a")]
+    assert_rows(dedup_lines(table(spark, docs)), [(1, "a", 2, 1, 0)] * 3 + [(2, None, 0, 0, 0), (None, "a", 1, 0, 0)])
+
+
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 
