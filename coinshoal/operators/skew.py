@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 Steps = Callable[[DataFrame], DataFrame]
 
 _MAX_BROADCAST_ROWS = 100_000
-# Hot keys are looked for in this share of the rows. A key left off the list has under a thousandth of
-# them, and one with fewer rows than the minimum burdens no task.
+# Hot keys are looked for in this share of the rows. One with fewer rows than the minimum burdens no task.
 _HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1_000
 _MIN_HOT_KEY_ROWS = 5_000
 # Below the first a task is mostly overhead; above the second its partition may not stay in memory.
 _MIN_ROWS_PER_TASK = 100_000
@@ -32,12 +30,12 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
-    """The keys, up to a fixed number, that alone would fill half of one of ``n_partitions``.
+    """The keys that alone would fill half of one of ``n_partitions``, so fewer than twice as many.
 
     They are estimated from a sample of the key column, so they may steer work but never results.
     """
     sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(2 * n_partitions + 1).collect())
     threshold = max(counts.pop(None, 0) / n_partitions / 2, _MIN_HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
     return sorted(value for value, count in counts.items() if count > threshold)
 
