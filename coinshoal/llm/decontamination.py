@@ -17,6 +17,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinshoal.functions.literals import lookup_constant
 from coinshoal.functions.sql_text import named
 from coinshoal.llm.documents import KEY, broadcast_if_few, join_on_key, keyed_texts, measured, without
 from coinshoal.operators.skew import lookup
@@ -117,12 +118,10 @@ def _matches(texts: DataFrame, items: DataFrame, n_item_words: int, width: int,
     hopeful = measured(_hopeful_windows(texts, known.drop("weight"), width, search))
     windows = _fingerprints(_window_shingles(texts, hopeful, width), weights)
 
-    keys = ", ".join(_block_key(block, "fingerprint") for block in search.blocks)
-    probes = windows.selectExpr("*", f"posexplode(array({keys})) AS (block_no, block_key)")
     differing = "fingerprint ^ item_fingerprint"
     close = (f"bit_count({_block_value(block, differing)}) <= {search.block_radius}" for block in search.blocks)
     candidates = (
-        lookup(probes, measured(_hamming_index(prints, search)), ["block_key", "size"])
+        lookup(_by_block(windows, search), measured(_hamming_index(prints, search)), ["block_key", "size"])
         .withColumn("distance", F.expr(f"bit_count({differing})"))
         # A pair may meet in several blocks, and counts in the first.
         .where(f"distance <= {search.radius} AND array_position(array({', '.join(close)}), true) = block_no + 1")
@@ -210,18 +209,19 @@ def _block_value(block: range, fingerprint: str) -> str:
     return f"(shiftrightunsigned({fingerprint}, {block.start}) & {(1 << len(block)) - 1}L)"
 
 
-def _block_key(block: range, fingerprint: str) -> str:
-    return f"({_block_value(block, fingerprint)} * {_BITS} + {block.start})"
+def _by_block(prints: DataFrame, search: Search) -> DataFrame:
+    """One row for each block of each ``fingerprint``, with a ``block_key`` made of its value and its number."""
+    keys = (f"{_block_value(block, 'fingerprint')} * {_BITS} + {no}" for no, block in enumerate(search.blocks))
+    return prints.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (block_no, block_key)")
 
 
 def _hamming_index(prints: DataFrame, search: Search) -> DataFrame:
     """Each item under every value that lies within the block radius of one of its fingerprint's blocks."""
 
-    def entries(block: range) -> DataFrame:
-        flips = (bits for n in range(search.block_radius + 1) for bits in combinations(range(len(block)), n))
-        masks = ", ".join(f"{sum(_BITS << bit for bit in bits)}L" for bits in flips)
-        return prints.selectExpr("*", f"explode(array({masks})) AS mask").selectExpr(
-            f"{_block_key(block, 'fingerprint')} ^ mask AS block_key", "size", "item", "fingerprint AS item_fingerprint"
-        )
+    def flips(block: range) -> list[int]:
+        bits = [_BITS << bit for bit in range(len(block))]
+        return [sum(some) for n_flipped in range(search.block_radius + 1) for some in combinations(bits, n_flipped)]
 
-    return reduce(DataFrame.union, map(entries, search.blocks))
+    of_block = lookup_constant(dict(enumerate(map(flips, search.blocks))), "array<bigint>", "block_no")
+    entries = _by_block(prints, search).selectExpr("*", f"explode({of_block}) AS flip")
+    return entries.selectExpr("block_key ^ flip AS block_key", "size", "item", "fingerprint AS item_fingerprint")
