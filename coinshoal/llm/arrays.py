@@ -109,6 +109,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     per_text: np.ndarray
 
+    @classmethod
+    def of(cls, words: pa.StringArray, per_text: Sequence[int]) -> "Words":
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.asarray(per_text))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every task."""
         return np.fromiter(map(xxh3_64_intdigest, as_bytes(self.vocabulary)), np.uint64)[self.codes]
@@ -119,8 +124,7 @@ def split_words(texts: pa.StringArray) -> Words:
     pieces = pc.ascii_split_whitespace(texts)
     flat = pieces.flatten()
     filled = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.filter(filled).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), group_sums(filled, lengths(pieces)))
+    return Words.of(flat.filter(filled), group_sums(filled, lengths(pieces)))
 
 
 def hash_windows(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from coinshoal.llm.arrays import Words, as_lists, lengths, map_chunks
+from coinshoal.llm.arrays import Words, as_bytes, as_lists, lengths, map_chunks
 from coinshoal.llm.documents import keyed_texts
 from coinshoal.llm.tokens import TOKENS_SCHEMA, PieceCache
 
@@ -124,11 +124,13 @@ def _pre_tokens(texts: pa.StringArray, pattern: str) -> Words:
     recent = pc.match_substring_regex(texts, _RECENT_OR_UNASSIGNED).to_pylist()
 
     def split(text: str, has_recent: bool) -> list[str]:
-        return [piece for piece, _ in usual.pre_tokenize_str(text)] if has_recent or quick.groups else quick.findall(text)
+        # With groups in the pattern, findall would return those instead of the matches.
+        if has_recent or quick.groups:
+            return [piece for piece, _ in usual.pre_tokenize_str(text)]
+        return quick.findall(text)
 
     pieces = [pa.array(found, pa.string()) for found in map(split, texts.to_pylist(), recent)]
-    encoded = pa.concat_arrays(pieces).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), list(map(len, pieces)))
+    return Words.of(pa.concat_arrays(pieces), list(map(len, pieces)))
 
 
 def _encode_chunks(chunks: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple]:
@@ -136,8 +138,8 @@ def _encode_chunks(chunks: Iterator[pa.RecordBatch], shared: Broadcast) -> Itera
     model, token_ids = SentencePieceProcessor(model_proto=serialised), pa.array(ids, pa.int32())
     whole = {piece: [number] for number, piece in enumerate(model.id_to_piece(list(range(len(token_ids)))))}
 
-    def encode_new(pre_tokens: list[str]) -> pa.ListArray:
-        pieces = [to_piece(pre_token.encode()) for pre_token in pre_tokens]
+    def encode_new(pre_tokens: pa.StringArray) -> pa.ListArray:
+        pieces = list(map(to_piece, as_bytes(pre_tokens)))
         # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
         merged = pa.array(map(whole.get, pieces, model.encode(pieces, num_threads=1)), pa.list_(pa.int32()))
         return as_lists(token_ids.take(merged.flatten()), lengths(merged))

@@ -1,9 +1,10 @@
 """Turning texts into token ids piece by piece, so that a recurring piece is encoded only once per task."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from coinshoal.llm.arrays import Words, as_lists, group_sums, lengths, map_chunks, split_words
 from coinshoal.llm.documents import keyed_texts
@@ -19,8 +21,8 @@ from coinshoal.llm.documents import keyed_texts
 TOKENS_SCHEMA = "doc_id long, ids array<int>"
 
 _MAX_CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 32
+_LATIN_LETTERS = [character for character in map(chr, range(0x250)) if character.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceCache:
     """Remembers the ids of the pieces that a task has met, in bounded memory."""
 
-    def __init__(self, encode_new: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode_new: Callable[[pa.StringArray], pa.ListArray]):
         self._encode_new = encode_new
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -42,12 +44,15 @@ class PieceCache:
             # Frequent pieces are met early, so the older half is the one worth keeping.
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        place = pc.index_in(pieces.vocabulary, self._pieces).fill_null(-1).to_numpy().copy()
+        # The chunk's vocabulary is the smaller side, so it is the one to hash.
+        in_chunk = pc.index_in(self._pieces, pieces.vocabulary)
+        place = np.full(len(pieces.vocabulary), -1, np.int32)
+        place[in_chunk.drop_null()] = np.flatnonzero(in_chunk.is_valid())
         if len(new := np.flatnonzero(place < 0)):
             place[new] = len(self._pieces) + np.arange(len(new))
             unseen = pieces.vocabulary.take(new)
             self._pieces = pa.concat_arrays([self._pieces, unseen])
-            self._ids = pa.concat_arrays([self._ids, self._encode_new(unseen.to_numpy(False).tolist())])
+            self._ids = pa.concat_arrays([self._ids, self._encode_new(unseen)])
         ids = self._ids.take(place[pieces.codes])
         return as_lists(ids.flatten(), group_sums(lengths(ids), pieces.per_text))
 
@@ -55,8 +60,9 @@ class PieceCache:
 def tokenize(docs: DataFrame, tokenizer_path: str, word_by_word: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row under a ``tokenizers`` JSON file, adding no special tokens.
 
-    ``word_by_word`` is several times faster. It gives the same ids if the tokenizer drops white space
-    and no token spans it. A null or empty text has no ids; null and repeated ids pass through.
+    ``word_by_word`` is several times faster. It gives the same ids if the tokenizer drops white space,
+    no token spans it, and Latin letters are normalised one by one. A null or empty text has no ids;
+    null and repeated ids pass through.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     routine = partial(_tokenize_chunks, definition=definition, word_by_word=word_by_word)
@@ -69,10 +75,10 @@ def _tokenize_chunks(chunks: Iterator[pa.RecordBatch], definition: Broadcast, wo
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache = PieceCache(partial(_encode_words, tokenizer))
+    words = PieceCache(_WordEncoder(tokenizer))
     for chunk in chunks:
         texts = chunk["text"]
-        yield chunk["doc_id"], cache.encode(split_words(texts)) if word_by_word else _encode_texts(tokenizer, texts)
+        yield chunk["doc_id"], words.encode(split_words(texts)) if word_by_word else _encode_texts(tokenizer, texts)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.StringArray) -> list[np.ndarray]:
@@ -83,10 +89,48 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.StringArray) -> list[np.ndarra
     ]
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, sizes = [], []
-    for some in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), np.concatenate(sizes))
+def _encode_each(encode: Callable[[str], list[int]], pieces: pa.StringArray) -> pa.ListArray:
+    ids, ends = [], [0]
+    for piece in pieces.to_numpy(zero_copy_only=False):
+        ids += encode(piece)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+
+
+class _WordEncoder:
+    """Encodes words, sparing plain ones the normaliser and the pre-tokenizer, which cost more than the model.
+
+    A plain word is a stem of Latin letters and a tail of punctuation. The tokenizer is asked once what
+    each letter becomes within a piece, so a stem can go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def pieces(text: str) -> list[str]:
+            normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in (tokenizer.pre_tokenizer or WhitespaceSplit()).pre_tokenize_str(normalised)]
+
+        spelling = {
+            letter: alone[0]
+            for letter in _LATIN_LETTERS
+            if len(alone := pieces(letter)) == 1 and pieces(f"a{letter}a") == [f"a{alone[0]}a"]
+        }
+        self._letters, self._spelling = "".join(spelling), str.maketrans(spelling)
+        self._marks = "".join(mark for mark in string.punctuation if pieces(f"a{mark}") == ["a", *pieces(mark)])
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if any(not token.rstrip(self._marks).lstrip(self._letters) for token in added):
+            # The model does not know added tokens, and this one could lie within a plain word.
+            self._letters = ""
+        by_model, in_full = tokenizer.model.tokenize, partial(tokenizer.encode, add_special_tokens=False)
+        self._stems = PieceCache(partial(_encode_each, lambda stem: [token.id for token in by_model(stem)]))
+        self._tails = PieceCache(partial(_encode_each, lambda tail: in_full(tail).ids))
+
+    def __call__(self, words: pa.StringArray) -> pa.ListArray:
+        stems = pc.utf8_rtrim(words, self._marks)
+        plain = pc.equal(pc.utf8_ltrim(stems, self._letters), "")
+        spelled = " ".join(pc.if_else(plain, stems, "").to_numpy(zero_copy_only=False)).translate(self._spelling)
+        stems = pc.split_pattern([spelled], " ").flatten()
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, self._letters), words)
+        one_each = np.ones(len(words), np.int64)
+        halves = [self._stems.encode(Words.of(stems, one_each)), self._tails.encode(Words.of(tails, one_each))]
+        in_turns = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        return as_lists(pa.concat_arrays(halves).take(in_turns).flatten(), sum(map(lengths, halves)))

@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 
 from coinshoal.llm import tokens
-from coinshoal.llm.arrays import split_words
+from coinshoal.llm.arrays import as_bytes, split_words
 from coinshoal.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
 from coinshoal.llm.plans import BYTE_BPE_RANKS
 from tests.comparing import assert_rows, physical_plan
@@ -21,7 +21,9 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
     docs = ODD_DOCS + [(100 + n, "".join(draw.choices(alphabet, k=n % 30))) for n in range(2000)]
     vocabulary = Vocabulary.load(path)
     result = decode(encode(table(spark, docs), vocabulary), vocabulary)
-    expected = [(doc_id, rank_encoder(path).encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in docs]
+    expected = [
+        (doc_id, rank_encoder(path).encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in docs
+    ]
     assert_rows(result, expected)
     assert "Exchange" not in physical_plan(result)
 
@@ -51,7 +53,7 @@ def test_every_byte_needs_a_token():
 
 def test_a_full_cache_forgets_pieces_but_not_their_ids(monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_CACHE_BYTES", 64)
-    cache = tokens.PieceCache(lambda words: pa.array([list(word.encode()) for word in words], pa.list_(pa.int32())))
+    cache = tokens.PieceCache(lambda words: pa.array(map(list, as_bytes(words)), pa.list_(pa.int32())))
     for n in range(30):
         text = f"a b{n} a c{n // 2} b{n - 3}"
         assert cache.encode(split_words(pa.array([text, ""]))).to_pylist() == [list(text.replace(" ", "").encode()), []]

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -88,7 +89,9 @@ def test_ids_outside_the_vocabulary_are_refused(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "word_by_word"), [(WORD_BPE_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_tokenizing_equals_the_library_on_whole_texts(spark, name, word_by_word):
-    whole = Tokenizer.from_file(tokenizer_file(name))
-    expected = [(doc_id, whole.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ODD_DOCS]
-    found = tokenize(table(spark, ODD_DOCS), tokenizer_file(name), word_by_word).collect()
+    whole, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
+    alphabet = [*map(chr, range(0x310)), *" \n.,!'s" * 30]
+    docs = ODD_DOCS + [(100 + n, "".join(draw.choices(alphabet, k=200))) for n in range(500)]
+    expected = [(doc_id, whole.encode(text or "", add_special_tokens=False).ids) for doc_id, text in docs]
+    found = tokenize(table(spark, docs), tokenizer_file(name), word_by_word).collect()
     assert list(map(tuple, found)) == expected
