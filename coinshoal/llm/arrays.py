@@ -12,25 +12,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# Texts reach a worker in batches of this size, unless the session says otherwise.
+BATCH_BYTES = 4 << 20
 # An odd multiplier for polynomial hashes: 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into consecutive runs whose sizes, the first item aside, add up to less than ``limit``."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    """Cut items into consecutive runs whose sizes, the last item aside, add up to less than ``limit``."""
+    cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // limit)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]) if start < stop)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterable[pa.RecordBatch], sized_by: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch[sized_by]
         if pa.types.is_list(values.type):
             sizes = lengths(values) * values.type.value_type.byte_width
         else:
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
-        yield from (batch[run] for run in bounded_runs(sizes, CHUNK_BYTES))
+        yield from (batch[run] for run in bounded_runs(sizes, chunk_bytes))
 
 
 def map_chunks(
@@ -38,16 +42,22 @@ def map_chunks(
     routine: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: str,
     sized_by: str = "text",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Run a routine over each partition, fed in chunks of a few megabytes of the column ``sized_by``.
+    """Run a routine over each partition, fed in chunks of about ``chunk_bytes`` of the column ``sized_by``.
 
     The routine yields its results as sequences of columns in the order of ``schema``.
+
+    Spark's default batch is 64 MB, of which a task holds several copies outside the heap. So if the
+    session has no batch size of its own, this sets a small one. No result depends on it.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in routine(_chunks(batches, sized_by)):
+        for columns in routine(_chunks(batches, sized_by, chunk_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         # The worker may now lie idle, and would hold on to what its allocators have cached.
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
 _RECENT_OR_UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+_DECODED_SCHEMA = f"{TOKENS_SCHEMA}, decoded binary"
 
 
 def to_piece(token: bytes) -> str:
@@ -111,7 +112,18 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = tokens.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     rows = tokens.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(ids AS array<int>) AS ids")
-    return map_chunks(rows, partial(_decode_chunks, shared=shared), f"{TOKENS_SCHEMA}, decoded binary", "ids")
+    return map_chunks(rows, partial(_decode_chunks, shared=shared), _DECODED_SCHEMA, "ids")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def both(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encoded = (pa.record_batch(list(columns), ["doc_id", "ids"]) for columns in _encode_chunks(chunks, shared))
+        return _decode_chunks(encoded, shared)
+
+    return map_chunks(keyed_texts(docs).drop("text_crc"), both, _DECODED_SCHEMA)
 
 
 def _pre_tokens(texts: pa.StringArray, pattern: str) -> Words:

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.llm.arrays import MULTIPLIER, map_chunks, mix, offsets, split_words
+from coinshoal.llm.arrays import BATCH_BYTES, MULTIPLIER, map_chunks, mix, offsets, split_words
 from coinshoal.llm.documents import keyed_texts
 
 BLOCK_TOKENS = 1_000_000
@@ -77,7 +77,8 @@ def score_texts(
 
 def _corpus_totals(texts: DataFrame) -> tuple[int, int, int]:
     """The numbers of all tokens, of training tokens and of distinct training tokens."""
-    counts = map_chunks(texts.select("training", "text"), _count_tokens, "token long, n_all long, n_train long")
+    schema = "token long, n_all long, n_train long"
+    counts = map_chunks(texts.select("training", "text"), _count_tokens, schema, chunk_bytes=BATCH_BYTES)
     by_token = counts.groupBy("token").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
     return by_token.selectExpr("sum(n_all)", "sum(n_train)", "count_if(n_train > 0)").fillna(0).first()
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from coinshoal.llm.arrays import MULTIPLIER, bounded_runs, members, mix, offsets, split_words
 
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-_VARIANTS_PER_BATCH = 500_000
+_VARIANTS_PER_BATCH = 200_000
 
 
 class HashedLines:

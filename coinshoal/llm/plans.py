@@ -68,8 +68,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, digests of its byte-level BPE ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    tokens = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(tokens, vocabulary).select(
+    return byte_bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         *named(
             n_tokens="CAST(size(ids) AS long)",

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinshoal.llm.arrays import as_binary, as_bytes, as_lists, bounded_runs, lengths, map_chunks, offsets
+from coinshoal.llm.arrays import as_binary, as_bytes, as_lists, lengths, map_chunks, offsets
 from coinshoal.llm.rans import Coder, scale_counts
 from coinshoal.sources.filesystem import Folder
 from coinshoal.sources.scratch import scratch_path
@@ -64,9 +64,9 @@ def write_archive(
 
     ordered = staged.orderBy("doc_id", "crc").withColumn("part", F.spark_partition_id())
     shared = spark.sparkContext.broadcast(frequencies)
-    encode = partial(_encode_blocks, dtype=dtype, frequencies=shared, block_tokens=block_tokens)
-    writer = map_chunks(ordered, encode, _BLOCK_SCHEMA, "packed").write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(folder.path(_BLOCKS), compression="zstd")
+    encode = partial(_encode_blocks, dtype=dtype, frequencies=shared)
+    blocks = map_chunks(ordered, encode, _BLOCK_SCHEMA, "packed", chunk_bytes=block_tokens * dtype.itemsize)
+    blocks.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path(_BLOCKS), compression="zstd")
 
     sizes = dict(_read_blocks(spark, folder).groupBy("part").sum("n_tokens").collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
@@ -120,18 +120,14 @@ def _count(chunks: Iterator[pa.RecordBatch], dtype: np.dtype, vocabulary_size: i
     yield np.flatnonzero(counts), counts[counts > 0]
 
 
-def _encode_blocks(
-    chunks: Iterator[pa.RecordBatch], dtype: np.dtype, frequencies: Broadcast, block_tokens: int
-) -> Iterator[list]:
+def _encode_blocks(blocks: Iterator[pa.RecordBatch], dtype: np.dtype, frequencies: Broadcast) -> Iterator[list]:
     coder, offset = Coder(frequencies.value), 0
-    for chunk in chunks:
-        packed = as_bytes(chunk["packed"])
-        sizes = np.fromiter(map(len, packed), np.int64) // dtype.itemsize
-        for run in bounded_runs(sizes, block_tokens):
-            ids, doc_ids = np.frombuffer(b"".join(packed[run]), dtype), chunk["doc_id"][run]
-            header = chunk["part"][0], offset, len(ids), doc_ids[0], doc_ids[-1], doc_ids.to_pylist(), sizes[run]
-            yield [[value] for value in (*header, *coder.encode(ids), _checksum(ids, sizes[run], doc_ids))]
-            offset += len(ids)
+    for block in blocks:
+        packed, doc_ids = as_bytes(block["packed"]), block["doc_id"]
+        ids, sizes = np.frombuffer(b"".join(packed), dtype), np.fromiter(map(len, packed), np.int64) // dtype.itemsize
+        header = block["part"][0], offset, len(ids), doc_ids[0], doc_ids[-1], doc_ids.to_pylist(), sizes
+        yield [[value] for value in (*header, *coder.encode(ids), _checksum(ids, sizes, doc_ids))]
+        offset += len(ids)
 
 
 def _decode_blocks(chunks: Iterator[pa.RecordBatch], manifest: Broadcast) -> Iterator[tuple]:

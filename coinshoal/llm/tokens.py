@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from coinshoal.llm.arrays import Words, as_lists, group_sums, lengths, map_chunks, split_words
+from coinshoal.llm.arrays import BATCH_BYTES, Words, as_lists, group_sums, lengths, map_chunks, split_words
 from coinshoal.llm.documents import keyed_texts
 
 TOKENS_SCHEMA = "doc_id long, ids array<int>"
 
-_MAX_CACHE_BYTES = 48 << 20
+_MAX_CACHE_BYTES = 32 << 20
 _TEXTS_PER_CALL = 32
 _LATIN_LETTERS = [character for character in map(chr, range(0x250)) if character.isalpha()]
 
@@ -66,7 +66,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, word_by_word: bool = False) -
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     routine = partial(_tokenize_chunks, definition=definition, word_by_word=word_by_word)
-    return map_chunks(keyed_texts(docs).drop("text_crc"), routine, TOKENS_SCHEMA)
+    return map_chunks(keyed_texts(docs).drop("text_crc"), routine, TOKENS_SCHEMA, chunk_bytes=BATCH_BYTES)
 
 
 def _tokenize_chunks(chunks: Iterator[pa.RecordBatch], definition: Broadcast, word_by_word: bool) -> Iterator[tuple]:
