@@ -45,7 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def byte_bpe_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of each document, with a digest of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return byte_bpe.encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id", "CAST(size(ids) AS long) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 
