@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.sql_text import named
+from coinshoal.operators.skew import hot_keys
 
 TURNS_PER_PART = 256
 
@@ -79,7 +80,7 @@ def format_conversations(
     """
     tidy = turns.select("conv_id", "turn", *named(role="coalesce(role, '')", text="coalesce(text, '')"))
     part = f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part} AS part"
-    placed = tidy.selectExpr("*", part).repartition("conv_id", "part")
+    placed = tidy.selectExpr("*", part).repartition(*_spread_by(tidy))
     # Exploding a single struct keeps the optimizer from repeating the round trip for each field.
     rendered = placed.selectExpr("*", f"inline(array({_least_escaped()}))").withColumn(
         "rendered", F.expr(_rendered("head", "content"))
@@ -94,6 +95,13 @@ def format_conversations(
     )
 
 
+def _spread_by(turns: DataFrame) -> list[str]:
+    """Unless a conversation is too large for a task, its parts stay together, which spares later steps a shuffle."""
+    n_partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    any_hot = hot_keys(turns.select(F.xxhash64("conv_id").alias("key")), "key", n_partitions)
+    return ["conv_id", "part"] if any_hot else ["conv_id"]
+
+
 def parse_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted rows back: adds their ``turns`` (role and text) and the unescaped ``loss_text``."""
     masked = _unescaped("substring(text, span.start + 1, span.length)")

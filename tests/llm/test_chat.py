@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from coinshoal.llm.chat import format_conversations, parse_conversations
 from coinshoal.llm.plans import conversation_digests
 from tests.comparing import assert_rows, physical_plan
@@ -18,12 +20,16 @@ def test_only_conflicting_turns_are_escaped(spark):
         r"### assistant: #\#\# b \n<\/turn></turn>",
         r"### assistant: \\#\#\# c</turn>",
     ]
-    assert [row.text[start : start + length] for start, length in row.loss_spans] == [r"#\#\# b \n<\/turn>", r"\\#\#\# c"]
+    assert [
+        row.text[start : start + length] for start, length in row.loss_spans
+    ] == [r"#\#\# b \n<\/turn>", r"\\#\#\# c"]
 
 
 def test_any_mix_of_control_strings_reads_back_as_it_was(spark):
     draw = random.Random(0)
-    scraps = ["\\", "#", "### ", "</turn>", "</turn>\n", "<", "/", "turn>", ":", ": ", " ", "\n", "$1", "🙂", "assistant"]
+    scraps = [
+        "\\", "#", "### ", "</turn>", "</turn>\n", "<", "/", "turn>", ":", ": ", " ", "\n", "$1", "🙂", "assistant"
+    ]
 
     def scrap(n_most: int) -> str:
         return "".join(draw.choices(scraps, k=draw.randint(0, n_most)))
@@ -38,7 +44,9 @@ def test_any_mix_of_control_strings_reads_back_as_it_was(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    turns = [(None, "assistant", "last"), (1, "user", None), (1, "assistant", "é"), (1, "assistant", "é"), (-1, None, "x")]
+    turns = [
+        (None, "assistant", "last"), (1, "user", None), (1, "assistant", "é"), (1, "assistant", "é"), (-1, None, "x")
+    ]
     spoken = "\nx\nassistant\né\nassistant\né\nuser\n\nassistant\nlast\n"
     digests = conversation_digests(table(spark, [(None, *turn) for turn in turns], TURNS))
     assert_rows(digests, [(None, 5, sha256(spoken), 6, sha256("éélast"), len(spoken) + 5 * 12)])
@@ -52,5 +60,12 @@ def test_a_long_conversation_is_formatted_in_parts_that_add_up(spark):
     assert conversation_digests(turns).first().loss_sha256 == sha256("".join(map(str, range(1000))))
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_tasks(spark, settings):
+    turns = spark.range(30_000).selectExpr("greatest(id, 9999) AS conv_id", "id AS turn", "'user' role", "'hi' text")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = format_conversations(turns).withColumn("task", F.spark_partition_id())
+        assert placed.where("conv_id = 9999").select("task").distinct().count() >= 6
+
+
 def test_empty_table(spark):
     assert conversation_digests(table(spark, [], TURNS)).collect() == []
