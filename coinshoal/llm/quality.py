@@ -10,11 +10,21 @@ from pandas import Index
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.llm.arrays import Words, group_sums, hash_windows, lengths, map_chunks, members, mix, offsets, split_words
+from coinshoal.llm.arrays import (
+    Words,
+    group_sums,
+    hash_windows,
+    lengths,
+    map_chunks,
+    members,
+    mix,
+    offsets,
+    split_words,
+)
 from coinshoal.llm.documents import KEY, keyed_texts, without
 from coinshoal.llm.isolation_forest import IsolationForest
 from coinshoal.operators.skew import lookup
-from coinshoal.sources.scratch import materialize
+from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -67,7 +77,7 @@ def _measure(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
             "n_letterless_words": pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN]")),
             "n_shouted_words": pc.match_substring_regex(words.vocabulary, r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$"),
         }
-        found = {name: group_sums(value.to_numpy(False)[words.codes], words.per_text) for name, value in by_word.items()}
+        found = {name: group_sums(np.asarray(value)[words.codes], words.per_text) for name, value in by_word.items()}
         found["n_words"] = words.per_text
         found["n_dup_lines"] = _duplicate_lines(chunk["text"])
         found["n_repeat_words"] = _repeated_words(words)
@@ -118,14 +128,21 @@ def fit_model(
     the model rejects nothing.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")).dropna()
-    labelled = materialize(lookup(statistics.where("NOT base_failed"), verdicts, "doc_id"))
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), *KEY)).limit(n_trees * tree_size).select(_features())
+    labelled = snapshot(lookup(statistics.where("NOT base_failed"), verdicts, "doc_id"))
+    sample = _draw(labelled, n_trees * tree_size, seed).select(_features())
     points = np.array([row[0] for row in sample.collect()], float).reshape(-1, len(STATISTICS) - 1)
     forest = IsolationForest.fit(points, n_trees, tree_size, seed)
-    scored = labelled.select(_anomaly_score(forest).alias("score"), F.expr("IF(bad, 1, -1) AS gain"))
+    scored = labelled.frame.select(_anomaly_score(forest).alias("score"), F.expr("IF(bad, 1, -1) AS gain"))
     return QualityModel(forest, _best_threshold(dict(scored.groupBy("score").sum("gain").collect())))
 
 
+def _draw(rows: Snapshot, n_wanted: int, seed: int) -> DataFrame:
+    """The rows with the lowest hashes. All tasks together offer only about twice as many as are wanted."""
+    lot = F.xxhash64(F.lit(seed), *KEY)
+    likely = rows.frame.where((lot / 2.0**64 + 0.5) * rows.n_rows <= 2 * n_wanted)
+    return likely.orderBy(lot).limit(n_wanted)
+
+
 def _best_threshold(gain_by_score: dict[float, int]) -> float:
     """The cut above which bad documents most outnumber good ones: midway in its gap, and the highest of equals."""
     scores = sorted(gain_by_score, reverse=True)
