@@ -134,7 +134,7 @@ def split_words(texts: pa.StringArray) -> Words:
     pieces = pc.ascii_split_whitespace(texts)
     flat = pieces.flatten()
     filled = pc.binary_length(flat).to_numpy() > 0
-    return Words.of(flat.filter(filled), group_sums(filled, lengths(pieces)))
+    return Words.of(flat if filled.all() else flat.filter(filled), group_sums(filled, lengths(pieces)))
 
 
 def hash_windows(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:

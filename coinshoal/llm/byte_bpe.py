@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import Split
 
 from coinshoal.llm.arrays import Words, as_bytes, as_lists, lengths, map_chunks
 from coinshoal.llm.documents import keyed_texts
-from coinshoal.llm.tokens import TOKENS_SCHEMA, PieceCache
+from coinshoal.llm.tokens import TOKENS_SCHEMA, PieceCache, followed_by
 
 # The usual pre-tokens of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,11 +118,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode`` after ``encode``, with one Python worker per task instead of two."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    def both(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoded = (pa.record_batch(list(columns), ["doc_id", "ids"]) for columns in _encode_chunks(chunks, shared))
-        return _decode_chunks(encoded, shared)
-
+    both = followed_by(partial(_encode_chunks, shared=shared), partial(_decode_chunks, shared=shared))
     return map_chunks(keyed_texts(docs).drop("text_crc"), both, _DECODED_SCHEMA)
 
 

@@ -6,7 +6,6 @@ A folder holds ``<name>.parquet`` for the tables that a plan reads: ``documents`
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from coinshoal.functions.literals import small_frame
 from coinshoal.functions.sql_text import named
@@ -17,8 +16,8 @@ from coinshoal.llm.language_model import score_texts
 from coinshoal.llm.line_dedup import dedup_lines
 from coinshoal.llm.near_dedup import Similarity, find_near_duplicates
 from coinshoal.llm.quality import STATISTICS, judge_quality
-from coinshoal.llm.token_archive import read_archive, write_archive
-from coinshoal.llm.tokens import tokenize, tokenizer_file
+from coinshoal.llm.token_archive import archive_texts, read_archive
+from coinshoal.llm.tokens import tokenizer_file
 from coinshoal.llm.url_filter import RULES_SCHEMA, judge_urls
 from coinshoal.sources.scratch import scratch_path
 
@@ -106,9 +105,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place, length and checksum, as read back from a token archive of the corpus."""
     tokenizer, target = tokenizer_file(WORD_BPE_TOKENIZER, tokenizer_dir), scratch_path(spark, "archive")
-    tokens = tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer, word_by_word=True)
-    write_archive(tokens, target, Tokenizer.from_file(tokenizer).get_vocab_size(), ARCHIVE_END_ID)
-    return read_archive(spark, target).selectExpr("doc_id", "start", "CAST(size(ids) AS long) AS n_tokens", "ids_crc32")
+    archive_texts(read_corpus_table(spark, data_dir, "documents"), target, tokenizer, ARCHIVE_END_ID, word_by_word=True)
+    return read_archive(spark, target, with_ids=False)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

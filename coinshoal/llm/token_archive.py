@@ -9,7 +9,7 @@ cannot be read.
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from coinshoal.llm.arrays import as_binary, as_bytes, as_lists, lengths, map_chunks, offsets
+from coinshoal.llm.arrays import BATCH_BYTES, as_binary, as_bytes, as_lists, lengths, map_chunks, offsets
+from coinshoal.llm.documents import keyed_texts
 from coinshoal.llm.rans import Coder, scale_counts
+from coinshoal.llm.tokens import followed_by, tokenizing
 from coinshoal.sources.filesystem import Folder
 from coinshoal.sources.scratch import scratch_path
 
@@ -33,7 +36,8 @@ _BLOCKS = "blocks"
 _BLOCK_SCHEMA = """
     part int, offset long, n_tokens long, first_doc_id long, last_doc_id long,
     doc_ids array<long>, doc_lengths array<long>, checkpoint binary, payload binary, checksum long"""
-_ROW_GROUP_BYTES = 16 << 20
+_PACKED_SCHEMA = "doc_id long, packed binary"
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
 def write_archive(
@@ -45,17 +49,36 @@ def write_archive(
     null list counts as empty, and a document longer than a block extends its block. No rows give an
     empty archive. A token that is null or outside the vocabulary fails the job.
     """
+    rows = tokens.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(ids AS array<int>) AS ids")
+    packed = map_chunks(rows, _packing(vocabulary_size, end_id), _PACKED_SCHEMA, "ids")
+    _write_packed(packed, target, vocabulary_size, block_tokens)
+
+
+def archive_texts(
+    docs: DataFrame, target: str, tokenizer_path: str, end_id: int | None = None, word_by_word: bool = False
+) -> None:
+    """``write_archive`` of ``tokenize``, with the ids packed by the worker that makes them."""
+    vocabulary_size = Tokenizer.from_file(tokenizer_path).get_vocab_size()
+    both = followed_by(tokenizing(docs.sparkSession, tokenizer_path, word_by_word), _packing(vocabulary_size, end_id))
+    packed = map_chunks(keyed_texts(docs).drop("text_crc"), both, _PACKED_SCHEMA, chunk_bytes=BATCH_BYTES)
+    _write_packed(packed, target, vocabulary_size, BLOCK_TOKENS)
+
+
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
+
+
+def _packing(vocabulary_size: int, end_id: int | None) -> Callable:
     if not 0 <= (end_id or 0) < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"the vocabulary must hold the end id and have at most {MAX_VOCABULARY} ids")
-    spark, folder = tokens.sparkSession, Folder(tokens.sparkSession, target)
-    dtype = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
+    return partial(_pack, dtype=_id_type(vocabulary_size), vocabulary_size=vocabulary_size, end_id=end_id)
 
+
+def _write_packed(packed: DataFrame, target: str, vocabulary_size: int, block_tokens: int) -> None:
+    spark, folder, dtype = packed.sparkSession, Folder(packed.sparkSession, target), _id_type(vocabulary_size)
     # Frequencies must be known before anything is coded, so the tokens are set aside for a second pass.
-    rows = tokens.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(ids AS array<int>) AS ids")
-    pack = partial(_pack, dtype=dtype, vocabulary_size=vocabulary_size, end_id=end_id)
-    packed, staging = map_chunks(rows, pack, "doc_id long, packed binary", "ids"), scratch_path(spark, "tokens")
-    packed = packed.withColumn("crc", F.crc32("packed"))
-    packed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staging, compression="zstd")
+    packed, staging = packed.withColumn("crc", F.crc32("packed")), scratch_path(spark, "tokens")
+    packed.write.options(**_PARQUET).parquet(staging)
     staged = spark.read.schema(packed.schema).parquet(staging)
 
     count = partial(_count, dtype=dtype, vocabulary_size=vocabulary_size)
@@ -66,15 +89,17 @@ def write_archive(
     shared = spark.sparkContext.broadcast(frequencies)
     encode = partial(_encode_blocks, dtype=dtype, frequencies=shared)
     blocks = map_chunks(ordered, encode, _BLOCK_SCHEMA, "packed", chunk_bytes=block_tokens * dtype.itemsize)
-    blocks.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path(_BLOCKS), compression="zstd")
+    blocks.write.options(**_PARQUET).parquet(folder.path(_BLOCKS))
 
     sizes = dict(_read_blocks(spark, folder).groupBy("part").sum("n_tokens").collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
     folder.publish_text(_MANIFEST, json.dumps({"frequencies": frequencies, "part_starts": list(starts)}))
 
 
-def read_archive(spark: SparkSession, source: str, between: tuple[int, int] | None = None) -> DataFrame:
-    """``doc_id``, ``start``, ``ids`` and ``ids_crc32`` of every stored document.
+def read_archive(
+    spark: SparkSession, source: str, between: tuple[int, int] | None = None, with_ids: bool = True
+) -> DataFrame:
+    """Decode every stored document: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if wanted, ``ids``.
 
     ``start`` counts the tokens of all documents before it, and the checksum is that of its ids as
     little-endian 32-bit integers. ``between`` selects an inclusive range of ``doc_id`` and decodes only
@@ -86,8 +111,8 @@ def read_archive(spark: SparkSession, source: str, between: tuple[int, int] | No
     if between:
         begins_in_time = F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= between[1])
         blocks = blocks.where(begins_in_time & (F.col("last_doc_id") >= between[0]))
-    schema = "doc_id long, start long, ids array<int>, ids_crc32 long"
-    docs = map_chunks(blocks, partial(_decode_blocks, manifest=manifest), schema, "payload")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    docs = map_chunks(blocks, partial(_decode_blocks, manifest=manifest, with_ids=with_ids), schema, "payload")
     return docs.where(F.col("doc_id").between(*between)) if between else docs
 
 
@@ -130,7 +155,7 @@ def _encode_blocks(blocks: Iterator[pa.RecordBatch], dtype: np.dtype, frequencie
         offset += len(ids)
 
 
-def _decode_blocks(chunks: Iterator[pa.RecordBatch], manifest: Broadcast) -> Iterator[tuple]:
+def _decode_blocks(chunks: Iterator[pa.RecordBatch], manifest: Broadcast, with_ids: bool) -> Iterator[tuple]:
     coder, part_starts = Coder(manifest.value["frequencies"]), manifest.value["part_starts"]
     for block in (row for chunk in chunks for row in chunk.to_pylist()):
         doc_ids, sizes = pa.array(block["doc_ids"], pa.int64()), np.array(block["doc_lengths"])
@@ -139,4 +164,5 @@ def _decode_blocks(chunks: Iterator[pa.RecordBatch], manifest: Broadcast) -> Ite
             raise ValueError(f"the block of tokens from document {block['first_doc_id']} on is damaged: wrong checksum")
         bounds = offsets(sizes)
         checksums = list(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1])))
-        yield doc_ids, part_starts[block["part"]] + block["offset"] + bounds[:-1], as_lists(ids, sizes), checksums
+        columns = doc_ids, part_starts[block["part"]] + block["offset"] + bounds[:-1], sizes, checksums
+        yield (*columns, as_lists(ids, sizes)) if with_ids else columns

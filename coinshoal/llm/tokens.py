@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
@@ -64,11 +64,21 @@ def tokenize(docs: DataFrame, tokenizer_path: str, word_by_word: bool = False) -
     no token spans it, and Latin letters are normalised one by one. A null or empty text has no ids;
     null and repeated ids pass through.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    routine = partial(_tokenize_chunks, definition=definition, word_by_word=word_by_word)
+    routine = tokenizing(docs.sparkSession, tokenizer_path, word_by_word)
     return map_chunks(keyed_texts(docs).drop("text_crc"), routine, TOKENS_SCHEMA, chunk_bytes=BATCH_BYTES)
 
 
+def tokenizing(spark: SparkSession, tokenizer_path: str, word_by_word: bool) -> Callable:
+    """The routine behind ``tokenize``, for ``map_chunks``."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    return partial(_tokenize_chunks, definition=definition, word_by_word=word_by_word)
+
+
+def followed_by(encode: Callable, use_tokens: Callable) -> Callable:
+    """One routine of two, so that the ids need not pass through the JVM and a second worker."""
+    return lambda chunks: use_tokens(pa.record_batch(list(columns), ["doc_id", "ids"]) for columns in encode(chunks))
+
+
 def _tokenize_chunks(chunks: Iterator[pa.RecordBatch], definition: Broadcast, word_by_word: bool) -> Iterator[tuple]:
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -53,7 +53,7 @@ def test_coded_size_is_close_to_the_entropy():
 def test_documents_are_stored_in_order_and_read_back(spark, archive):
     stored = [(doc_id, [*(ids or []), 1]) for doc_id, ids in [ROWS[-1], *sorted(ROWS[:-1])]]
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
-    expected = [(doc_id, start, ids, crc(ids)) for (doc_id, ids), start in zip(stored, starts)]
+    expected = [(doc_id, start, len(ids), crc(ids), ids) for (doc_id, ids), start in zip(stored, starts)]
     assert_rows(read_archive(spark, str(archive)), expected)
     assert_rows(read_archive(spark, str(archive), between=(0, 41)), expected[1:43])
 
