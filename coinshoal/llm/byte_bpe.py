@@ -7,7 +7,7 @@ is a piece scored by its negative rank, and normalisation is switched off.
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -100,8 +100,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens are ordinary text. A null or empty text has no ids. Null ids and repeated rows pass
     through, other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    return map_chunks(keyed_texts(docs).drop("text_crc"), partial(_encode_chunks, shared=shared), TOKENS_SCHEMA)
+    return map_chunks(keyed_texts(docs).drop("text_crc"), encoding(docs.sparkSession, vocabulary), TOKENS_SCHEMA)
+
+
+def encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable:
+    """The routine behind ``encode``, for ``map_chunks``."""
+    return partial(_encode_chunks, shared=spark.sparkContext.broadcast(tuple(vocabulary)))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:

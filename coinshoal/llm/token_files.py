@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinshoal.llm.arrays import as_binary, as_lists, lengths, map_chunks
+from coinshoal.llm.byte_bpe import Vocabulary, encoding
+from coinshoal.llm.documents import keyed_texts
+from coinshoal.llm.tokens import followed_by
 from coinshoal.sources.scratch import materialize
 
 BLOCK_TOKENS = 4 << 20
@@ -24,8 +27,18 @@ def write_token_files(tokens: DataFrame, target: str, end_id: int, id_bytes: int
 
     A null list is an empty document. An id that is null, too wide or equal to ``end_id`` fails the job.
     """
-    end = end_id.to_bytes(id_bytes, "little")
     packed = map_chunks(tokens.select("ids"), partial(_pack, end_id=end_id, id_bytes=id_bytes), "bytes binary", "ids")
+    _write_packed(packed, target, end_id.to_bytes(id_bytes, "little"))
+
+
+def encode_to_files(docs: DataFrame, vocabulary: Vocabulary, target: str, end_id: int, id_bytes: int = 2) -> None:
+    """``write_token_files`` of ``byte_bpe.encode``, with the ids packed by the worker that makes them."""
+    both = followed_by(encoding(docs.sparkSession, vocabulary), partial(_pack, end_id=end_id, id_bytes=id_bytes))
+    packed = map_chunks(keyed_texts(docs).drop("text_crc"), both, "bytes binary")
+    _write_packed(packed, target, end_id.to_bytes(id_bytes, "little"))
+
+
+def _write_packed(packed: DataFrame, target: str, end: bytes) -> None:
     # The text writer copies each value's bytes and then the line separator, which here is the end id.
     writer = packed.select(F.col("bytes").cast("string")).write.option("encoding", "ISO-8859-1")
     writer.text(target, compression="none", lineSep=end.decode("latin-1"))
