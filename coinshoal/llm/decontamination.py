@@ -6,6 +6,10 @@ items' fingerprints returns every item within a Hamming radius of a window (Noro
 "Fast search in Hamming space with multi-index hashing", 2012), and the exact weighted Jaccard
 similarity of the two bags decides.
 
+Similar bags can have fingerprints any distance apart, so no radius finds them all. A window therefore
+also meets the farther items of which it holds an anchor: one of a few shingles that a quotation cannot
+all lack (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Together the two miss no quotation.
+
 A window in which too few shingles occur anywhere in the benchmark cannot reach that similarity with
 any item. Such windows, nearly all, are skipped before fingerprinting, which changes no result.
 """
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.literals import lookup_constant
@@ -28,30 +32,38 @@ _WORDS = r"regexp_extract_all(upper(text), r'[\p{L}\p{M}\p{N}]++', 0)"
 # The weight of a shingle that at most one item holds. It falls by 1, down to 1, whenever their number doubles.
 _TOP_WEIGHT = 8
 _BITS = 64
+# A window at 80 per cent differs from its item in about ten bits.
+_INDEX_RADIUS = 14
+_DIFFERING = "fingerprint ^ item_fingerprint"
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a quotation: fingerprints within ``radius`` bits, and a similarity of ``percent``.
+    """What counts as a quotation: a similarity of ``percent``.
 
-    A window at 80 per cent differs from its item in about ten bits. The ``n_blocks`` of the index only
-    trade its size against the number of candidates.
+    Giving a ``radius`` also demands fingerprints within so many bits, which loses some edited quotations.
+    The ``n_blocks`` of the index only trade its size against the number of candidates.
     """
 
     percent: int = 80
     shingle_words: int = 5
-    radius: int = 14
+    radius: int | None = None
     n_blocks: int = 5
 
     def __post_init__(self):
-        has_index = self.radius >= 0 and 2 <= self.n_blocks <= _BITS
+        has_index = self.index_radius >= 0 and 2 <= self.n_blocks <= _BITS
         if not (has_index and 0 < self.percent <= 100 and self.shingle_words > 0):
             raise ValueError(f"out of range: {self}")
 
+    @property
+    def index_radius(self) -> int:
+        """The distance up to which the Hamming index finds the items."""
+        return _INDEX_RADIUS if self.radius is None else self.radius
+
     @property
     def block_radius(self) -> int:
         """Two fingerprints within the radius differ in at most this many bits of some block."""
-        return self.radius // self.n_blocks
+        return self.index_radius // self.n_blocks
 
     @property
     def blocks(self) -> list[range]:
@@ -116,16 +128,11 @@ def _matches(texts: DataFrame, items: DataFrame, n_item_words: int, width: int,
     weights = known.drop("sizes")
     prints = materialize(_fingerprints(entries, weights))
     hopeful = measured(_hopeful_windows(texts, known.drop("weight"), width, search))
-    windows = _fingerprints(_window_shingles(texts, hopeful, width), weights)
+    windows = materialize(_fingerprints(_window_shingles(texts, hopeful, width), weights))
 
-    differing = "fingerprint ^ item_fingerprint"
-    close = (f"bit_count({_block_value(block, differing)}) <= {search.block_radius}" for block in search.blocks)
-    candidates = (
-        lookup(_by_block(windows, search), measured(_hamming_index(prints, search)), ["block_key", "size"])
-        .withColumn("distance", F.expr(f"bit_count({differing})"))
-        # A pair may meet in several blocks, and counts in the first.
-        .where(f"distance <= {search.radius} AND array_position(array({', '.join(close)}), true) = block_no + 1")
-    )
+    candidates = _close_pairs(windows, prints, search)
+    if search.radius is None:
+        candidates = candidates.unionByName(_far_pairs(windows, prints, search))
 
     bags = prints.selectExpr("item", "item_id", "bag AS item_bag", "total AS item_total")
     smaller = "map_zip_with(bag, item_bag, (shingle, here, there) -> least(coalesce(here, 0L), coalesce(there, 0L)))"
@@ -136,6 +143,41 @@ def _matches(texts: DataFrame, items: DataFrame, n_item_words: int, width: int,
     )
 
 
+def _close_pairs(windows: DataFrame, prints: DataFrame, search: Search) -> DataFrame:
+    """Each window with every ``item`` of its size within the index's radius, and their ``distance``."""
+    close = (f"bit_count({_block_value(block, _DIFFERING)}) <= {search.block_radius}" for block in search.blocks)
+    return (
+        lookup(_by_block(windows, search), measured(_hamming_index(prints, search)), ["block_key", "size"])
+        .withColumn("distance", F.expr(f"bit_count({_DIFFERING})"))
+        # A pair may meet in several blocks, and counts in the first.
+        .where(f"distance <= {search.index_radius} AND array_position(array({', '.join(close)}), true) = block_no + 1")
+        .select(*windows.columns, "item", "distance")
+    )
+
+
+def _far_pairs(windows: DataFrame, prints: DataFrame, search: Search) -> DataFrame:
+    """As ``_close_pairs``, for the items beyond that radius of which the window holds an anchor."""
+    window = (*KEY, "size", "first_word")
+    held = windows.selectExpr(*window, "fingerprint", "explode(map_keys(bag)) AS shingle")
+    pairs = (
+        lookup(held, measured(_anchors(prints, search)), ["shingle", "size"])
+        .selectExpr(*window, "item", f"bit_count({_DIFFERING}) AS distance")
+        .where(f"distance > {search.index_radius}")
+    )
+    return join_on_key(windows, measured(pairs.distinct()), key=window)
+
+
+def _anchors(prints: DataFrame, search: Search) -> DataFrame:
+    """Each item's heaviest shingles, so many that all its others together weigh too little for a quotation."""
+    lightest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    return (
+        prints.selectExpr("item", "size", "total", "fingerprint", "explode(bag) AS (shingle, weight)")
+        .withColumn("so_far", F.sum("weight").over(lightest_first))
+        .where(f"100 * so_far >= {search.percent} * total")
+        .selectExpr("shingle", "size", "item", "fingerprint AS item_fingerprint")
+    )
+
+
 def _places(width: int) -> str:
     return f"IF(size(words) >= {width}, sequence(0, size(words) - {width}), array())"
 

@@ -39,6 +39,18 @@ def test_the_index_returns_all_fingerprints_within_the_radius(spark, monkeypatch
     assert max(row.distance for row in found) == 9 < max(row.distance for row in at_any_distance)
 
 
+@pytest.mark.parametrize(("search", "broadcast_values"), [(Search(), 10**6), (Search(percent=60), 0)])
+def test_edited_quotations_are_found_however_far_their_fingerprints(spark, monkeypatch, search, broadcast_values):
+    monkeypatch.setattr(documents, "_MAX_BROADCAST_VALUES", broadcast_values)
+    # Made-up items, of lengths at which one changed word leaves a similarity of 0.8 or just above.
+    items = [(n, f"answer the question that follows {prose(n, 44 + n)}") for n in range(5)]
+    docs = [(n, f"{prose(-n, 3)} {edited(items[n % 5][1], 1, n)} {prose(n + 99, 3)}") for n in range(400)]
+    found = find_quotations(table(spark, docs), table(spark, items, ITEMS), search).collect()
+    expected = quotations(docs, items, search.percent)
+    assert_rows([(row.doc_id, row.item_id, row.similarity, row.first_word) for row in found], expected)
+    assert max(row.distance for row in found) > search.index_radius
+
+
 def test_odd_rows_case_and_punctuation(spark):
     item = f"Die Maße {prose('item', 30)}"
     quoting = [
