@@ -24,7 +24,8 @@ from coinshoal.operators.skew import lookup
 from coinshoal.sources.scratch import materialize, snapshot
 
 MAX_EDITS = 1
-MIN_WORDS = 8
+# Shorter lines that are one word apart are mostly alike by chance.
+MIN_WORDS = 5
 
 # Of two lines, the one with the lower place is the earlier.
 _PLACE = "place struct<doc_id: long, text_crc: long, line_no: int>"

@@ -48,6 +48,13 @@ def test_odd_rows_long_lines_and_a_line_that_everyone_shares(spark):
     assert_rows(rest.select("doc_id", "text", "lines"), [(doc_id, left, "extra") for doc_id, _, left in docs])
 
 
+def test_edited_lines_repeat_from_five_words_on(spark):
+    lines = [prose(n_words, n_words) for n_words in range(4, 9)]
+    copies = [f"changed {line.partition(' ')[2]}" for line in lines]
+    docs = [(1, "\n".join(lines)), (2, "\n".join(copies))]
+    assert_rows(dedup_lines(table(spark, docs)), [(*docs[0], 5, 0, 0), (2, copies[0], 5, 0, 4)])
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = [(1, "a\na")] * 3 + [(2, None), (None, "a")]
     assert_rows(dedup_lines(table(spark, docs)), [(1, "a", 2, 1, 0)] * 3 + [(2, None, 0, 0, 0), (None, "a", 1, 0, 0)])
