@@ -1,4 +1,8 @@
-"""Quality rules: fixed limits on length and repetition, then an isolation forest on the rule statistics."""
+"""Quality rules: fixed limits on length and repetition, an isolation forest, then a learnt limit for each rule.
+
+The forest finds texts that are far from prose. Given exact rates it would isolate a stray sign as soon
+as it does junk, so it sees coarse ones. What it lets pass is judged on each rule's share of the text.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,16 +45,27 @@ STATISTICS = (
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
-# Scores are rounded to this many digits, so that their histogram is small whatever the number of labels.
+# Scores and shares are rounded to this many digits, so that their histograms are small whatever the number of labels.
 _SCORE_DIGITS = 4
+_COUNTS = (*STATISTICS, "n_lines")
+# What each rule's count is a share of.
+_WHOLES = {
+    "n_symbols": "word_chars",
+    "n_dup_lines": "n_lines",
+    "n_repeat_words": "n_words",
+    "n_symbol_words": "n_words",
+    "n_letterless_words": "n_words",
+    "n_shouted_words": "n_words",
+}
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A forest, and the highest anomaly score that a good document may have."""
+    """A forest, and the highest anomaly score and share of each rule that a good document may have."""
 
     forest: IsolationForest
     max_score: float
+    max_shares: dict[str, float]
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -59,9 +74,10 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     Words are separated by ASCII white space, and ``word_chars`` counts their code points. Symbols are
     ``#*$%&|<>``. A duplicate line has a word and equals an earlier line of its text. A repeated word
     lies in a window of three words that the text holds twice or more. A shouted word has two capitals
-    or more and no small letter. The limits are ``MIN_WORDS`` and ``MAX_REPEAT_PERCENT``.
+    or more and no small letter. The limits are ``MIN_WORDS`` and ``MAX_REPEAT_PERCENT``. A further
+    column, ``n_lines``, counts the lines that have a word.
     """
-    schema = ", ".join(f"{name} long" for name in (*KEY, *STATISTICS))
+    schema = ", ".join(f"{name} long" for name in (*KEY, *_COUNTS))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return map_chunks(keyed_texts(docs), _measure, schema).withColumn("base_failed", F.expr(failed))
 
@@ -79,18 +95,19 @@ def _measure(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         }
         found = {name: group_sums(np.asarray(value)[words.codes], words.per_text) for name, value in by_word.items()}
         found["n_words"] = words.per_text
-        found["n_dup_lines"] = _duplicate_lines(chunk["text"])
+        found["n_lines"], found["n_dup_lines"] = _count_lines(chunk["text"])
         found["n_repeat_words"] = _repeated_words(words)
-        yield [*(chunk[name] for name in KEY), *(found[name] for name in STATISTICS)]
+        yield [*(chunk[name] for name in KEY), *(found[name] for name in _COUNTS)]
 
 
-def _duplicate_lines(texts: pa.StringArray) -> np.ndarray:
+def _count_lines(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, how many lines have a word, and how many of those are duplicates."""
     lines = pc.split_pattern(texts, "\n")
     distinct, per_text = lines.flatten().dictionary_encode(), lengths(lines)
     codes = distinct.indices.to_numpy()
     has_word = pc.match_substring_regex(distinct.dictionary, r"[^\x20\x09-\x0D]").to_numpy(False)
     seen_before = Index(members(per_text)[0] << 32 | codes).duplicated()
-    return group_sums(seen_before & has_word[codes], per_text)
+    return group_sums(has_word[codes], per_text), group_sums(seen_before & has_word[codes], per_text)
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -107,6 +124,10 @@ def _features() -> Column:
     return F.expr(f"array({', '.join(f'10 * {name} div greatest(n_words, 1)' for name in STATISTICS[1:])})")
 
 
+def _share(name: str) -> Column:
+    return F.expr(f"round({name} / greatest({_WHOLES[name]}, 1), {_SCORE_DIGITS})")
+
+
 def _anomaly_score(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
@@ -119,21 +140,31 @@ def _anomaly_score(forest: IsolationForest) -> Column:
 def fit_model(
     statistics: DataFrame, labels: DataFrame, n_trees: int = 200, tree_size: int = 64, seed: int = 0
 ) -> QualityModel:
-    """Fit a forest and its threshold to the labelled documents that keep to the fixed limits.
+    """Fit a forest, its threshold and the rules' limits to the labelled documents that keep to the fixed limits.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 for bad. Null labels are ignored, and of several for one
     document the lowest counts. The forest sees at most ``n_trees * tree_size`` documents, drawn by a
     hash, and not their labels. Junk comes in families, which large trees would take for normal. The
-    threshold is the one that misjudges the fewest of all labelled documents. If none is labelled bad,
-    the model rejects nothing.
+    threshold is the one that misjudges the fewest of all labelled documents, and each rule's limit the
+    one that misjudges the fewest of those that the forest passes. If none is labelled bad, the model
+    rejects nothing.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")).dropna()
     labelled = snapshot(lookup(statistics.where("NOT base_failed"), verdicts, "doc_id"))
     sample = _draw(labelled, n_trees * tree_size, seed).select(_features())
     points = np.array([row[0] for row in sample.collect()], float).reshape(-1, len(STATISTICS) - 1)
     forest = IsolationForest.fit(points, n_trees, tree_size, seed)
-    scored = labelled.frame.select(_anomaly_score(forest).alias("score"), F.expr("IF(bad, 1, -1) AS gain"))
-    return QualityModel(forest, _best_threshold(dict(scored.groupBy("score").sum("gain").collect())))
+    gain = F.expr("IF(bad, 1, -1)")
+    scored = materialize(labelled.frame.withColumns({"score": _anomaly_score(forest), "gain": gain}))
+    max_score = _best_threshold(dict(scored.groupBy("score").sum("gain").collect()))
+    return QualityModel(forest, max_score, _best_limits(scored.where(F.col("score") <= max_score)))
+
+
+def _best_limits(labelled: DataFrame) -> dict[str, float]:
+    """The ``_best_threshold`` for each rule's share."""
+    shares = labelled.withColumns({name: _share(name) for name in _WHOLES})
+    gains = shares.unpivot("gain", list(_WHOLES), "rule", "share").groupBy("rule", "share").sum("gain").collect()
+    return {name: _best_threshold({share: gain for rule, share, gain in gains if rule == name}) for name in _WHOLES}
 
 
 def _draw(rows: Snapshot, n_wanted: int, seed: int) -> DataFrame:
@@ -153,7 +184,10 @@ def _best_threshold(gain_by_score: dict[float, int]) -> float:
 def apply_model(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly_score`` and ``kept`` to rule statistics."""
     scored = statistics.withColumn("anomaly_score", _anomaly_score(model.forest))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.max_score))
+    kept = ~F.col("base_failed") & (F.col("anomaly_score") <= model.max_score)
+    for name, limit in model.max_shares.items():
+        kept &= _share(name) <= limit
+    return scored.withColumn("kept", kept)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, **forest_settings: int) -> DataFrame:

@@ -35,6 +35,17 @@ def test_unlabelled_junk_goes_and_clean_documents_stay(spark):
     assert_rows(kept.select("doc_id", "text"), [doc for doc in docs[:600] if doc[0] % 30 > 2] + [docs[600], docs[599]])
 
 
+def test_duplicate_lines_and_rates_under_a_tenth_count_but_stray_signs_do_not(spark):
+    # Text that is corrupted on purpose, with fewer than one fault in ten words.
+    spoilers = {0: lambda text: text + "\nmore" * 6, 1: lambda text: text + " a$ b$ c$ d$ e$ f$ g$"}
+    spoilers[2] = lambda text: text + " AA BB CC DD EE FF GG"
+    docs = [(n, spoilers.get(n % 20, str)(prose(n, 100, 10))) for n in range(400)]
+    strays = [(400 + n, prose(n, 100, 10) + sign) for n, sign in enumerate([" $5", " OK", "\nmore\nmore"])]
+    labels = [(n, int(n % 20 not in spoilers)) for n in range(200)]
+    kept = keep_good(table(spark, docs + strays), table(spark, labels, LABELS))
+    assert_rows(kept.select("doc_id", "text"), [doc for doc in docs if doc[0] % 20 not in spoilers] + strays)
+
+
 @pytest.mark.parametrize("labels", [[(1, 1)], [(1, 1), (2, 1), (3, None)]])
 def test_without_bad_examples_only_the_fixed_limits_reject(spark, labels):
     docs = table(spark, [(1, prose(1, 90)), (2, prose(2, 90).upper()), (3, "short")])
