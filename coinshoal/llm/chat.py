@@ -97,9 +97,13 @@ def format_conversations(
 
 def _spread_by(turns: DataFrame) -> list[str]:
     """Unless a conversation is too large for a task, its parts stay together, which spares later steps a shuffle."""
+    return ["conv_id", "part"] if hot_conversations(turns) else ["conv_id"]
+
+
+def hot_conversations(turns: DataFrame) -> list[int]:
+    """The ``xxhash64`` of each ``conv_id``, null included, that has too many turns for a task."""
     n_partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    any_hot = hot_keys(turns.select(F.xxhash64("conv_id").alias("key")), "key", n_partitions)
-    return ["conv_id", "part"] if any_hot else ["conv_id"]
+    return hot_keys(turns.select(F.xxhash64("conv_id").alias("key")), "key", n_partitions)
 
 
 def parse_conversations(formatted: DataFrame) -> DataFrame:

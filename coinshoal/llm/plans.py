@@ -4,14 +4,21 @@ A folder holds ``<name>.parquet`` for the tables that a plan reads: ``documents`
 ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinshoal.functions.literals import small_frame
 from coinshoal.functions.sql_text import named
 from coinshoal.llm import byte_bpe
-from coinshoal.llm.chat import format_conversations, parse_conversations
+from coinshoal.llm.arrays import as_bytes, map_chunks
+from coinshoal.llm.chat import format_conversations, hot_conversations, parse_conversations
 from coinshoal.llm.decontamination import flag_contaminated
+from coinshoal.llm.documents import join_on_key
 from coinshoal.llm.language_model import score_texts
 from coinshoal.llm.line_dedup import dedup_lines
 from coinshoal.llm.near_dedup import Similarity, find_near_duplicates
@@ -19,7 +26,7 @@ from coinshoal.llm.quality import STATISTICS, judge_quality
 from coinshoal.llm.token_archive import archive_texts, read_archive
 from coinshoal.llm.tokens import tokenizer_file
 from coinshoal.llm.url_filter import RULES_SCHEMA, judge_urls
-from coinshoal.sources.scratch import scratch_path
+from coinshoal.sources.scratch import materialize, scratch_path
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE_TOKENIZER = "word_bpe_49k.json"
@@ -112,19 +119,57 @@ def archived_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give for each the digests of what its text and loss mask read back as.
 
-    A digest covers a whole conversation, so here, unlike in the formatter, each must fit into a task.
+    Spark's ``sha2`` takes one whole value, which a hot conversation is too large for. The parts of such a
+    conversation, and only those, pass in order through a Python worker that hashes them as they come.
     """
-    spoken = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS spoken"
-    part = f"struct(part IS NULL, part, size(turns) AS n_turns, length(text) AS n_chars, {spoken}, loss_text) AS part"
-    parts = parse_conversations(format_conversations(turns)).selectExpr("conv_id", part)
-    gathered = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return gathered.select(
+    hot = hot_conversations(turns)
+    if not hot:
+        return _gathered_digests(_read_back(turns))
+    is_hot = F.xxhash64("conv_id").isin(hot)
+    streamed = _streamed_digests(materialize(_read_back(turns.where(is_hot))))
+    return _gathered_digests(_read_back(turns.where(~is_hot))).unionByName(streamed)
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """The sizes of each formatted part, and the ``spoken`` text and ``loss_text`` that it parses to."""
+    spoken = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    found = named(n_turns="size(turns)", n_chars="length(text)", spoken=spoken)
+    return parse_conversations(format_conversations(turns)).select("conv_id", "part", "loss_text", *found)
+
+
+def _counts() -> list[Column]:
+    return named(n_turns="sum(n_turns)", loss_chars="sum(length(loss_text))", formatted_chars="sum(n_chars)")
+
+
+def _gathered_digests(parts: DataFrame) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(part IS NULL, part, spoken, loss_text))) AS parts")
+    gathered = parts.groupBy("conv_id").agg(in_order, *_counts())
+    return gathered.selectExpr(
         "conv_id",
-        *named(
-            n_turns="aggregate(parts.n_turns, 0L, (sum, n) -> sum + n)",
-            turns_sha256="sha2(array_join(parts.spoken, ''), 256)",
-            loss_chars="CAST(length(array_join(parts.loss_text, '')) AS long)",
-            loss_sha256="sha2(array_join(parts.loss_text, ''), 256)",
-            formatted_chars="aggregate(parts.n_chars, 0L, (sum, n) -> sum + n)",
-        ),
+        "n_turns",
+        "sha2(array_join(parts.spoken, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def _streamed_digests(parts: DataFrame) -> DataFrame:
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    schema = f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, turns_sha256 string, loss_sha256 string"
+    digests = map_chunks(in_order.select("conv_id", "spoken", "loss_text"), _hash_parts, schema, "spoken")
+    return join_on_key(digests, parts.groupBy("conv_id").agg(*_counts()), key=["conv_id"])
+
+
+def _hash_parts(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    parts = (
+        part
+        for chunk in chunks
+        for part in zip(chunk["conv_id"].to_pylist(), as_bytes(chunk["spoken"]), as_bytes(chunk["loss_text"]))
     )
+    for conv_id, own_parts in groupby(parts, key=lambda part: part[0]):
+        turns_digest, loss_digest = sha256(), sha256()
+        for _, spoken, loss_text in own_parts:
+            turns_digest.update(spoken)
+            loss_digest.update(loss_text)
+        yield [conv_id], [turns_digest.hexdigest()], [loss_digest.hexdigest()]

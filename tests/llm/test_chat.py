@@ -67,5 +67,26 @@ def test_a_conversation_with_a_third_of_all_turns_is_spread_over_tasks(spark, se
         assert placed.where("conv_id = 9999").select("task").distinct().count() >= 6
 
 
+def test_only_hot_conversations_are_hashed_as_a_stream(spark, settings):
+    turns = spark.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS conv_id",
+        "IF(id < 29997, id, NULL) AS turn",
+        "IF(id % 2 = 0, 'user', 'assistant') AS role",
+        "concat('é', id) AS text",
+    )
+
+    def expected(conv_id: int | None, ids: range) -> tuple:
+        spoken = "".join(f"{'assistant' if n % 2 else 'user'}\né{n}\n" for n in ids)
+        loss = "".join(f"é{n}" for n in ids if n % 2)
+        return conv_id, len(ids), sha256(spoken), len(loss), sha256(loss), len(spoken) + 12 * len(ids)
+
+    hot = [expected(None, range(0, 30_000, 3)), expected(-1, range(1, 30_000, 3))]
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        digests = conversation_digests(turns)
+        assert_rows(digests, hot + [expected(n, range(n, n + 1)) for n in range(2, 30_000, 3)])
+    assert "MapInArrow" in physical_plan(digests)
+    assert "Arrow" not in physical_plan(conversation_digests(turns.where("conv_id >= 0")))
+
+
 def test_empty_table(spark):
     assert conversation_digests(table(spark, [], TURNS)).collect() == []
