@@ -27,7 +27,7 @@ COMMUNITY = ("component_id", "community")
 N_PROLIFIC = 10
 
 Weighting = Literal["partners", "transactions", "coins"]
-_WEIGHT_COLUMNS = {"partners": None, "transactions": "n_tx", "coins": "value_sat"}
+_WEIGHTS = {"partners": "1L", "transactions": "sum(n_tx)", "coins": "sum(value_sat)"}
 
 
 def split_users(
@@ -39,17 +39,17 @@ def split_users(
 ) -> list[Split]:
     """Split the user graph once per settings, ignoring direction; see ``graph.fluid``.
 
-    ``edges`` is read twice, so it should be stored or materialized. ``members`` adds users that may
+    ``edges`` is read often, so it should be stored or materialized. ``members`` adds users that may
     lack edges. Partners all count the same, or ``by`` their transactions, or by the coins of
     ``valued_edges``. With coins a negative sum counts as 0, and a user weighs as much for itself as its
     average partner does.
     """
     spark = edges.sparkSession
-    partners = neighbours(edges, scope, _WEIGHT_COLUMNS[by]).withColumn("weight", F.expr("greatest(weight, 0)"))
+    weight = F.expr(f"greatest({_WEIGHTS[by]}, 0) AS weight")
     components, adjacency = concurrently(
         spark,
         lambda: materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size"),
-        lambda: Adjacency(partners, scope),
+        lambda: Adjacency(both_directions(as_graph_edges(edges)), scope, merged=weight),
     )
     with adjacency:
         runs = (partial(fluid_communities, components, adjacency, each, by == "coins") for each in settings)

@@ -21,6 +21,8 @@ _MIN_HOT_KEY_ROWS = 5_000
 # Below the first a task is mostly overhead; above the second its partition may not stay in memory.
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 4_000_000
+# For tasks that hold their rows in several hash tables and sorts at once.
+HELD_ROWS_PER_TASK = 500_000
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -29,6 +31,12 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
 
 
+def bounded_task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions let each task hold its rows in memory, in whole waves over the cores."""
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(n_rows / HELD_ROWS_PER_TASK)
+    return max(task_count(spark, n_rows), needed) if needed <= cores else math.ceil(needed / cores) * cores
+
+
 def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     """The keys that alone would fill half of one of ``n_partitions``, so fewer than twice as many.
 
@@ -80,6 +88,20 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
 
 
+def hashed(table: DataFrame, n_rows: int) -> DataFrame:
+    """Have a table of measured size joined to rows in bounded partitions, which then neither move nor get sorted."""
+    return table.hint("broadcast" if n_rows <= _MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
+def hashed_if_it_fits(table: DataFrame, max_rows: int) -> DataFrame:
+    """``hashed`` for a ``lookup``, so that its rows stream past a narrow table instead of being held and sorted.
+
+    A hash table cannot spill, so the join is left as it is if the session's partitions are too few for one.
+    """
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hashed(table, max_rows) if max_rows <= n_partitions * _MAX_ROWS_PER_TASK else table
+
+
 def not_yet_in(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a much larger table lacks.
 

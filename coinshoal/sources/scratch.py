@@ -6,6 +6,7 @@ any executor, lets later steps prune columns, and tells the planner its true siz
 
 import tempfile
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -74,3 +75,31 @@ def snapshot(frame: DataFrame, **measures: Column) -> Snapshot:
     table = write_table(frame.observe(observation, *aggregates), f"{shared_folder(frame.sparkSession)}/{name}")
     observed = dict(observation.get)
     return Snapshot(table, observed.pop("n_rows"), observed, name)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table that Spark joins and groups by its key without a shuffle."""
+
+    frame: DataFrame
+    _name: str
+
+    def discard(self) -> None:
+        """Free the table's files once nothing reads them any more."""
+        spark = self.frame.sparkSession
+        Folder(spark, shared_folder(spark)).remove(self._name)
+
+
+def bucketed(frame: DataFrame, key: Sequence[str], n_buckets: int) -> Buckets:
+    """Materialize a DataFrame that has ``n_buckets`` partitions by ``key``, so that it stays partitioned.
+
+    Spark reads buckets only through its catalog. The entry is dropped at once, which leaves the files.
+    Sorted keys pack so well that the files understate the table's size, so joins to it need a hint.
+    """
+    spark, name, entry = frame.sparkSession, _new_name("buckets"), f"coinshoal_{uuid4().hex}"
+    options = {"path": f"{shared_folder(spark)}/{name}", "compression": "zstd", "parquet.writer.version": "v2"}
+    try:
+        frame.write.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(entry, format="parquet", **options)
+        return Buckets(spark.table(entry).select(frame.columns), name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
