@@ -10,7 +10,7 @@ from coinshoal.functions.amounts import jaccard
 from coinshoal.operators.communities import COMMUNITY
 from coinshoal.operators.graph.components import connected_components
 from coinshoal.operators.ranking import with_rank
-from coinshoal.operators.skew import lookup, with_group_totals
+from coinshoal.operators.skew import hashed_if_it_fits, lookup
 from coinshoal.sources.scratch import materialize, snapshot
 
 _YEARLY_COMMUNITY = ("year", *COMMUNITY)
@@ -23,12 +23,18 @@ def _year_before(membership: DataFrame, *columns: str) -> DataFrame:
 
 def yearly_overlap(membership: DataFrame) -> DataFrame:
     """Add how much each user's community overlaps with its last year's; null if it had none."""
-    sized = materialize(with_group_totals(membership, _YEARLY_COMMUNITY, n_users=F.count("*")))
-    steps = materialize(sized.join(_year_before(sized, *COMMUNITY, "n_users"), ["year", "user_id"], "left"))
-    path = [*_YEARLY_COMMUNITY, *(f"prior_{name}" for name in COMMUNITY)]
-    together = lookup(steps, steps.groupBy(path).agg(F.count("*").alias("n_both")), path, "left")
+    places, prior = membership.select("year", "user_id", *COMMUNITY), [f"prior_{name}" for name in COMMUNITY]
+    steps = materialize(places.join(_year_before(places, *COMMUNITY), ["year", "user_id"], "left"))
+    # Users who went from one community to another share an overlap, which is worked out once for all of them.
+    path, stayed = [*_YEARLY_COMMUNITY, *prior], F.col("prior_community").isNotNull()
+    sizes = materialize(places.groupBy(*_YEARLY_COMMUNITY).agg(F.count("*").alias("n_users")))
+    prior_sizes = sizes.withColumn("year", F.col("year") + 1).toDF("year", *prior, "prior_n_users")
+    paths = steps.where(stayed).groupBy(path).agg(F.count("*").alias("n_both"))
+    paths = lookup(lookup(paths, sizes, _YEARLY_COMMUNITY), prior_sizes, ["year", *prior])
     overlap = jaccard(F.col("n_both"), F.col("n_users"), F.col("prior_n_users"))
-    return together.select("year", "user_id", *COMMUNITY, overlap.alias("overlap"))
+    overlaps = snapshot(paths.select(*path, overlap.alias("overlap")))
+    stayers = lookup(steps.where(stayed), hashed_if_it_fits(overlaps.frame, overlaps.n_rows), path, "left")
+    return stayers.unionByName(steps.where(~stayed), allowMissingColumns=True).select(*places.columns, "overlap")
 
 
 def community_lineage(membership: DataFrame, min_share: float = 0.3) -> DataFrame:

@@ -41,3 +41,10 @@ def test_a_sweep_writes_only_changes_and_storing_the_vertices_alters_nothing(spa
     monkeypatch.setattr(fluid, "_MAX_REDRAWS", 1)
     assert rows(communities.split_users(edges, None, short)[0].members) == first
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("coinshoal_")]
+
+
+def test_yearly_overlaps_are_not_sorted_by_community(spark, plans):
+    members = [(2010, 1, 1, 0), (2010, 2, 1, 0), (2011, 1, 1, 0), (2011, 2, 1, 1), (2011, 3, 1, 1)]
+    found = lineage.yearly_overlap(small_frame(spark, members, YEARLY))
+    assert n_sorts(physical_plan(found)) == 0
+    assert_rows(found, [(*member, overlap) for member, overlap in zip(members, [None, None, 1 / 2, 1 / 3, None])])
