@@ -54,7 +54,8 @@ def community_lineage(membership: DataFrame, min_share: float = 0.3) -> DataFram
     """
     communities = membership.groupBy(*_YEARLY_COMMUNITY).agg(F.count("*").alias("n_users"))
     numbered = snapshot(with_rank(communities, [], _YEARLY_COMMUNITY, "id"), last_year=F.max("year"))
-    members = lookup(membership, numbered.frame, _YEARLY_COMMUNITY).select("year", "user_id", "id")
+    ids = hashed_if_it_fits(numbered.frame, numbered.n_rows)
+    members = lookup(membership, ids, _YEARLY_COMMUNITY).select("year", "user_id", "id")
     stayers = members.join(_year_before(members, "id"), ["year", "user_id"])
     ties = materialize(_ties(stayers.selectExpr("prior_id AS src", "id AS dst"), min_share))
     lineages = connected_components(ties.where("same_lineage"), numbered.frame)

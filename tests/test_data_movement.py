@@ -48,3 +48,8 @@ def test_yearly_overlaps_are_not_sorted_by_community(spark, plans):
     found = lineage.yearly_overlap(small_frame(spark, members, YEARLY))
     assert n_sorts(physical_plan(found)) == 0
     assert_rows(found, [(*member, overlap) for member, overlap in zip(members, [None, None, 1 / 2, 1 / 3, None])])
+
+
+def test_lineages_sort_members_only_to_pair_their_years(spark, plans):
+    lineage.community_lineage(small_frame(spark, [(2010, 1, 1, 0), (2011, 1, 1, 0)], YEARLY))
+    assert [n_sorts(plan) for plan in plans if "user_id" in plan and "n_shared" in plan] == [2]
