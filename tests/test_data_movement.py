@@ -53,3 +53,10 @@ def test_yearly_overlaps_are_not_sorted_by_community(spark, plans):
 def test_lineages_sort_members_only_to_pair_their_years(spark, plans):
     lineage.community_lineage(small_frame(spark, [(2010, 1, 1, 0), (2011, 1, 1, 0)], YEARLY))
     assert [n_sorts(plan) for plan in plans if "user_id" in plan and "n_shared" in plan] == [2]
+
+
+def test_compared_splits_are_not_sorted_by_community(spark, plans):
+    base, other = (spark.range(4).selectExpr("id user_id", "0L component_id", f"id % {k} community") for k in (1, 2))
+    found = communities.compare_splits(base, b=other)
+    assert "SortMergeJoin" not in physical_plan(found)
+    assert_rows(found, [(user, 0, 0, user % 2, 0.5) for user in range(4)])
