@@ -1,8 +1,9 @@
 """Condensing each transaction as soon as all its legs have arrived."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +11,14 @@ from coinshoal.operators.condense import HEADER, PUBLISHED, Valuation, condense_
 from coinshoal.operators.dating import block_calendar, date_transactions, with_dates
 from coinshoal.operators.legs import both_sides, is_input
 from coinshoal.operators.pricing import daily_prices
-from coinshoal.operators.skew import lookup, not_yet_in
+from coinshoal.operators.skew import lookup, per_key, with_group_totals
 from coinshoal.sources.id_ranges import Batch, History, SortedTable
 from coinshoal.sources.scratch import materialize, snapshot
 from coinshoal.sources.store import Store
 from coinshoal.streaming.feeds import start
 
+_DECLARED = (*HEADER[1:], "n_inputs", "n_outputs")
+
 
 def transaction_store(spark: SparkSession, target: str, **made_with: object) -> Store:
     """The transactions that ``condense_stream`` has completed."""
@@ -38,36 +41,52 @@ def condense_stream(
     any size is thus spread over tasks, and nothing is kept for it once it is written: a late repeat of
     one of its legs is recognised from the written years. Legs that ``tx_overview`` does not declare drop.
     """
-    spark, header = inputs.sparkSession, [*HEADER[1:], "n_inputs", "n_outputs"]
+    spark = inputs.sparkSession
     done = History(transaction_store(spark, target, valuation=asdict(valuation), zone="UTC"))
     waiting = History(Store(spark, f"{target}/waiting", partition_by=()))
-    overview = date_transactions(tx_overview, blocks).where("n_inputs > 0 AND n_outputs > 0").select("tx_id", *header)
+    two_sided = tx_overview.where("n_inputs > 0 AND n_outputs > 0")
+    overview = date_transactions(two_sided, blocks).select("tx_id", *_DECLARED)
     dated, prices = SortedTable(overview), materialize(daily_prices(block_calendar(blocks), price_book))
 
-    def declared(legs: DataFrame, transactions: DataFrame) -> DataFrame:
-        n_on_side = F.when(is_input(), F.col("n_inputs")).otherwise(F.col("n_outputs"))
-        return with_dates(legs, transactions, *header).where((F.col("seq") >= 0) & (F.col("seq") < n_on_side))
-
     def take_batch(arrivals: DataFrame, batch_no: int) -> None:
         if waiting.store.has_batch(batch_no):
             return
         with Batch.of(arrivals) as batch:
             nearby, written = waiting.folders_around(batch), done.around(batch)
-            arrived = declared(batch.rows, dated.around(batch))
-            legs = snapshot(arrived.union(waiting.store.read_folders(nearby)).distinct())
-        tally = legs.frame.groupBy("tx_id").agg(F.expr("count(*) - max(n_inputs) = max(n_outputs) AS complete"))
-        unfinished = snapshot(not_yet_in(tally, written, ["tx_id"]))
-        complete = lookup(legs.frame, unfinished.frame.where("complete"), "tx_id", "left_semi")
-        incomplete = lookup(legs.frame, unfinished.frame.where("NOT complete"), "tx_id", "left_semi")
+            pending = waiting.store.read_folders(nearby).unionByName(batch.rows, allowMissingColumns=True)
+            legs = snapshot(_with_completeness(pending, dated.around(batch), written.select("tx_id")))
+        complete, incomplete = (legs.frame.where(wanted).drop("complete") for wanted in ("complete", "NOT complete"))
         # After a stop between these commits the batch comes again, and finds its complete transactions done.
         done.store.append(condense_legs(complete, prices, valuation), batch_no)
         waiting.store.append(incomplete, batch_no, instead_of=nearby)
         done.store.discard_own_leftovers()
         waiting.store.discard_own_leftovers()
         legs.discard()
-        unfinished.discard()
 
     stream = both_sides(inputs, outputs)
-    waiting.store.create(declared(stream, overview).schema)
+    waiting.store.create(with_dates(stream, overview, *_DECLARED).schema)
     done.store.create(condense_legs(waiting.store.read_folders([]), prices, valuation).schema)
     return start(stream.writeStream.foreachBatch(take_batch), target, interval)
+
+
+def _with_completeness(legs: DataFrame, transactions: DataFrame, written: DataFrame) -> DataFrame:
+    """Each declared leg of an unwritten transaction once, with whether that is ``complete``, in one shuffle.
+
+    Legs that have waited bring their transaction's columns along, and the others get them from ``transactions``.
+    """
+    offered = transactions.toDF("tx_id", *(f"offered_{name}" for name in _DECLARED))
+    header = {name: F.coalesce(name, f"offered_{name}") for name in _DECLARED}
+    n_on_side = F.when(is_input(), F.col("n_inputs")).otherwise(F.col("n_outputs"))
+
+    def declared(part: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        dated = join(join(part, written, "tx_id", "left_anti"), offered, "tx_id", "left").withColumns(header)
+        return dated.where((F.col("seq") >= 0) & (F.col("seq") < n_on_side)).select(legs.columns).distinct()
+
+    n_legs = F.count("*").over(Window.partitionBy("tx_id"))
+    counted = per_key(
+        legs,
+        "tx_id",
+        steps=lambda part: declared(part, lambda rows, *how: rows.join(*how)).withColumn("n_legs", n_legs),
+        hot_steps=lambda part: with_group_totals(declared(part, lookup), ["tx_id"], n_legs=F.count("*")),
+    )
+    return counted.selectExpr(*legs.columns, "n_legs - n_inputs = n_outputs AS complete")

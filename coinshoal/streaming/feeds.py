@@ -1,6 +1,7 @@
 """Folders of arriving Parquet files as streams, and the running of streaming jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinshoal.sources.schemas import TABLES
@@ -16,11 +17,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(history: DataFrame, folder: str, table: str, n_batches: int) -> DataFrame:
     """Open a new feed with the rows of a table at rest, so that a job works through them in batches.
 
-    A batch is one file of bounded size per core, so a large table takes more than ``n_batches``.
+    A batch is up to one file of bounded size per core, so a large table takes more than ``n_batches``.
+    Rows are dealt to the batches by a hash of all their columns, which scatters them without a shuffle.
     """
     spark = history.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    history.repartition(n_batches * files_per_batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder)
+    files_per_batch = max(min(history.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), 1)
+    for batch_no in range(n_batches):
+        batch = history.where(F.pmod(F.xxhash64(*history.columns), n_batches) == batch_no).coalesce(files_per_batch)
+        batch.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder, mode="append")
     return read_feed(spark, folder, table, files_per_batch)
 
 

@@ -60,3 +60,18 @@ def test_compared_splits_are_not_sorted_by_community(spark, plans):
     found = communities.compare_splits(base, b=other)
     assert "SortMergeJoin" not in physical_plan(found)
     assert_rows(found, [(user, 0, 0, user % 2, 0.5) for user in range(4)])
+
+
+@pytest.mark.parametrize("n_outputs", [3, 9_000])
+def test_streamed_legs_are_counted_and_netted_in_a_shuffle_each(spark, worked_dir, tmp_path, plans, n_outputs):
+    blocks, prices = tables.read_tables(spark, worked_dir, "blocks", "price_book")
+    declared = [(1, blocks.first().block_id, 1, n_outputs)]
+    overview = small_frame(spark, declared, "tx_id bigint, block_id bigint, n_inputs int, n_outputs int")
+    leg = "1L AS tx_id", "int(id) AS seq", "id AS addr_id", "5L AS value_sat"
+    sides = {"tx_inputs": spark.range(1), "tx_outputs": spark.range(n_outputs + 1).union(spark.range(2))}
+    legs = [feeds.replay(ids.selectExpr(*leg), f"{tmp_path}/{name}", name, 1) for name, ids in sides.items()]
+    condense.condense_stream(*legs, overview, blocks, prices, str(tmp_path)).awaitTermination()
+    written = condense.transaction_store(spark, str(tmp_path)).read()
+    assert_rows(written.select("tx_id", "out_addrs"), [(1, ",".join(map(str, range(1, n_outputs))))])
+    if n_outputs == 3:
+        assert len(re.findall(r"\) Exchange\nInput .*value_sat", "".join(plans))) == 2
