@@ -7,7 +7,7 @@ one *user*, and users that share an address are one user too. A user is named by
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.functions.literals import small_frame
@@ -17,7 +17,7 @@ from coinshoal.operators.graph.components import connected_components
 from coinshoal.operators.graph.pagerank import pagerank
 from coinshoal.operators.legs import both_sides
 from coinshoal.operators.ranking import values_at_ranks, with_rank
-from coinshoal.operators.skew import lookup, per_key, with_group_totals
+from coinshoal.operators.skew import hashed_if_it_fits, lookup, per_key, with_group_totals
 from coinshoal.sources.scratch import materialize
 
 # An address in more transactions than the first looks like spam; one in fewer than the second is rare.
@@ -74,20 +74,29 @@ def payments(inputs: DataFrame, outputs: DataFrame, users: DataFrame, scope: Seq
     """What the sender of each transaction, ``src_user``, paid each other user, ``dst_user``.
 
     All input addresses of a transaction have one owner, so any of them identifies the sender and
-    inputs are never paired with outputs.
+    inputs are never paired with outputs. ``users`` is read several times, so it should be stored.
     """
     transaction, address = [*scope, "tx_id"], [*scope, "addr_id"]
-    owners = users.select(*address, "user_id")
-    one_input = inputs.groupBy(transaction).agg(F.min("addr_id").alias("addr_id"))
-    senders = lookup(one_input, owners, address).select(*transaction, F.col("user_id").alias("src_user"))
-    owned = lookup(outputs, owners, address).selectExpr(*transaction, "seq", "user_id AS dst_user", "value_sat")
-
-    def from_senders(part: DataFrame) -> DataFrame:
-        receipts = part.distinct().groupBy(*transaction, "dst_user").agg(F.sum("value_sat").alias("value_sat"))
-        return receipts.join(senders, transaction)
-
-    paid = per_key(owned, "tx_id", from_senders, sample_from=outputs).where("src_user != dst_user")
-    return paid.select(*transaction, "src_user", "dst_user", "value_sat")
+    owners = hashed_if_it_fits(users.select(*address, "user_id"), users.count())
+    one_input = inputs.groupBy(transaction).agg(F.min("addr_id").alias("addr_id"), F.lit(True).alias("sends"))
+    legs = outputs.selectExpr(*transaction, "addr_id", "false AS sends", "seq", "value_sat")
+    owned = lookup(legs.unionByName(one_input.dropna(), allowMissingColumns=True), owners, address).drop("addr_id")
+
+    def summed(receipts: DataFrame) -> DataFrame:
+        paid = receipts.withColumnRenamed("user_id", "dst_user").where("NOT sends AND src_user != dst_user")
+        return paid.groupBy(*transaction, "src_user", "dst_user").agg(F.sum("value_sat").alias("value_sat"))
+
+    def in_one_sort(part: DataFrame) -> DataFrame:
+        together, leg = Window.partitionBy(transaction), ["sends", "user_id", "seq", "value_sat"]
+        is_first_copy = F.row_number().over(together.orderBy(leg)) == F.rank().over(together.orderBy(leg))
+        once = part.withColumn("value_sat", F.when(is_first_copy, F.col("value_sat")))
+        return summed(once.withColumn("src_user", F.max(F.when(F.col("sends"), F.col("user_id"))).over(together)))
+
+    def by_join(part: DataFrame) -> DataFrame:
+        senders = part.where("sends").select(*transaction, F.col("user_id").alias("src_user"))
+        return summed(lookup(part.distinct(), senders, ["tx_id", *scope]))
+
+    return per_key(owned, "tx_id", in_one_sort, hot_steps=by_join, sample_from=outputs)
 
 
 def user_edges(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

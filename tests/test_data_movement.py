@@ -75,3 +75,15 @@ def test_streamed_legs_are_counted_and_netted_in_a_shuffle_each(spark, worked_di
     assert_rows(written.select("tx_id", "out_addrs"), [(1, ",".join(map(str, range(1, n_outputs))))])
     if n_outputs == 3:
         assert len(re.findall(r"\) Exchange\nInput .*value_sat", "".join(plans))) == 2
+
+
+@pytest.mark.parametrize("n_outputs", [6, 9_000])
+def test_payments_are_summed_in_one_sort_and_copies_count_once(spark, plans, n_outputs):
+    owners = small_frame(spark, [(0, 0), (1, 1), (2, 1)], "addr_id bigint, user_id bigint")
+    inputs = small_frame(spark, [(7, 0), (7, None), (8, None), (None, 0)], "tx_id bigint, addr_id bigint")
+    outputs = spark.range(n_outputs).selectExpr("7L AS tx_id", "int(id) AS seq", "id % 3 AS addr_id", "3L AS value_sat")
+    unsent = small_frame(spark, [(8, 0, 1, 5), (None, 0, 1, 5)], "tx_id bigint, seq int, addr_id bigint, sat bigint")
+    paid = users.payments(inputs, outputs.union(outputs).union(unsent), owners)
+    if n_outputs == 6:
+        assert n_sorts(physical_plan(paid)) == 1
+    assert_rows(paid, [(7, 0, 1, 2 * n_outputs)])
