@@ -71,7 +71,9 @@ def neighbourhood(edges: DataFrame, centres: DataFrame) -> tuple[DataFrame, Data
 def _between_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
     senders = membership.select("user_id", *COMMUNITY).toDF("src_user", "component_id", "src_community")
     receivers = membership.select("user_id", "community").toDF("dst_user", "dst_community")
-    return lookup(lookup(edges, senders, "src_user"), receivers, "dst_user")
+    n_users = membership.count()
+    sent = lookup(edges, hashed_if_it_fits(senders, n_users), "src_user")
+    return lookup(sent, hashed_if_it_fits(receivers, n_users), "dst_user")
 
 
 def community_flows(valued_edges: DataFrame, membership: DataFrame) -> DataFrame:

@@ -87,3 +87,11 @@ def test_payments_are_summed_in_one_sort_and_copies_count_once(spark, plans, n_o
     if n_outputs == 6:
         assert n_sorts(physical_plan(paid)) == 1
     assert_rows(paid, [(7, 0, 1, 2 * n_outputs)])
+
+
+def test_edges_get_their_communities_without_being_sorted(spark, plans):
+    edges = spark.range(1, 5).selectExpr("0L AS src_user", "id AS dst_user", "1L AS n_tx", "id AS value_sat")
+    membership = spark.range(5).selectExpr("id AS user_id", "0L AS component_id", "id % 2 AS community")
+    flows = communities.community_flows(edges, membership)
+    assert n_sorts(physical_plan(flows)) == 0
+    assert_rows(flows, [(0, 0, 0, 2, 2, 6), (0, 0, 1, 2, 2, 4)])
