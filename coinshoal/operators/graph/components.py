@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.operators.kernels import contract_edges
-from coinshoal.operators.skew import lookup, with_group_totals
-from coinshoal.sources.scratch import snapshot
+from coinshoal.operators.skew import hashed_if_it_fits, lookup, with_group_totals
+from coinshoal.sources.scratch import materialize, snapshot
 
 # The most edges that a task holds in memory at a time, whatever the size of its partition.
 CHUNK_EDGES = 1_000_000
@@ -53,8 +53,20 @@ def connected_components(
 
     if vertices is not None:
         levels[0] = levels[0].unionByName(vertices.select(key), allowMissingColumns=True)
-    roots = _follow_links(levels, scope)
-    return with_group_totals(roots, [*scope, "root"], component=F.min("id"), size=F.count("*")).drop("root")
+    first = materialize(levels[0].groupBy(key).agg(F.min("root").alias("root")))
+    # Components are put together from the first level's pieces, so the vertices are joined only once.
+    piece = [*scope, "root"]
+    pieces = first.dropna(subset=["root"]).groupBy(piece).agg(F.min("id").alias("lowest"), F.count("*").alias("n"))
+    if len(levels) > 1:
+        pieces = lookup(pieces, _follow_links(levels[1:], scope).toDF(*piece, "last_root"), piece, "left")
+        pieces = pieces.withColumn("last_root", F.coalesce("last_root", "root"))
+        pieces = with_group_totals(pieces, [*scope, "last_root"], component=F.min("lowest"), size=F.sum("n"))
+    else:
+        pieces = pieces.withColumnsRenamed({"lowest": "component", "n": "size"})
+    known = snapshot(pieces.select(*piece, "component", "size"))
+    rooted = first.withColumn("root", F.coalesce("root", "id"))
+    found = lookup(rooted, hashed_if_it_fits(known.frame, known.n_rows), piece, "left")
+    return found.selectExpr(*key, "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
 
 
 def _follow_links(levels: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:

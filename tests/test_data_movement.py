@@ -95,3 +95,10 @@ def test_edges_get_their_communities_without_being_sorted(spark, plans):
     flows = communities.community_flows(edges, membership)
     assert n_sorts(physical_plan(flows)) == 0
     assert_rows(flows, [(0, 0, 0, 2, 2, 6), (0, 0, 1, 2, 2, 4)])
+
+
+def test_vertices_are_not_sorted_by_component(spark, plans):
+    edges = spark.range(1, 50, numPartitions=4).selectExpr("0L AS src", "id AS dst")
+    found = components.connected_components(edges, spark.range(51))
+    assert n_sorts(physical_plan(found)) == 0
+    assert_rows(found, [*((vertex, 0, 50) for vertex in range(50)), (50, 50, 1)])
