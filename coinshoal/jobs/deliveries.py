@@ -18,7 +18,7 @@ from coinshoal.operators.condense import Valuation, condense, reprice
 from coinshoal.operators.excerpts import restrict
 from coinshoal.operators.pricing import daily_prices
 from coinshoal.operators.revisions import compare_versions, overlay, touched_transactions
-from coinshoal.operators.skew import lookup
+from coinshoal.operators.skew import hashed_if_it_fits, lookup
 from coinshoal.operators.users import merge_into_users, payments, revise_edges, user_edges
 from coinshoal.session import concurrently
 from coinshoal.sources.inbox import Inbox
@@ -153,13 +153,10 @@ def merge_graph(
     received, users, edges = Inbox(spark, inbox), user_store(spark, graph), edge_store(spark, graph)
     received.receive_delivery(dump_lines, delivery_no)
 
-    def legs(deliveries: Collection[int], transactions: DataFrame | None = None) -> list[DataFrame]:
+    def legs(deliveries: Collection[int]) -> list[DataFrame]:
         delivered = received.accepted(only=deliveries)
-        pairs = (tx_inputs, delivered.tx_inputs), (tx_outputs, delivered.tx_outputs)
-        sides = [old.union(new.select(old.columns)) for old, new in pairs]
-        if transactions is None:
-            return sides
-        return [materialize(lookup(side, transactions, "tx_id", "left_semi")) for side in sides]
+        pairs = (tx_inputs.select("tx_id", "addr_id"), delivered.tx_inputs), (tx_outputs, delivered.tx_outputs)
+        return [old.union(new.select(old.columns)) for old, new in pairs]
 
     # The edges are committed before the users, so a merge that was stopped may have left the users behind.
     for stopped in sorted(edges.batches() - users.batches()):
@@ -171,17 +168,31 @@ def merge_graph(
         return edges.read()
 
     changes, delivered = _user_changes(tx_inputs, received, users, delivery_no), received.accepted(only=[delivery_no])
-    renamed = changes.where("user_id != old_user_id").select("addr_id")
-    touching = delivered.tx_inputs, delivered.tx_outputs, lookup(legs(merged)[1], renamed, "addr_id", "left_semi")
-    touched = materialize(reduce(DataFrame.union, (rows.select("tx_id") for rows in touching)).distinct())
-    new_users = old_users.join(changes, "addr_id", "left_anti").unionByName(changes.drop("old_user_id"))
-    withdrawn = payments(*legs(merged, touched), old_users)
-    added = payments(*legs({*merged, delivery_no}, touched), new_users)
+    withdrawn, added = _payments_before_and_after(*legs(merged), delivered, old_users, changes)
     edges.replace(revise_edges(edges.read(), withdrawn, added, _replaced_ids(changes)), batches=[delivery_no])
     _store_users(changes, delivery_no, graph)
     return edges.read()
 
 
+def _payments_before_and_after(
+    inputs: DataFrame, outputs: DataFrame, delivered: Ledger, users: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The payments that a delivery touches. Their legs and owners are fetched once, for both versions."""
+    renamed = hashed_if_it_fits(changes.where("user_id != old_user_id").select("addr_id"), changes.count())
+    touching = delivered.tx_inputs, delivered.tx_outputs, lookup(outputs, renamed, "addr_id", "left_semi")
+    touched = snapshot(reduce(DataFrame.union, (rows.select("tx_id") for rows in touching)).distinct())
+
+    def both_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+        known = lookup(old, hashed_if_it_fits(touched.frame, touched.n_rows), "tx_id", "left_semi")
+        return materialize(known.selectExpr("*", "true AS was_known").union(new.selectExpr(*old.columns, "false")))
+
+    sides = both_versions(inputs, delivered.tx_inputs), both_versions(outputs, delivered.tx_outputs)
+    addresses = reduce(DataFrame.union, (side.select("addr_id") for side in sides)).distinct()
+    old_owners = materialize(users.select("addr_id", "user_id").join(addresses, "addr_id", "left_semi"))
+    new_owners = materialize(old_owners.join(changes, "addr_id", "left_anti").union(changes.select(old_owners.columns)))
+    return payments(*(side.where("was_known") for side in sides), old_owners), payments(*sides, new_owners)
+
+
 def _user_changes(tx_inputs: DataFrame, received: Inbox, users: KeyedStore, delivery_no: int) -> DataFrame:
     delivered, so_far = received.accepted(only=[delivery_no]), received.accepted(only={*users.batches(), delivery_no})
     all_inputs = tx_inputs.select("tx_id", "addr_id").union(so_far.tx_inputs.select("tx_id", "addr_id"))

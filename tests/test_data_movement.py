@@ -102,3 +102,12 @@ def test_vertices_are_not_sorted_by_component(spark, plans):
     found = components.connected_components(edges, spark.range(51))
     assert n_sorts(physical_plan(found)) == 0
     assert_rows(found, [*((vertex, 0, 50) for vertex in range(50)), (50, 50, 1)])
+
+
+def test_a_graph_merge_fetches_the_amounts_of_the_ledger_once(spark, worked_dir, tmp_path, plans):
+    *legs, lines = tables.read_tables(spark, worked_dir, "tx_inputs", "tx_outputs", "dump_lines")
+    network.build_user_graph(*legs, f"{tmp_path}/graph")
+    plans.clear()
+    deliveries.merge_graph(*legs, lines, 1, f"{tmp_path}/inbox", f"{tmp_path}/graph")
+    scans = [step for plan in plans for step in plan.split("\n\n") if "tx_outputs.parquet" in step]
+    assert sum("value_sat" in scan for scan in scans) == 1
