@@ -42,10 +42,16 @@ def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
 
     They are estimated from a sample of the key column, so they may steer work but never results.
     """
+    return _sampled_keys(rows, key, n_partitions)[0]
+
+
+def _sampled_keys(rows: DataFrame, key: str, n_partitions: int) -> tuple[list, int]:
+    """The ``hot_keys``, and about how many rows have a key."""
     sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLE, seed=0)
     counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(2 * n_partitions + 1).collect())
-    threshold = max(counts.pop(None, 0) / n_partitions / 2, _MIN_HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
-    return sorted(value for value, count in counts.items() if count > threshold)
+    n_sampled = counts.pop(None, 0)
+    threshold = max(n_sampled / n_partitions / 2, _MIN_HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
+    return sorted(value for value, count in counts.items() if count > threshold), round(n_sampled / _HOT_KEY_SAMPLE)
 
 
 def per_key(
@@ -57,13 +63,18 @@ def per_key(
     task, so its rows go without it: through the same steps, whose own shuffles combine and spread
     them, or through ``hot_steps`` if the steps include a window. If the rows are costly to compute,
     ``sample_from`` is a stored table with the same keys in which to look for the hot ones.
+
+    Spark sizes partitions by their compressed bytes, of which the steps together hold many times as
+    much. Large inputs are therefore partitioned by their number of rows.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(rows if sample_from is None else sample_from, key, n_partitions)
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot, n_rows = _sampled_keys(rows if sample_from is None else sample_from, key, n_partitions)
+    layout = [bounded_task_count(spark, n_rows), key] if n_rows > HELD_ROWS_PER_TASK else [key]
     if not hot:
-        return steps(rows.repartition(key))
+        return steps(rows.repartition(*layout))
     is_hot = F.col(key).isin(hot)
-    return steps(rows.where(~is_hot).repartition(key)).unionByName((hot_steps or steps)(rows.where(is_hot)))
+    return steps(rows.where(~is_hot).repartition(*layout)).unionByName((hot_steps or steps)(rows.where(is_hot)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -77,6 +77,12 @@ def test_streamed_legs_are_counted_and_netted_in_a_shuffle_each(spark, worked_di
         assert len(re.findall(r"\) Exchange\nInput .*value_sat", "".join(plans))) == 2
 
 
+def test_partitions_by_key_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HELD_ROWS_PER_TASK", 2_000)
+    dealt = skew.per_key(spark.range(60_000), "id", lambda part: part.selectExpr("spark_partition_id() AS task"))
+    assert max(row["count"] for row in dealt.groupBy("task").count().collect()) < 3_000
+
+
 @pytest.mark.parametrize("n_outputs", [6, 9_000])
 def test_payments_are_summed_in_one_sort_and_copies_count_once(spark, plans, n_outputs):
     owners = small_frame(spark, [(0, 0), (1, 1), (2, 1)], "addr_id bigint, user_id bigint")
