@@ -123,8 +123,13 @@ def not_yet_in(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> Data
     return lookup(batch, known, key, "left_anti")
 
 
-def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Give each row aggregates of its group, without bringing the group's rows together."""
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], max_groups: int | None = None, /, **aggregates: Column
+) -> DataFrame:
+    """Give each row aggregates of its group, without bringing the group's rows together.
+
+    If a bound ``max_groups`` is known, the rows need not be sorted either.
+    """
     totals = rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     # In an inner join Spark might broadcast the rows, and a hot group would then come out in one task.
-    return lookup(rows, totals, group, "left")
+    return lookup(rows, totals if max_groups is None else hashed_if_it_fits(totals, max_groups), group, "left")

@@ -130,7 +130,7 @@ def valued_edges(payments: DataFrame) -> DataFrame:
 
 def with_value_share(valued_edges: DataFrame) -> DataFrame:
     """Add each edge's share of all that its sender paid; null for a sender that paid nothing."""
-    totalled = with_group_totals(valued_edges, ["src_user"], sent_sat=F.sum("value_sat"))
+    totalled = with_group_totals(valued_edges, ["src_user"], valued_edges.count(), sent_sat=F.sum("value_sat"))
     return totalled.withColumn("value_share", F.try_divide("value_sat", "sent_sat")).drop("sent_sat")
 
 

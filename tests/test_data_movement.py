@@ -117,3 +117,9 @@ def test_a_graph_merge_fetches_the_amounts_of_the_ledger_once(spark, worked_dir,
     deliveries.merge_graph(*legs, lines, 1, f"{tmp_path}/inbox", f"{tmp_path}/graph")
     scans = [step for plan in plans for step in plan.split("\n\n") if "tx_outputs.parquet" in step]
     assert sum("value_sat" in scan for scan in scans) == 1
+
+
+def test_shares_are_found_without_sorting_the_edges_by_sender(spark, plans):
+    shares = users.with_value_share(spark.range(4).selectExpr("id div 2 AS src_user", "id AS value_sat"))
+    assert n_sorts(physical_plan(shares)) == 0
+    assert_rows(shares, [(0, 0, 0.0), (0, 1, 1.0), (1, 2, 0.4), (1, 3, 0.6)])
