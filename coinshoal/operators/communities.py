@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from coinshoal.functions.amounts import USD_DECIMALS, jaccard
 from coinshoal.functions.sql_text import named
-from coinshoal.operators.graph.adjacency import Adjacency, both_directions
+from coinshoal.operators.graph.adjacency import both_directions
+from coinshoal.operators.graph.blocks import BlockedGraph
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
 from coinshoal.operators.labels import main_labels
 from coinshoal.operators.ranking import top_per_group, with_rank, with_running_total
@@ -27,7 +28,7 @@ COMMUNITY = ("component_id", "community")
 N_PROLIFIC = 10
 
 Weighting = Literal["partners", "transactions", "coins"]
-_WEIGHTS = {"partners": "1L", "transactions": "sum(n_tx)", "coins": "sum(value_sat)"}
+_WEIGHTS = {"partners": None, "transactions": "n_tx", "coins": "value_sat"}
 
 
 def split_users(
@@ -44,16 +45,11 @@ def split_users(
     ``valued_edges``. With coins a negative sum counts as 0, and a user weighs as much for itself as its
     average partner does.
     """
-    spark = edges.sparkSession
-    weight = F.expr(f"greatest({_WEIGHTS[by]}, 0) AS weight")
-    components, adjacency = concurrently(
-        spark,
-        lambda: materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size"),
-        lambda: Adjacency(both_directions(as_graph_edges(edges)), scope, merged=weight),
-    )
-    with adjacency:
-        runs = (partial(fluid_communities, components, adjacency, each, by == "coins") for each in settings)
-        splits = concurrently(spark, *runs)
+    components = materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size")
+    seeds = [each.seed for each in settings]
+    with BlockedGraph(components, as_graph_edges(edges), scope, _WEIGHTS[by], seeds) as graph:
+        runs = (partial(fluid_communities, graph, each, by == "coins") for each in settings)
+        splits = concurrently(edges.sparkSession, *runs)
     return [replace(split, members=split.members.toDF(*scope, "user_id", *COMMUNITY, "settled")) for split in splits]
 
 
