@@ -19,10 +19,10 @@ from coinshoal.operators.graph.blocks import BlockedGraph
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
 from coinshoal.operators.labels import main_labels
 from coinshoal.operators.ranking import top_per_group, with_rank, with_running_total
-from coinshoal.operators.skew import hashed_if_it_fits, lookup, with_group_totals
+from coinshoal.operators.skew import hashed_if_it_fits, lookup
 from coinshoal.operators.users import RARE_BELOW, as_graph_edges, neighbours, user_components
 from coinshoal.session import concurrently
-from coinshoal.sources.scratch import materialize
+from coinshoal.sources.scratch import materialize, snapshot
 
 COMMUNITY = ("component_id", "community")
 N_PROLIFIC = 10
@@ -189,24 +189,24 @@ def community_spending(classified: DataFrame, users: DataFrame, membership: Data
     ``median_usd`` is the lower median, and ``tx_pct`` the class's share of the community's year.
     """
     group = [*COMMUNITY, "year", "class_name"]
-    owners = lookup(users.selectExpr("addr_id AS in_addr", "user_id"), membership, "user_id")
     amounts = classified.groupBy("in_addr", "year", "class_name", "usd").agg(*named(n_equal="count(*)"))
-    sent = materialize(lookup(amounts, owners, "in_addr").select(*group, "user_id", "usd", "n_equal"))
-    senders = sent.groupBy(group).agg(*named(n_senders="count(DISTINCT user_id)"))
+    for table, key in ((users.selectExpr("addr_id AS in_addr", "user_id"), "in_addr"), (membership, "user_id")):
+        amounts = lookup(amounts, hashed_if_it_fits(table, table.count()), key)
+    sent = materialize(amounts.select(*group, "user_id", "usd", "n_equal"))
+    counts = snapshot(sent.groupBy(group).agg(*named(n_tx="sum(n_equal)", n_senders="count(DISTINCT user_id)")))
 
     values = sent.groupBy(*group, "usd").agg(*named(n_equal="sum(n_equal)"))
-    rising = materialize(with_running_total(values, group, ["usd"], F.col("n_equal"), "n_up_to"))
+    rising = with_running_total(values, group, ["usd"], F.col("n_equal"), "n_up_to")
     figures = named(
         total_usd=f"round(sum(usd * n_equal), {USD_DECIMALS})",
         median_usd="min(if(2 * n_up_to >= n_tx, usd, NULL))",
         max_usd="max(usd)",
     )
-    classes = with_group_totals(rising, group, n_tx=F.max("n_up_to")).groupBy(*group, "n_tx").agg(*figures)
+    counted = lookup(rising, hashed_if_it_fits(counts.frame, counts.n_rows), group)
+    classes = counted.groupBy(*group, "n_tx", "n_senders").agg(*figures)
     # A community's year has one row per class.
     share = f"100D * n_tx / sum(n_tx) OVER (PARTITION BY {', '.join(COMMUNITY)}, year) AS tx_pct"
-    return classes.join(senders, group).selectExpr(
-        *group, "n_tx", "n_senders", "total_usd", "median_usd", "max_usd", share
-    )
+    return classes.selectExpr(*group, "n_tx", "n_senders", "total_usd", "median_usd", "max_usd", share)
 
 
 def compare_splits(base: DataFrame, **others: DataFrame) -> DataFrame:

@@ -123,3 +123,12 @@ def test_shares_are_found_without_sorting_the_edges_by_sender(spark, plans):
     shares = users.with_value_share(spark.range(4).selectExpr("id div 2 AS src_user", "id AS value_sat"))
     assert n_sorts(physical_plan(shares)) == 0
     assert_rows(shares, [(0, 0, 0.0), (0, 1, 1.0), (1, 2, 0.4), (1, 3, 0.6)])
+
+
+def test_spending_is_sorted_only_for_its_medians(spark, plans):
+    classified = spark.range(6).selectExpr("id % 3 AS in_addr", "2011 AS year", "'a' AS class_name", "id * 2D AS usd")
+    owners = spark.range(4).selectExpr("id AS addr_id", "id div 2 * 2 AS user_id")
+    membership = spark.range(0, 4, 2).selectExpr("id AS user_id", "0L AS component_id", "0 AS community")
+    spending = communities.community_spending(classified, owners, membership)
+    assert "SortMergeJoin" not in "".join([*plans, physical_plan(spending)])
+    assert_rows(spending, [(0, 0, 2011, "a", 6, 2, 30.0, 4.0, 10.0, 100.0)])
