@@ -19,7 +19,7 @@ from coinshoal.operators.graph.blocks import BlockedGraph
 from coinshoal.operators.graph.fluid import FluidSettings, Split, fluid_communities
 from coinshoal.operators.labels import main_labels
 from coinshoal.operators.ranking import top_per_group, with_rank, with_running_total
-from coinshoal.operators.skew import hashed_if_it_fits, lookup
+from coinshoal.operators.skew import hashed_if_it_fits, lookup, per_key
 from coinshoal.operators.users import RARE_BELOW, as_graph_edges, neighbours, user_components
 from coinshoal.session import concurrently
 from coinshoal.sources.scratch import materialize, snapshot
@@ -64,14 +64,34 @@ def neighbourhood(edges: DataFrame, centres: DataFrame) -> tuple[DataFrame, Data
     return members, materialize(edges)
 
 
-def _between_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
+def _between_communities(edges: DataFrame, membership: DataFrame, distinct: bool = False) -> DataFrame:
+    """Edges with the communities at their ends. With ``distinct``, copies drop in the first join's shuffle."""
     senders = membership.select("user_id", *COMMUNITY).toDF("src_user", "component_id", "src_community")
     receivers = membership.select("user_id", "community").toDF("dst_user", "dst_community")
     n_users = membership.count()
-    sent = lookup(edges, hashed_if_it_fits(senders, n_users), "src_user")
+
+    def with_senders(part: DataFrame) -> DataFrame:
+        return lookup(part, hashed_if_it_fits(senders, n_users), "src_user")
+
+    if distinct:
+        sent = per_key(
+            edges,
+            "src_user",
+            steps=lambda part: part.distinct().join(hashed_if_it_fits(senders, n_users), "src_user"),
+            hot_steps=lambda part: with_senders(part.distinct()),
+        )
+    else:
+        sent = with_senders(edges)
     return lookup(sent, hashed_if_it_fits(receivers, n_users), "dst_user")
 
 
+def _partnerships(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """``_between_communities`` for each pair of partners once, in one direction."""
+    ends = edges.select("src_user", "dst_user").dropna()
+    pairs = ends.selectExpr("greatest(src_user, dst_user) AS src_user", "least(src_user, dst_user) AS dst_user")
+    return _between_communities(pairs, membership, distinct=True)
+
+
 def community_flows(valued_edges: DataFrame, membership: DataFrame) -> DataFrame:
     """Edges, transactions and coins from each community to itself and to each other one."""
     pairs = _between_communities(valued_edges, membership).groupBy("component_id", "src_community", "dst_community")
@@ -101,8 +121,9 @@ def community_quality(edges: DataFrame, membership: DataFrame) -> DataFrame:
 
 def inner_degrees(edges: DataFrame, membership: DataFrame) -> DataFrame:
     """Each user with its ``degree``: its number of distinct partners within its own community."""
-    inner = _between_communities(edges, membership).where(F.col("src_community") == F.col("dst_community"))
-    degrees = neighbours(inner).groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("degree"))
+    inner = _partnerships(edges, membership).where(F.col("src_community") == F.col("dst_community"))
+    ends = inner.selectExpr("explode(array_distinct(array(src_user, dst_user))) AS user_id")
+    degrees = hashed_if_it_fits(ends.groupBy("user_id").agg(F.count("*").alias("degree")), membership.count())
     return membership.select("user_id", *COMMUNITY).join(degrees, "user_id", "left").fillna(0, ["degree"])
 
 

@@ -132,3 +132,24 @@ def test_spending_is_sorted_only_for_its_medians(spark, plans):
     spending = communities.community_spending(classified, owners, membership)
     assert "SortMergeJoin" not in "".join([*plans, physical_plan(spending)])
     assert_rows(spending, [(0, 0, 2011, "a", 6, 2, 30.0, 4.0, 10.0, 100.0)])
+
+
+@pytest.fixture(params=[[], [3]], ids=["even", "hot"])
+def dealings(request, spark, monkeypatch):
+    """Edges in both directions, with a copy and a loop, and two communities with an idle member."""
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "_sampled_keys", lambda *_: (request.param, 7))
+    edges = [(1, 2), (2, 1), (1, 3), (1, 3), (3, 3), (3, 4), (5, 4)]
+    membership = spark.range(1, 7).selectExpr("id AS user_id", "1L AS component_id", "int(id div 4) AS community")
+    return small_frame(spark, edges, "src_user bigint, dst_user bigint"), membership, 2 + len(request.param) * 2
+
+
+def n_edge_shuffles(plan: str) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*\bdst(?:_user)?#", plan))
+
+
+def test_inner_degrees_shuffle_each_pair_twice_and_sort_nothing(dealings, plans):
+    edges, membership, n_shuffles = dealings
+    degrees = communities.inner_degrees(edges, membership)
+    assert (n_edge_shuffles(physical_plan(degrees)), n_sorts(physical_plan(degrees))) == (n_shuffles, 0)
+    assert_rows(degrees, [(user, 1, user // 4, degree) for user, degree in enumerate([2, 1, 2, 1, 1, 0], 1)])
