@@ -17,10 +17,10 @@ from coinshoal.operators.graph.fluid import FluidSettings
 from coinshoal.operators.kmeans import ClassModel, fit_classes, score_fits, value_counts
 from coinshoal.operators.labels import label_users, main_labels
 from coinshoal.operators.legs import both_sides
-from coinshoal.operators.skew import lookup
+from coinshoal.operators.skew import hashed_if_it_fits, lookup
 from coinshoal.operators.users import SPAM_LIKE_ABOVE, address_usage
 from coinshoal.session import concurrently
-from coinshoal.sources.scratch import materialize
+from coinshoal.sources.scratch import materialize, snapshot
 from coinshoal.sources.store import years_in
 from coinshoal.sources.tables import Ledger, write_table
 
@@ -50,7 +50,8 @@ def build_watchlist(
     )
     users = network.user_store(spark, graph).read()
     usage = materialize(address_usage(ledger.tx_inputs, ledger.tx_outputs, users))
-    prolific = most_prolific(inner_degrees(network.read_edges(spark, graph), members)).select("user_id")
+    top = snapshot(most_prolific(inner_degrees(network.read_edges(spark, graph), members)).select("user_id"))
+    prolific = hashed_if_it_fits(top.frame, top.n_rows)
     reasons = {
         "big_fish": senders.where("big_fish"),
         "outlier": senders.where("outlier"),

@@ -177,11 +177,14 @@ def address_usage(inputs: DataFrame, outputs: DataFrame, users: DataFrame, few_u
 
     With ``few_users`` the legs of all other addresses drop before anything is counted.
     """
-    uses = _with_address(both_sides(inputs, outputs)).select("addr_id", "tx_id")
+    uses = every_use = _with_address(both_sides(inputs, outputs)).select("addr_id", "tx_id")
     if few_users:
         uses = lookup(uses, users.select("addr_id"), "addr_id", "left_semi")
-    counts = uses.distinct().groupBy("addr_id").agg(F.count("*").alias("n_tx"))
-    return users.select("addr_id", "user_id").join(counts, "addr_id")
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.distinct().groupBy("addr_id").agg(F.count("*").alias("n_tx"))
+
+    return users.select("addr_id", "user_id").join(per_key(uses, "addr_id", counted, sample_from=every_use), "addr_id")
 
 
 def address_activity(usage: DataFrame) -> DataFrame:
