@@ -172,7 +172,7 @@ def busiest_address() -> Column:
 def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_labels: DataFrame) -> DataFrame:
     """Add to some users their busiest and their rarely used addresses, their labels and their partners'.
 
-    ``usage`` is the ``address_usage`` of at least these users.
+    ``usage`` is the ``address_usage`` of at least these users. They and the labels should be stored.
     """
     addresses = usage.groupBy("user_id").agg(
         F.count("*").alias("n_addrs"),
@@ -182,9 +182,10 @@ def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_l
     )
     described = chosen.join(addresses, "user_id")
     ends = both_directions(as_graph_edges(edges)).selectExpr("src AS user_id", "dst AS partner")
-    wanted = chosen.select("user_id")
+    wanted = hashed_if_it_fits(chosen.select("user_id"), chosen.count())
     partners, own_labels = (lookup(rows, wanted, "user_id", "left_semi") for rows in (ends, user_labels))
-    partner_labels = lookup(partners, user_labels.selectExpr("user_id AS partner", "addr_label"), "partner")
+    labelled = hashed_if_it_fits(user_labels.selectExpr("user_id AS partner", "addr_label"), user_labels.count())
+    partner_labels = lookup(partners, labelled, "partner")
     for name, labels in {"own_labels": own_labels, "partner_labels": partner_labels}.items():
         lists = labels.groupBy("user_id").agg(F.sort_array(F.collect_set("addr_label")).alias(name))
         described = described.join(lists, "user_id", "left").withColumn(name, F.coalesce(name, F.array()))

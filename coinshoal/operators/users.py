@@ -175,11 +175,11 @@ def address_lists(users: DataFrame, chosen: DataFrame) -> DataFrame:
 def address_usage(inputs: DataFrame, outputs: DataFrame, users: DataFrame, few_users: bool = False) -> DataFrame:
     """For each address of ``users``, the number of transactions in which it stands on either side.
 
-    With ``few_users`` the legs of all other addresses drop before anything is counted.
+    With ``few_users``, which should be stored, the legs of all other addresses drop before anything is counted.
     """
     uses = every_use = _with_address(both_sides(inputs, outputs)).select("addr_id", "tx_id")
     if few_users:
-        uses = lookup(uses, users.select("addr_id"), "addr_id", "left_semi")
+        uses = lookup(uses, hashed_if_it_fits(users.select("addr_id"), users.count()), "addr_id", "left_semi")
 
     def counted(part: DataFrame) -> DataFrame:
         return part.distinct().groupBy("addr_id").agg(F.count("*").alias("n_tx"))

@@ -162,3 +162,15 @@ def test_the_uses_of_addresses_are_counted_in_one_shuffle(spark, plans, n_tx):
     if n_tx == 4:
         assert physical_plan(usage).count(") Exchange\n") == 2
     assert_rows(usage, [(1, 0, 1), (2, 0, n_tx - 1)])
+
+
+def test_a_few_users_are_described_without_shuffling_all_edges_and_legs(spark, plans):
+    legs = spark.range(6).selectExpr("id AS tx_id", "0 AS seq", "id % 3 AS addr_id", "1L AS value_sat")
+    chosen = spark.range(1, 2).toDF("user_id")
+    usage = users.address_usage(legs, legs, chosen.selectExpr("user_id AS addr_id", "user_id"), few_users=True)
+    edges = spark.range(5).selectExpr("id AS src_user", "id + 1 AS dst_user")
+    labels = spark.range(5).selectExpr("id AS user_id", "string(id) AS addr_label")
+    described = communities.describe_users(chosen, usage, edges, labels)
+    assert not re.search(r"Join type: LeftSemi", re.sub(r"BroadcastHashJoin\n(.+\n)+", "", physical_plan(described)))
+    assert not re.search(r"\) Exchange\nInput .*partner#", physical_plan(described))
+    assert [tuple(row) for row in described.collect()] == [(1, 1, 1, 2, 1, ["1"], ["0", "2"])]
