@@ -105,10 +105,12 @@ def community_quality(edges: DataFrame, membership: DataFrame) -> DataFrame:
     share of the component's partnerships less the share that random wiring would give it; over a
     component it adds up to Newman's modularity.
     """
-    ends = _between_communities(neighbours(edges).selectExpr("src AS src_user", "dst AS dst_user"), membership)
-    counts = ends.groupBy("component_id", F.col("src_community").alias("community")).agg(
-        *named(n_ends="count(*)", n_outward="count_if(src_community != dst_community)")
+    ends = _partnerships(edges, membership).selectExpr(
+        "component_id",
+        "explode(if(src_user = dst_user, array(src_community), array(src_community, dst_community))) AS community",
+        "src_community != dst_community AS leads_out",
     )
+    counts = ends.groupBy(*COMMUNITY).agg(*named(n_ends="count(*)", n_outward="count_if(leads_out)"))
     # A component has one row per community.
     return counts.selectExpr("*", "sum(n_ends) OVER (PARTITION BY component_id) AS all_ends").selectExpr(
         *COMMUNITY,

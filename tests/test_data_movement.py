@@ -174,3 +174,10 @@ def test_a_few_users_are_described_without_shuffling_all_edges_and_legs(spark, p
     assert not re.search(r"Join type: LeftSemi", re.sub(r"BroadcastHashJoin\n(.+\n)+", "", physical_plan(described)))
     assert not re.search(r"\) Exchange\nInput .*partner#", physical_plan(described))
     assert [tuple(row) for row in described.collect()] == [(1, 1, 1, 2, 1, ["1"], ["0", "2"])]
+
+
+def test_quality_holds_each_partnership_once(dealings, plans):
+    edges, membership, n_shuffles = dealings
+    quality = communities.community_quality(edges, membership)
+    assert n_edge_shuffles(physical_plan(quality)) == n_shuffles
+    assert_rows(quality, [(1, 0, 2, 1, 1 / 6, 5 / 9 - (6 / 9) ** 2), (1, 1, 1, 1, 1 / 3, 2 / 9 - (3 / 9) ** 2)])
