@@ -197,7 +197,8 @@ def describe_users(chosen: DataFrame, usage: DataFrame, edges: DataFrame, user_l
 def community_industries(membership: DataFrame, user_labels: DataFrame) -> DataFrame:
     """Each community's labelled members and the main label that most of them have."""
     label, count = F.col("addr_label"), F.col("count")
-    kinds = membership.join(main_labels(user_labels), "user_id", "left").groupBy(*COMMUNITY, label).count()
+    labelled = hashed_if_it_fits(main_labels(user_labels), user_labels.count())
+    kinds = membership.join(labelled, "user_id", "left").groupBy(*COMMUNITY, label).count()
     n_labelled = F.when(label.isNotNull(), count).otherwise(0)
     return kinds.groupBy(*COMMUNITY).agg(
         F.sum(count).alias("n_users"),

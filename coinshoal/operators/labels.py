@@ -7,7 +7,7 @@ from coinshoal.functions.text import clean_label
 from coinshoal.operators.dating import with_dates
 from coinshoal.operators.graph.adjacency import both_directions
 from coinshoal.operators.graph.search import nearest_sources
-from coinshoal.operators.skew import lookup, with_group_totals
+from coinshoal.operators.skew import hashed_if_it_fits, lookup, with_group_totals
 from coinshoal.operators.users import as_graph_edges, user_ids
 from coinshoal.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def label_users(users: DataFrame, address_book: DataFrame) -> DataFrame:
     The main label is the one on the most addresses; the first by code point wins a tie.
     """
     labelled = reports(address_book).select("addr_id", "addr_label").distinct()
-    owned = lookup(labelled, users.select("addr_id", "user_id"), "addr_id")
+    owned = lookup(users.select("addr_id", "user_id"), hashed_if_it_fits(labelled, address_book.count()), "addr_id")
     labels = owned.groupBy("user_id", "addr_label").agg(F.count("*").alias("n_addrs"))
     main = F.min_by("addr_label", F.struct(-F.col("n_addrs"), "addr_label"))
     marked = with_group_totals(labels, ["user_id"], main_label=main)

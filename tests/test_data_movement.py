@@ -8,6 +8,7 @@ from coinshoal.functions.literals import small_frame
 from coinshoal.jobs import deliveries, network
 from coinshoal.operators import communities, lineage, skew, users
 from coinshoal.operators.graph import components, fluid
+from coinshoal.operators.labels import label_users
 from coinshoal.sources import tables
 from coinshoal.streaming import condense, feeds
 from tests.comparing import assert_rows, physical_plan, rows
@@ -181,3 +182,13 @@ def test_quality_holds_each_partnership_once(dealings, plans):
     quality = communities.community_quality(edges, membership)
     assert n_edge_shuffles(physical_plan(quality)) == n_shuffles
     assert_rows(quality, [(1, 0, 2, 1, 1 / 6, 5 / 9 - (6 / 9) ** 2), (1, 1, 1, 1, 1 / 3, 2 / 9 - (3 / 9) ** 2)])
+
+
+def test_addresses_and_members_get_their_labels_without_being_sorted(spark, plans):
+    owners = spark.range(6).selectExpr("id AS addr_id", "id div 2 * 2 AS user_id")
+    labels = label_users(owners, spark.range(3).selectExpr("id AS addr_id", "if(id < 9, 'Pool', NULL) AS addr_label"))
+    assert not re.search(r"\) Sort\nInput .*addr_id", physical_plan(labels))
+    membership = spark.range(0, 6, 2).selectExpr("id AS user_id", "0L AS component_id", "0 AS community")
+    industries = communities.community_industries(membership, communities.materialize(labels))
+    assert "SortMergeJoin" not in physical_plan(industries)
+    assert_rows(industries, [(0, 0, 3, 2, "pool", 2)])
