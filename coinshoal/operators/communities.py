@@ -55,13 +55,15 @@ def split_users(
 
 def neighbourhood(edges: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Some users and their partners, marked by ``is_centre``, and all edges among them; both materialized."""
-    centre_ids = centres.select(F.col("user_id").alias("src")).distinct()
-    partners = lookup(both_directions(as_graph_edges(edges)), centre_ids, "src", "left_semi")
-    roles = centre_ids.selectExpr("src AS user_id", "true AS is_centre").union(partners.selectExpr("dst", "false"))
-    members = materialize(roles.groupBy("user_id").agg(F.max("is_centre").alias("is_centre")))
+    ids = snapshot(centres.select(F.col("user_id").alias("src")).distinct())
+    ends = both_directions(as_graph_edges(edges))
+    partners = lookup(ends, hashed_if_it_fits(ids.frame, ids.n_rows), "src", "left_semi")
+    roles = ids.frame.selectExpr("src AS user_id", "true AS is_centre").union(partners.selectExpr("dst", "false"))
+    members = snapshot(roles.groupBy("user_id").agg(F.max("is_centre").alias("is_centre")))
     for end in ("src_user", "dst_user"):
-        edges = lookup(edges, members.select(F.col("user_id").alias(end)), end, "left_semi")
-    return members, materialize(edges)
+        kept = hashed_if_it_fits(members.frame.select(F.col("user_id").alias(end)), members.n_rows)
+        edges = lookup(edges, kept, end, "left_semi")
+    return members.frame, materialize(edges)
 
 
 def _between_communities(edges: DataFrame, membership: DataFrame, distinct: bool = False) -> DataFrame:

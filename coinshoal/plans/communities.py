@@ -138,7 +138,7 @@ def big_fish_communities(spark: SparkSession, data_dir: str, settings: FluidSett
         spark, lambda: classified_senders(spark, data_dir), lambda: _owners_and_edges(spark, data_dir)
     )
     big = user_classes(classified.where(F.col("class_name") == BIG_FISH), owners)
-    members, inner_edges = communities.neighbourhood(edges, big)
+    members, inner_edges = communities.neighbourhood(edges.drop("n_tx"), big)
     (split,) = communities.split_users(inner_edges, members, replace(settings, limit_size=False))
     return members.withColumnRenamed("is_centre", "is_big").join(split.members, "user_id")
 

@@ -192,3 +192,11 @@ def test_addresses_and_members_get_their_labels_without_being_sorted(spark, plan
     industries = communities.community_industries(membership, communities.materialize(labels))
     assert "SortMergeJoin" not in physical_plan(industries)
     assert_rows(industries, [(0, 0, 3, 2, "pool", 2)])
+
+
+def test_a_small_neighbourhood_is_cut_out_without_shuffling_the_edges(spark, plans):
+    edges = spark.range(9).selectExpr("id AS src_user", "id + 1 AS dst_user")
+    members, inner = communities.neighbourhood(edges, spark.range(2, 6, 3).toDF("user_id"))
+    assert n_edge_shuffles("".join(plans)) == n_sorts("".join(plans)) == 0
+    assert_rows(members, [(user, user in (2, 5)) for user in range(1, 7)])
+    assert_rows(inner, [(user, user + 1) for user in range(1, 6)])
