@@ -45,7 +45,8 @@ def split_users(
     ``valued_edges``. With coins a negative sum counts as 0, and a user weighs as much for itself as its
     average partner does.
     """
-    components = materialize(user_components(edges, members, scope)).toDF(*scope, "id", "component", "size")
+    found = user_components(edges, members, scope).toDF(*scope, "id", "component", "size")
+    components = materialize(found, packed=True)
     seeds = [each.seed for each in settings]
     with BlockedGraph(components, as_graph_edges(edges), scope, _WEIGHTS[by], seeds) as graph:
         runs = (partial(fluid_communities, graph, each, by == "coins") for each in settings)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinshoal.operators.kernels import contract_edges
-from coinshoal.operators.skew import hashed_if_it_fits, lookup, with_group_totals
-from coinshoal.sources.scratch import materialize, snapshot
+from coinshoal.operators.skew import bounded_task_count, hashed_if_it_fits, lookup, with_group_totals
+from coinshoal.sources.scratch import Snapshot, materialize, snapshot
 
 # The most edges that a task holds in memory at a time, whatever the size of its partition.
 CHUNK_EDGES = 1_000_000
 MAX_LEVELS = 100
+# About as many links as give a chunk of ties. Smaller chunks would take more levels.
+_LINKS_PER_TASK = 2 * CHUNK_EDGES
 
 
 class NotFullyMerged(RuntimeError):
@@ -42,40 +44,52 @@ def connected_components(
     for level in range(max_levels):
         merge = partial(contract_edges, scope=scope, salt=random.Random(level).getrandbits(63), chunk_edges=CHUNK_EDGES)
         merged = edges.select(*scope, "src", "dst").mapInPandas(merge, link_schema)
-        links = snapshot(merged, n_chunks=F.count_if("opens_chunk"))
-        levels.append(links.frame.drop("opens_chunk"))
+        links = snapshot(merged, packed=True, n_chunks=F.count_if("opens_chunk"))
+        levels.append(links)
         if links.measures["n_chunks"] <= 1:
             break
-        ties = links.frame.withColumn("dst", F.min("root").over(Window.partitionBy(key)))
+        together = links.frame
+        if links.n_rows > _LINKS_PER_TASK:
+            together = together.repartition(bounded_task_count(edges.sparkSession, links.n_rows, _LINKS_PER_TASK), *key)
+        ties = together.withColumn("dst", F.min("root").over(Window.partitionBy(key)))
         edges = ties.withColumnRenamed("root", "src").where("src != dst")
     else:
         raise NotFullyMerged(f"components are still in pieces after {max_levels} levels")
 
+    everyone = levels[0].frame
     if vertices is not None:
-        levels[0] = levels[0].unionByName(vertices.select(key), allowMissingColumns=True)
-    first = materialize(levels[0].groupBy(key).agg(F.min("root").alias("root")))
+        everyone = everyone.unionByName(vertices.select(key), allowMissingColumns=True)
+    first = materialize(everyone.groupBy(key).agg(F.min("root").alias("root")), packed=True)
+    linked, alone = first.where("root IS NOT NULL"), first.where("root IS NULL")
     # Components are put together from the first level's pieces, so the vertices are joined only once.
-    piece = [*scope, "root"]
-    pieces = first.dropna(subset=["root"]).groupBy(piece).agg(F.min("id").alias("lowest"), F.count("*").alias("n"))
-    if len(levels) > 1:
-        pieces = lookup(pieces, _follow_links(levels[1:], scope).toDF(*piece, "last_root"), piece, "left")
-        pieces = pieces.withColumn("last_root", F.coalesce("last_root", "root"))
-        pieces = with_group_totals(pieces, [*scope, "last_root"], component=F.min("lowest"), size=F.sum("n"))
-    else:
-        pieces = pieces.withColumnsRenamed({"lowest": "component", "n": "size"})
-    known = snapshot(pieces.select(*piece, "component", "size"))
-    rooted = first.withColumn("root", F.coalesce("root", "id"))
-    found = lookup(rooted, hashed_if_it_fits(known.frame, known.n_rows), piece, "left")
+    known = snapshot(_pieces(linked, levels, scope), packed=True)
+    found = lookup(linked, hashed_if_it_fits(known.frame, known.n_rows), [*scope, "root"], "left")
+    found = found.unionByName(alone, allowMissingColumns=True)
     return found.selectExpr(*key, "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
 
 
-def _follow_links(levels: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+def _pieces(linked: DataFrame, levels: Sequence[Snapshot], scope: Sequence[str]) -> DataFrame:
+    """The ``component`` and ``size`` that go with each ``root`` of the linked vertices."""
+    piece, own = [*scope, "root"], [F.min("id").alias("lowest"), F.count("id").alias("n")]
+    if len(levels) == 1:
+        return linked.groupBy(piece).agg(*own).toDF(*piece, "component", "size")
+    onward = _follow_links(levels[1:], scope).toDF(*piece, "last_root")
+    pieces = linked.unionByName(onward, allowMissingColumns=True).groupBy(piece)
+    pieces = materialize(pieces.agg(*own, F.min("last_root").alias("last_root")).where("n > 0"), packed=True)
+    # A piece without ties is a whole component already.
+    whole, tied = pieces.where("last_root IS NULL"), pieces.where("last_root IS NOT NULL")
+    tied = with_group_totals(tied, [*scope, "last_root"], levels[1].n_rows, component=F.min("lowest"), size=F.sum("n"))
+    return tied.select(*piece, "component", "size").union(whole.select(*piece, "lowest", "n"))
+
+
+def _follow_links(levels: Sequence[Snapshot], scope: Sequence[str]) -> DataFrame:
     """The last root that each vertex of the first level leads to, resolved from the smallest level down."""
-    roots = None
+    roots, n_roots = None, 0
     for links in reversed(levels):
-        step = links.groupBy(*scope, "id").agg(F.coalesce(F.min("root"), "id").alias("root"))
+        step = links.frame.groupBy(*scope, "id").agg(F.coalesce(F.min("root"), "id").alias("root"))
         if roots is not None:
-            step = lookup(step, roots.toDF(*scope, "root", "last_root"), [*scope, "root"], "left")
+            onward = hashed_if_it_fits(roots.toDF(*scope, "root", "last_root"), n_roots)
+            step = lookup(step, onward, [*scope, "root"], "left")
             step = step.select(*scope, "id", F.coalesce("last_root", "root").alias("root"))
-        roots = step
+        roots, n_roots = step, links.n_rows
     return roots

@@ -117,6 +117,7 @@ def fluid_communities(graph: BlockedGraph, settings: FluidSettings, mean_own_wei
     while True:
         moves = snapshot(
             _moves(graph.of_note(placing, _capacity(settings), mean_own_weight), scope, settings),
+            packed=True,
             reached=F.expr("count_if(community IS NULL)"),
             overfull=F.expr("count_if(excess > 0) > 0"),
             restless=F.expr("count_if(restless)"),
@@ -140,7 +141,8 @@ def fluid_communities(graph: BlockedGraph, settings: FluidSettings, mean_own_wei
 
     first, best = sweeps[0], sweeps[-1] if at_rest else min(reversed(sweeps), key=_Sweep.flaws)
     alone = _numbered(first.members(graph).where(f"size <= {k}"), scope, n_vertices - n_free)
-    members = materialize(alone.union(_numbered(best.members(graph).where(f"size > {k}"), scope, k * n_divided)))
+    divided = _numbered(best.members(graph).where(f"size > {k}"), scope, k * n_divided)
+    members = materialize(alone.union(divided), packed=True)
     for step in steps:
         step.discard()
     n_unsettled = best.moves.measures["unsettled"] + first.moves.measures["unsettled_alone"]

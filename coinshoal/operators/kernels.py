@@ -47,7 +47,9 @@ def _links_to_roots(edges: pd.DataFrame, scope: Sequence[str], salt: int) -> pd.
         left, right = root[left[apart]], root[right[apart]]
 
     vertices = ends.iloc[first_row]
-    return vertices.assign(root=vertices["id"].to_numpy()[root], opens_chunk=np.arange(len(root)) == 0)
+    links = vertices.assign(root=vertices["id"].to_numpy()[root], opens_chunk=np.arange(len(root)) == 0)
+    # Rising ids take less room in files and shuffles than hashed order does.
+    return links.sort_values("id")
 
 
 def best_split(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[float], float]:

@@ -31,9 +31,9 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
 
 
-def bounded_task_count(spark: SparkSession, n_rows: int) -> int:
+def bounded_task_count(spark: SparkSession, n_rows: int, rows_per_task: int | None = None) -> int:
     """How many partitions let each task hold its rows in memory, in whole waves over the cores."""
-    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(n_rows / HELD_ROWS_PER_TASK)
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(n_rows / (rows_per_task or HELD_ROWS_PER_TASK))
     return max(task_count(spark, n_rows), needed) if needed <= cores else math.ceil(needed / cores) * cores
 
 

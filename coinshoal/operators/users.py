@@ -39,9 +39,13 @@ def cluster_addresses(inputs: DataFrame, outputs: DataFrame, scope: Sequence[str
 def co_spend_edges(inputs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Edges from each input address to the smallest one of its transaction: a star, not all pairs."""
     transaction = [*scope, "tx_id"]
-    spends = _with_address(inputs).select(*transaction, F.col("addr_id").alias("src"))
-    shared = spends.groupBy(transaction).agg(F.nullif(F.min("src"), F.max("src")).alias("dst")).dropna()
-    return lookup(spends, shared, transaction).where(F.col("src") != F.col("dst")).drop("tx_id")
+    stars = per_key(
+        inputs.select(*transaction, F.col("addr_id").alias("src")).dropna(),
+        "tx_id",
+        steps=lambda part: part.withColumn("dst", F.min("src").over(Window.partitionBy(transaction))),
+        hot_steps=lambda part: with_group_totals(part, ["tx_id", *scope], dst=F.min("src")),
+    )
+    return stars.where(F.col("src") != F.col("dst")).drop("tx_id")
 
 
 def user_ids(users: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,8 @@ from coinshoal.sources.tables import write_table
 
 _RUN_FOLDER = f"coinshoal-{uuid4().hex}"
 _local_setup = threading.Lock()
+# Version 2 pages hold integers as differences, in as few bits as those need.
+_PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +50,9 @@ def release_scratch(spark: SparkSession) -> None:
     Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, for several readers."""
-    return write_table(frame, scratch_path(frame.sparkSession, "table"))
+def materialize(frame: DataFrame, packed: bool = False) -> DataFrame:
+    """Compute a DataFrame once, for several readers. A table of ids and counts is much smaller when ``packed``."""
+    return write_table(frame, scratch_path(frame.sparkSession, "table"), **(_PACKED if packed else {}))
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,12 @@ class Snapshot:
         Folder(spark, shared_folder(spark)).remove(self._name)
 
 
-def snapshot(frame: DataFrame, **measures: Column) -> Snapshot:
+def snapshot(frame: DataFrame, packed: bool = False, **measures: Column) -> Snapshot:
     """Materialize a DataFrame, counting its rows and taking the given aggregates in the same pass."""
     name, observation = _new_name("step"), Observation()
     aggregates = [aggregate.alias(label) for label, aggregate in {"n_rows": F.count("*"), **measures}.items()]
-    table = write_table(frame.observe(observation, *aggregates), f"{shared_folder(frame.sparkSession)}/{name}")
+    path = f"{shared_folder(frame.sparkSession)}/{name}"
+    table = write_table(frame.observe(observation, *aggregates), path, **(_PACKED if packed else {}))
     observed = dict(observation.get)
     return Snapshot(table, observed.pop("n_rows"), observed, name)
 
@@ -97,7 +100,7 @@ def bucketed(frame: DataFrame, key: Sequence[str], n_buckets: int) -> Buckets:
     Sorted keys pack so well that the files understate the table's size, so joins to it need a hint.
     """
     spark, name, entry = frame.sparkSession, _new_name("buckets"), f"coinshoal_{uuid4().hex}"
-    options = {"path": f"{shared_folder(spark)}/{name}", "compression": "zstd", "parquet.writer.version": "v2"}
+    options = {"path": f"{shared_folder(spark)}/{name}", **_PACKED}
     try:
         frame.write.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(entry, format="parquet", **options)
         return Buckets(spark.table(entry).select(frame.columns), name)

@@ -41,7 +41,7 @@ def read_legs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "tx_inputs"), read_table(spark, data_dir, "tx_outputs")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Snappy Parquet table and return it as read back. Fails if the path exists."""
-    frame.write.parquet(path, mode="errorifexists", compression="snappy")
+def write_table(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write a new Parquet table, Snappy by default, and return it as read back. Fails if the path exists."""
+    frame.write.options(**{"compression": "snappy", **options}).parquet(path, mode="errorifexists")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

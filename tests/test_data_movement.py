@@ -9,7 +9,7 @@ from coinshoal.jobs import deliveries, network
 from coinshoal.operators import communities, lineage, skew, users
 from coinshoal.operators.graph import components, fluid
 from coinshoal.operators.labels import label_users
-from coinshoal.sources import tables
+from coinshoal.sources import scratch, tables
 from coinshoal.streaming import condense, feeds
 from tests.comparing import assert_rows, physical_plan, rows
 
@@ -200,3 +200,33 @@ def test_a_small_neighbourhood_is_cut_out_without_shuffling_the_edges(spark, pla
     assert n_edge_shuffles("".join(plans)) == n_sorts("".join(plans)) == 0
     assert_rows(members, [(user, user in (2, 5)) for user in range(1, 7)])
     assert_rows(inner, [(user, user + 1) for user in range(1, 6)])
+
+
+@pytest.mark.parametrize("n_inputs", [3, 9_000])
+def test_inputs_find_their_smallest_address_in_one_shuffle(spark, plans, n_inputs):
+    loose = small_frame(spark, [(None, 1), (None, 2), (7, None), (8, 5), (8, 5)], "tx_id bigint, addr_id bigint")
+    edges = users.co_spend_edges(loose.union(spark.range(n_inputs).selectExpr("7L", "id")))
+    if n_inputs == 3:
+        assert physical_plan(edges).count(") Exchange\n") == 1
+    assert_rows(edges, [(address, 0) for address in range(1, n_inputs)])
+
+
+def test_pieces_become_components_without_being_sorted(spark, plans, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    edges = spark.range(42, numPartitions=4).where("id != 40").selectExpr("id AS src", "id + 1 AS dst")
+    found = components.connected_components(edges, spark.range(44))
+    assert "SortMergeJoin" not in "".join(plans)
+    assert_rows(found, [*((vertex, 0, 41) for vertex in range(41)), (41, 41, 2), (42, 41, 2), (43, 43, 1)])
+
+
+def test_many_links_are_tied_in_more_tasks_than_the_session_has_partitions(spark, plans, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 100, raising=False)
+    found = components.connected_components(spark.range(1, 3_000, numPartitions=4).selectExpr("0L AS src", "id AS dst"))
+    assert int(re.search(r"hashpartitioning\(id#\w+, (\d+)\)", plans[1])[1]) >= 30
+    assert_rows(found, [(vertex, 0, 3_000) for vertex in range(3_000)])
+
+
+def test_intermediate_ids_are_packed(spark):
+    ids = scratch.materialize(spark.range(0, 3_000_000, 30, numPartitions=1), packed=True)
+    assert ids.select("_metadata.file_size").first()[0] < 100_000
+    assert ids.exceptAll(spark.range(0, 3_000_000, 30)).isEmpty() and ids.count() == 100_000
