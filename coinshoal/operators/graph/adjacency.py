@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinshoal.operators.skew import bounded_task_count, hashed, hot_keys, task_count
+from coinshoal.operators.skew import hot_keys, task_count
 from coinshoal.sources.scratch import snapshot
 
 
@@ -20,19 +20,13 @@ class Adjacency:
 
     A *hub* is a source with more edges than half a partition should hold. Its edges are salted over
     the partitions, and what it sends is copied to each. Use the object as a context manager.
-
-    With the aggregate ``merged``, edges with the same ends become one, in the shuffle that lays them out.
-    They are then read several times rather than copied, so they should come from a stored table.
     """
 
-    def __init__(
-        self, edges: DataFrame, scope: Sequence[str] = (), n_partitions: int | None = None, merged: Column | None = None
-    ):
+    def __init__(self, edges: DataFrame, scope: Sequence[str] = (), n_partitions: int | None = None):
         self.scope = list(scope)
-        self._copy = snapshot(edges) if merged is None else None
-        laid_out, self.n_edges = (self._copy.frame, self._copy.n_rows) if self._copy else (edges, edges.count())
-        sizing = task_count if merged is None else bounded_task_count
-        n_partitions = n_partitions or sizing(edges.sparkSession, self.n_edges)
+        self._copy = snapshot(edges)
+        laid_out, self.n_edges = self._copy.frame, self._copy.n_rows
+        n_partitions = n_partitions or task_count(edges.sparkSession, self.n_edges)
         # Several salts per partition, since salts too are placed by hash.
         self._n_salts = 4 * n_partitions
         self.hubs = hot_keys(laid_out, "src", n_partitions)
@@ -41,28 +35,19 @@ class Adjacency:
         if self.hubs:
             salt = F.when(F.col("src").isin(self.hubs), F.pmod(F.xxhash64("dst"), self._n_salts)).otherwise(0)
             laid_out, self._key = laid_out.withColumn("salt", salt.cast("int")), [*self._key, "salt"]
-        laid_out = laid_out.repartition(n_partitions, *self._key)
-        if merged is not None:
-            laid_out = laid_out.groupBy(*self._key, "dst").agg(merged)
-        self.edges = laid_out.sortWithinPartitions(self._key).persist()
+        self.edges = laid_out.repartition(n_partitions, *self._key).sortWithinPartitions(self._key).persist()
 
     def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *error: object) -> None:
         self.edges.unpersist()
-        if self._copy:
-            self._copy.discard()
-
-    def send(self, senders: DataFrame, n_senders: int | None = None) -> DataFrame:
-        """Deliver each row of ``senders`` along the edges of its ``id``, which becomes the receiver's.
+        self._copy.discard()
 
-        If ``n_senders`` was measured, it decides how they are joined, in place of Spark's estimate.
-        """
+    def send(self, senders: DataFrame) -> DataFrame:
+        """Deliver each row of ``senders`` along the edges of its ``id``, which becomes the receiver's."""
         senders = senders.withColumnRenamed("id", "src")
         if self.hubs:
             last_salt = F.when(F.col("src").isin(self.hubs), self._n_salts - 1).otherwise(0)
             senders = senders.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        if n_senders is not None:
-            senders = hashed(senders, n_senders)
         return self.edges.join(senders, self._key).drop("src", "salt").withColumnRenamed("dst", "id")
